@@ -1,0 +1,26 @@
+"""Setting apart the groups that are too large for one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gaugefold.sources.scratch import materialize
+
+# The most rows of one group that a task may hold in memory.
+MAX_GROUP_ROWS = 250_000
+
+
+def split_heavy(
+    rows: DataFrame, keys: Sequence[str], max_group_rows: int = MAX_GROUP_ROWS
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups within the limit, and those of larger groups, None if there are none.
+
+    This costs one counting scan. In return, the usual groups may take a fast in-memory path whose
+    size is proven, while the heavy ones take a distributed path to the same result.
+    """
+    sizes = rows.groupBy(*keys).count()
+    heavy = materialize(sizes.where(F.col("count") > max_group_rows).select(*keys))
+    if heavy.isEmpty():
+        return rows, None
+    return rows.join(heavy, list(keys), "anti"), rows.join(heavy, list(keys), "semi")
