@@ -32,12 +32,14 @@ class Grain:
     child: Grain | None
     children: int | None
 
+    def first_day(self, time: Column | str) -> Column:
+        """The date on which the bucket that holds ``time`` starts."""
+        return day_of(time) if self.unit in ("hour", "day") else F.trunc(day_of(time), self.unit)
+
     def start(self, time: Column | str) -> Column:
         """The start of the bucket that holds ``time``."""
-        if self.unit not in ("hour", "day"):
-            return F.trunc(day_of(time), self.unit).cast("timestamp_ntz")
-        midnight = day_of(time).cast("timestamp_ntz")
-        return midnight if self.unit == "day" else midnight + F.hour(time).cast("interval hour")
+        midnight = self.first_day(time).cast("timestamp_ntz")
+        return midnight + F.hour(time).cast("interval hour") if self.unit == "hour" else midnight
 
     def bucket(self, time: Column | str) -> list[Column]:
         """The ``time_period`` and ``time`` of the cell that holds ``time``."""
@@ -89,6 +91,10 @@ class Grain:
             case _:
                 return date(day.year, 1, 1), date(day.year, 12, 31)
 
+    def covering(self, days: Iterable[date]) -> list[DayRange]:
+        """The days of all the buckets that these days fall in."""
+        return sorted({self.days_around(day) for day in days})
+
 
 HOUR = Grain("1h", "hour", None, 60)
 DAY = Grain("1d", "day", HOUR, 24)
@@ -99,6 +105,9 @@ YEAR = Grain("1Y", "year", MONTH, 12)
 # Every grain comes after its child.
 GRAINS = (HOUR, DAY, WEEK, MONTH, YEAR)
 
+# The grains that nest in the calendar, each with the one around it. Weeks cut across months.
+ENCLOSING = {HOUR: DAY, DAY: MONTH, MONTH: YEAR}
+
 
 def by_grain(expression: Callable[[Grain], Column], grains: Iterable[Grain] = GRAINS) -> Column:
     """``expression`` of the grain that the row's ``time_period`` names; null for other tags."""

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gaugefold.functions.clock import ONE_HOUR, tumble
-from gaugefold.functions.grains import GRAINS, HOUR, Grain
+from gaugefold.functions.grains import ENCLOSING, GRAINS, HOUR, Grain, by_grain
 from gaugefold.functions.measures import merged_measures, sample_measures
+from gaugefold.operators.latest import latest_per_key
 from gaugefold.operators.membership import with_owner
 from gaugefold.operators.selection import minute_samples
-from gaugefold.schemas import CELL, PROJECT_SERIES, SERIES
+from gaugefold.schemas import CELL, CELL_KEY, PROJECT_SERIES, SERIES
 
 
 def by_hour(samples: DataFrame, keys: Sequence[str] = SERIES) -> GroupedData:
@@ -79,3 +80,39 @@ def cascade(
 ) -> DataFrame:
     """``base`` and all levels above it. They share their shuffles, so the input is read once."""
     return base.unionByName(levels_above(base, grain, step))
+
+
+def under_own_and_parent_keys(cells: DataFrame, parents: Iterable[Grain]) -> DataFrame:
+    """Each cell as it is, and again, marked ``as_child``, under each of these parents that it has."""
+    keys = [F.struct("time_period", "time", F.lit(False).alias("as_child"))] + [
+        F.when(
+            F.col("time_period") == grain.child.tag,
+            F.struct(*grain.bucket("time"), F.lit(True).alias("as_child")),
+        )
+        for grain in parents
+    ]
+    others = [name for name in cells.columns if name not in ("time_period", "time")]
+    listed = cells.select(*others, F.explode(F.array(keys)).alias("key"))
+    return listed.where(F.isnotnull("key")).select(*others, "key.*")
+
+
+def propagate(hours: DataFrame, stored: DataFrame) -> DataFrame:
+    """New ``hours`` and all cells above them, each computed from all its children, new or stored.
+
+    ``stored`` must hold the stored children of those cells, and may hold more. Rows are shuffled
+    once, by series, and climb all levels in place; the calendar bounds a series' cells.
+    """
+    cells = stack([hours.withColumn("new", F.lit(True)), stored.withColumn("new", F.lit(False))])
+    cells = cells.repartition(*PROJECT_SERIES)
+    for child in ENCLOSING:
+        parents = [grain for grain in GRAINS if grain.child == child]
+        divisor = F.when(F.col("as_child"), by_grain(lambda grain: grain.divisor("time"), parents))
+        cells = (
+            under_own_and_parent_keys(latest_per_key(cells, CELL_KEY, ["new"]), parents)
+            .groupBy(*CELL_KEY, "as_child")
+            .agg(*merged_measures(), F.max("new").alias("new"))
+            .where(F.col("new") | ~(F.col("as_child") | (F.col("time_period") == child.tag)))
+            .withColumn("avg_value", F.col("avg_value") / divisor.otherwise(1))
+            .drop("as_child")
+        )
+    return cells.where("new").select(*CELL.names)

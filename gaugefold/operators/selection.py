@@ -1,8 +1,11 @@
 """The rows that jobs count: usable samples, cells on their bucket's start, and usable bounds."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugefold.functions.clock import day_of
 from gaugefold.functions.grains import MINUTE_TAG, Grain
 from gaugefold.functions.measures import is_finite
 
@@ -38,3 +41,8 @@ def usable_bounds(parameters: DataFrame) -> DataFrame:
     return parameters.select(
         "parameter_id", F.col("min_value").alias("lower"), F.col("max_value").alias("upper")
     ).where(is_finite("lower") & is_finite("upper") & (F.col("lower") < F.col("upper")))
+
+
+def distinct_days(rows: DataFrame, time: str = "time") -> list[date]:
+    """The days on which there are rows, for choosing which folders of another table to open."""
+    return sorted(day for (day,) in rows.select(day_of(time)).distinct().collect())

@@ -51,10 +51,14 @@ def upsert_samples(store: Store, writes: DataFrame) -> Written:
     return store.table(SAMPLES).upsert(latest_per_key(writes, SAMPLES.key, SAMPLES.version))
 
 
+def accept_writes(store: Store, writes: DataFrame) -> DataFrame:
+    """Quarantine the writes with a null in their key, and return the others."""
+    return _quarantine(store, writes.withColumn("reason", _missing_key_part()))
+
+
 def apply_writes(store: Store, writes: DataFrame) -> Written:
-    """Upsert writes of any series and period as they are, and quarantine incomplete keys."""
-    judged = writes.withColumn("reason", _missing_key_part())
-    return upsert_samples(store, _quarantine(store, judged))
+    """Upsert writes of any series and period as they are, if their key is complete."""
+    return upsert_samples(store, accept_writes(store, writes))
 
 
 def ingest_minutes(store: Store, writes: DataFrame) -> Written:

@@ -1,76 +1,93 @@
 """Targeted repairs: recompute chosen hours, and only the cells above them.
 
-Each level is committed before the next is computed from it. The hours to repair follow from the
-job's inputs, never from its progress, so a run that stopped halfway is simply run again.
+The hours and everything above them are committed together, so a reader never sees a repaired hour
+under a stale day, and a run that stopped is simply run again.
 """
 
 from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugefold.defaults import AS_OF, LOOKBACK_DAYS
 from gaugefold.functions.clock import ONE_HOUR, TimeRange, in_any, tumble
-from gaugefold.functions.grains import DAY, HOUR, MONTH, WEEK, YEAR, Grain
+from gaugefold.functions.grains import DAY, ENCLOSING, HOUR, MONTH, WEEK, YEAR, by_grain
+from gaugefold.operators.latest import latest_per_key
 from gaugefold.operators.membership import with_owner
-from gaugefold.operators.rollup import as_cells, hour_cells, hour_totals, roll_up, stack
-from gaugefold.operators.selection import minute_rows
-from gaugefold.plans.ingest.writes import apply_writes
+from gaugefold.operators.rollup import as_cells, hour_cells, hour_totals, propagate
+from gaugefold.operators.selection import distinct_days, minute_rows
+from gaugefold.plans.ingest.writes import accept_writes
 from gaugefold.plans.maintenance.run_log import find_outages
 from gaugefold.schemas import PROJECT_SERIES, SERIES
-from gaugefold.sources.keyed_table import KeyedTable, Written
+from gaugefold.sources.keyed_table import BatchId, KeyedTable, Written
+from gaugefold.sources.scratch import cached
 from gaugefold.sources.tables import CELLS, PROJECTS, RUNS, SAMPLES, WRITES, Store, working_store
 
 
-def _parents_of(
-    cells: KeyedTable, grain: Grain, changed: DataFrame, days: Sequence[date]
-) -> DataFrame:
-    """The cells of ``grain`` above ``changed``, from all their current children."""
-    bucket = grain.start("time").alias("bucket")
-    touched = changed.select(*PROJECT_SERIES, bucket).distinct()
-    children = cells.read(grain.child, sorted({grain.days_around(day) for day in days}))
-    return roll_up(children.select("*", bucket).join(touched, touched.columns, "semi"), grain)
+def upsert_with_parents(
+    cells: KeyedTable, hours: DataFrame, days: Sequence[date], batch: BatchId | None = None
+) -> Written:
+    """Upsert hour cells of these ``days`` together with the days, weeks, months and years above.
 
-
-def refresh_above(cells: KeyedTable, hours: Written) -> list[Written]:
-    """Recompute and upsert the days, weeks, months and years above freshly written hours."""
-    if not hours.partitions:
-        return []
-    days = cells.upsert(_parents_of(cells, DAY, hours.rows, hours.days))
-    written = [days]
-    for grains in ([WEEK, MONTH], [YEAR]):
-        parents = [_parents_of(cells, grain, days.rows, hours.days) for grain in grains]
-        written.append(cells.upsert(stack(parents)))
-    return written
-
-
-def repair_hours(store: Store, hours: DataFrame) -> DataFrame:
-    """Upsert these hour cells, refresh what lies above them, and return every cell written."""
-    cells = store.table(CELLS)
-    written = cells.upsert(hours)
-    return stack(level.rows for level in [written, *refresh_above(cells, written)])
-
-
-def touched_hour_totals(store: Store, writes: Written) -> DataFrame:
-    """The current totals, with owner, of each series-hour that got a minute write.
-
-    An hour whose readings were all wiped has a ``sample_count`` of 0 and null measures.
+    A parent is recomputed from all its children, new or stored. ``hours`` is read twice.
+    """
+    # Stored cells are fetched by the bucket around them: the hours of a touched day, the days of
+    # the one or two months that its week lies in, and the months of its year.
+    monday = WEEK.first_day("time")
+    needed = [(HOUR, "time"), (DAY, monday), (DAY, monday + 6), (MONTH, "time")]
+    buckets = [
+        F.struct(F.lit(grain.tag).alias("time_period"), ENCLOSING[grain].start(day).alias("around"))
+        for grain, day in needed
+    ]
+    touched_days = hours.select(*PROJECT_SERIES, DAY.start("time").alias("time")).distinct()
+    touched = touched_days.select(*PROJECT_SERIES, F.inline(F.array(buckets)))
+    stored = (
+        cells.read_grains(
+            {
+                HOUR: DAY.covering(days),
+                DAY: WEEK.covering(days) + MONTH.covering(days),
+                MONTH: YEAR.covering(days),
+            }
+        )
+        .withColumn("around", by_grain(lambda grain: ENCLOSING[grain].start("time"), ENCLOSING))
+        .join(touched, touched.columns, "semi")
+        .drop("around")
+    )
+    return cells.upsert(propagate(hours, stored), batch=batch)
+
+
+def repair_hours(store: Store, hours: DataFrame) -> Written:
+    """Upsert these hour cells and refresh what lies above them."""
+    with cached(hours):
+        return upsert_with_parents(store.table(CELLS), hours, distinct_days(hours))
+
+
+def totals_after_writes(stored: DataFrame, writes: DataFrame) -> DataFrame:
+    """The totals of each series-hour that has a minute write, over the samples that win.
+
+    Whether ``stored`` already contains the writes makes no difference. An hour whose readings were
+    all wiped has a ``sample_count`` of 0 and null measures.
     """
     hour = tumble("time", ONE_HOUR).alias("hour")
-    touched = minute_rows(writes.rows).select(*SERIES, hour).distinct()
-    current = minute_rows(writes.table.read(days=[(day, day) for day in writes.days]))
-    samples = current.select("*", hour).join(touched, touched.columns, "semi")
-    return with_owner(hour_totals(samples), store.read(PROJECTS))
-
-
-def repair_after_writes(store: Store, writes: DataFrame) -> DataFrame:
-    """Apply late and corrected samples, repair the cells they touch, and return those cells."""
-    totals = touched_hour_totals(store, apply_writes(store, writes))
+    incoming = minute_rows(writes).select(*SAMPLES.schema.names, hour)
+    neighbours = (
+        minute_rows(stored)
+        .select("*", hour)
+        .join(incoming.select(*SERIES, "hour").distinct(), [*SERIES, "hour"], "semi")
+    )
+    return hour_totals(latest_per_key(neighbours.unionByName(incoming), SAMPLES.key, SAMPLES.version))
+
+
+def repair_after_writes(store: Store, writes: DataFrame) -> Written:
+    """Bring the cells up to date with accepted writes, which may be late or corrections."""
+    stored = store.read(SAMPLES, days=DAY.covering(distinct_days(writes)))
+    totals = with_owner(totals_after_writes(stored, writes), store.read(PROJECTS))
     return repair_hours(store, as_cells(totals, HOUR))
 
 
-def catch_up(store: Store, run_at: datetime, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Compute the past hours that no finished run closed, and return the cells written."""
+def catch_up(store: Store, run_at: datetime, lookback_days: int = LOOKBACK_DAYS) -> Written:
+    """Compute the past hours that no finished run closed, and the cells above them."""
     window = TimeRange(DAY.floor(run_at, back=lookback_days), HOUR.floor(run_at))
     outages = find_outages(store.read(RUNS), window)
     raw = store.read(SAMPLES, days=[outage.days for outage in outages]).where(in_any(outages))
@@ -79,10 +96,10 @@ def catch_up(store: Store, run_at: datetime, lookback_days: int = LOOKBACK_DAYS)
 
 def late_write_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells, at all grains, that the pending writes cause to be rewritten."""
-    store = working_store(spark, data_dir, CELLS, SAMPLES)
-    return repair_after_writes(store, store.read(WRITES))
+    store = working_store(spark, data_dir, CELLS)
+    return repair_after_writes(store, accept_writes(store, store.read(WRITES))).rows
 
 
 def catch_up_after_stop(spark: SparkSession, data_dir: str, run_at: datetime = AS_OF) -> DataFrame:
     """The cells, at all grains, that make up for the outages in the run log."""
-    return catch_up(working_store(spark, data_dir, CELLS), run_at)
+    return catch_up(working_store(spark, data_dir, CELLS), run_at).rows

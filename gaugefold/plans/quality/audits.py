@@ -7,7 +7,7 @@ from gaugefold.functions.clock import ONE_HOUR, tumble
 from gaugefold.functions.grains import DAY, GRAINS, HOUR, MONTH, WEEK, Grain, by_grain
 from gaugefold.functions.measures import TOLERANCE, agree, is_finite, summed
 from gaugefold.operators.membership import with_owner
-from gaugefold.operators.rollup import hour_cells
+from gaugefold.operators.rollup import hour_cells, under_own_and_parent_keys
 from gaugefold.operators.selection import finite_samples
 from gaugefold.schemas import CELL_KEY, MEASURES, PROJECT_PARAMETER, PROJECT_SERIES, SERIES
 from gaugefold.sources.tables import CELLS, PROJECTS, SAMPLES, read_table, read_tables
@@ -42,19 +42,7 @@ def audit_hierarchy(cells: DataFrame) -> DataFrame:
     aggregate take the place of four outer joins.
     """
     parents = [grain for grain in GRAINS if grain.child]
-    period = F.col("time_period")
-    as_parent = F.when(
-        period.isin([grain.tag for grain in parents]),
-        F.struct("time_period", "time", F.lit(False).alias("is_child")),
-    )
-    as_child = [
-        F.when(
-            period == grain.child.tag,
-            F.struct(*grain.bucket("time"), F.lit(True).alias("is_child")),
-        )
-        for grain in parents
-    ]
-    is_child = F.col("role.is_child")
+    as_child = F.col("as_child")
     status = (
         F.when(F.col("unstored"), "missing")
         .when(F.col("child_count") == 0, "no_children")
@@ -62,14 +50,14 @@ def audit_hierarchy(cells: DataFrame) -> DataFrame:
         .otherwise("stale")
     )
     return (
-        cells.select(*PROJECT_SERIES, "sum_value", F.explode(F.array(as_parent, *as_child)).alias("role"))
-        .where(F.isnotnull("role"))
-        .groupBy(*PROJECT_SERIES, "role.time_period", "role.time")
+        under_own_and_parent_keys(cells, parents)
+        .where(F.col("time_period").isin([grain.tag for grain in parents]))
+        .groupBy(*CELL_KEY)
         .agg(
-            F.count_if(is_child).alias("child_count"),
-            F.sum(F.when(is_child, F.col("sum_value"))).alias("child_sum"),
-            F.max(F.when(~is_child, F.col("sum_value"))).alias("stored_sum"),
-            F.bool_and(is_child).alias("unstored"),
+            F.count_if(as_child).alias("child_count"),
+            F.sum(F.when(as_child, F.col("sum_value"))).alias("child_sum"),
+            F.max(F.when(~as_child, F.col("sum_value"))).alias("stored_sum"),
+            F.bool_and(as_child).alias("unstored"),
         )
         .select(*CELL_KEY, "child_count", "child_sum", "stored_sum", status.alias("status"))
     )

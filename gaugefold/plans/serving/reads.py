@@ -17,7 +17,7 @@ from gaugefold.functions.clock import (
     or_latest,
     tumble,
 )
-from gaugefold.functions.grains import DAY, HOUR, MINUTE_TAG, MONTH, YEAR, Grain, by_grain
+from gaugefold.functions.grains import ENCLOSING, MINUTE_TAG, YEAR, Grain, by_grain
 from gaugefold.functions.measures import lowest, quotient, summed
 from gaugefold.operators.ranges import in_range, newest_in_range, range_join
 from gaugefold.operators.selection import finite_samples, minute_rows
@@ -25,8 +25,7 @@ from gaugefold.schemas import CELL, MEASURES, PROJECT_SERIES, SERIES
 from gaugefold.sources.scratch import materialize
 from gaugefold.sources.tables import CELLS, REQUESTS, SAMPLES, read_tables
 
-# The grains that tile the calendar, each with the one that encloses it. Weeks cut across months.
-_ENCLOSING = {HOUR: DAY, DAY: MONTH, MONTH: YEAR, YEAR: None}
+_NESTED = (*ENCLOSING, YEAR)
 
 
 def _closed(requests: DataFrame) -> DataFrame:
@@ -73,7 +72,7 @@ def summarise_ranges(requests: DataFrame, cells: DataFrame) -> DataFrame:
     """
 
     def place(grain: Grain, time: str) -> Column:
-        return _ENCLOSING[grain].start(time) if _ENCLOSING[grain] else instant(EPOCH)
+        return ENCLOSING[grain].start(time) if grain in ENCLOSING else instant(EPOCH)
 
     def fits(grain: Grain | None) -> Column:
         if grain is None:
@@ -83,18 +82,18 @@ def summarise_ranges(requests: DataFrame, cells: DataFrame) -> DataFrame:
 
     places = [
         F.struct(F.lit(grain.tag).alias("time_period"), place(grain, end).alias("place"))
-        for grain in _ENCLOSING
+        for grain in _NESTED
         for end in ("from_time", "to_time")
     ]
-    candidates = cells.where(by_grain(lambda grain: grain.is_start("time"), _ENCLOSING)).withColumn(
-        "place", by_grain(lambda grain: place(grain, "time"), _ENCLOSING)
+    candidates = cells.where(by_grain(lambda grain: grain.is_start("time"), _NESTED)).withColumn(
+        "place", by_grain(lambda grain: place(grain, "time"), _NESTED)
     )
     summaries = (
         _closed(requests)
         .drop("time_period")
         .select("*", F.inline(F.array_distinct(F.array(places))))
         .join(candidates, [*PROJECT_SERIES, "time_period", "place"])
-        .where(by_grain(lambda grain: fits(grain) & ~fits(_ENCLOSING[grain]), _ENCLOSING))
+        .where(by_grain(lambda grain: fits(grain) & ~fits(ENCLOSING.get(grain)), _NESTED))
         .groupBy("request_id")
         .agg(
             F.count("*").alias("cells_used"),

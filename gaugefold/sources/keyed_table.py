@@ -12,7 +12,7 @@ A table takes one writer at a time. Nothing here deletes or overwrites a file.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import cached_property
@@ -27,7 +27,7 @@ from gaugefold.functions.grains import Grain
 from gaugefold.operators.latest import latest_per_key
 from gaugefold.schemas import FLAG, LONG, schema
 from gaugefold.sources.files import Folder
-from gaugefold.sources.layout import TableSpec, may_hold, slice_label
+from gaugefold.sources.layout import TableSpec
 
 MAX_ROWS_PER_FILE = 20_000_000
 
@@ -83,7 +83,7 @@ class Written:
     @property
     def days(self) -> list[date]:
         """The days that the write touched, for rows that are sliced by day."""
-        return [date.fromisoformat(slice_label(part)) for part in self.partitions]
+        return [self.table.spec.days_of(part)[0] for part in self.partitions]
 
 
 class KeyedTable:
@@ -105,13 +105,22 @@ class KeyedTable:
         ``grain`` and ``days`` choose the folders to open. A slice is read whole, so rows of
         neighbouring days may come along.
         """
+        return self.read_grains({grain: days})
+
+    def read_grains(self, days_by_grain: Mapping[Grain | None, Sequence[DayRange] | None]) -> DataFrame:
+        """Like ``read``, for several grains in one scan, each with days of its own."""
         state = self._last_commit()
-        return self._current(state, [part for part in state.layers if may_hold(part, grain, days)])
+        wanted = [
+            part
+            for part in state.layers
+            if any(self.spec.may_hold(part, *asked) for asked in days_by_grain.items())
+        ]
+        return self._current(state, wanted)
 
     def replace(self, rows: DataFrame) -> Written:
         """Make ``rows``, one per key, the whole table. The old rows stand until that is done."""
         state = self._last_commit()
-        written = self._write(state, rows)
+        written = self._write(state, rows, clustered=True)
         state.layers = {part: [written.layer] for part in written.partitions}
         self._publish(state)
         return written
@@ -149,7 +158,7 @@ class KeyedTable:
     def drop_before(self, day: date) -> None:
         """Take the slices that end before ``day`` out of the table, without rewriting the rest."""
         state = self._last_commit()
-        kept = [part for part in state.layers if may_hold(part, None, [(day, date.max)])]
+        kept = [part for part in state.layers if self.spec.days_of(part)[1] >= day]
         state.layers = {part: state.layers[part] for part in kept}
         self._publish(state)
 
@@ -176,25 +185,25 @@ class KeyedTable:
             rows = rows.unionByName(latest_per_key(self.scan(layered), self.spec.key, version))
         return rows.where(~F.col("_removed")).drop(*_BOOKKEEPING.names)
 
-    def _write(self, state: _Commit, rows: DataFrame, remove: DataFrame | None = None) -> Written:
+    def _write(
+        self, state: _Commit, rows: DataFrame, remove: DataFrame | None = None, *, clustered=False
+    ) -> Written:
+        """Write a new layer. A large partition is split among many tasks either way.
+
+        ``clustered`` also keeps each series within one file, for the price of a sampling pass.
+        """
         rows = rows.withColumn("_removed", F.lit(False))
         if remove is not None:
             marks = remove.withColumn("_removed", F.lit(True))
             rows = rows.unionByName(marks, allowMissingColumns=True)
         partitions = self.spec.partition_columns()
         order = [*partitions, *self.spec.row_order()]
-        layer = f"layer-{state.number + 1:08d}-{uuid4().hex[:8]}"
-        # Ranges of the sort order give even tasks, even if one day or series holds most rows.
-        (
-            rows.withColumn("_commit", F.lit(state.number + 1))
-            .select([F.col(column.name).cast(column.dataType) for column in self._file_schema])
-            .withColumns(partitions)
-            .repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-            .write.partitionBy(*partitions)
-            .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-            .parquet(self.folder / layer)
-        )
+        number = state.number + 1
+        rows = rows.withColumn("_commit", F.lit(number)).to(self._file_schema).withColumns(partitions)
+        spread = rows.repartitionByRange(*order) if clustered else rows.hint("rebalance", *partitions)
+        layer = f"layer-{number:08d}-{uuid4().hex[:8]}"
+        writer = spread.sortWithinPartitions(*order).write.partitionBy(*partitions)
+        writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(self.folder / layer)
         return Written(self, layer, [name.partition("/")[2] for name in self._folders_of(layer)])
 
     def _folders_of(self, layer: str) -> list[str]:
@@ -204,7 +213,7 @@ class KeyedTable:
     def _merge_layers(self, state: _Commit, max_layers: int) -> bool:
         deep = [part for part, layers in state.layers.items() if len(layers) > max_layers]
         if deep:
-            merged = self._write(state, self._current(state, deep))
+            merged = self._write(state, self._current(state, deep), clustered=True)
             for part in deep:
                 del state.layers[part]
             state.layers.update({part: [merged.layer] for part in merged.partitions})

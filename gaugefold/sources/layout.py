@@ -1,25 +1,25 @@
 """How a maintained table is declared, and how its rows are spread over partition folders.
 
-A time-sliced table has folders such as ``slice=2025-01-02``, ``slice=2025-01`` or ``slice=2025``.
-A table of several grains puts them under ``grain=hour``, ``grain=day`` and so on. The period tag
-itself stays in the files: as folder names, ``1m`` and ``1M`` would clash on some file systems.
+A time-sliced table has one folder per day, month or year, named for its first day, such as
+``slice=2025-01-02``. A table of several grains puts those under ``grain=hour``, ``grain=day`` and
+so on. The period tag itself stays in the files: as folder names, ``1m`` and ``1M`` would clash on
+some file systems.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugefold.functions.clock import DayRange, day_of
-from gaugefold.functions.grains import DAY, HOUR, MONTH, YEAR, Grain, by_grain
-
-# A slice is named by the leading characters of its ISO dates.
-_LABEL_LENGTH = {DAY: len("yyyy-mm-dd"), MONTH: len("yyyy-mm"), YEAR: len("yyyy")}
+from gaugefold.functions.clock import DayRange
+from gaugefold.functions.grains import DAY, GRAINS, HOUR, MONTH, YEAR, Grain, by_grain
 
 # Cells share a slice with the siblings that they are rolled up with. The rest go by year.
 _SLICE_OF_GRAIN = {HOUR: DAY, DAY: MONTH}
+_GRAIN_OF_FOLDER = {grain.unit: grain for grain in GRAINS}
 
 
 @dataclass(frozen=True)
@@ -51,32 +51,34 @@ class TableSpec:
         """The folder levels. They follow from the key, so a key never changes its partition."""
         if self.time is None:
             return {"slice": F.lit("all")}
-        iso_date = day_of(self.time).cast("string")
         if not self.graded:
-            return {"slice": F.substring(iso_date, 1, _LABEL_LENGTH[self.slice_by])}
-        length = by_grain(
-            lambda grain: F.lit(_LABEL_LENGTH[_SLICE_OF_GRAIN[grain]]), _SLICE_OF_GRAIN
-        )
+            return {"slice": self.slice_by.first_day(self.time)}
+        first_day = by_grain(lambda of: _SLICE_OF_GRAIN[of].first_day(self.time), _SLICE_OF_GRAIN)
         return {
             "grain": by_grain(lambda grain: F.lit(grain.unit)).otherwise("other"),
-            "slice": F.substring(iso_date, 1, length.otherwise(_LABEL_LENGTH[YEAR])),
+            "slice": first_day.otherwise(YEAR.first_day(self.time)),
         }
 
-    def row_order(self) -> list[Column]:
+    def row_order(self) -> list[Column | str]:
         """The order within a partition: by key, with each series newest first."""
-        return [F.desc(name) if name == self.time else F.asc(name) for name in self.key]
-
-
-def slice_label(partition: str) -> str:
-    """The day, month or year of a partition folder, as ISO text."""
-    return partition.rpartition("slice=")[2]
+        return [F.desc(name) if name == self.time else name for name in self.key]
 
-
-def may_hold(partition: str, grain: Grain | None, days: Sequence[DayRange] | None) -> bool:
-    """Whether a partition folder can have rows of that grain and those days; None is any."""
-    if grain is not None and not partition.startswith(f"grain={grain.unit}/"):
-        return False
-    label = slice_label(partition)
-    return days is None or any(
-        first.isoformat()[: len(label)] <= label <= last.isoformat() for first, last in days
-    )
+    def days_of(self, partition: str) -> DayRange:
+        """The days that a partition folder stands for."""
+        if self.time is None:
+            return date.min, date.max
+        length = _SLICE_OF_GRAIN.get(_grain_of(partition), YEAR) if self.graded else self.slice_by
+        return length.days_around(date.fromisoformat(partition.rpartition("=")[2]))
+
+    def may_hold(
+        self, partition: str, grain: Grain | None = None, days: Sequence[DayRange] | None = None
+    ) -> bool:
+        """Whether a partition folder can have rows of that grain and those days; None is any."""
+        if grain and grain != _grain_of(partition):
+            return False
+        start, end = self.days_of(partition)
+        return days is None or any(first <= end and start <= last for first, last in days)
+
+
+def _grain_of(partition: str) -> Grain | None:
+    return _GRAIN_OF_FOLDER.get(partition.partition("/")[0].removeprefix("grain="))

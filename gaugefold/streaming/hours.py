@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugefold.functions.measures import merged_measures
 from gaugefold.operators.rollup import hour_cells
-from gaugefold.plans.maintenance.repair import refresh_above
+from gaugefold.plans.maintenance.repair import upsert_with_parents
 from gaugefold.schemas import CELL, CELL_KEY
 from gaugefold.sources.keyed_table import BatchId, Written
 from gaugefold.sources.landing import SAMPLE_FEED
@@ -34,9 +34,8 @@ def update_hours(store: Store, samples: DataFrame, batch: BatchId) -> None:
 
 def update_hierarchy(store: Store, samples: DataFrame, batch: BatchId) -> None:
     """Upsert the hours that a batch touches into the cell table, and refresh all above them."""
-    cells = store.table(CELLS)
     hours = _add_to_hours(store, CASCADE_HOURS, samples, batch)
-    refresh_above(cells, cells.upsert(hours.rows, batch=batch))
+    upsert_with_parents(store.table(CELLS), hours.rows, hours.days, batch)
 
 
 HOUR_ROLLUP = StreamJob("hour_rollup", (SAMPLE_FEED,), update_hours)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugefold.functions.grains import HOUR
+from gaugefold.functions.grains import DAY, HOUR
+from gaugefold.operators.membership import with_owner
 from gaugefold.operators.rollup import as_cells
 from gaugefold.plans.ingest.lines import parse_lines, quarantine_lines
 from gaugefold.plans.ingest.writes import apply_writes, upsert_samples
-from gaugefold.plans.maintenance.repair import touched_hour_totals
+from gaugefold.plans.maintenance.repair import totals_after_writes
 from gaugefold.schemas import CELL, CELL_KEY, SAMPLE
 from gaugefold.sources.keyed_table import BatchId
 from gaugefold.sources.landing import LINE_FEED, WRITE_FEED
@@ -25,7 +26,9 @@ def correct_hours(store: Store, writes: DataFrame, batch: BatchId) -> None:
     A maximum cannot be taken back by arithmetic, so those hours are computed afresh from their
     winning samples. An hour with no value left loses its cell.
     """
-    totals = touched_hour_totals(store, apply_writes(store, writes))
+    applied = apply_writes(store, writes)
+    stored = applied.table.read(days=DAY.covering(applied.days))
+    totals = with_owner(totals_after_writes(stored, applied.rows), store.read(PROJECTS))
     emptied = F.col("sample_count") == 0
     with cached(as_cells(totals, HOUR, "sample_count")) as hours:
         store.table(CORRECTED_HOURS).upsert(

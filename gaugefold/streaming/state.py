@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugefold.functions.clock import day_of
+from gaugefold.functions.grains import DAY
+from gaugefold.operators.selection import distinct_days
 from gaugefold.operators.spans import merge_spans
 from gaugefold.sources.keyed_table import BatchId, KeyedTable, Written
 from gaugefold.sources.scratch import cached
@@ -23,8 +25,8 @@ def accumulate(
     if not table.exists():
         return table.upsert(merge(partials), batch=batch)
     with cached(partials):
-        days = partials.select(day_of(table.spec.time)).distinct().collect()
-        stored = table.read(days=[(day, day) for (day,) in days]).select(partials.columns)
+        days = DAY.covering(distinct_days(partials, table.spec.time))
+        stored = table.read(days=days).select(partials.columns)
         touched = stored.join(partials, list(table.spec.key), "semi")
         return table.upsert(merge(touched.unionByName(partials)), batch=batch)
 
