@@ -14,7 +14,7 @@ from gaugefold.sources.keyed_table import BatchId
 from gaugefold.sources.landing import LINE_FEED, WRITE_FEED
 from gaugefold.sources.layout import TableSpec
 from gaugefold.sources.scratch import cached
-from gaugefold.sources.tables import LINES, SAMPLES, WRITES, Store, working_store
+from gaugefold.sources.tables import LINES, PROJECTS, SAMPLES, WRITES, Store, working_store
 from gaugefold.streaming.job import StreamJob
 
 CORRECTED_HOURS = TableSpec("corrected_hours", CELL, CELL_KEY, time="time")
