@@ -71,6 +71,16 @@ def ticks(time: Column | str, unit: timedelta) -> Column:
     return elapsed(instant(EPOCH), time, unit)
 
 
+def with_zone(time: Column | str) -> Column:
+    """A zone-less UTC time as Spark's ``timestamp``, which watermarks need."""
+    return F.timestamp_micros(ticks(time, ONE_MICROSECOND))
+
+
+def without_zone(timestamp: Column | str) -> Column:
+    """Spark's ``timestamp`` as a zone-less UTC time."""
+    return shifted(instant(EPOCH), F.unix_micros(timestamp), ONE_MICROSECOND)
+
+
 def tumble(time: Column | str, length: timedelta) -> Column:
     """The start of the fixed-length clock window, such as the hour, that holds ``time``.
 

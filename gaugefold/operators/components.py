@@ -35,7 +35,9 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a root takes part in no other link."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("has_root", "id"))
-    degrees = ends.groupBy("id").agg(F.max("has_root").alias("has_root"), F.count("*").alias("links"))
+    degrees = ends.groupBy("id").agg(
+        F.max("has_root").alias("has_root"), F.count("*").alias("links")
+    )
     return degrees.where((F.col("has_root") == 1) & (F.col("links") > 1)).isEmpty()
 
 

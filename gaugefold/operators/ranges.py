@@ -64,7 +64,9 @@ def newest_in_range(
     pages = (
         counted.where(F.col("_weight") == 0)
         .groupBy(*keys, range_id, "max_rows")
-        .agg(F.min_by(position, "_side").alias("_first"), F.max_by(position, "_side").alias("_last"))
+        .agg(
+            F.min_by(position, "_side").alias("_first"), F.max_by(position, "_side").alias("_last")
+        )
         .withColumn("_first", F.greatest(first, last - F.col("max_rows")) + 1)
         .where(first <= last)
         .withColumn(

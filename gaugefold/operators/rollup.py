@@ -83,7 +83,7 @@ def cascade(
 
 
 def under_own_and_parent_keys(cells: DataFrame, parents: Iterable[Grain]) -> DataFrame:
-    """Each cell as it is, and again, marked ``as_child``, under each of these parents that it has."""
+    """Each cell as it is, and again, marked ``as_child``, under its parents of these grains."""
     keys = [F.struct("time_period", "time", F.lit(False).alias("as_child"))] + [
         F.when(
             F.col("time_period") == grain.child.tag,

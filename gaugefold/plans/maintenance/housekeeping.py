@@ -1,83 +1,64 @@
-"""Occasional upkeep: expiring old samples, and moving history to the current owners."""
+"""Putting stored cells where they belong: under their owner, and on their bucket's start.
 
-from dataclasses import replace
-from datetime import datetime
+Only the cells that change are written, and their old keys go in the same commit.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugefold.defaults import AS_OF
-from gaugefold.functions.clock import TimeRange
-from gaugefold.functions.grains import DAY, HOUR
+from gaugefold.functions.grains import by_grain
 from gaugefold.operators.latest import top_per_key
 from gaugefold.operators.membership import with_owner
-from gaugefold.operators.rollup import hour_cells, stack
-from gaugefold.schemas import CELL, CELL_KEY, SERIES
+from gaugefold.plans.quality.audits import average_not_nominal, nominal_samples
+from gaugefold.schemas import CELL, CELL_KEY
+from gaugefold.sources.keyed_table import Written
 from gaugefold.sources.scratch import materialize
-from gaugefold.sources.tables import CELLS, PROJECTS, SAMPLES, Store, working_store
+from gaugefold.sources.tables import CELLS, PROJECTS, Store, working_store
 
-RETENTION_DAYS = 7
 
-SAMPLE_ARCHIVE = replace(SAMPLES, name="raw_archive")
-
-
-def expire_samples(store: Store, run_at: datetime, keep_days: int = RETENTION_DAYS) -> DataFrame:
-    """Move samples older than ``keep_days`` whole days to the archive, and account for them.
-
-    Hour cells that the store still lacks are added first, then the archive is written, and only
-    then do the expired days leave the sample table. A stop at any point loses nothing, and the
-    kept days are never rewritten.
-    """
-    expired = TimeRange(until=DAY.floor(run_at, back=keep_days))
-    samples, cells = store.table(SAMPLES), store.table(CELLS)
-    expiring = samples.read(days=[expired.days])
-
-    called_for = hour_cells(expiring, store.read(PROJECTS))
-    added = cells.upsert(called_for.join(cells.read(HOUR, [expired.days]), list(CELL_KEY), "anti"))
-    archived = store.table(SAMPLE_ARCHIVE).upsert(expiring)
-    samples.drop_before(expired.until.date())
-    return _account(archived.rows, samples.read(), added.rows)
-
-
-def _account(archived: DataFrame, kept: DataFrame, added: DataFrame) -> DataFrame:
-    no_sum = F.lit(None).cast("double").alias("sum_value")
-    counted = {
-        "archived_rows": archived.select(*SERIES, no_sum),
-        "kept_rows": kept.select(*SERIES, no_sum),
-        "cells_added": added.select(*SERIES, "sum_value"),
-    }
-    entries = stack(rows.withColumn("kind", F.lit(kind)) for kind, rows in counted.items())
-    return entries.groupBy(*SERIES).agg(
-        *[F.count_if(F.col("kind") == kind).alias(kind) for kind in counted],
-        F.sum("sum_value").alias("added_sum"),
-    )
+def _arrivals(moving: DataFrame, stored: DataFrame, origin: str) -> DataFrame:
+    """For each new key that no stored cell has, the moving cell with the least ``origin``."""
+    first_claims = top_per_key(moving, CELL_KEY, [F.asc(origin)], 1)
+    return first_claims.join(stored, list(CELL_KEY), "anti").select(*CELL.names, origin)
 
 
 def reassign_cells(store: Store) -> DataFrame:
     """Move every cell of an owned instance to its owner, and return the cells that arrived.
 
     Where several cells land on one key, the one already there stays, or else the one from the
-    smallest project; measures are never combined. Only misplaced cells are written, and their old
-    keys go in the same commit. ``stored_project_id`` says where an arrival came from.
+    smallest project; measures are never combined. ``stored_project_id`` says where an arrival came
+    from.
     """
     cells = store.table(CELLS)
-    before = cells.read()
-    misplaced = materialize(
-        with_owner(
-            before.withColumnRenamed("project_id", "stored_project_id"), store.read(PROJECTS)
-        ).where(F.col("project_id") != F.col("stored_project_id"))
-    )
-    first_claims = top_per_key(misplaced, CELL_KEY, [F.asc("stored_project_id")], 1)
-    arrivals = materialize(
-        first_claims.join(before, list(CELL_KEY), "anti").select(*CELL.names, "stored_project_id")
-    )
+    stored = cells.read()
+    renamed = stored.withColumnRenamed("project_id", "stored_project_id")
+    moved = F.col("project_id") != F.col("stored_project_id")
+    misplaced = materialize(with_owner(renamed, store.read(PROJECTS)).where(moved))
+    arrivals = materialize(_arrivals(misplaced, stored, "stored_project_id"))
     cells.upsert(arrivals, remove=misplaced.withColumn("project_id", F.col("stored_project_id")))
     return arrivals
 
 
-def raw_retention(spark: SparkSession, data_dir: str, run_at: datetime = AS_OF) -> DataFrame:
-    """Per series, the rows archived and kept by a retention run, and the hour cells it added."""
-    return expire_samples(working_store(spark, data_dir, CELLS, SAMPLES), run_at)
+def clean_cells(store: Store) -> Written:
+    """Mend what older software left in cells of a known grain, before parents are built on them.
+
+    A cell off its bucket's start would count twice beside the true one. It moves to the start if
+    that is free, the earliest first, and goes otherwise. An average that is not nominal is
+    recomputed from the sum.
+    """
+    cells = store.table(CELLS)
+    stored = cells.read()
+    start = by_grain(lambda grain: grain.start("time"))
+    is_off = F.col("time") != start
+    faulty = materialize(stored.where(is_off | average_not_nominal()))
+    moving = faulty.where(is_off).withColumns({"stored_time": F.col("time"), "time": start})
+    arrivals = _arrivals(moving, stored, "stored_time").drop("stored_time")
+    average = F.when(average_not_nominal(), F.col("sum_value") / nominal_samples())
+    mended = faulty.where(~is_off).unionByName(arrivals)
+    return cells.upsert(
+        mended.withColumn("avg_value", average.otherwise(F.col("avg_value"))),
+        remove=faulty.where(is_off),
+    )
 
 
 def cells_reassign_owner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +67,10 @@ def cells_reassign_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     origins = reassign_cells(store).select(*CELL_KEY, "stored_project_id")
     origin = F.coalesce("stored_project_id", "project_id").alias("stored_project_id")
     return store.read(CELLS).join(origins, list(CELL_KEY), "left").select(*CELL.names, origin)
+
+
+def cell_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All cells after stray starts and averages by an older rule have been put right."""
+    store = working_store(spark, data_dir, CELLS)
+    clean_cells(store)
+    return store.read(CELLS)

@@ -6,7 +6,7 @@ its cutoff, commits once, and can be repeated at will.
 """
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -57,9 +57,13 @@ class RefreshPolicy:
     strict: bool = False
     fail_on_orphans: bool = False
 
+    def lag(self, grain: Grain) -> int:
+        """How many whole buckets the task of ``grain`` goes back."""
+        return self.lags.get(grain, 1)
+
     def window(self, grain: Grain, run_at: datetime) -> TimeRange:
         """The source times that the task of ``grain`` reads."""
-        return TimeRange(grain.floor(run_at, back=self.lags.get(grain, 1)), strict=self.strict)
+        return TimeRange(grain.floor(run_at, back=self.lag(grain)), strict=self.strict)
 
 
 # Loses nothing that has arrived by the run time.
@@ -101,13 +105,18 @@ def refresh_grain(
         return cells.upsert(hours)
 
 
-def run_cycle(store: Store, run_at: datetime, policy: RefreshPolicy = INCLUSIVE) -> None:
+def run_cycle(
+    store: Store,
+    run_at: datetime,
+    policy: RefreshPolicy = INCLUSIVE,
+    grains: Collection[Grain] = GRAINS,
+) -> None:
     """Run the hour, day, week, month and year tasks in order. A scheduler calls this each hour.
 
     Project membership is read afresh, and each task sees what the earlier ones wrote. After a stop
     between two tasks, running the cycle again ends in the same table.
     """
-    for grain in GRAINS:
+    for grain in sorted(grains, key=GRAINS.index):
         window = policy.window(grain, run_at)
         logger.info("Refreshing %s cells from %s", grain.unit, window.since)
         refresh_grain(store, grain, window, fail_on_orphans=policy.fail_on_orphans)

@@ -42,17 +42,14 @@ def upsert_with_parents(
     ]
     touched_days = hours.select(*PROJECT_SERIES, DAY.start("time").alias("time")).distinct()
     touched = touched_days.select(*PROJECT_SERIES, F.inline(F.array(buckets)))
-    stored = (
-        cells.read_grains(
-            {
-                HOUR: DAY.covering(days),
-                DAY: WEEK.covering(days) + MONTH.covering(days),
-                MONTH: YEAR.covering(days),
-            }
-        )
-        .withColumn("around", by_grain(lambda grain: ENCLOSING[grain].start("time"), ENCLOSING))
-        .join(touched, touched.columns, "semi")
-        .drop("around")
+    around = by_grain(lambda grain: ENCLOSING[grain].start("time"), ENCLOSING)
+    stored = cells.read_grains(
+        {
+            HOUR: DAY.covering(days),
+            DAY: WEEK.covering(days) + MONTH.covering(days),
+            MONTH: YEAR.covering(days),
+        },
+        only=lambda rows: rows.withColumn("around", around).join(touched, touched.columns, "semi"),
     )
     return cells.upsert(propagate(hours, stored), batch=batch)
 
@@ -63,27 +60,27 @@ def repair_hours(store: Store, hours: DataFrame) -> Written:
         return upsert_with_parents(store.table(CELLS), hours, distinct_days(hours))
 
 
-def totals_after_writes(stored: DataFrame, writes: DataFrame) -> DataFrame:
-    """The totals of each series-hour that has a minute write, over the samples that win.
-
-    Whether ``stored`` already contains the writes makes no difference. An hour whose readings were
-    all wiped has a ``sample_count`` of 0 and null measures.
-    """
+def touched_samples(store: Store, writes: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The stored minute rows of each series-hour that has a minute write on one of ``days``."""
     hour = tumble("time", ONE_HOUR).alias("hour")
-    incoming = minute_rows(writes).select(*SAMPLES.schema.names, hour)
-    neighbours = (
-        minute_rows(stored)
-        .select("*", hour)
-        .join(incoming.select(*SERIES, "hour").distinct(), [*SERIES, "hour"], "semi")
-    )
-    return hour_totals(latest_per_key(neighbours.unionByName(incoming), SAMPLES.key, SAMPLES.version))
+    touched = minute_rows(writes).select(*SERIES, hour).distinct()
+
+    def in_touched_hours(rows: DataFrame) -> DataFrame:
+        return minute_rows(rows).select("*", hour).join(touched, touched.columns, "semi")
+
+    return store.read(SAMPLES, days=DAY.covering(days), only=in_touched_hours)
 
 
 def repair_after_writes(store: Store, writes: DataFrame) -> Written:
-    """Bring the cells up to date with accepted writes, which may be late or corrections."""
-    stored = store.read(SAMPLES, days=DAY.covering(distinct_days(writes)))
-    totals = with_owner(totals_after_writes(stored, writes), store.read(PROJECTS))
-    return repair_hours(store, as_cells(totals, HOUR))
+    """Bring the cells up to date with accepted writes, which may be late or corrections.
+
+    Whether the sample table already holds the writes makes no difference. An hour whose readings
+    were all wiped gets null measures.
+    """
+    stored = touched_samples(store, writes, distinct_days(writes))
+    versions = stored.unionByName(minute_rows(writes).select(stored.columns))
+    totals = hour_totals(latest_per_key(versions, SAMPLES.key, SAMPLES.version))
+    return repair_hours(store, as_cells(with_owner(totals, store.read(PROJECTS)), HOUR))
 
 
 def catch_up(store: Store, run_at: datetime, lookback_days: int = LOOKBACK_DAYS) -> Written:

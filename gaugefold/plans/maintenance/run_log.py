@@ -5,11 +5,23 @@ all runs that reach back to a sample, the last one sees most, so the whole log c
 run per clock hour and the samples are read once, however many runs there were.
 """
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugefold.functions.clock import EPOCH, ONE_HOUR, TimeRange, day_of, ticks, tumble
-from gaugefold.functions.grains import HOUR
+from gaugefold.functions.clock import (
+    EPOCH,
+    ONE_HOUR,
+    ONE_MICROSECOND,
+    TimeRange,
+    day_of,
+    in_utc,
+    ticks,
+    tumble,
+)
+from gaugefold.functions.grains import GRAINS, HOUR, Grain
 from gaugefold.operators.latest import latest_per_key
 from gaugefold.operators.membership import with_owner
 from gaugefold.operators.rollup import as_cells, hour_totals
@@ -17,11 +29,24 @@ from gaugefold.operators.selection import minute_samples
 from gaugefold.schemas import CELL, CELL_KEY, LONG, SERIES, schema
 from gaugefold.sources.layout import TableSpec
 from gaugefold.sources.scratch import materialize
-from gaugefold.sources.tables import PROJECTS, RUNS, SAMPLES, read_tables, working_store
+from gaugefold.sources.tables import PROJECTS, RUNS, SAMPLES, Store, read_tables, working_store
 
 REPLAYED_HOURS = TableSpec("replayed_hours", schema(CELL, run_id=LONG), CELL_KEY, time="time")
 
 
+def log_runs(
+    store: Store, lags: Mapping[Grain, int], started_at: datetime, finished_at: datetime
+) -> None:
+    """Enter one finished run per grain. Ids follow from the start, so a repeat adds no rows."""
+    started_at, finished_at = in_utc(started_at), in_utc(finished_at)
+    first_id = (started_at - EPOCH) // ONE_MICROSECOND * len(GRAINS)
+    runs = [
+        (first_id + GRAINS.index(grain), grain.tag, lag, started_at, finished_at)
+        for grain, lag in lags.items()
+    ]
+    store.table(RUNS).upsert(store.spark.createDataFrame(runs, RUNS.schema))
+
+
 def _finished_hour_runs(runs: DataFrame) -> DataFrame:
     """Finished hour runs with the numbers of their own ``hour`` and of their ``cutoff`` hour."""
     finished = runs.where((F.col("time_period") == HOUR.tag) & F.col("finished_at").isNotNull())

@@ -53,9 +53,10 @@ def find_orphans(raw: DataFrame, projects: DataFrame, instances: DataFrame) -> D
         F.min("first").alias("first_time"),
         F.max("last").alias("last_time"),
     )
+    registered = instances.select("instance_id", F.lit(True).alias("registered"))
     return (
         series.join(memberships(projects), "instance_id", "anti")
-        .join(instances.select("instance_id", F.lit(True).alias("registered")), "instance_id", "left")
+        .join(registered, "instance_id", "left")
         .fillna({"registered": False})
     )
 

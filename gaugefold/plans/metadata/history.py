@@ -70,7 +70,9 @@ def hours_by_owner_at_time(raw: DataFrame, projects: DataFrame, changes: DataFra
     whole = range_join(materialize(hour_totals(samples)), timeline, ["instance_id"], inside)
 
     cut = [F.when(~HOUR.is_start(end), HOUR.start(end)) for end in ("from_time", "to_time")]
-    cut_hours = timeline.withColumn("hour", F.explode(F.array_distinct(F.array_compact(F.array(cut)))))
+    cut_hours = timeline.withColumn(
+        "hour", F.explode(F.array_distinct(F.array_compact(F.array(cut))))
+    )
     assigned = (
         samples.withColumn("hour", tumble("time", ONE_HOUR))
         .join(cut_hours, ["instance_id", "hour"])

@@ -49,7 +49,10 @@ def group_projects(projects: DataFrame) -> DataFrame:
     sizes = (
         grouped.join(owned, "project_id", "left")
         .groupBy("group_id")
-        .agg(F.count("*").alias("project_count"), F.zeroifnull(F.sum("count")).alias("instance_count"))
+        .agg(
+            F.count("*").alias("project_count"),
+            F.zeroifnull(F.sum("count")).alias("instance_count"),
+        )
     )
     return grouped.join(sizes, "group_id").select("project_id", *sizes.columns)
 

@@ -108,7 +108,9 @@ def _with_others(levels: DataFrame) -> DataFrame:
     no more per row than a small machine. Rows without other metrics drop out.
     """
     pull, mass = F.col("weight") * F.col("level"), F.abs("weight")
-    totals = levels.groupBy(_INSTANCE_HOUR).agg(F.sum(pull).alias("pull"), F.sum(mass).alias("mass"))
+    totals = levels.groupBy(_INSTANCE_HOUR).agg(
+        F.sum(pull).alias("pull"), F.sum(mass).alias("mass")
+    )
     return (
         levels.join(totals, _INSTANCE_HOUR)
         .where(F.col("mass") > mass)
@@ -133,7 +135,8 @@ def fit_joint_model(cells: DataFrame, min_hours: int = MIN_HOURS, passes: int =
         .where(F.col("usable") & (F.col("spread") > 0))
     )
     series = [*PROJECT_SERIES, "centre", "spread"]
-    levels = materialize(hours.join(scales, list(PROJECT_SERIES)).select(*series, "time", _standardised()))
+    scaled = hours.join(scales, list(PROJECT_SERIES))
+    levels = materialize(scaled.select(*series, "time", _standardised()))
 
     level, others, common = F.col("level"), F.col("others"), F.col("common")
     # Starting from equal weights, two opposed metrics would cancel; so start from the lead alone.
@@ -146,7 +149,9 @@ def fit_joint_model(cells: DataFrame, min_hours: int = MIN_HOURS, passes: int =
             .agg(F.zeroifnull(loading).alias("weight"))
         )
         weighted = levels.join(weights, list(PROJECT_SERIES))
-        movement = weighted.groupBy(_INSTANCE_HOUR).agg(F.avg(level * F.col("weight")).alias("common"))
+        movement = weighted.groupBy(_INSTANCE_HOUR).agg(
+            F.avg(level * F.col("weight")).alias("common")
+        )
 
     slope = F.zeroifnull(F.try_divide(F.avg(level * others), F.avg(others * others)))
     unexplained = F.avg(level * level) - slope * F.avg(level * others)
@@ -202,7 +207,7 @@ def parameter_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def joint_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store how metrics move together, and score the hours that break that, as heat without load."""
+    """Store how metrics move together, and score the hours that differ, as heat without load."""
     store = working_store(spark, data_dir)
     hours = store.read(CELLS, HOUR)
     return score_jointly(hours, store.table(JOINT_MODEL).replace(fit_joint_model(hours)).rows)

@@ -1,7 +1,7 @@
 """The normal level of each series, with spikes cast out by repeated sigma clipping."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -67,7 +67,7 @@ def _clip_by_passes(samples: DataFrame, deviations: float, max_passes: int) -> D
         F.max(value).alias("highest"),
     ]
 
-    def near(column: str):
+    def near(column: str) -> Column:
         return F.abs(F.col(column) - F.col("mean_value")) <= deviations * F.col("stddev_value")
 
     state = samples.groupBy(*SERIES).agg(F.count("*").alias("sample_count"), *describe)

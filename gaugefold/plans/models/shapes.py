@@ -71,6 +71,13 @@ def _nearest(centres: Centres) -> Column:
     return F.array_min(distances)["cluster_id"].cast("int")
 
 
+def _settled(previous: Centres, centres: Centres) -> bool:
+    return all(
+        cluster in previous and math.dist(previous[cluster], centre) < _SETTLED
+        for cluster, centre in centres.items()
+    )
+
+
 def mean_shapes(clustered: DataFrame) -> DataFrame:
     """The size and ``centre`` of each cluster."""
     means = ", ".join(f"avg(shape[{hour}])" for hour in range(HOURS_PER_DAY))
@@ -89,7 +96,7 @@ def assign_clusters(shapes: DataFrame, max_passes: int = 20) -> DataFrame:
             row.cluster_id: [round(mean, _CENTRE_DIGITS) for mean in row.centre]
             for row in mean_shapes(shapes.withColumn("cluster_id", cluster)).collect()
         }
-        if all(key in previous and math.dist(previous[key], centres[key]) < _SETTLED for key in centres):
+        if _settled(previous, centres):
             break
         cluster = _nearest(centres)
     return shapes.withColumn("cluster_id", cluster)

@@ -1,6 +1,6 @@
 """Checking stored cells: in themselves, against their children, and against the samples."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugefold.functions.clock import ONE_HOUR, tumble
@@ -13,12 +13,24 @@ from gaugefold.schemas import CELL_KEY, MEASURES, PROJECT_PARAMETER, PROJECT_SER
 from gaugefold.sources.tables import CELLS, PROJECTS, SAMPLES, read_table, read_tables
 
 
+def nominal_samples() -> Column:
+    """The minute samples in a complete bucket of the cell's grain.
+
+    It is null for a year, whose average weighs months equally and so has no fixed divisor.
+    """
+    return by_grain(lambda grain: grain.minutes(grain.start("time")), (HOUR, DAY, WEEK, MONTH))
+
+
+def average_not_nominal() -> Column:
+    """Whether a cell's finite average fails to lead back to its finite sum."""
+    drift = F.abs(F.col("avg_value") * nominal_samples() - F.col("sum_value"))
+    allowed = TOLERANCE * F.greatest(F.lit(1.0), F.abs("sum_value"))
+    return is_finite("avg_value") & is_finite("sum_value") & (drift > allowed)
+
+
 def find_cell_issues(cells: DataFrame) -> DataFrame:
     """One row per cell and ``issue`` that can be seen without looking at any other row."""
     start = by_grain(lambda grain: grain.start("time"))
-    # A year's average weighs months equally, so no fixed count leads back to its sum.
-    nominal = by_grain(lambda grain: grain.minutes(grain.start("time")), (HOUR, DAY, WEEK, MONTH))
-    drift = F.abs(F.col("avg_value") * nominal - F.col("sum_value"))
     checks = {
         "unknown_period": start.isNull(),
         "off_boundary": F.col("time") != start,
@@ -27,9 +39,7 @@ def find_cell_issues(cells: DataFrame) -> DataFrame:
         "min_above_max": is_finite("min_value")
         & is_finite("max_value")
         & (F.col("min_value") > F.col("max_value")),
-        "average_not_nominal": is_finite("avg_value")
-        & is_finite("sum_value")
-        & (drift > TOLERANCE * F.greatest(F.lit(1.0), F.abs("sum_value"))),
+        "average_not_nominal": average_not_nominal(),
     }
     issues = F.array([F.when(failed, issue) for issue, failed in checks.items()])
     return cells.select(*CELL_KEY, F.explode(issues).alias("issue")).where(F.isnotnull("issue"))
@@ -103,7 +113,7 @@ def measure_first_child_loss(raw: DataFrame, projects: DataFrame) -> DataFrame:
         )
     )
 
-    def share_in(grain: Grain):
+    def share_in(grain: Grain) -> Column:
         if grain.child is None:
             return F.struct(*grain.bucket("hour"), *totals)
         lost = grain.child.start("hour") == grain.start("hour")

@@ -13,7 +13,8 @@ from gaugefold.sources.tables import PARAMETERS, PROJECTS, SAMPLES, read_table,
 
 def percentiles_per_day(raw: DataFrame) -> DataFrame:
     """The exact median, 95th and 99th percentile of each series and day."""
-    return exact_percentiles(finite_samples(raw).withColumn("day", day_of("time")), [*SERIES, "day"])
+    dated = finite_samples(raw).withColumn("day", day_of("time"))
+    return exact_percentiles(dated, [*SERIES, "day"])
 
 
 def count_by_band(

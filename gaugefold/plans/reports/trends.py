@@ -40,9 +40,8 @@ def compare_months(cells: DataFrame) -> DataFrame:
             earlier(1).alias("previous_avg"),
             earlier(12).alias("year_ago_avg"),
         )
-        .withColumns(
-            {"month_change": change_from("previous_avg"), "year_change": change_from("year_ago_avg")}
-        )
+        .withColumn("month_change", change_from("previous_avg"))
+        .withColumn("year_change", change_from("year_ago_avg"))
     )
 
 

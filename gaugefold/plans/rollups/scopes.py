@@ -25,7 +25,8 @@ from gaugefold.sources.tables import CELLS, PROJECTS, SAMPLES, working_store
 PROJECT_CELLS = TableSpec(
     "project_cells",
     schema(
-        schema(project_id=LONG, parameter_id=LONG, time_period=TEXT, time=TIME, instance_count=LONG),
+        schema(project_id=LONG, parameter_id=LONG, time_period=TEXT, time=TIME),
+        schema(instance_count=LONG),
         CELL_MEASURES,
     ),
     (*PROJECT_PARAMETER, "time_period", "time"),
@@ -62,7 +63,7 @@ def roll_up_to_projects(cells: DataFrame) -> DataFrame:
 
 
 def build_cube(raw: DataFrame, projects: DataFrame) -> DataFrame:
-    """Each parameter's subtotals by fleet, project or instance, and by all time, year, month or day.
+    """Each parameter's subtotals by fleet, project or instance and all time, year, month or day.
 
     Samples are summed up per series and day before anything multiplies them. Periods are then
     settled per instance, so that counting rows gives distinct instances in the wider scopes.

@@ -55,7 +55,7 @@ def count_active(raw: DataFrame) -> DataFrame:
     counted = {"active_instances": F.col("instance_id"), "active_series": F.xxhash64(*SERIES)}
     # The plain count is far cheaper per row than a sketch, and leaves a sixtieth of the rows.
     series_hours = by_hour(raw).agg(F.count("*").alias("row_count"))
-    sketches = [F.hll_sketch_agg(of, DISTINCT_PRECISION).alias(name) for name, of in counted.items()]
+    sketches = [F.hll_sketch_agg(counted[name], DISTINCT_PRECISION).alias(name) for name in counted]
     merged = [*summed("row_count"), *[F.hll_union_agg(name).alias(name) for name in counted]]
     hours = regroup(series_hours, HOUR, [], [*summed("row_count"), *sketches])
     return cascade(hours, HOUR, lambda rows, grain: regroup(rows, grain, [], merged)).select(

@@ -23,10 +23,11 @@ def observed_averages(raw: DataFrame, projects: DataFrame) -> DataFrame:
     totals = by_hour(finite_samples(raw)).agg(
         F.count("*").alias("sample_count"), F.sum("value").alias("sum_value")
     )
+    merged = summed("sample_count", "sum_value")
     levels = cascade(
         with_owner(totals, projects).withColumn("time_period", F.lit(HOUR.tag)),
         HOUR,
-        lambda rows, grain: regroup(rows, grain, PROJECT_SERIES, summed("sample_count", "sum_value")),
+        lambda rows, grain: regroup(rows, grain, PROJECT_SERIES, merged),
     )
     count = F.col("sample_count")
     return levels.select(

@@ -135,14 +135,10 @@ def downsample(requests: DataFrame, raw: DataFrame, slots: int = 24) -> DataFram
         *[F.col("value").alias(name) for name in readings],
         *[F.col("time").alias(name) for name in ("first_time", "last_time")],
     )
-    hours = (
-        samples.groupBy(*SERIES, "time")
-        .agg(*merged, F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
-        .join(asked, list(SERIES), "semi")
-    )
-    in_one_slot = (
-        in_range("first_time") & in_range("last_time") & (slot_of("first_time") == slot_of("last_time"))
-    )
+    extent = [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
+    hours = samples.groupBy(*SERIES, "time").agg(*merged, *extent).join(asked, list(SERIES), "semi")
+    inside = in_range("first_time") & in_range("last_time")
+    in_one_slot = inside & (slot_of("first_time") == slot_of("last_time"))
     overlaps = (F.col("last_time") >= F.col("from_time")) & (F.col("first_time") < F.col("to_time"))
     touched = materialize(
         range_join(materialize(hours), asked, SERIES, overlaps).withColumn("whole", in_one_slot)

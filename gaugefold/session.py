@@ -1,4 +1,7 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs.
+
+The settings only affect speed: every job gives the same result in a session of your own.
+"""
 
 from collections.abc import Mapping
 
@@ -12,14 +15,32 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let small cached micro-batches shrink to a few partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Every micro-batch and every cycle runs the same plans, so keep and share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, files are cheap to list and open, and small tables should still use all cores.
+LOCAL_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
+
+
+def is_local(master: str) -> bool:
+    """Whether a master URL stands for a single JVM."""
+    return master.partition("[")[0] == "local"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or get a session. The settings only affect speed; results are the same without."""
-    builder = SparkSession.builder.appName("gaugefold").config(map={**SETTINGS, **(settings or {})})
+    """Start or get a session. Without ``master``, that is left to ``spark-submit``."""
+    local = LOCAL_SETTINGS if master and is_local(master) else {}
+    builder = SparkSession.builder.appName("gaugefold")
+    builder = builder.config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

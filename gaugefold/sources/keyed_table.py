@@ -12,7 +12,7 @@ A table takes one writer at a time. Nothing here deletes or overwrites a file.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import cached_property
@@ -31,8 +31,12 @@ from gaugefold.sources.layout import TableSpec
 
 MAX_ROWS_PER_FILE = 20_000_000
 
+_COMMITS = "_commits/*.json"
 _BOOKKEEPING = schema(_commit=LONG, _removed=FLAG)
 
+# Keeps some of a table's rows, judging by their key columns alone.
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 class WriteConflict(RuntimeError):
     """A write was refused because the table has moved on without this writer."""
@@ -97,17 +101,27 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self.folder.last("_commits/*.json") is not None
-
-    def read(self, grain: Grain | None = None, days: Sequence[DayRange] | None = None) -> DataFrame:
+        return self.folder.last(_COMMITS) is not None
+
+    def read(
+        self,
+        grain: Grain | None = None,
+        days: Sequence[DayRange] | None = None,
+        only: KeyFilter | None = None,
+    ) -> DataFrame:
         """The rows as they stand now; later writes do not change the returned DataFrame.
 
         ``grain`` and ``days`` choose the folders to open. A slice is read whole, so rows of
-        neighbouring days may come along.
+        neighbouring days may come along. ``only`` narrows the rows before their layers are merged,
+        so that looking up a few keys does not shuffle whole partitions.
         """
-        return self.read_grains({grain: days})
+        return self.read_grains({grain: days}, only)
 
-    def read_grains(self, days_by_grain: Mapping[Grain | None, Sequence[DayRange] | None]) -> DataFrame:
+    def read_grains(
+        self,
+        days_by_grain: Mapping[Grain | None, Sequence[DayRange] | None],
+        only: KeyFilter | None = None,
+    ) -> DataFrame:
         """Like ``read``, for several grains in one scan, each with days of its own."""
         state = self._last_commit()
         wanted = [
@@ -115,7 +129,7 @@ class KeyedTable:
             for part in state.layers
             if any(self.spec.may_hold(part, *asked) for asked in days_by_grain.items())
         ]
-        return self._current(state, wanted)
+        return self._current(state, wanted, only)
 
     def replace(self, rows: DataFrame) -> Written:
         """Make ``rows``, one per key, the whole table. The old rows stand until that is done."""
@@ -155,20 +169,22 @@ class KeyedTable:
         if self._merge_layers(state, 1):
             self._publish(state)
 
-    def drop_before(self, day: date) -> None:
-        """Take the slices that end before ``day`` out of the table, without rewriting the rest."""
+    def drop_before(self, day: date, grain: Grain | None = None) -> None:
+        """Take out the slices, of one grain or of all, that end before ``day``. No row is read."""
         state = self._last_commit()
-        kept = [part for part in state.layers if self.spec.days_of(part)[1] >= day]
-        state.layers = {part: state.layers[part] for part in kept}
+        for part in list(state.layers):
+            if self.spec.may_hold(part, grain) and self.spec.days_of(part)[1] < day:
+                del state.layers[part]
         self._publish(state)
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that may be deleted once no running job reads or writes the table."""
+    def unused_paths(self) -> list[str]:
+        """Old commits and data that may be deleted once no running job uses the table."""
         state = self._last_commit()
         used = set(state.folders(state.layers))
         for last in state.batches.values():
             used.update(f"{last['layer']}/{part}" for part in last["partitions"])
-        return [self.folder / name for name in self._folders_of("layer-*") if name not in used]
+        unused = [name for name in self._folders_of("layer-*") if name not in used]
+        return [self.folder / name for name in unused + self.folder.glob(_COMMITS)[:-1]]
 
     def scan(self, folders: Sequence[str]) -> DataFrame:
         """Everything in these data folders, superseded rows and removal marks included."""
@@ -178,11 +194,24 @@ class KeyedTable:
             return self.spark.range(1).select(nulls).limit(0)
         return self.spark.read.schema(stored).parquet(*[self.folder / name for name in folders])
 
-    def _current(self, state: _Commit, partitions: Sequence[str]) -> DataFrame:
-        rows = self.scan(state.folders(p for p in partitions if len(state.layers[p]) == 1))
-        if layered := state.folders(p for p in partitions if len(state.layers[p]) > 1):
-            version = (*self.spec.version, "_commit")
-            rows = rows.unionByName(latest_per_key(self.scan(layered), self.spec.key, version))
+    def _current(
+        self, state: _Commit, partitions: Sequence[str], only: KeyFilter | None = None
+    ) -> DataFrame:
+        def scan(parts: Sequence[str]) -> DataFrame:
+            rows = self.scan(state.folders(parts))
+            return only(rows).select(rows.columns) if only else rows
+
+        def merged(parts: Sequence[str]) -> DataFrame:
+            return latest_per_key(scan(parts), self.spec.key, (*self.spec.version, "_commit"))
+
+        plain = [part for part in partitions if len(state.layers[part]) == 1]
+        layered = [part for part in partitions if len(state.layers[part]) > 1]
+        if not layered:
+            rows = scan(plain)
+        elif only or not plain:
+            rows = merged(partitions)
+        else:
+            rows = scan(plain).unionByName(merged(layered))
         return rows.where(~F.col("_removed")).drop(*_BOOKKEEPING.names)
 
     def _write(
@@ -199,10 +228,14 @@ class KeyedTable:
         partitions = self.spec.partition_columns()
         order = [*partitions, *self.spec.row_order()]
         number = state.number + 1
-        rows = rows.withColumn("_commit", F.lit(number)).to(self._file_schema).withColumns(partitions)
-        spread = rows.repartitionByRange(*order) if clustered else rows.hint("rebalance", *partitions)
+        rows = rows.withColumn("_commit", F.lit(number)).to(self._file_schema)
+        rows = rows.withColumns(partitions)
+        if clustered:
+            rows = rows.repartitionByRange(*order)
+        else:
+            rows = rows.hint("rebalance", *(partitions if self.spec.time else ()))
         layer = f"layer-{number:08d}-{uuid4().hex[:8]}"
-        writer = spread.sortWithinPartitions(*order).write.partitionBy(*partitions)
+        writer = rows.sortWithinPartitions(*order).write.partitionBy(*partitions)
         writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(self.folder / layer)
         return Written(self, layer, [name.partition("/")[2] for name in self._folders_of(layer)])
 
@@ -231,7 +264,7 @@ class KeyedTable:
         return Written(self, last["layer"], last["partitions"])
 
     def _last_commit(self) -> _Commit:
-        name = self.folder.last("_commits/*.json")
+        name = self.folder.last(_COMMITS)
         return _Commit(**json.loads(self.folder.read_text(name))) if name else _Commit()
 
     def _publish(self, state: _Commit) -> None:

@@ -64,11 +64,13 @@ class TableSpec:
         return [F.desc(name) if name == self.time else name for name in self.key]
 
     def days_of(self, partition: str) -> DayRange:
-        """The days that a partition folder stands for."""
-        if self.time is None:
+        """The days that a partition folder stands for: any day, unless it is named for a date."""
+        try:
+            first_day = date.fromisoformat(partition.rpartition("=")[2])
+        except ValueError:
             return date.min, date.max
         length = _SLICE_OF_GRAIN.get(_grain_of(partition), YEAR) if self.graded else self.slice_by
-        return length.days_around(date.fromisoformat(partition.rpartition("=")[2]))
+        return length.days_around(first_day)
 
     def may_hold(
         self, partition: str, grain: Grain | None = None, days: Sequence[DayRange] | None = None

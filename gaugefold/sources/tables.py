@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from gaugefold import schemas
 from gaugefold.functions.clock import DayRange
 from gaugefold.functions.grains import Grain
-from gaugefold.sources.keyed_table import KeyedTable
+from gaugefold.sources.files import Folder
+from gaugefold.sources.keyed_table import KeyedTable, KeyFilter
 from gaugefold.sources.layout import TableSpec
 from gaugefold.sources.scratch import new_folder
 
@@ -68,16 +69,41 @@ class Store:
         """The maintained table of that declaration; it is empty until it is first written."""
         return KeyedTable(self.spark, f"{self.path}/{spec.name}", spec)
 
+    def adopt(self, *specs: TableSpec) -> None:
+        """Start to maintain these tables, each from a copy of the delivered one if there is any.
+
+        Tables that are maintained already stay as they are, so every run may begin with this.
+        """
+        for spec in specs:
+            table = self.table(spec)
+            if not table.exists() and self.has(spec):
+                table.replace(self.delivered(spec))
+
+    def has(self, spec: TableSpec) -> bool:
+        """Whether the table is there to be read, maintained or delivered."""
+        if self.table(spec).exists():
+            return True
+        if self.inputs:
+            return self.inputs.has(spec)
+        return Folder(self.spark, self.path).exists(f"{spec.name}.parquet")
+
     def read(
-        self, spec: TableSpec, grain: Grain | None = None, days: Sequence[DayRange] | None = None
+        self,
+        spec: TableSpec,
+        grain: Grain | None = None,
+        days: Sequence[DayRange] | None = None,
+        only: KeyFilter | None = None,
     ) -> DataFrame:
         """The current rows of a table in its declared schema, with columns bound by name.
 
-        ``grain`` keeps the rows with exactly that grain's tag. ``days`` only lets a maintained
-        table skip folders, and does not stand in for a filter.
+        ``grain`` keeps the rows with exactly that grain's tag, and ``only`` those of some keys.
+        ``days`` merely lets a maintained table skip folders, and does not stand in for a filter.
         """
         table = self.table(spec)
-        return table.read(grain, days) if table.exists() else self.delivered(spec, grain, days)
+        if table.exists():
+            return table.read(grain, days, only)
+        rows = self.delivered(spec, grain, days)
+        return only(rows).select(rows.columns) if only else rows
 
     def delivered(
         self, spec: TableSpec, grain: Grain | None = None, days: Sequence[DayRange] | None = None
@@ -109,5 +135,5 @@ def working_store(spark: SparkSession, data_dir: str, *copied: TableSpec) -> Sto
     store = Store(spark, new_folder(spark, "store"), inputs=Store(spark, data_dir))
     logger.info("Writing to the new store %s", store.path)
     for spec in copied:
-        store.table(spec).replace(store.read(spec))
+        store.table(spec).replace(store.delivered(spec))
     return store

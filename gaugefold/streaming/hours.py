@@ -39,7 +39,7 @@ def update_hierarchy(store: Store, samples: DataFrame, batch: BatchId) -> None:
 
 
 HOUR_ROLLUP = StreamJob("hour_rollup", (SAMPLE_FEED,), update_hours)
-CASCADE = StreamJob("cascade", (SAMPLE_FEED,), update_hierarchy)
+CASCADE = StreamJob("cascade", (SAMPLE_FEED,), update_hierarchy, continues=(CELLS,))
 
 
 def stream_hour_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugefold.functions.grains import DAY, HOUR
+from gaugefold.functions.grains import HOUR
 from gaugefold.operators.membership import with_owner
-from gaugefold.operators.rollup import as_cells
+from gaugefold.operators.rollup import as_cells, hour_totals
 from gaugefold.plans.ingest.lines import parse_lines, quarantine_lines
 from gaugefold.plans.ingest.writes import apply_writes, upsert_samples
-from gaugefold.plans.maintenance.repair import totals_after_writes
+from gaugefold.plans.maintenance.repair import touched_samples
 from gaugefold.schemas import CELL, CELL_KEY, SAMPLE
 from gaugefold.sources.keyed_table import BatchId
 from gaugefold.sources.landing import LINE_FEED, WRITE_FEED
@@ -27,8 +27,8 @@ def correct_hours(store: Store, writes: DataFrame, batch: BatchId) -> None:
     winning samples. An hour with no value left loses its cell.
     """
     applied = apply_writes(store, writes)
-    stored = applied.table.read(days=DAY.covering(applied.days))
-    totals = with_owner(totals_after_writes(stored, applied.rows), store.read(PROJECTS))
+    winners = touched_samples(store, applied.rows, applied.days)
+    totals = with_owner(hour_totals(winners), store.read(PROJECTS))
     emptied = F.col("sample_count") == 0
     with cached(as_cells(totals, HOUR, "sample_count")) as hours:
         store.table(CORRECTED_HOURS).upsert(
@@ -44,8 +44,8 @@ def ingest_lines(store: Store, lines: DataFrame, _: BatchId) -> None:
         upsert_samples(store, valid.withColumnsRenamed(as_writes))
 
 
-CORRECTIONS = StreamJob("corrected_hours", (WRITE_FEED,), correct_hours)
-LINES_INGEST = StreamJob("lines_ingest", (LINE_FEED,), ingest_lines)
+CORRECTIONS = StreamJob("corrected_hours", (WRITE_FEED,), correct_hours, continues=(SAMPLES,))
+LINES_INGEST = StreamJob("lines_ingest", (LINE_FEED,), ingest_lines, continues=(SAMPLES,))
 
 
 def stream_corrected_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from gaugefold.functions.clock import ONE_SECOND, ticks
 from gaugefold.sources.files import Folder
 from gaugefold.sources.keyed_table import BatchId
 from gaugefold.sources.landing import Feed
+from gaugefold.sources.layout import TableSpec
 from gaugefold.sources.scratch import new_folder
 from gaugefold.sources.tables import Store
 
@@ -28,12 +29,14 @@ class StreamJob:
         feeds: the kinds of files that it reads. Several are stacked, with nulls for absent columns.
         handle: stores one micro-batch. Running it again for the same batch must change nothing.
         prepare: a streaming transformation to apply first.
+        continues: the delivered tables that it carries on, which a store should adopt beforehand.
     """
 
     name: str
     feeds: tuple[Feed, ...]
     handle: Callable[[Store, DataFrame, BatchId], object]
     prepare: Callable[[DataFrame], DataFrame] | None = None
+    continues: tuple[TableSpec, ...] = ()
 
     def start(
         self,

@@ -9,15 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugefold.functions.clock import (
-    EPOCH,
-    ONE_HOUR,
-    ONE_MICROSECOND,
-    ONE_SECOND,
-    instant,
-    shifted,
-    ticks,
-)
+from gaugefold.functions.clock import ONE_HOUR, ONE_SECOND, with_zone, without_zone
 from gaugefold.functions.grains import HOUR, MONTH
 from gaugefold.functions.measures import merged_measures, sample_measures, summed
 from gaugefold.operators.membership import with_owner
@@ -86,15 +78,14 @@ def open_hour_totals(rows: DataFrame) -> DataFrame:
     that files land in order of ``written_at``, the watermark then drops nothing else.
     """
     ahead = F.col("time") > F.col("written_at") + F.lit(CLOCK_TOLERANCE)
-    # A watermark needs a timestamp with a zone, so times pass through their distance from 1970.
     return (
         minute_samples(rows)
         .where(~_is_late() & ~ahead)
-        .withColumn("event_time", F.timestamp_micros(ticks("time", ONE_MICROSECOND)))
+        .withColumn("event_time", with_zone("time"))
         .withWatermark("event_time", f"{(LAG + CLOCK_TOLERANCE) // ONE_SECOND} seconds")
         .groupBy(*SERIES, F.window("event_time", "1 hour"))
         .agg(*sample_measures())
-        .withColumn("time", shifted(instant(EPOCH), F.unix_seconds("window.start"), ONE_SECOND))
+        .withColumn("time", without_zone("window.start"))
     )
 
 

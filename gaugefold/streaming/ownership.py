@@ -46,10 +46,12 @@ OWNED_HOURS = TableSpec(
 
 def _restate(hours: KeyedTable, edited: DataFrame, owner_of: DataFrame) -> None:
     """Move the stored hours of edited instances whose owner is no longer the stored one."""
-    now_owned = edited.select("instance_id").distinct().join(owner_of, "instance_id", "left")
-    stored = hours.read().withColumnRenamed("project_id", "stored_project_id")
-    moved = ~F.col("project_id").eqNullSafe(F.col("stored_project_id"))
-    hours.upsert(stored.join(now_owned, "instance_id").where(moved))
+    stored = hours.read(only=lambda rows: rows.join(edited, "instance_id", "semi"))
+    hours.upsert(
+        stored.withColumnRenamed("project_id", "stored_project_id")
+        .join(owner_of, "instance_id", "left")
+        .where(~F.col("project_id").eqNullSafe(F.col("stored_project_id")))
+    )
 
 
 def follow_membership(store: Store, rows: DataFrame, batch: BatchId) -> None:

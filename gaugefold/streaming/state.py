@@ -26,9 +26,10 @@ def accumulate(
         return table.upsert(merge(partials), batch=batch)
     with cached(partials):
         days = DAY.covering(distinct_days(partials, table.spec.time))
-        stored = table.read(days=days).select(partials.columns)
-        touched = stored.join(partials, list(table.spec.key), "semi")
-        return table.upsert(merge(touched.unionByName(partials)), batch=batch)
+        key = list(table.spec.key)
+        touched = table.read(days=days, only=lambda rows: rows.join(partials, key, "semi"))
+        parts = touched.select(partials.columns).unionByName(partials)
+        return table.upsert(merge(parts), batch=batch)
 
 
 def absorb_spans(
