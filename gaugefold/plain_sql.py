@@ -9,10 +9,13 @@ from collections.abc import Callable
 from pathlib import Path
 
 
+def with_terms(statement: str) -> str:
+    """``statement`` with the shared terms defined before it."""
+    terms = Path(__file__).with_name("terms.sql").read_text()
+    return f"{terms}SELECT * FROM (\n{statement})"
+
+
 def plain_sql(query: Callable) -> str | None:
     """One statement over the input tables; None for results that are estimated or learned."""
     statement = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    if not statement.exists():
-        return None
-    terms = Path(__file__).with_name("terms.sql").read_text()
-    return f"{terms}SELECT * FROM (\n{statement.read_text()})"
+    return with_terms(statement.read_text()) if statement.exists() else None

@@ -50,6 +50,7 @@ HIGH_RUNS = TableSpec(
     time="last_time",
     slice_by=MONTH,
 )
+# Keyed by their end like the runs, so that whatever replaces or removes a run does so to its alert.
 ALERTS = TableSpec(
     "alerts",
     schema(
@@ -60,8 +61,8 @@ ALERTS = TableSpec(
         minute_count=LONG,
         peak_value=DOUBLE,
     ),
-    (*SERIES, "first_minute"),
-    time="first_minute",
+    (*SERIES, "last_minute"),
+    time="last_minute",
     slice_by=MONTH,
 )
 SESSIONS = TableSpec(
@@ -123,9 +124,7 @@ def update_alerts(store: Store, rows: DataFrame, batch: BatchId) -> None:
     )
     peak = F.max("peak_value").alias("peak_value")
     runs = absorb_spans(store.table(HIGH_RUNS), high_minutes, ONE_MINUTE, [peak], batch)
-    raised = _as_alerts(runs.rows)
-    swallowed = _as_alerts(runs.removed).join(raised, list(ALERTS.key), "anti")
-    store.table(ALERTS).upsert(raised, remove=swallowed, batch=batch)
+    store.table(ALERTS).upsert(_as_alerts(runs.rows), remove=_as_alerts(runs.removed), batch=batch)
 
 
 def update_sessions(store: Store, rows: DataFrame, batch: BatchId) -> None:

@@ -1,14 +1,16 @@
 """Comparing results as multisets of rows, with a tolerance for the order of summation."""
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from gaugefold.plain_sql import plain_sql
+from gaugefold.plain_sql import with_terms
 from gaugefold.sources.tables import INPUT_TABLES
 
 
@@ -41,6 +43,18 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def columns_of(table: pa.Table) -> list[tuple]:
+    """Names and types; for a list, the type of its entries."""
+    return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; once ``rows`` has been collected, the one that really ran."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
@@ -50,11 +64,6 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(spark: SparkSession, query: Callable, data_dir: str) -> int:
-    """The query has the columns, types and rows of its plain SQL. Returns the number of rows."""
-    actual, expected = query(spark, data_dir).toArrow(), run_sql(plain_sql(query), data_dir)
-    assert [(c.name, getattr(c.type, "value_type", c.type)) for c in actual.schema] == [
-        (c.name, getattr(c.type, "value_type", c.type)) for c in expected.schema
-    ]
-    assert_same_rows(actual, expected)
-    return actual.num_rows
+def select(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement that may use the shared terms, such as ``finite_samples``."""
+    return rows_of(run_sql(with_terms(statement), data_dir))
