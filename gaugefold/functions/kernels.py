@@ -18,7 +18,7 @@ def clip(values: np.ndarray, deviations: float, max_passes: int) -> tuple[int, f
     while values.min() < values.max():
         mean, spread = values.mean(), values.std(ddof=1)
         near = np.abs(values - mean) <= deviations * spread
-        if passes == max_passes or near.all():
+        if passes == max_passes or near.all() or not near.any():
             return len(values), mean, spread, passes
         values, passes = values[near], passes + 1
     return len(values), values[0], 0.0, passes

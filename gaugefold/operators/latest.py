@@ -20,4 +20,15 @@ def top_per_key(
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``version`` columns; a null is older than any value."""
-    return top_per_key(rows, key, [F.desc_nulls_last(name) for name in version], 1).drop("place")
+    return top_per_key(rows, key, _newest_first(version), 1).drop("place")
+
+
+def latest_of_few(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """``latest_per_key`` where a key has few rows, so that sorting before the shuffle is wasted."""
+    versions = Window.partitionBy(*key).orderBy(*_newest_first(version))
+    marked = rows.withColumn("_outdated", F.lag(F.lit(True), default=False).over(versions))
+    return marked.where(~F.col("_outdated")).drop("_outdated")
+
+
+def _newest_first(version: Sequence[str]) -> list[Column]:
+    return [F.desc_nulls_last(name) for name in version]

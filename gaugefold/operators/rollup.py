@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gaugefold.functions.clock import ONE_HOUR, tumble
 from gaugefold.functions.grains import ENCLOSING, GRAINS, HOUR, Grain, by_grain
 from gaugefold.functions.measures import merged_measures, sample_measures
-from gaugefold.operators.latest import latest_per_key
+from gaugefold.operators.latest import latest_of_few
 from gaugefold.operators.membership import with_owner
 from gaugefold.operators.selection import minute_samples
 from gaugefold.schemas import CELL, CELL_KEY, PROJECT_SERIES, SERIES
@@ -108,7 +108,7 @@ def propagate(hours: DataFrame, stored: DataFrame) -> DataFrame:
         parents = [grain for grain in GRAINS if grain.child == child]
         divisor = F.when(F.col("as_child"), by_grain(lambda grain: grain.divisor("time"), parents))
         cells = (
-            under_own_and_parent_keys(latest_per_key(cells, CELL_KEY, ["new"]), parents)
+            under_own_and_parent_keys(latest_of_few(cells, CELL_KEY, ["new"]), parents)
             .groupBy(*CELL_KEY, "as_child")
             .agg(*merged_measures(), F.max("new").alias("new"))
             .where(F.col("new") | ~(F.col("as_child") | (F.col("time_period") == child.tag)))

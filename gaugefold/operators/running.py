@@ -59,6 +59,48 @@ def with_previous(
     return carrying.withColumn(name, previous).drop("_block", "_carry")
 
 
+def with_trailing_moments(
+    rows: DataFrame, keys: Sequence[str], tick: Column, value: str, length: int
+) -> DataFrame:
+    """Add ``count``, ``mean`` and ``stddev`` of ``value`` over the ``length`` ticks before a row.
+
+    A sliding frame would add up all its rows anew for each row. Cut into blocks of ``length``, it
+    is the start of the row's own block plus the end of the one before: two running aggregates,
+    which are merged without subtracting anything. ``stddev`` is null where all values are equal.
+    """
+    position = F.pmod(tick, F.lit(length))
+    placed = rows.withColumn("_earlier", F.explode(F.lit([False, True]))).withColumns(
+        {"_position": position, "_block": tick - position + F.col("_earlier").cast("int") * length}
+    )
+    block, earlier = Window.partitionBy(*keys, "_block"), F.col("_earlier")
+
+    def moments(counted: Column, order: Column, last: int) -> Column:
+        frame = block.orderBy(order).rangeBetween(Window.unboundedPreceding, last)
+        values = F.when(counted, F.col(value))
+        parts = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+        return F.struct(*[part(values).over(frame).alias(name) for name, part in parts.items()])
+
+    head, tail = F.col("_head"), F.col("_tail")
+
+    def weighted(name: str) -> Column:
+        return F.zeroifnull(head.n * head[name]) + F.zeroifnull(tail.n * tail[name])
+
+    count = head.n + tail.n
+    between = F.zeroifnull((head.mean - tail.mean) ** 2 * head.n * tail.n / count)
+    varies = F.least(head.low, tail.low) < F.greatest(head.high, tail.high)
+    return (
+        placed.withColumn("_head", moments(~earlier, F.asc("_position"), -1))
+        .withColumn("_tail", moments(earlier, F.desc("_position"), Window.currentRow))
+        .where(~earlier)
+        .select(
+            *rows.columns,
+            count.alias("count"),
+            F.try_divide(weighted("mean"), count).alias("mean"),
+            F.when(varies, F.sqrt((weighted("variance") + between) / (count - 1))).alias("stddev"),
+        )
+    )
+
+
 def with_lead_in(rows: DataFrame, block: Grain, reach: timedelta) -> DataFrame:
     """Prepare rows for a trailing window of length ``reach`` that is partitioned by ``block`` too.
 

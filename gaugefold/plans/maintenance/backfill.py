@@ -26,8 +26,7 @@ def rebuild_all(store: Store) -> Written:
 
     Cells whose samples have expired are gone afterwards; a backfill keeps them.
     """
-    with owned_hour_cells(store, store.read(SAMPLES)) as hours:
-        return store.table(CELLS).replace(cascade(hours, HOUR))
+    return store.table(CELLS).replace(cascade(owned_hour_cells(store, store.read(SAMPLES)), HOUR))
 
 
 def rebuild_calendar(store: Store) -> Written:

@@ -6,8 +6,7 @@ its cutoff, commits once, and can be repeated at will.
 """
 
 import logging
-from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -23,7 +22,7 @@ from gaugefold.operators.selection import minute_samples
 from gaugefold.schemas import LONG, SERIES, SERIES_TIME, schema
 from gaugefold.sources.keyed_table import Written
 from gaugefold.sources.layout import TableSpec
-from gaugefold.sources.scratch import cached
+from gaugefold.sources.scratch import materialize
 from gaugefold.sources.tables import CELLS, PROJECTS, SAMPLES, Store, working_store
 
 logger = logging.getLogger(__name__)
@@ -72,24 +71,20 @@ INCLUSIVE = RefreshPolicy()
 STRICT = RefreshPolicy(lags={WEEK: 0}, strict=True)
 
 
-@contextmanager
-def owned_hour_cells(
-    store: Store, raw: DataFrame, *, fail_on_orphans: bool = False
-) -> Iterator[DataFrame]:
+def owned_hour_cells(store: Store, raw: DataFrame, *, fail_on_orphans: bool = False) -> DataFrame:
     """The hour cells of ``raw``, after its unowned hours have gone to ``orphan_hours``.
 
     Both come from one scan of the samples.
     """
-    totals = with_owner(hour_totals(minute_samples(raw)), store.read(PROJECTS), "left")
+    totals = materialize(with_owner(hour_totals(minute_samples(raw)), store.read(PROJECTS), "left"))
     unowned = F.col("project_id").isNull()
-    with cached(totals):
-        report = store.table(ORPHAN_HOURS)
-        if report.upsert(totals.where(unowned)).partitions:
-            message = f"Some samples belong to no project; see {report.folder.path}"
-            if fail_on_orphans:
-                raise OrphanSamples(message)
-            logger.warning(message)
-        yield as_cells(totals.where(~unowned), HOUR)
+    report = store.table(ORPHAN_HOURS)
+    if report.upsert(totals.where(unowned)).partitions:
+        message = f"Some samples belong to no project; see {report.folder.path}"
+        if fail_on_orphans:
+            raise OrphanSamples(message)
+        logger.warning(message)
+    return as_cells(totals.where(~unowned), HOUR)
 
 
 def refresh_grain(
@@ -101,8 +96,7 @@ def refresh_grain(
         children = cells.read(grain.child, [window.days]).where(window.holds())
         return cells.upsert(roll_up(children, grain))
     raw = store.read(SAMPLES, days=[window.days]).where(window.holds())
-    with owned_hour_cells(store, raw, fail_on_orphans=fail_on_orphans) as hours:
-        return cells.upsert(hours)
+    return cells.upsert(owned_hour_cells(store, raw, fail_on_orphans=fail_on_orphans))
 
 
 def run_cycle(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gaugefold.defaults import AS_OF, LOOKBACK_DAYS
 from gaugefold.functions.clock import ONE_HOUR, TimeRange, in_any, tumble
 from gaugefold.functions.grains import DAY, ENCLOSING, HOUR, MONTH, WEEK, YEAR, by_grain
-from gaugefold.operators.latest import latest_per_key
+from gaugefold.operators.latest import latest_of_few, latest_per_key
 from gaugefold.operators.membership import with_owner
 from gaugefold.operators.rollup import as_cells, hour_cells, hour_totals, propagate
 from gaugefold.operators.selection import distinct_days, minute_rows
@@ -78,8 +78,9 @@ def repair_after_writes(store: Store, writes: DataFrame) -> Written:
     were all wiped gets null measures.
     """
     stored = touched_samples(store, writes, distinct_days(writes))
-    versions = stored.unionByName(minute_rows(writes).select(stored.columns))
-    totals = hour_totals(latest_per_key(versions, SAMPLES.key, SAMPLES.version))
+    newest = latest_per_key(minute_rows(writes), SAMPLES.key, SAMPLES.version)
+    versions = stored.unionByName(newest.select(stored.columns))
+    totals = hour_totals(latest_of_few(versions, SAMPLES.key, SAMPLES.version))
     return repair_hours(store, as_cells(with_owner(totals, store.read(PROJECTS)), HOUR))
 
 

@@ -2,13 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugefold.functions.clock import ONE_HOUR, ticks
-from gaugefold.functions.grains import HOUR, YEAR
+from gaugefold.functions.grains import HOUR
 from gaugefold.functions.measures import varies
-from gaugefold.operators.running import with_lead_in
+from gaugefold.operators.running import with_trailing_moments
 from gaugefold.operators.selection import aligned_cells
 from gaugefold.schemas import DOUBLE, LONG, MEMBERSHIP, PROJECT_SERIES, schema
 from gaugefold.sources.layout import TableSpec
@@ -51,26 +51,12 @@ def flag_unusual_hours(
     threshold: float = 3.0,
 ) -> DataFrame:
     """Hours more than ``threshold`` deviations from the mean of the ``lookback`` before them."""
-    baseline = (
-        Window.partitionBy(*PROJECT_SERIES, "block")
-        .orderBy("hour_number")
-        .rangeBetween(-(lookback // ONE_HOUR), -1)
-    )
-    score = F.try_divide(F.col("avg_value") - F.col("baseline_mean"), "baseline_stddev")
+    hours, hour_number = _hour_averages(cells), ticks("time", ONE_HOUR)
     return (
-        with_lead_in(_hour_averages(cells), YEAR, lookback)
-        .withColumn("hour_number", ticks("time", ONE_HOUR))
-        .withColumns(
-            {
-                "baseline_count": F.count("*").over(baseline),
-                "baseline_mean": F.avg("avg_value").over(baseline),
-                "baseline_stddev": F.stddev_samp("avg_value").over(baseline),
-            }
-        )
-        .withColumn("score", score)
-        .where(~F.col("lead_in") & (F.col("baseline_count") >= min_hours))
-        .where(F.abs("score") > threshold)
-        .drop("block", "lead_in", "hour_number")
+        with_trailing_moments(hours, PROJECT_SERIES, hour_number, "avg_value", lookback // ONE_HOUR)
+        .withColumn("score", F.try_divide(F.col("avg_value") - F.col("mean"), "stddev"))
+        .where((F.col("count") >= min_hours) & (F.abs("score") > threshold))
+        .withColumnsRenamed({name: f"baseline_{name}" for name in ("count", "mean", "stddev")})
     )
 
 

@@ -1,9 +1,8 @@
 """The normal level of each series, with spikes cast out by repeated sigma clipping."""
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from gaugefold.functions.kernels import clip
 from gaugefold.functions.measures import varies
@@ -14,15 +13,7 @@ from gaugefold.schemas import DOUBLE, INT, LONG, SERIES, schema
 from gaugefold.sources.scratch import materialize
 from gaugefold.sources.tables import SAMPLES, read_table
 
-BASELINE = schema(
-    instance_id=LONG,
-    parameter_id=LONG,
-    sample_count=LONG,
-    kept_count=LONG,
-    mean_value=DOUBLE,
-    stddev_value=DOUBLE,
-    rounds=INT,
-)
+_KEPT = schema(kept_count=LONG, mean_value=DOUBLE, stddev_value=DOUBLE, rounds=INT)
 
 
 def clip_baselines(
@@ -46,14 +37,17 @@ def clip_baselines(
 
 
 def _clip_in_memory(samples: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    columns = to_arrow_schema(BASELINE)
+    """Each series travels as one array, so that Python takes many of them in a call."""
 
-    def baseline(series: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        values = rows["value"].to_numpy()
-        row = (*series, len(values), *clip(values, deviations, max_passes))
-        return pa.table([[value] for value in row], schema=columns)
+    @F.pandas_udf(_KEPT)
+    def kept(series: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([clip(values, deviations, max_passes) for values in series])
 
-    return samples.groupBy(*SERIES).applyInArrow(baseline, BASELINE)
+    return (
+        samples.groupBy(*SERIES)
+        .agg(F.count("*").alias("sample_count"), kept(F.collect_list("value")).alias("kept"))
+        .select(*SERIES, "sample_count", "kept.*")
+    )
 
 
 def _clip_by_passes(samples: DataFrame, deviations: float, max_passes: int) -> DataFrame:
@@ -75,7 +69,7 @@ def _clip_by_passes(samples: DataFrame, deviations: float, max_passes: int) -> D
     for passes in range(max_passes + 1):
         state = materialize(state.withColumn("rounds", F.lit(passes)))
         settled = (near("lowest") & near("highest")) | F.lit(passes == max_passes)
-        finished.append(state.where(settled).select(*BASELINE.names))
+        finished.append(state.where(settled).select(*SERIES, "sample_count", *_KEPT.names))
         if state.where(~settled).isEmpty():
             break
         state = (

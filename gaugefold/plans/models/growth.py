@@ -2,10 +2,9 @@
 
 from datetime import datetime
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from gaugefold.defaults import AS_OF
 from gaugefold.functions.clock import ONE_DAY, elapsed, instant
@@ -13,42 +12,43 @@ from gaugefold.functions.grains import DAY
 from gaugefold.functions.kernels import steady_segments
 from gaugefold.functions.measures import varies
 from gaugefold.operators.selection import aligned_cells, usable_bounds
-from gaugefold.schemas import DOUBLE, LONG, PROJECT_SERIES, TIME, schema
+from gaugefold.schemas import PROJECT_SERIES
 from gaugefold.sources.tables import CELLS, PARAMETERS, read_table
 
 HORIZON_DAYS = 90
 
-SEGMENT = schema(
-    project_id=LONG,
-    instance_id=LONG,
-    parameter_id=LONG,
-    first_time=TIME,
-    last_time=TIME,
-    day_count=LONG,
-    mean_value=DOUBLE,
-)
-
 
 def segment_levels(cells: DataFrame, min_days: int = 7, max_ratio: float = 0.75) -> DataFrame:
     """Cut each series' day cells into segments of steady level.
 
     A segment is cut at its best point, with ``min_days`` on both sides, if that leaves less than
-    ``max_ratio`` of its squared error. A task holds one series at a time, and a series has at most
-    one cell per day: ten years are 3,653 numbers.
+    ``max_ratio`` of its squared error. A series is gathered into one array, which has at most one
+    cell per day: ten years are 3,653 numbers.
     """
-    columns = to_arrow_schema(SEGMENT)
-
-    def segments(series: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        days = rows.sort_by("time")
-        times, values = days["time"], days["avg_value"].to_numpy()
-        found = [
-            (*series, times[start], times[stop - 1], stop - start, values[start:stop].mean())
-            for start, stop in steady_segments(values, min_days, max_ratio)
-        ]
-        return pa.table([list(column) for column in zip(*found)], schema=columns)
-
-    history = aligned_cells(cells, DAY, "avg_value").select(*PROJECT_SERIES, "time", "avg_value")
-    return history.groupBy(*PROJECT_SERIES).applyInArrow(segments, SEGMENT)
+
+    @F.pandas_udf("array<struct<start: int, stop: int, mean: double>>")
+    def segments(series: pd.Series) -> pd.Series:
+        return series.map(
+            lambda values: [
+                {"start": start, "stop": stop, "mean": values[start:stop].mean()}
+                for start, stop in steady_segments(values, min_days, max_ratio)
+            ]
+        )
+
+    times, start, stop = F.col("days.time"), F.col("start"), F.col("stop")
+    return (
+        aligned_cells(cells, DAY, "avg_value")
+        .groupBy(*PROJECT_SERIES)
+        .agg(F.sort_array(F.collect_list(F.struct("time", "avg_value"))).alias("days"))
+        .select("*", F.inline(segments("days.avg_value")))
+        .select(
+            *PROJECT_SERIES,
+            times[start].alias("first_time"),
+            times[stop - 1].alias("last_time"),
+            (stop - start).cast("long").alias("day_count"),
+            F.col("mean").alias("mean_value"),
+        )
+    )
 
 
 def fit_growth(

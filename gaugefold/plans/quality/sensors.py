@@ -57,6 +57,8 @@ def find_stuck_runs(
     Runs are found within each hour of a series. Only an hour's first and last piece can go on in
     another hour, so only they and the long pieces are stitched together per series.
     """
+    if min_samples < 2:
+        raise ValueError("It takes at least two samples to repeat a value.")
 
     def repeats(window: WindowSpec, start: str, previous_end: str) -> Column:
         pause = F.col(start) - F.lag(previous_end).over(window)
@@ -64,21 +66,25 @@ def find_stuck_runs(
 
     in_hour = Window.partitionBy(*SERIES, "hour").orderBy("time")
     opens_hour, long_enough = F.col("piece") == 1, F.col("sample_count") >= min_samples
+    value, before, after = F.col("value"), F.col("before"), F.col("after")
     pieces = (
         finite_samples(raw)
         .select(*SERIES, "time", "value", tumble("time", ONE_HOUR).alias("hour"))
         .select(
             "*",
             repeats(in_hour, "time", "time").alias("repeats"),
-            F.lead("time").over(in_hour).isNull().alias("closes_hour"),
+            F.lag(value).over(in_hour).alias("before"),
+            F.lead(value).over(in_hour).alias("after"),
         )
+        # Most readings differ from both their neighbours, and are of no further interest.
+        .where(before.isNull() | after.isNull() | (value == before) | (value == after))
         .withColumn("piece", run_number(F.col("repeats"), in_hour))
         .groupBy(*SERIES, "hour", "piece", "value")
         .agg(
             F.min("time").alias("first_time"),
             F.max("time").alias("last_time"),
             F.count("*").alias("sample_count"),
-            F.max("closes_hour").alias("closes_hour"),
+            F.max(after.isNull()).alias("closes_hour"),
         )
         .where(opens_hour | F.col("closes_hour") | long_enough)
     )

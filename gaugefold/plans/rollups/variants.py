@@ -75,8 +75,8 @@ def local_cells(raw: DataFrame, projects: DataFrame, zone: str) -> DataFrame:
 def fill_short_gaps(raw: DataFrame, max_gap: int = 10) -> DataFrame:
     """Hour sums after gaps of up to ``max_gap`` minutes are filled with the reading before them.
 
-    No row is made for a filled minute: the reading is weighted instead. Gaps inside an hour are
-    settled there, and gaps across its ends on one row per hour.
+    A minute takes its latest reading. No row is made for a filled minute: the reading is weighted
+    instead. Gaps inside an hour are settled there, and gaps across its ends on one row per hour.
     """
     if not 0 <= max_gap < MINUTES_PER_HOUR:
         raise ValueError(f"max_gap must be from 0 to 59 minutes, not {max_gap}")
@@ -84,15 +84,16 @@ def fill_short_gaps(raw: DataFrame, max_gap: int = 10) -> DataFrame:
     def filled(before: Column, after: Column, minutes: Column) -> Column:
         return F.when(after - before - 1 <= max_gap, minutes).otherwise(0)
 
-    minute = F.col("minute")
-    following = F.lead(minute).over(Window.partitionBy(*SERIES, "time").orderBy(minute))
+    minute, following = F.col("minute"), F.col("following")
+    in_hour = Window.partitionBy(*SERIES, "hour").orderBy("time")
     hours = (
         finite_samples(raw)
-        .groupBy(*SERIES, tumble("time", ONE_MINUTE).alias("minute"))
-        .agg(F.max_by("value", "time").alias("value"))
-        .withColumns({"time": tumble(minute, ONE_HOUR), "minute": F.minute(minute)})
+        .select(*SERIES, "time", "value", tumble("time", ONE_HOUR).alias("hour"))
+        .withColumn("minute", F.minute("time"))
+        .withColumn("following", F.lead(minute).over(in_hour))
+        .where(~minute.eqNullSafe(following))
         .withColumn("fill", filled(minute, following, following - minute - 1))
-        .groupBy(*SERIES, "time")
+        .groupBy(*SERIES, F.col("hour").alias("time"))
         .agg(
             F.count("*").alias("observed"),
             F.sum("fill").alias("fill"),

@@ -39,7 +39,7 @@ MONTHLY_REPORT = schema(
 
 def export_samples(raw: DataFrame, path: str) -> None:
     """Write samples to a new folder, with one subfolder per period and each series newest first."""
-    order = [*SERIES, F.desc("time")]
+    order = ["time_period", *SERIES, F.desc("time")]
     write_csv(raw.select(*SAMPLE.names), path, "period", folder_label(F.col("time_period")), order)
 
 
@@ -70,7 +70,7 @@ def export_monthly_report(store: Store, path: str) -> None:
     dimensions = [store.read(spec) for spec in (PROJECTS, INSTANCES, PARAMETERS)]
     report = with_names(store.read(CELLS, MONTH), *dimensions).select(*MONTHLY_REPORT.names)
     month = F.substring_index(day_of("time").cast("string"), "-", 2)
-    write_csv(report, path, "month", month, [*PROJECT_SERIES, "time"])
+    write_csv(report, path, "month", month, ["time", *PROJECT_SERIES])
 
 
 def read_monthly_report(spark: SparkSession, path: str) -> DataFrame:

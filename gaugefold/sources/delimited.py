@@ -28,7 +28,7 @@ _DIALECT = {
 def folder_label(text: Column) -> Column:
     """A folder name for any text: legible, and distinct even where case is ignored."""
     legible = F.substring(F.regexp_replace(text, "[^A-Za-z0-9]", "_"), 1, 32)
-    return F.concat(legible, F.lit("_"), F.substring(F.sha2(text, 256), 1, 16))
+    return F.concat(legible, F.lit("_"), F.hex(F.xxhash64(text)))
 
 
 def write_csv(
@@ -36,12 +36,13 @@ def write_csv(
 ) -> None:
     """Write ``rows`` in ``order`` to the new folder ``path``, under ``<folder>=<label>/``.
 
-    A large subfolder is written by many tasks. ``_SUCCESS`` appears once all files are there.
+    ``order`` starts with the column that the label follows from. A large subfolder is written by
+    many tasks. ``_SUCCESS`` appears once all files are there.
     """
     times = [name for name, data_type in rows.dtypes if data_type == "timestamp_ntz"]
     (
-        rows.withColumn(folder, label)
-        .repartitionByRange(folder, *order)
+        rows.repartitionByRange(*order)
+        .withColumn(folder, label)
         .sortWithinPartitions(folder, *order)
         # The writer's own format for timestamps stops at milliseconds.
         .withColumns({name: F.col(name).cast("string") for name in times})

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from gaugefold.functions.clock import DayRange
 from gaugefold.functions.grains import Grain
-from gaugefold.operators.latest import latest_per_key
+from gaugefold.operators.latest import latest_of_few
 from gaugefold.schemas import FLAG, LONG, schema
 from gaugefold.sources.files import Folder
 from gaugefold.sources.layout import TableSpec
@@ -202,7 +202,7 @@ class KeyedTable:
             return only(rows).select(rows.columns) if only else rows
 
         def merged(parts: Sequence[str]) -> DataFrame:
-            return latest_per_key(scan(parts), self.spec.key, (*self.spec.version, "_commit"))
+            return latest_of_few(scan(parts), self.spec.key, (*self.spec.version, "_commit"))
 
         plain = [part for part in partitions if len(state.layers[part]) == 1]
         layered = [part for part in partitions if len(state.layers[part]) > 1]
