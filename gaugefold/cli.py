@@ -27,6 +27,8 @@ _STREAMS = {
     for job in (
         hours.HOUR_ROLLUP,
         hours.CASCADE,
+        ingest.MINUTE_INGEST,
+        ingest.WRITE_REPAIR,
         ingest.CORRECTIONS,
         ingest.LINES_INGEST,
         lateness.LATE_ROUTING,
@@ -71,6 +73,13 @@ def _catch_up(store: Store, args: Namespace) -> None:
     repair.catch_up(store, args.run_at, args.days)
 
 
+def _repair(store: Store, args: Namespace) -> None:
+    """Recompute hours that differ from their samples or have just got an owner, and all above."""
+    store.adopt(CELLS)
+    repair.backfill_orphans(store)
+    repair.repair_stale_hours(store, args.run_at, args.days)
+
+
 def _ingest(store: Store, args: Namespace) -> None:
     """Upsert the writes in a landing folder of Parquet files into the samples."""
     store.adopt(SAMPLES)
@@ -78,7 +87,7 @@ def _ingest(store: Store, args: Namespace) -> None:
     applied = apply(store, WRITE_FEED.read(store.spark, args.landing))
     if args.repair:
         store.adopt(CELLS)
-        repair.repair_after_writes(store, applied.rows)
+        repair.repair_after_upsert(store, applied)
 
 
 def _load_lines(store: Store, args: Namespace) -> None:
@@ -193,6 +202,9 @@ def build_parser() -> ArgumentParser:
     add = command(_catch_up, timed=True)
     add("--days", type=int, default=LOOKBACK_DAYS, help="how far back to look for outages")
 
+    add = command(_repair, timed=True)
+    add("--days", type=int, default=retention.SAMPLE_RETENTION_DAYS, help="how far back to compare")
+
     add = command(_ingest)
     add("landing", metavar="LANDING")
     add("--catalogued-minutes", action="store_true", help="floor to the minute; refuse the unknown")

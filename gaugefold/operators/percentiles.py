@@ -46,7 +46,7 @@ def exact_percentiles(
 ) -> DataFrame:
     """``sample_count`` and, for each P, the ``value`` at position P * n / 100, rounded up."""
     usual, heavy = split_heavy(rows.select(*keys, "value"), keys, max_group_rows)
-    result = _by_sorting(usual, keys, percents)
+    result = sorted_percentiles(usual, keys, percents)
     return result if heavy is None else result.unionByName(_by_bracketing(heavy, keys, percents))
 
 
@@ -54,7 +54,8 @@ def _position(percent: int) -> Column:
     return F.greatest(quotient(F.col("sample_count") * percent + 99, 100), F.lit(1))
 
 
-def _by_sorting(rows: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+def sorted_percentiles(rows: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """``exact_percentiles`` for groups that are known to be small enough to sort in memory."""
     groups = rows.groupBy(*keys).agg(
         F.count("*").alias("sample_count"), F.sort_array(F.collect_list("value")).alias("values")
     )

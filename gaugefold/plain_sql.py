@@ -1,21 +1,28 @@
 """The results of the ``(spark, data_dir)`` functions, stated in plain DuckDB SQL.
 
 The statements say *what* a job returns with no thought for scale, and the tests compare the two.
-Each lies beside its function as ``<function name>.sql`` and may use the terms in ``terms.sql``.
+Each lies beside its function as ``<function name>.sql``. It may use the terms in ``terms.sql``, and
+another file as a subquery, by writing that file's path within the package in double braces.
 """
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
+_PACKAGE = Path(__file__).parent
+
+
+def _read(path: Path) -> str:
+    return re.sub(r"\{\{(.+?)\}\}", lambda used: f"({_read(_PACKAGE / used[1])})", path.read_text())
+
 
 def with_terms(statement: str) -> str:
     """``statement`` with the shared terms defined before it."""
-    terms = Path(__file__).with_name("terms.sql").read_text()
-    return f"{terms}SELECT * FROM (\n{statement})"
+    return f"{_read(_PACKAGE / 'terms.sql')}SELECT * FROM (\n{statement})"
 
 
 def plain_sql(query: Callable) -> str | None:
     """One statement over the input tables; None for results that are estimated or learned."""
     statement = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    return with_terms(statement.read_text()) if statement.exists() else None
+    return with_terms(_read(statement)) if statement.exists() else None

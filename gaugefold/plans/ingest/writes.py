@@ -91,6 +91,7 @@ def minute_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """All samples after the pending writes, with their retries and corrections, were merged in."""
-    store = working_store(spark, data_dir, SAMPLES)
+    store = working_store(spark, data_dir)
+    store.table(SAMPLES).upsert(store.delivered(SAMPLES))
     apply_writes(store, store.read(WRITES))
     return store.read(SAMPLES).select(*SAMPLE.names)

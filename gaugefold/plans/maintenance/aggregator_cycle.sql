@@ -63,7 +63,4 @@ years AS (
 written AS (
     FROM hours UNION ALL FROM days UNION ALL FROM weeks UNION ALL FROM months UNION ALL FROM years
 )
-FROM written
-UNION ALL
-FROM aggregated_data ANTI JOIN written
-    USING (project_id, instance_id, parameter_id, time_period, time)
+FROM {{plans/maintenance/cells_after_upsert.sql}}

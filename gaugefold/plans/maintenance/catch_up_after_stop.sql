@@ -6,70 +6,5 @@ WITH hours AS (
           WHERE r.time_period = '1h' AND finished_at IS NOT NULL
             AND date_diff('hour', time, date_trunc('hour', started_at)) BETWEEN 1 AND lag_periods
       )
-),
-with_hours AS (
-    FROM hours
-    UNION ALL
-    FROM aggregated_data ANTI JOIN hours
-        USING (project_id, instance_id, parameter_id, time_period, time)
-),
-days AS (
-    SELECT project_id, instance_id, parameter_id,
-           date_trunc('day', c.time)::TIMESTAMP AS time, '1d' AS time_period,
-           max(max_value) AS max_value, -max(-min_value) AS min_value,
-           sum(avg_value) / 24 AS avg_value, sum(sum_value) AS sum_value
-    FROM with_hours c
-    WHERE c.time_period = '1h'
-      AND (project_id, instance_id, parameter_id, date_trunc('day', c.time))
-          IN (SELECT (project_id, instance_id, parameter_id, date_trunc('day', time)) FROM hours)
-    GROUP BY ALL
-),
-with_days AS (
-    FROM days
-    UNION ALL
-    FROM aggregated_data ANTI JOIN days
-        USING (project_id, instance_id, parameter_id, time_period, time)
-),
-weeks AS (
-    SELECT project_id, instance_id, parameter_id,
-           date_trunc('week', c.time)::TIMESTAMP AS time, '1w' AS time_period,
-           max(max_value) AS max_value, -max(-min_value) AS min_value,
-           sum(avg_value) / 7 AS avg_value, sum(sum_value) AS sum_value
-    FROM with_days c
-    WHERE c.time_period = '1d'
-      AND (project_id, instance_id, parameter_id, date_trunc('week', c.time))
-          IN (SELECT (project_id, instance_id, parameter_id, date_trunc('week', time)) FROM hours)
-    GROUP BY ALL
-),
-months AS (
-    SELECT project_id, instance_id, parameter_id,
-           date_trunc('month', c.time)::TIMESTAMP AS time, '1M' AS time_period,
-           max(max_value) AS max_value, -max(-min_value) AS min_value,
-           sum(avg_value) / day(last_day(min(c.time))) AS avg_value, sum(sum_value) AS sum_value
-    FROM with_days c
-    WHERE c.time_period = '1d'
-      AND (project_id, instance_id, parameter_id, date_trunc('month', c.time))
-          IN (SELECT (project_id, instance_id, parameter_id, date_trunc('month', time)) FROM hours)
-    GROUP BY ALL
-),
-with_months AS (
-    FROM months
-    UNION ALL
-    FROM aggregated_data ANTI JOIN months
-        USING (project_id, instance_id, parameter_id, time_period, time)
-),
-years AS (
-    SELECT project_id, instance_id, parameter_id,
-           date_trunc('year', c.time)::TIMESTAMP AS time, '1Y' AS time_period,
-           max(max_value) AS max_value, -max(-min_value) AS min_value,
-           sum(avg_value) / 12 AS avg_value, sum(sum_value) AS sum_value
-    FROM with_months c
-    WHERE c.time_period = '1M'
-      AND (project_id, instance_id, parameter_id, date_trunc('year', c.time))
-          IN (SELECT (project_id, instance_id, parameter_id, date_trunc('year', time)) FROM hours)
-    GROUP BY ALL
-),
-written AS (
-    FROM hours UNION ALL FROM days UNION ALL FROM weeks UNION ALL FROM months UNION ALL FROM years
 )
-FROM written
+FROM {{plans/maintenance/hours_with_parents.sql}}

@@ -71,20 +71,21 @@ INCLUSIVE = RefreshPolicy()
 STRICT = RefreshPolicy(lags={WEEK: 0}, strict=True)
 
 
-def owned_hour_cells(store: Store, raw: DataFrame, *, fail_on_orphans: bool = False) -> DataFrame:
-    """The hour cells of ``raw``, after its unowned hours have gone to ``orphan_hours``.
-
-    Both come from one scan of the samples.
-    """
-    totals = materialize(with_owner(hour_totals(minute_samples(raw)), store.read(PROJECTS), "left"))
-    unowned = F.col("project_id").isNull()
+def report_orphans(store: Store, totals: DataFrame, *, fail: bool = False) -> None:
+    """Enter the hour totals that have no ``project_id`` in ``orphan_hours``, and warn or fail."""
     report = store.table(ORPHAN_HOURS)
-    if report.upsert(totals.where(unowned)).partitions:
+    if not report.upsert(totals.where("project_id IS NULL")).is_empty:
         message = f"Some samples belong to no project; see {report.folder.path}"
-        if fail_on_orphans:
+        if fail:
             raise OrphanSamples(message)
         logger.warning(message)
-    return as_cells(totals.where(~unowned), HOUR)
+
+
+def owned_hour_cells(store: Store, raw: DataFrame, *, fail_on_orphans: bool = False) -> DataFrame:
+    """The hour cells of ``raw``, after its unowned hours were reported. One scan serves both."""
+    totals = materialize(with_owner(hour_totals(minute_samples(raw)), store.read(PROJECTS), "left"))
+    report_orphans(store, totals, fail=fail_on_orphans)
+    return as_cells(totals.where("project_id IS NOT NULL"), HOUR)
 
 
 def refresh_grain(

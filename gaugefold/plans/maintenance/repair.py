@@ -16,9 +16,13 @@ from gaugefold.functions.grains import DAY, ENCLOSING, HOUR, MONTH, WEEK, YEAR,
 from gaugefold.operators.latest import latest_of_few, latest_per_key
 from gaugefold.operators.membership import with_owner
 from gaugefold.operators.rollup import as_cells, hour_cells, hour_totals, propagate
-from gaugefold.operators.selection import distinct_days, minute_rows
+from gaugefold.operators.selection import distinct_days, minute_rows, minute_samples
 from gaugefold.plans.ingest.writes import accept_writes
+from gaugefold.plans.maintenance.refresh import ORPHAN_HOURS, report_orphans
+from gaugefold.plans.maintenance.retention import SAMPLE_RETENTION_DAYS
 from gaugefold.plans.maintenance.run_log import find_outages
+from gaugefold.plans.metadata.catalog import publish_snapshot
+from gaugefold.plans.quality.audits import unconfirmed_cells
 from gaugefold.schemas import PROJECT_SERIES, SERIES
 from gaugefold.sources.keyed_table import BatchId, KeyedTable, Written
 from gaugefold.sources.scratch import cached
@@ -43,13 +47,18 @@ def upsert_with_parents(
     touched_days = hours.select(*PROJECT_SERIES, DAY.start("time").alias("time")).distinct()
     touched = touched_days.select(*PROJECT_SERIES, F.inline(F.array(buckets)))
     around = by_grain(lambda grain: ENCLOSING[grain].start("time"), ENCLOSING)
+
+    def in_touched_buckets(rows: DataFrame) -> DataFrame:
+        matching = rows.withColumn("around", around).join(touched, touched.columns, "semi")
+        return matching.drop("around")
+
     stored = cells.read_grains(
         {
             HOUR: DAY.covering(days),
             DAY: WEEK.covering(days) + MONTH.covering(days),
             MONTH: YEAR.covering(days),
         },
-        only=lambda rows: rows.withColumn("around", around).join(touched, touched.columns, "semi"),
+        only=in_touched_buckets,
     )
     return cells.upsert(propagate(hours, stored), batch=batch)
 
@@ -60,24 +69,37 @@ def repair_hours(store: Store, hours: DataFrame) -> Written:
         return upsert_with_parents(store.table(CELLS), hours, distinct_days(hours))
 
 
-def touched_samples(store: Store, writes: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The stored minute rows of each series-hour that has a minute write on one of ``days``."""
+def touched_samples(store: Store, moments: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The stored minute rows of each series-hour that holds one of ``moments``, on ``days``."""
     hour = tumble("time", ONE_HOUR).alias("hour")
-    touched = minute_rows(writes).select(*SERIES, hour).distinct()
+    touched = moments.select(*SERIES, hour).distinct()
 
     def in_touched_hours(rows: DataFrame) -> DataFrame:
-        return minute_rows(rows).select("*", hour).join(touched, touched.columns, "semi")
+        matching = minute_rows(rows).select("*", hour).join(touched, touched.columns, "semi")
+        return matching.drop("hour")
 
     return store.read(SAMPLES, days=DAY.covering(days), only=in_touched_hours)
 
 
+def rewritten_hours(store: Store, applied: Written) -> DataFrame:
+    """The cell and ``sample_count`` of each hour that an upsert of samples has touched."""
+    totals = hour_totals(touched_samples(store, minute_rows(applied.rows), applied.days))
+    return as_cells(with_owner(totals, store.read(PROJECTS)), HOUR, "sample_count")
+
+
+def repair_after_upsert(store: Store, applied: Written) -> Written:
+    """Bring the cells up to date with what was just written to the sample table."""
+    with cached(rewritten_hours(store, applied).drop("sample_count")) as hours:
+        return upsert_with_parents(store.table(CELLS), hours, applied.days)
+
+
 def repair_after_writes(store: Store, writes: DataFrame) -> Written:
     """Bring the cells up to date with accepted writes, which may be late or corrections.
 
     Whether the sample table already holds the writes makes no difference. An hour whose readings
     were all wiped gets null measures.
     """
-    stored = touched_samples(store, writes, distinct_days(writes))
+    stored = touched_samples(store, minute_rows(writes), distinct_days(writes))
     newest = latest_per_key(minute_rows(writes), SAMPLES.key, SAMPLES.version)
     versions = stored.unionByName(newest.select(stored.columns))
     totals = hour_totals(latest_of_few(versions, SAMPLES.key, SAMPLES.version))
@@ -92,6 +114,33 @@ def catch_up(store: Store, run_at: datetime, lookback_days: int = LOOKBACK_DAYS)
     return repair_hours(store, hour_cells(raw, store.read(PROJECTS)))
 
 
+def repair_stale_hours(
+    store: Store, run_at: datetime, days: int = SAMPLE_RETENTION_DAYS
+) -> Written:
+    """Rewrite the finished hours of the last ``days`` that the samples contradict or add.
+
+    This mends the store whatever went wrong, and writes nothing where all is well. Go back only as
+    far as the samples are complete, or a few late ones replace a whole hour.
+    """
+    window = TimeRange(DAY.floor(run_at, back=days), HOUR.floor(run_at))
+    raw = store.read(SAMPLES, days=[window.days]).where(window.holds())
+    stored = store.read(CELLS, HOUR, [window.days]).where(window.holds())
+    return repair_hours(store, unconfirmed_cells(hour_cells(raw, store.read(PROJECTS)), stored))
+
+
+def backfill_orphans(store: Store) -> Written:
+    """Compute the hours in ``orphan_hours`` whose instance has got a project since.
+
+    They are struck off that report only once their cells are stored.
+    """
+    report, projects = store.table(ORPHAN_HOURS), store.read(PROJECTS)
+    claimed = with_owner(report.read(), projects)
+    samples = touched_samples(store, claimed, distinct_days(claimed))
+    written = repair_hours(store, hour_cells(samples, projects))
+    report.remove(claimed)
+    return written
+
+
 def late_write_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells, at all grains, that the pending writes cause to be rewritten."""
     store = working_store(spark, data_dir, CELLS)
@@ -101,3 +150,17 @@ def late_write_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def catch_up_after_stop(spark: SparkSession, data_dir: str, run_at: datetime = AS_OF) -> DataFrame:
     """The cells, at all grains, that make up for the outages in the run log."""
     return catch_up(working_store(spark, data_dir, CELLS), run_at).rows
+
+
+def stale_hour_repair(spark: SparkSession, data_dir: str, run_at: datetime = AS_OF) -> DataFrame:
+    """The cells, at all grains, that bring last week's stored hours in line with their samples."""
+    return repair_stale_hours(working_store(spark, data_dir, CELLS), run_at).rows
+
+
+def orphan_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells, at all grains, of the instances that the pending edits give their first owner."""
+    store = working_store(spark, data_dir, CELLS)
+    totals = hour_totals(minute_samples(store.read(SAMPLES)))
+    report_orphans(store, with_owner(totals, store.read(PROJECTS), "left"))
+    publish_snapshot(store)
+    return backfill_orphans(store).rows

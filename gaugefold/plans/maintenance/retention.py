@@ -30,16 +30,19 @@ def expire_samples(
     """Move samples older than ``keep_days`` whole days to the archive, and account for them.
 
     Hour cells that the store still lacks are added first, then the archive is written, and only
-    then do the expired days leave the sample table. A stop at any point loses nothing, and the
-    kept days are never rewritten.
+    then do the expired days leave the sample table, so a stop at any point loses nothing. Where
+    the samples are only delivered so far, the store starts to maintain just the kept ones.
     """
     expired = TimeRange(until=DAY.floor(run_at, back=keep_days))
     samples, cells = store.table(SAMPLES), store.table(CELLS)
-    expiring = samples.read(days=[expired.days])
+    expiring = store.read(SAMPLES, days=[expired.days]).where(expired.holds())
 
     added = _add_lacking(cells, hour_cells(expiring, store.read(PROJECTS)), HOUR, expired)
     archived = store.table(SAMPLE_ARCHIVE).upsert(expiring)
-    samples.drop_before(expired.until.date())
+    if samples.exists():
+        samples.drop_before(expired.until.date())
+    else:
+        samples.replace(store.delivered(SAMPLES).where(~expired.holds()), clustered=False)
     return _account(archived.rows, samples.read(), added.rows)
 
 
@@ -72,7 +75,7 @@ def expire_hours(store: Store, run_at: datetime, keep_days: int = HOUR_RETENTION
 
 def raw_retention(spark: SparkSession, data_dir: str, run_at: datetime = AS_OF) -> DataFrame:
     """Per series, the rows archived and kept by a retention run, and the hour cells it added."""
-    return expire_samples(working_store(spark, data_dir, CELLS, SAMPLES), run_at)
+    return expire_samples(working_store(spark, data_dir, CELLS), run_at)
 
 
 def hour_retention(spark: SparkSession, data_dir: str, run_at: datetime = AS_OF) -> DataFrame:

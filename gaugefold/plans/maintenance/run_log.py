@@ -82,10 +82,11 @@ def with_last_run(samples: DataFrame, runs: DataFrame) -> DataFrame:
     )
     place = ["clock_hour", "on_the_hour"]
     needed = ticks("clock_hour", ONE_HOUR) - F.col("on_the_hour").cast("int")
-    questions = placed.select(*place).distinct().withColumn("cutoff", needed)
+    questions = placed.select(*place).distinct()
+    questions = questions.withColumns({"time_period": F.lit(HOUR.tag), "cutoff": needed})
     answers = (
         _finished_hour_runs(runs)
-        .groupBy("cutoff")
+        .groupBy("time_period", "cutoff")
         .agg(F.max(F.struct("started_at", "run_id")).alias("run"))
     )
     # One schedule serves the whole fleet, and this window holds at most three rows per clock hour.
@@ -93,7 +94,6 @@ def with_last_run(samples: DataFrame, runs: DataFrame) -> DataFrame:
     whole = schedule.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     lookup = (
         questions.unionByName(answers, allowMissingColumns=True)
-        .withColumn("time_period", F.lit(HOUR.tag))
         .select(
             *place,
             F.max("run").over(schedule).alias("run"),

@@ -1,4 +1,4 @@
-WITH weeks AS (
+WITH written AS (
     SELECT project_id, instance_id, parameter_id,
            date_trunc('week', c.time)::TIMESTAMP AS time, '1w' AS time_period,
            max(max_value) AS max_value, -max(-min_value) AS min_value,
@@ -7,7 +7,4 @@ WITH weeks AS (
     WHERE c.time_period = '1d' AND c.time > '2024-12-30'
     GROUP BY ALL
 )
-FROM weeks
-UNION ALL
-FROM aggregated_data ANTI JOIN weeks
-    USING (project_id, instance_id, parameter_id, time_period, time)
+FROM {{plans/maintenance/cells_after_upsert.sql}}

@@ -1,4 +1,4 @@
-WITH years AS (
+WITH written AS (
     SELECT project_id, instance_id, parameter_id,
            date_trunc('year', c.time)::TIMESTAMP AS time, '1Y' AS time_period,
            max(max_value) AS max_value, -max(-min_value) AS min_value,
@@ -7,7 +7,4 @@ WITH years AS (
     WHERE c.time_period = '1M' AND c.time > '2024-01-01'
     GROUP BY ALL
 )
-FROM years
-UNION ALL
-FROM aggregated_data ANTI JOIN years
-    USING (project_id, instance_id, parameter_id, time_period, time)
+FROM {{plans/maintenance/cells_after_upsert.sql}}

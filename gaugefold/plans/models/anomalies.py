@@ -129,7 +129,7 @@ def fit_joint_model(cells: DataFrame, min_hours: int = MIN_HOURS, passes: int =
     movement = levels.groupBy(_INSTANCE_HOUR).agg(F.min_by(level, "parameter_id").alias("common"))
     for _ in range(passes):
         loading = F.try_divide(F.avg(level * common), F.sqrt(F.avg(common * common)))
-        weights = (
+        weights = materialize(
             levels.join(movement, _INSTANCE_HOUR)
             .groupBy(*PROJECT_SERIES)
             .agg(F.zeroifnull(loading).alias("weight"))
@@ -142,7 +142,7 @@ def fit_joint_model(cells: DataFrame, min_hours: int = MIN_HOURS, passes: int =
     slope = F.zeroifnull(F.try_divide(F.avg(level * others), F.avg(others * others)))
     unexplained = F.avg(level * level) - slope * F.avg(level * others)
     return (
-        _with_others(materialize(weighted))
+        _with_others(weighted)
         .groupBy(*series, "weight")
         .agg(
             slope.alias("slope"),

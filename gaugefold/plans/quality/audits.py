@@ -73,6 +73,17 @@ def audit_hierarchy(cells: DataFrame) -> DataFrame:
     )
 
 
+def _measures_agree(left: str, right: str) -> Column:
+    return F.least(*[agree(f"{left}.{name}", f"{right}.{name}") for name in MEASURES])
+
+
+def unconfirmed_cells(computed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``computed`` cells that are not stored, or stored with other measures."""
+    same_key = [F.col(f"computed.{name}") == F.col(f"stored.{name}") for name in CELL_KEY]
+    confirms = [*same_key, _measures_agree("computed", "stored")]
+    return computed.alias("computed").join(stored.alias("stored"), confirms, "anti")
+
+
 def reconcile_hours(raw: DataFrame, projects: DataFrame, cells: DataFrame) -> DataFrame:
     """Each computed or stored hour cell as ``equal``, ``stale``, ``missing`` or ``no_samples``."""
     key = [*PROJECT_SERIES, "time"]
@@ -82,7 +93,7 @@ def reconcile_hours(raw: DataFrame, projects: DataFrame, cells: DataFrame) -> Da
     status = (
         F.when(F.isnull("stored"), "missing")
         .when(F.isnull("computed"), "no_samples")
-        .when(F.least(*[agree(f"stored.{name}", f"computed.{name}") for name in MEASURES]), "equal")
+        .when(_measures_agree("stored", "computed"), "equal")
         .otherwise("stale")
     )
     return computed.join(stored, key, "full").select(

@@ -38,7 +38,7 @@ def roll_up_sound(store: Store) -> DataFrame:
     """Quarantine the unsound readings; return counts of each kind and sound measures per hour."""
     judged = judge_readings(store.read(SAMPLES), store.read(PARAMETERS))
     sound = F.isnull("reason")
-    store.table(UNSOUND_SAMPLES).upsert(judged.where(~sound))
+    store.table(UNSOUND_SAMPLES).upsert(judged.where(~sound).hint("rebalance"))
     return by_hour(judged).agg(
         F.count_if(sound).alias("sound_count"),
         *[

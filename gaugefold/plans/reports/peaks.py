@@ -63,12 +63,18 @@ def trace_peaks(raw: DataFrame, projects: DataFrame) -> DataFrame:
 
 
 def concurrent_peaks(raw: DataFrame, projects: DataFrame) -> DataFrame:
-    """Per project, parameter and day, the highest minute total and the sum of separate peaks."""
+    """Per project, parameter and day, the highest minute total and the sum of separate peaks.
+
+    A series has about one sample per minute, so there is nothing to reduce before the shuffle.
+    One shuffle by minute serves both the levels and their totals, and spreads a large project.
+    """
     samples = finite_samples(raw)
     level = F.max("value").alias("level")
-    minute_levels = samples.groupBy(*SERIES, tumble("time", ONE_MINUTE).alias("minute")).agg(level)
     together = (
-        with_owner(minute_levels, projects)
+        with_owner(samples.withColumn("minute", tumble("time", ONE_MINUTE)), projects)
+        .repartition(*PROJECT_PARAMETER, "minute")
+        .groupBy(*PROJECT_PARAMETER, "minute", "instance_id")
+        .agg(level)
         .groupBy(*PROJECT_PARAMETER, "minute")
         .agg(F.sum("level").alias("total"), F.count("*").alias("reporting"))
         .groupBy(*PROJECT_PARAMETER, day_of("minute").alias("day"))

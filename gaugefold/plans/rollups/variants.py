@@ -1,5 +1,6 @@
 """Series rollups that drop one assumption of the standard ones: full hours, minutes, or UTC."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -54,22 +55,28 @@ def hours_per_sampling_period(
     )
 
 
+def _local_time(zone: str) -> Column:
+    """``time`` on the clocks of ``zone``. Adding an offset is far cheaper than a lookup per row."""
+    if re.fullmatch(r"[+-]\d\d:\d\d", zone):
+        return F.col("time") + F.lit(zone).cast("interval hour to minute")
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), "time")
+
+
 def local_cells(raw: DataFrame, projects: DataFrame, zone: str) -> DataFrame:
     """Day to year cells on the calendar of ``zone``, an offset or a name such as Europe/Oslo.
 
     ``local_date`` is the bucket's first day there, and ``time`` the UTC instant of its start. A
     day counts as 1,440 nominal samples even when the clocks change.
     """
-    utc, local = F.lit("UTC"), F.lit(zone)
     days = (
         minute_samples(raw)
-        .groupBy(*SERIES, day_of(F.convert_timezone(utc, local, "time")).alias("time"))
+        .groupBy(*SERIES, day_of(_local_time(zone)).alias("time"))
         .agg(*sample_measures(nominal=HOUR.children * DAY.children))
         .withColumn("time", DAY.start("time"))
     )
-    return cascade(as_cells(with_owner(days, projects), DAY), DAY).withColumns(
-        {"time": F.convert_timezone(local, utc, "time"), "local_date": day_of("time")}
-    )
+    cells = cascade(as_cells(with_owner(days, projects), DAY), DAY)
+    start = F.convert_timezone(F.lit(zone), F.lit("UTC"), "time")
+    return cells.withColumns({"time": start, "local_date": day_of("time")})
 
 
 def fill_short_gaps(raw: DataFrame, max_gap: int = 10) -> DataFrame:

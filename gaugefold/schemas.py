@@ -11,6 +11,7 @@ INT = T.IntegerType()
 DOUBLE = T.DoubleType()
 TEXT = T.StringType()
 TIME = T.TimestampNTZType()
+DATE = T.DateType()
 FLAG = T.BooleanType()
 BYTES = T.BinaryType()
 ID_LIST = T.ArrayType(LONG)

@@ -20,6 +20,10 @@ class Folder:
         """Whether a file or folder of that name is there."""
         return self._fs.exists(self._hadoop_path(self / name))
 
+    def is_file(self, name: str) -> bool:
+        """Whether that name stands for a single file."""
+        return self._fs.isFile(self._hadoop_path(self / name))
+
     def make(self, name: str, *, temporary: bool = False) -> str:
         """Create a folder that must be new. A temporary one goes when the application ends."""
         if self.exists(name):

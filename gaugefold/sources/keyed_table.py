@@ -1,10 +1,13 @@
 """Upserts on plain Parquet, which has no ``MERGE``.
 
-Every write goes to a new folder and then becomes visible at once, through a small numbered file
-that lists the folders of each partition. A run that stops earlier leaves the table as it was.
-An upsert writes only its own rows, as one more *layer* on the partitions that it touches, so a
-few late rows never cause old days to be rewritten. Reading keeps the latest row of each key,
-and partitions with a single layer are plain scans.
+Every write goes to a new folder, a *layer*, and then becomes visible at once, through a small
+numbered file that lists the folders of each partition. A run that stops earlier leaves the table
+as it was.
+
+An upsert writes only its own rows, unshuffled and into one folder, so late rows cause no old day
+to be rewritten and wrong clocks make no swarm of tiny files. Reading keeps the latest row of each
+key; a partition that was written once is a plain scan. Compaction gives each partition its own
+folder again.
 
 A table takes one writer at a time. Nothing here deletes or overwrites a file.
 """
@@ -12,24 +15,28 @@ A table takes one writer at a time. Nothing here deletes or overwrites a file.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from gaugefold.functions.clock import DayRange
 from gaugefold.functions.grains import Grain
 from gaugefold.operators.latest import latest_of_few
-from gaugefold.schemas import FLAG, LONG, schema
+from gaugefold.schemas import FLAG, LONG, MEASURES, schema
 from gaugefold.sources.files import Folder
-from gaugefold.sources.layout import TableSpec
+from gaugefold.sources.layout import TableSpec, in_partitions, partitions_of
 
-MAX_ROWS_PER_FILE = 20_000_000
+# Measures seldom repeat, so a dictionary of their values would only slow the writer down.
+_WRITE_OPTIONS = {
+    "maxRecordsPerFile": 20_000_000,
+    **{f"parquet.enable.dictionary#{measure}": False for measure in MEASURES},
+}
 
 _COMMITS = "_commits/*.json"
 _BOOKKEEPING = schema(_commit=LONG, _removed=FLAG)
@@ -51,15 +58,24 @@ class BatchId(NamedTuple):
 
 @dataclass
 class _Commit:
-    """A state of the table: the layers of each partition, and each stream's last write."""
+    """A state of the table: the folders of each partition, and each stream's last write."""
 
     number: int = 0
-    layers: dict[str, list[str]] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, dict] = field(default_factory=dict)
 
-    def folders(self, partitions: Iterable[str]) -> list[str]:
-        """The folders that make up these partitions."""
-        return [f"{layer}/{part}" for part in partitions for layer in self.layers[part]]
+    def folders_of(self, partitions: Iterable[str]) -> set[str]:
+        """The folders that hold rows of these partitions."""
+        return {folder for partition in partitions for folder in self.folders[partition]}
+
+    def add(self, written: Written) -> None:
+        """Put a write on top of the earlier ones."""
+        for partition, folder in written.folders.items():
+            self.folders.setdefault(partition, []).append(folder)
+
+    def remove(self, partitions: Iterable[str]) -> set[str]:
+        """Forget these partitions, and return the folders that they had."""
+        return {folder for partition in list(partitions) for folder in self.folders.pop(partition)}
 
 
 @dataclass
@@ -67,27 +83,31 @@ class Written:
     """What one write stored. It is read back from the files, so later steps recompute nothing."""
 
     table: KeyedTable
-    layer: str
-    partitions: list[str]
+    folders: dict[str, str]
 
     @cached_property
     def _stored(self) -> DataFrame:
-        return self.table.scan([f"{self.layer}/{part}" for part in self.partitions])
+        return self.table.scan(set(self.folders.values()))
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether the write neither added nor removed a row."""
+        return not self.folders
 
     @property
     def rows(self) -> DataFrame:
         """The rows that were added or replaced."""
-        return self._stored.where(~F.col("_removed")).drop(*_BOOKKEEPING.names)
+        return self._stored.where("NOT _removed").selectExpr(*self.table.spec.schema.names)
 
     @property
     def removed(self) -> DataFrame:
         """The rows that were given for removal."""
-        return self._stored.where("_removed").drop(*_BOOKKEEPING.names)
+        return self._stored.where("_removed").selectExpr(*self.table.spec.schema.names)
 
     @property
     def days(self) -> list[date]:
         """The days that the write touched, for rows that are sliced by day."""
-        return [self.table.spec.days_of(part)[0] for part in self.partitions]
+        return [self.table.spec.days_of(partition)[0] for partition in self.folders]
 
 
 class KeyedTable:
@@ -97,7 +117,6 @@ class KeyedTable:
         self.spark = spark
         self.spec = spec
         self.folder = Folder(spark, path)
-        self._file_schema = schema(spec.schema, _BOOKKEEPING)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -111,7 +130,7 @@ class KeyedTable:
     ) -> DataFrame:
         """The rows as they stand now; later writes do not change the returned DataFrame.
 
-        ``grain`` and ``days`` choose the folders to open. A slice is read whole, so rows of
+        ``grain`` and ``days`` choose the partitions to open. A slice is read whole, so rows of
         neighbouring days may come along. ``only`` narrows the rows before their layers are merged,
         so that looking up a few keys does not shuffle whole partitions.
         """
@@ -125,17 +144,23 @@ class KeyedTable:
         """Like ``read``, for several grains in one scan, each with days of its own."""
         state = self._last_commit()
         wanted = [
-            part
-            for part in state.layers
-            if any(self.spec.may_hold(part, *asked) for asked in days_by_grain.items())
+            partition
+            for partition in state.folders
+            if any(self.spec.may_hold(partition, *asked) for asked in days_by_grain.items())
         ]
         return self._current(state, wanted, only)
 
-    def replace(self, rows: DataFrame) -> Written:
-        """Make ``rows``, one per key, the whole table. The old rows stand until that is done."""
+    def replace(self, rows: DataFrame, *, clustered: bool = True) -> Written:
+        """Make ``rows``, one per key, the whole table. The old rows stand until that is done.
+
+        Without ``clustered``, the rows are stored as they come, with no shuffle and no sort. That
+        suits a copy that is read only a few times.
+        """
         state = self._last_commit()
-        written = self._write(state, rows, clustered=True)
-        state.layers = {part: [written.layer] for part in written.partitions}
+        write = self._write_partitions if clustered else self._write_folder
+        written = write(self._stamped(state, rows))
+        state.folders.clear()
+        state.add(written)
         self._publish(state)
         return written
 
@@ -150,107 +175,133 @@ class KeyedTable:
         state = self._last_commit()
         if batch and (earlier := self._written_by(state, batch)):
             return earlier
-        written = self._write(state, rows, remove)
-        for part in written.partitions:
-            state.layers.setdefault(part, []).append(written.layer)
+        changes = self._stamped(state, rows, remove)
+        written = self._write_folder(changes.sortWithinPartitions(*self.spec.row_order()))
+        state.add(written)
         if batch:
-            state.batches[batch.stream] = {
-                "number": batch.number,
-                "layer": written.layer,
-                "partitions": written.partitions,
-            }
-        self._merge_layers(state, self.spec.max_layers)
+            state.batches[batch.stream] = {"number": batch.number, "folders": written.folders}
+        if any(len(folders) > self.spec.max_layers for folders in state.folders.values()):
+            self._compact(state)
         self._publish(state)
         return written
 
+    def remove(self, keys: DataFrame) -> Written:
+        """Take out the rows with these keys, each given once."""
+        return self.upsert(self.scan([]), remove=keys)
+
     def compact(self) -> None:
-        """Merge all layers, so that reading is a plain scan again. The rows stay the same."""
+        """Merge the upserts into their partitions, so that reading is a plain scan again."""
         state = self._last_commit()
-        if self._merge_layers(state, 1):
+        if self._compact(state):
             self._publish(state)
 
     def drop_before(self, day: date, grain: Grain | None = None) -> None:
-        """Take out the slices, of one grain or of all, that end before ``day``. No row is read."""
+        """Take out the slices, of one grain or of all, that end before ``day``.
+
+        No row is read, unless they share a folder with slices that stay; that takes a compaction.
+        """
         state = self._last_commit()
-        for part in list(state.layers):
-            if self.spec.may_hold(part, grain) and self.spec.days_of(part)[1] < day:
-                del state.layers[part]
+        freed = state.remove(
+            partition
+            for partition in state.folders
+            if self.spec.may_hold(partition, grain) and self.spec.days_of(partition)[1] < day
+        )
+        if freed & state.folders_of(state.folders):
+            self._compact(state)
         self._publish(state)
 
     def unused_paths(self) -> list[str]:
         """Old commits and data that may be deleted once no running job uses the table."""
         state = self._last_commit()
-        used = set(state.folders(state.layers))
-        for last in state.batches.values():
-            used.update(f"{last['layer']}/{part}" for part in last["partitions"])
-        unused = [name for name in self._folders_of("layer-*") if name not in used]
+        used = state.folders_of(state.folders)
+        used.update(name for last in state.batches.values() for name in last["folders"].values())
+        layers = {name.partition("/")[0] for name in used}
+        unused = [name for name in self.folder.glob("layer-*") if name not in layers]
+        for layer in sorted(layers - used):
+            unused += [name for name in self._partition_folders(layer) if name not in used]
         return [self.folder / name for name in unused + self.folder.glob(_COMMITS)[:-1]]
 
-    def scan(self, folders: Sequence[str]) -> DataFrame:
+    def scan(self, folders: Collection[str]) -> DataFrame:
         """Everything in these data folders, superseded rows and removal marks included."""
-        stored = self._file_schema
+        stored = schema(self.spec.schema, _BOOKKEEPING, self.spec.partition_schema)
         if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in stored]
-            return self.spark.range(1).select(nulls).limit(0)
-        return self.spark.read.schema(stored).parquet(*[self.folder / name for name in folders])
+            nothing = self.spark.range(1).select(F.lit(None).cast(stored).alias("row"))
+            return nothing.select("row.*").limit(0)
+        paths = [self.folder / name for name in sorted(folders)]
+        return self.spark.read.schema(stored).parquet(*paths)
 
     def _current(
         self, state: _Commit, partitions: Sequence[str], only: KeyFilter | None = None
     ) -> DataFrame:
-        def scan(parts: Sequence[str]) -> DataFrame:
-            rows = self.scan(state.folders(parts))
-            return only(rows).select(rows.columns) if only else rows
+        def scan(wanted: Sequence[str]) -> DataFrame:
+            rows = self.scan(state.folders_of(wanted)).where(in_partitions(wanted))
+            rows = rows.drop(*self.spec.partition_schema.names)
+            return only(rows) if only else rows
 
-        def merged(parts: Sequence[str]) -> DataFrame:
-            return latest_of_few(scan(parts), self.spec.key, (*self.spec.version, "_commit"))
+        def merged(wanted: Sequence[str]) -> DataFrame:
+            return latest_of_few(scan(wanted), self.spec.key, (*self.spec.version, "_commit"))
 
-        plain = [part for part in partitions if len(state.layers[part]) == 1]
-        layered = [part for part in partitions if len(state.layers[part]) > 1]
+        plain = [partition for partition in partitions if len(state.folders[partition]) == 1]
+        layered = [partition for partition in partitions if len(state.folders[partition]) > 1]
         if not layered:
             rows = scan(plain)
         elif only or not plain:
             rows = merged(partitions)
         else:
             rows = scan(plain).unionByName(merged(layered))
-        return rows.where(~F.col("_removed")).drop(*_BOOKKEEPING.names)
-
-    def _write(
-        self, state: _Commit, rows: DataFrame, remove: DataFrame | None = None, *, clustered=False
-    ) -> Written:
-        """Write a new layer. A large partition is split among many tasks either way.
+        return rows.where("NOT _removed").selectExpr(*self.spec.schema.names)
 
-        ``clustered`` also keeps each series within one file, for the price of a sampling pass.
-        """
+    def _stamped(
+        self, state: _Commit, rows: DataFrame, remove: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows and removal marks as they are stored, with their commit and their partition."""
         rows = rows.withColumn("_removed", F.lit(False))
         if remove is not None:
             marks = remove.withColumn("_removed", F.lit(True))
             rows = rows.unionByName(marks, allowMissingColumns=True)
-        partitions = self.spec.partition_columns()
-        order = [*partitions, *self.spec.row_order()]
-        number = state.number + 1
-        rows = rows.withColumn("_commit", F.lit(number)).to(self._file_schema)
-        rows = rows.withColumns(partitions)
-        if clustered:
-            rows = rows.repartitionByRange(*order)
-        else:
-            rows = rows.hint("rebalance", *(partitions if self.spec.time else ()))
-        layer = f"layer-{number:08d}-{uuid4().hex[:8]}"
-        writer = rows.sortWithinPartitions(*order).write.partitionBy(*partitions)
-        writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(self.folder / layer)
-        return Written(self, layer, [name.partition("/")[2] for name in self._folders_of(layer)])
-
-    def _folders_of(self, layer: str) -> list[str]:
-        levels = "grain=*/slice=*" if self.spec.graded else "slice=*"
-        return self.folder.glob(f"{layer}/{levels}")
-
-    def _merge_layers(self, state: _Commit, max_layers: int) -> bool:
-        deep = [part for part, layers in state.layers.items() if len(layers) > max_layers]
-        if deep:
-            merged = self._write(state, self._current(state, deep), clustered=True)
-            for part in deep:
-                del state.layers[part]
-            state.layers.update({part: [merged.layer] for part in merged.partitions})
-        return bool(deep)
+        rows = rows.withColumn("_commit", F.lit(state.number + 1))
+        typed = rows.to(schema(self.spec.schema, _BOOKKEEPING))
+        return typed.withColumns(self.spec.partition_columns())
+
+    def _write_folder(self, rows: DataFrame) -> Written:
+        """Write a layer whose partitions all share one folder."""
+        layer = self._new_layer(rows.write)
+        places = self.spark.read.schema(self.spec.partition_schema).parquet(self.folder / layer)
+        return Written(self, dict.fromkeys(partitions_of(places), layer))
+
+    def _write_partitions(self, rows: DataFrame) -> Written:
+        """Write a layer with a folder per partition. Many tasks share a large one, by key range."""
+        order = self.spec.row_order()
+        spread = rows.repartitionByRange(*order) if self.spec.time else rows
+        writer = spread.sortWithinPartitions(*order).write
+        layer = self._new_layer(writer.partitionBy(*self.spec.partition_schema.names))
+        folders = self._partition_folders(layer)
+        return Written(self, {name.partition("/")[2]: name for name in folders})
+
+    def _new_layer(self, writer: DataFrameWriter) -> str:
+        layer = f"layer-{uuid4().hex[:16]}"
+        writer.options(**_WRITE_OPTIONS).parquet(self.folder / layer)
+        return layer
+
+    def _partition_folders(self, layer: str) -> list[str]:
+        levels = [f"{name}=*" for name in self.spec.partition_schema.names]
+        return self.folder.glob("/".join([layer, *levels]))
+
+    def _compact(self, state: _Commit) -> bool:
+        """Rewrite every partition that has rows outside a folder of its own.
+
+        They are rewritten together, so that no shared folder is left with outdated rows in it.
+        """
+        scattered = [
+            partition
+            for partition, folders in state.folders.items()
+            if not folders[-1].endswith(partition)
+        ]
+        if scattered:
+            merged = self._write_partitions(self._stamped(state, self._current(state, scattered)))
+            state.remove(scattered)
+            state.add(merged)
+        return bool(scattered)
 
     def _written_by(self, state: _Commit, batch: BatchId) -> Written | None:
         last = state.batches.get(batch.stream)
@@ -261,7 +312,7 @@ class KeyedTable:
                 f"{self.folder.path} already holds batch {last['number']} of {batch.stream}, but "
                 f"was sent batch {batch.number}: the stream has lost its checkpoint."
             )
-        return Written(self, last["layer"], last["partitions"])
+        return Written(self, last["folders"])
 
     def _last_commit(self) -> _Commit:
         name = self.folder.last(_COMMITS)

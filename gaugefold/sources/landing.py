@@ -6,17 +6,32 @@ Typed rows arrive as Parquet. Agents' text arrives as JSON lines, each wrapped b
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from gaugefold.schemas import PROJECT_CHANGE, SAMPLE, SAMPLE_LINE, WRITE
+from gaugefold.sources.files import Folder
+from gaugefold.sources.layout import TableSpec
 from gaugefold.sources.scratch import new_folder
+from gaugefold.sources.tables import CHANGES, LINES, SAMPLES, WRITES
+
+# Unless told otherwise, a micro-batch takes this many bytes of files per core of the cluster.
+BATCH_BYTES_PER_CORE = 128 * 1024**2
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of landed files: their schema, the column that dates an arrival, and their format."""
+    """A kind of landed files.
+
+    Attributes:
+        table: the stored table that holds earlier rows of this kind.
+        schema: the columns of the files.
+        arrival: the column that says when a row arrived.
+        format: the Spark source that reads the files, with its ``options``.
+    """
 
+    table: TableSpec
     schema: StructType
     arrival: str
     format: str = "parquet"
@@ -30,26 +45,36 @@ class Feed:
         self, spark: SparkSession, landing_dir: str, max_bytes_per_batch: int | None = None
     ) -> DataFrame:
         """The rows of the folder as a stream, in which every file appears once."""
-        reader = spark.readStream
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        return self._load(reader, landing_dir)
+        return self._load(_batchwise(spark, max_bytes_per_batch), landing_dir)
+
+    def stream_stored(self, spark: SparkSession, path: str) -> DataFrame:
+        """The rows of the feed's table as a stream, from its Parquet file or folder."""
+        parent, _, name = path.rpartition("/")
+        # Spark streams a folder or a pattern, so a single file is named by a pattern.
+        source = f"{parent}/{{{name}}}" if Folder(spark, parent).is_file(name) else path
+        return _batchwise(spark).schema(self.schema).parquet(source)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer of files in this feed's format."""
         return rows.write.format(self.format).options(**self.options)
 
-    def _load(self, reader, landing_dir: str) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader, landing_dir: str) -> DataFrame:
         return reader.load(
             str(landing_dir), self.format, self.schema, recursiveFileLookup=True, **self.options
         )
 
 
-SAMPLE_FEED = Feed(SAMPLE, "written_at")
-WRITE_FEED = Feed(WRITE, "written_at")
-CHANGE_FEED = Feed(PROJECT_CHANGE, "changed_at")
+def _batchwise(spark: SparkSession, max_bytes: int | None = None) -> DataStreamReader:
+    default = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", max_bytes or default)
+
+
+SAMPLE_FEED = Feed(SAMPLES, SAMPLE, "written_at")
+WRITE_FEED = Feed(WRITES, WRITE, "written_at")
+CHANGE_FEED = Feed(CHANGES, PROJECT_CHANGE, "changed_at")
 # The wrapper is the receiver's own work, so a broken one is an error and no case for quarantine.
 LINE_FEED = Feed(
+    LINES,
     SAMPLE_LINE,
     "received_at",
     "json",

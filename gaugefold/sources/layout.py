@@ -1,26 +1,31 @@
-"""How a maintained table is declared, and how its rows are spread over partition folders.
+"""How a maintained table is declared, and how its rows are spread over partitions.
 
-A time-sliced table has one folder per day, month or year, named for its first day, such as
-``slice=2025-01-02``. A table of several grains puts those under ``grain=hour``, ``grain=day`` and
-so on. The period tag itself stays in the files: as folder names, ``1m`` and ``1M`` would clash on
-some file systems.
+A time-sliced table has one partition per day, month or year, named like a folder for its first
+day, such as ``slice=2025-01-02``. A table of several grains puts those under ``grain=hour``,
+``grain=day`` and so on. The period tag itself stays in the files: as folder names, ``1m`` and
+``1M`` would clash on some file systems.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugefold.functions.clock import DayRange
-from gaugefold.functions.grains import DAY, GRAINS, HOUR, MONTH, YEAR, Grain, by_grain
+from gaugefold.functions.grains import DAY, GRAINS, HOUR, MONTH, YEAR, Grain
+from gaugefold.schemas import DATE, TEXT, schema
 
 # Cells share a slice with the siblings that they are rolled up with. The rest go by year.
 _SLICE_OF_GRAIN = {HOUR: DAY, DAY: MONTH}
 _GRAIN_OF_FOLDER = {grain.unit: grain for grain in GRAINS}
 
+# The slice of rows without a time.
+_UNSLICED = "DATE '1970-01-01'"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -34,8 +39,8 @@ class TableSpec:
             such columns, the later write wins.
         time: the key column that the table is sliced by. It is stored newest first.
         slice_by: the length of a slice: a day, a month or a year.
-        graded: whether ``time_period`` names grains, each with folders and slices of its own.
-        max_layers: how many upserts may pile up on a partition before they are merged.
+        graded: whether ``time_period`` names grains, each with slices of its own.
+        max_layers: how many writes may pile up on a partition before the table is compacted.
     """
 
     name: str
@@ -45,42 +50,77 @@ class TableSpec:
     time: str | None = None
     slice_by: Grain = DAY
     graded: bool = False
-    max_layers: int = 8
+    max_layers: int = 24
+
+    @property
+    def partition_schema(self) -> StructType:
+        """The columns that name a row's partition."""
+        return schema(grain=TEXT, slice=DATE) if self.graded else schema(slice=DATE)
 
     def partition_columns(self) -> dict[str, Column]:
-        """The folder levels. They follow from the key, so a key never changes its partition."""
-        if self.time is None:
-            return {"slice": F.lit("all")}
+        """Their values. They follow from the key, so a key never changes its partition."""
         if not self.graded:
-            return {"slice": self.slice_by.first_day(self.time)}
-        first_day = by_grain(lambda of: _SLICE_OF_GRAIN[of].first_day(self.time), _SLICE_OF_GRAIN)
-        return {
-            "grain": by_grain(lambda grain: F.lit(grain.unit)).otherwise("other"),
-            "slice": first_day.otherwise(YEAR.first_day(self.time)),
-        }
+            return {"slice": F.expr(self._first_day(self.slice_by) if self.time else _UNSLICED)}
+        units = {grain: f"'{grain.unit}'" for grain in GRAINS}
+        days = {grain: self._first_day(length) for grain, length in _SLICE_OF_GRAIN.items()}
+        return {"grain": _by_tag(units, "'other'"), "slice": _by_tag(days, self._first_day(YEAR))}
 
     def row_order(self) -> list[Column | str]:
-        """The order within a partition: by key, with each series newest first."""
-        return [F.desc(name) if name == self.time else name for name in self.key]
+        """The order within a file: by partition and key, with each series newest first."""
+        key = [F.desc(name) if name == self.time else name for name in self.key]
+        return [*self.partition_schema.names, *key]
 
     def days_of(self, partition: str) -> DayRange:
-        """The days that a partition folder stands for: any day, unless it is named for a date."""
+        """The days that a partition stands for: any day, unless it is named for a real slice."""
         try:
-            first_day = date.fromisoformat(partition.rpartition("=")[2])
+            first_day = date.fromisoformat(_values_of(partition)["slice"])
         except ValueError:
             return date.min, date.max
         length = _SLICE_OF_GRAIN.get(_grain_of(partition), YEAR) if self.graded else self.slice_by
-        return length.days_around(first_day)
+        return length.days_around(first_day) if self.time else (date.min, date.max)
 
     def may_hold(
         self, partition: str, grain: Grain | None = None, days: Sequence[DayRange] | None = None
     ) -> bool:
-        """Whether a partition folder can have rows of that grain and those days; None is any."""
+        """Whether a partition can have rows of that grain and those days; None is any."""
         if grain and grain != _grain_of(partition):
             return False
         start, end = self.days_of(partition)
         return days is None or any(first <= end and start <= last for first, last in days)
 
+    def _first_day(self, length: Grain) -> str:
+        day = f"coalesce(CAST({self.time} AS DATE), {_UNSLICED})"
+        return day if length == DAY else f"trunc({day}, '{length.unit}')"
+
+
+def partitions_of(places: DataFrame) -> list[str]:
+    """The partitions that rows of partition columns name. The calendar bounds their number."""
+    levels = ", ".join(f"'{name}=' || {name}" for name in places.columns)
+    names = places.distinct().selectExpr(f"concat_ws('/', {levels})")
+    return sorted(name for (name,) in names.collect())
+
+
+def in_partitions(partitions: Iterable[str]) -> Column:
+    """Keeps the stored rows of these partitions, as a filter that reaches the Parquet reader.
+
+    Files in a partition's own folder lack the partition columns, and all their rows pass.
+    """
+    slices = defaultdict(list)
+    for values in map(_values_of, partitions):
+        of_grain = f"grain = '{values['grain']}'" if "grain" in values else "true"
+        slices[of_grain].append(f"DATE '{values['slice']}'")
+    tests = [f"{grain} AND slice IN ({', '.join(days)})" for grain, days in slices.items()]
+    return F.expr(" OR ".join(["slice IS NULL", *tests]))
+
+
+def _by_tag(choices: dict[Grain, str], otherwise: str) -> Column:
+    cases = " ".join(f"WHEN '{grain.tag}' THEN {choice}" for grain, choice in choices.items())
+    return F.expr(f"CASE time_period {cases} ELSE {otherwise} END")
+
+
+def _values_of(partition: str) -> dict[str, str]:
+    return dict(level.split("=") for level in partition.split("/"))
+
 
 def _grain_of(partition: str) -> Grain | None:
-    return _GRAIN_OF_FOLDER.get(partition.partition("/")[0].removeprefix("grain="))
+    return _GRAIN_OF_FOLDER.get(_values_of(partition).get("grain"))

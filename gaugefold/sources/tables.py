@@ -111,9 +111,15 @@ class Store:
         """A table as it comes from outside, even if this store maintains one of that name."""
         if self.inputs:
             return self.inputs.read(spec, grain, days)
-        rows = self.spark.read.schema(spec.schema).parquet(f"{self.path}/{spec.name}.parquet")
+        rows = self.spark.read.schema(spec.schema).parquet(self.delivered_path(spec))
         return rows.where(F.col("time_period") == grain.tag) if grain else rows
 
+    def delivered_path(self, spec: TableSpec) -> str | None:
+        """Where that table lies as plain Parquet; None if the store of inputs maintains it."""
+        if not self.inputs:
+            return f"{self.path}/{spec.name}.parquet"
+        return None if self.inputs.table(spec).exists() else self.inputs.delivered_path(spec)
+
 
 def read_table(
     spark: SparkSession, data_dir: str, spec: TableSpec, grain: Grain | None = None
@@ -135,5 +141,5 @@ def working_store(spark: SparkSession, data_dir: str, *copied: TableSpec) -> Sto
     store = Store(spark, new_folder(spark, "store"), inputs=Store(spark, data_dir))
     logger.info("Writing to the new store %s", store.path)
     for spec in copied:
-        store.table(spec).replace(store.delivered(spec))
+        store.table(spec).replace(store.delivered(spec), clustered=False)
     return store

@@ -6,5 +6,5 @@ maintain: a micro-batch is reduced, merged with the stored rows that it touches,
 together with its batch number, which makes a replay harmless. Only ``open_hours``, which is meant
 to ignore late rows, uses Spark's state store and a watermark.
 
-The ``(spark, data_dir)`` functions replay stored tables through a job, in several batches.
+The ``(spark, data_dir)`` functions replay stored tables through a job.
 """

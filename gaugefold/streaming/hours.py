@@ -9,8 +9,9 @@ from gaugefold.schemas import CELL, CELL_KEY
 from gaugefold.sources.keyed_table import BatchId, Written
 from gaugefold.sources.landing import SAMPLE_FEED
 from gaugefold.sources.layout import TableSpec
-from gaugefold.sources.tables import CELLS, PROJECTS, SAMPLES, Store, working_store
+from gaugefold.sources.tables import CELLS, PROJECTS, Store, working_store
 from gaugefold.streaming.job import StreamJob
+from gaugefold.streaming.replay import replay
 from gaugefold.streaming.state import accumulate
 
 LIVE_HOURS = TableSpec("live_hours", CELL, CELL_KEY, time="time")
@@ -45,12 +46,12 @@ CASCADE = StreamJob("cascade", (SAMPLE_FEED,), update_hierarchy, continues=(CELL
 def stream_hour_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour cells after all samples were streamed into an empty store."""
     store = working_store(spark, data_dir)
-    HOUR_ROLLUP.replay(store, store.read(SAMPLES))
+    replay(HOUR_ROLLUP, store, in_order=[SAMPLE_FEED])
     return store.table(LIVE_HOURS).read()
 
 
 def stream_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cells of the five grains after all samples were streamed into the existing store."""
     store = working_store(spark, data_dir, CELLS)
-    CASCADE.replay(store, store.read(SAMPLES))
+    replay(CASCADE, store)
     return store.read(CELLS)

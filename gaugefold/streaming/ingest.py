@@ -3,34 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugefold.functions.grains import HOUR
-from gaugefold.operators.membership import with_owner
-from gaugefold.operators.rollup import as_cells, hour_totals
 from gaugefold.plans.ingest.lines import parse_lines, quarantine_lines
-from gaugefold.plans.ingest.writes import apply_writes, upsert_samples
-from gaugefold.plans.maintenance.repair import touched_samples
+from gaugefold.plans.ingest.writes import apply_writes, ingest_minutes, upsert_samples
+from gaugefold.plans.maintenance.repair import repair_after_upsert, rewritten_hours
 from gaugefold.schemas import CELL, CELL_KEY, SAMPLE
 from gaugefold.sources.keyed_table import BatchId
 from gaugefold.sources.landing import LINE_FEED, WRITE_FEED
 from gaugefold.sources.layout import TableSpec
 from gaugefold.sources.scratch import cached
-from gaugefold.sources.tables import LINES, PROJECTS, SAMPLES, WRITES, Store, working_store
+from gaugefold.sources.tables import CELLS, SAMPLES, Store, working_store
 from gaugefold.streaming.job import StreamJob
+from gaugefold.streaming.replay import replay
 
 CORRECTED_HOURS = TableSpec("corrected_hours", CELL, CELL_KEY, time="time")
 
 
+def ingest_catalogued(store: Store, writes: DataFrame, _: BatchId) -> None:
+    """Upsert a batch's readings by the minute. Each batch is checked against a fresh catalogue."""
+    ingest_minutes(store, writes)
+
+
+def apply_and_repair(store: Store, writes: DataFrame, _: BatchId) -> None:
+    """Apply a batch of writes, and recompute the cells of all five grains that they touch."""
+    repair_after_upsert(store, apply_writes(store, writes))
+
+
 def correct_hours(store: Store, writes: DataFrame, batch: BatchId) -> None:
     """Apply a batch of writes and recompute the hours that they touch.
 
     A maximum cannot be taken back by arithmetic, so those hours are computed afresh from their
     winning samples. An hour with no value left loses its cell.
     """
-    applied = apply_writes(store, writes)
-    winners = touched_samples(store, applied.rows, applied.days)
-    totals = with_owner(hour_totals(winners), store.read(PROJECTS))
     emptied = F.col("sample_count") == 0
-    with cached(as_cells(totals, HOUR, "sample_count")) as hours:
+    with cached(rewritten_hours(store, apply_writes(store, writes))) as hours:
         store.table(CORRECTED_HOURS).upsert(
             hours.where(~emptied), remove=hours.where(emptied), batch=batch
         )
@@ -44,19 +49,37 @@ def ingest_lines(store: Store, lines: DataFrame, _: BatchId) -> None:
         upsert_samples(store, valid.withColumnsRenamed(as_writes))
 
 
+MINUTE_INGEST = StreamJob("minute_ingest", (WRITE_FEED,), ingest_catalogued, continues=(SAMPLES,))
+WRITE_REPAIR = StreamJob(
+    "write_repair", (WRITE_FEED,), apply_and_repair, continues=(SAMPLES, CELLS)
+)
 CORRECTIONS = StreamJob("corrected_hours", (WRITE_FEED,), correct_hours, continues=(SAMPLES,))
 LINES_INGEST = StreamJob("lines_ingest", (LINE_FEED,), ingest_lines, continues=(SAMPLES,))
 
 
+def stream_minute_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minute samples of catalogued series, after the ingest job ran as a stream."""
+    store = working_store(spark, data_dir)
+    replay(MINUTE_INGEST, store)
+    return store.table(SAMPLES).read().select(*SAMPLE.names)
+
+
+def stream_write_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All cells of the existing store, after a stream of late and corrected writes has passed."""
+    store = working_store(spark, data_dir, *WRITE_REPAIR.continues)
+    replay(WRITE_REPAIR, store)
+    return store.read(CELLS)
+
+
 def stream_corrected_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour cells after all writes were streamed in, newer versions taking back older ones."""
     store = working_store(spark, data_dir)
-    CORRECTIONS.replay(store, store.read(WRITES))
+    replay(CORRECTIONS, store)
     return store.table(CORRECTED_HOURS).read()
 
 
 def stream_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample table after all of the agents' lines were streamed into an empty one."""
     store = working_store(spark, data_dir)
-    LINES_INGEST.replay(store, store.read(LINES))
+    replay(LINES_INGEST, store, in_order=[LINE_FEED])
     return store.table(SAMPLES).read().select(*SAMPLE.names)

@@ -1,24 +1,18 @@
-"""Starting a streaming job on landing folders, and replaying stored tables through one."""
+"""What a streaming job consists of, and starting one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugefold.functions.clock import ONE_SECOND, ticks
-from gaugefold.sources.files import Folder
 from gaugefold.sources.keyed_table import BatchId
 from gaugefold.sources.landing import Feed
 from gaugefold.sources.layout import TableSpec
-from gaugefold.sources.scratch import new_folder
 from gaugefold.sources.tables import Store
 
-REPLAY_BATCHES = 3
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -54,6 +48,12 @@ class StreamJob:
             feed.stream(store.spark, landing_dir, max_bytes_per_batch)
             for feed, landing_dir in zip(self.feeds, landing_dirs, strict=True)
         ]
+        return self.start_on(store, streams, every)
+
+    def start_on(
+        self, store: Store, streams: Sequence[DataFrame], every: timedelta | None = None
+    ) -> StreamingQuery:
+        """Like ``start``, on streams from any source that have the columns of the feeds."""
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
         if self.prepare:
             rows = self.prepare(rows)
@@ -67,27 +67,3 @@ class StreamJob:
         else:
             writer = writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=f"{store.path}/_streams/{self.name}")
-
-    def replay(self, store: Store, *tables: DataFrame, batches: int = REPLAY_BATCHES) -> None:
-        """Feed one stored table per feed to the job, as ``batches`` drops in order of arrival.
-
-        The job stops after each drop and resumes for the next. ``store`` must be new to the job.
-        """
-        folders = [_cut_into_drops(*source, batches) for source in zip(self.feeds, tables)]
-        landing_dirs = [folder.make("landing") for folder in folders]
-        for number in range(batches):
-            for folder in folders:
-                if folder.exists(f"waiting/drop={number}"):
-                    folder.publish(f"waiting/drop={number}", f"landing/{number}")
-            self.start(store, *landing_dirs).awaitTermination()
-
-
-def _cut_into_drops(feed: Feed, rows: DataFrame, drops: int) -> Folder:
-    """Write ``rows`` to a new folder as drops of about equal size, each later than the last."""
-    spark = rows.sparkSession
-    dated = rows.select(*feed.schema.names, ticks(feed.arrival, ONE_SECOND).alias("drop"))
-    cuts = dated.approxQuantile("drop", [number / drops for number in range(drops)], 0.02)[1:]
-    number = sum(((F.col("drop") > cut).cast("int") for cut in cuts), F.lit(0))
-    folder = Folder(spark, new_folder(spark, "replay", temporary=True))
-    feed.writer(dated.withColumn("drop", number)).partitionBy("drop").save(folder / "waiting")
-    return folder

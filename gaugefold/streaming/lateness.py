@@ -30,8 +30,9 @@ from gaugefold.sources.keyed_table import BatchId
 from gaugefold.sources.landing import SAMPLE_FEED
 from gaugefold.sources.layout import TableSpec
 from gaugefold.sources.scratch import cached
-from gaugefold.sources.tables import PROJECTS, SAMPLES, Store, working_store
+from gaugefold.sources.tables import PROJECTS, Store, working_store
 from gaugefold.streaming.job import StreamJob
+from gaugefold.streaming.replay import replay
 from gaugefold.streaming.state import accumulate
 
 # How long after its end an hour stays open.
@@ -56,7 +57,7 @@ def _is_late() -> Column:
 def route_samples(store: Store, rows: DataFrame, batch: BatchId) -> None:
     """Roll up a batch's timely samples, and set the late ones aside for a backfill."""
     samples, late = minute_samples(rows).withColumn("late", _is_late()), F.col("late")
-    store.table(LATE_SAMPLES).upsert(samples.where(late), batch=batch)
+    store.table(LATE_SAMPLES).upsert(samples.where(late).hint("rebalance"), batch=batch)
     partials = by_hour(samples).agg(
         F.count_if(~late).alias("timely_count"),
         F.count_if(late).alias("late_count"),
@@ -105,12 +106,12 @@ OPEN_HOURS = StreamJob("open_hours", (SAMPLE_FEED,), publish_open_hours, prepare
 def stream_late_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series and hour, the timely samples' measures and the count of late ones set aside."""
     store = working_store(spark, data_dir)
-    LATE_ROUTING.replay(store, store.read(SAMPLES))
+    replay(LATE_ROUTING, store)
     return store.table(ROUTED_HOURS).read()
 
 
 def stream_open_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour cells of a live dashboard, which never reads storage and ignores late samples."""
     store = working_store(spark, data_dir)
-    OPEN_HOURS.replay(store, store.read(SAMPLES))
+    replay(OPEN_HOURS, store, in_order=[SAMPLE_FEED])
     return store.table(TIMELY_HOURS).read()

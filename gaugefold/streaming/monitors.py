@@ -14,8 +14,9 @@ from gaugefold.schemas import DOUBLE, LONG, PROJECT_PARAMETER, SERIES, TIME, sch
 from gaugefold.sources.keyed_table import BatchId
 from gaugefold.sources.landing import SAMPLE_FEED
 from gaugefold.sources.layout import TableSpec
-from gaugefold.sources.tables import PARAMETERS, PROJECTS, SAMPLES, Store, working_store
+from gaugefold.sources.tables import PARAMETERS, PROJECTS, Store, working_store
 from gaugefold.streaming.job import StreamJob
+from gaugefold.streaming.replay import replay
 from gaugefold.streaming.state import absorb_spans, accumulate
 
 LOAD_SPAN = timedelta(minutes=15)
@@ -150,19 +151,19 @@ UPTIME_SESSIONS = StreamJob("uptime_sessions", (SAMPLE_FEED,), update_sessions)
 def stream_sliding_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's load per quarter of an hour, moved on every five minutes."""
     store = working_store(spark, data_dir)
-    SLIDING_LOAD.replay(store, store.read(SAMPLES))
+    replay(SLIDING_LOAD, store)
     return store.table(LOAD_SPANS).read().drop("sum_value")
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of five minutes or more in which a series stayed near its upper bound."""
     store = working_store(spark, data_dir)
-    THRESHOLD_ALERTS.replay(store, store.read(SAMPLES))
+    replay(THRESHOLD_ALERTS, store)
     return store.table(ALERTS).read()
 
 
 def stream_uptime_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each machine was up, taking everything it sent as a heartbeat."""
     store = working_store(spark, data_dir)
-    UPTIME_SESSIONS.replay(store, store.read(SAMPLES))
+    replay(UPTIME_SESSIONS, store)
     return store.table(SESSIONS).read()

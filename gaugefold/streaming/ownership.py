@@ -26,8 +26,9 @@ from gaugefold.sources.keyed_table import BatchId, KeyedTable
 from gaugefold.sources.landing import CHANGE_FEED, SAMPLE_FEED
 from gaugefold.sources.layout import TableSpec
 from gaugefold.sources.scratch import cached
-from gaugefold.sources.tables import CHANGES, PROJECTS, SAMPLES, Store, working_store
+from gaugefold.sources.tables import PROJECTS, Store, working_store
 from gaugefold.streaming.job import StreamJob
+from gaugefold.streaming.replay import replay
 from gaugefold.streaming.state import accumulate
 
 LAST_EDITS = TableSpec(
@@ -62,7 +63,7 @@ def follow_membership(store: Store, rows: DataFrame, batch: BatchId) -> None:
     )
     members = current_memberships(store.delivered(PROJECTS), edits.read())
     with cached(owners(members).drop("project_count")) as owner_of:
-        if edited.partitions and hours.exists():
+        if not edited.is_empty and hours.exists():
             _restate(hours, edited.rows, owner_of)
 
         def merge(parts: DataFrame) -> DataFrame:
@@ -78,5 +79,5 @@ METADATA_REFRESH = StreamJob("metadata_refresh", (SAMPLE_FEED, CHANGE_FEED), fol
 def stream_metadata_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series-hour under its final owner, after samples and edits were streamed together."""
     store = working_store(spark, data_dir)
-    METADATA_REFRESH.replay(store, store.read(SAMPLES), store.read(CHANGES))
+    replay(METADATA_REFRESH, store, in_order=[CHANGE_FEED])
     return store.table(OWNED_HOURS).read()

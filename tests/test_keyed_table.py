@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from gaugefold.functions.grains import DAY, HOUR, MONTH
 from gaugefold.schemas import CELL
@@ -77,6 +78,39 @@ def test_one_grain_and_day_can_be_read_alone(cells, rows):
     assert cells.read().count() == 5
 
 
+def test_an_upsert_over_many_days_is_one_file_until_it_is_compacted(cells, rows):
+    strays = [flat(f"{year}-06-01", "1h", 1.0) for year in range(2000, 2040)]
+    assert len(cells.upsert(rows(*strays).coalesce(1)).rows.inputFiles()) == 1
+    one_day = [(date(2031, 6, 1), date(2031, 6, 1))]
+    assert_same_rows(cells.read(HOUR, one_day), [strays[31]])
+    cells.compact()
+    assert folders_read(cells.read(HOUR, one_day)) == {"grain=hour/slice=2031-06-01"}
+    assert_same_rows(cells.read(), strays)
+
+
+@pytest.mark.parametrize("clustered", [True, False])
+def test_dropped_slices_never_come_back_from_a_shared_folder(cells, rows, clustered):
+    old, kept = flat("2024-12-31", "1h", 1.0), flat("2025-01-01", "1h", 1.0)
+    cells.replace(rows(old, kept), clustered=clustered)
+    cells.upsert(rows(old, kept))
+    cells.drop_before(date(2025, 1, 1))
+    late = flat("2024-12-31", "1h", 2.0, instance=2)
+    cells.upsert(rows(late, kept))
+    assert_same_rows(cells.read(), [late, kept])
+
+
+def test_times_far_outside_the_usual_calendar_have_slices_too(cells, rows):
+    usual = rows(flat("2025-01-02", "1h", 1.0))
+    days = F.lit(["-0100-05-01", "1200-05-01", "+12000-05-01"])
+    far = usual.withColumn("time", F.explode(days.cast("array<timestamp_ntz>")))
+    cells.upsert(far.union(usual))
+    cells.upsert(far)
+    assert cells.read().count() == 4
+    cells.compact()
+    cells.remove(far)
+    assert cells.read().count() == 1
+
+
 def test_files_hold_each_series_newest_first(cells, rows):
     listed = [flat(f"2025-01-02 0{hour}:00", "1h", 1.0, n) for hour in (3, 9, 5) for n in (2, 1)]
     for written in (cells.replace(rows(*listed)), cells.upsert(rows(*listed))):

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugefold.functions.clock import TimeRange
 from gaugefold.functions.grains import DAY, HOUR, WEEK
@@ -18,7 +19,11 @@ from gaugefold.plans.maintenance.refresh import (
     refresh_grain,
     run_cycle,
 )
-from gaugefold.plans.maintenance.repair import repair_after_writes
+from gaugefold.plans.maintenance.repair import (
+    backfill_orphans,
+    repair_after_writes,
+    repair_stale_hours,
+)
 from gaugefold.plans.maintenance.retention import SAMPLE_ARCHIVE, expire_samples
 from gaugefold.plans.maintenance.run_log import find_outages, log_runs
 from gaugefold.plans.metadata.catalog import publish_snapshot
@@ -95,6 +100,35 @@ def test_a_repair_ends_where_a_rebuild_would(new_store):
     assert_same_rows(store.read(CELLS), hierarchy(store))
 
 
+def test_only_hours_that_differ_from_their_samples_are_rewritten(new_store):
+    store = new_store(raw_data=RECENT, projects=LAB)
+    rebuild_all(store)
+    nine, cells = store.read(CELLS, HOUR).where("hour(time) = 9"), store.table(CELLS)
+    assert repair_stale_hours(store, NOW).is_empty
+    cells.upsert(
+        nine.where("instance_id = 1").withColumn("max_value", F.lit(NAN)),
+        remove=nine.where("instance_id = 2"),
+    )
+    assert_same_rows(repair_stale_hours(store, NOW).rows.where("time_period = '1h'"), nine)
+    assert_same_rows(cells.read(), hierarchy(store))
+
+
+def test_skipped_hours_stay_reported_until_their_new_owner_has_them(new_store, stop_at_commit):
+    store = new_store(
+        raw_data=[*RECENT, sample(NOW, 1.0, instance=3)],
+        projects=[(1, "lab", [1])],
+        project_changes=[(1, 4, 2, "add", NOW)],
+    )
+    rebuild_all(store)
+    publish_snapshot(store)
+    with stop_at_commit(1):
+        backfill_orphans(store)
+    assert store.read(ORPHAN_HOURS).count() == 3
+    backfill_orphans(store)
+    assert_same_rows(store.read(CELLS), hierarchy(store))
+    assert_same_rows(store.read(ORPHAN_HOURS), [(3, 1, at("2025-01-02 10:00"), 1)])
+
+
 def test_ingest_quarantines_each_refused_write_once_with_its_reason(new_store):
     time = "2025-01-02 10:00:30"
     refused = {
@@ -129,12 +163,13 @@ def test_unsound_readings_are_quarantined_with_their_reason(new_store):
     )
 
 
-@pytest.mark.parametrize("commit", [1, 2, 3])
-def test_retention_loses_no_sample_wherever_it_stops(new_store, stop_at_commit, commit):
+@pytest.mark.parametrize(("commit", "adopted"), [(1, True), (2, True), (3, True), (3, False)])
+def test_retention_loses_no_sample_wherever_it_stops(new_store, stop_at_commit, commit, adopted):
     old = [sample("2024-12-25 23:59", 6.0), sample("2024-12-20 08:00", None, period="5m")]
     kept = [sample("2024-12-26 00:00", 1.0)]
     store = new_store(raw_data=old + kept, projects=LAB)
-    store.adopt(SAMPLES)
+    if adopted:
+        store.adopt(SAMPLES)
     with stop_at_commit(commit):
         expire_samples(store, NOW)
     assert_same_rows(store.read(SAMPLES).select(SAMPLE.names), old + kept)
@@ -161,7 +196,7 @@ def test_housekeeping_finds_nothing_to_do_the_second_time(new_store):
             cell("2025-01-01 11:00", "1h", 7.0, 1.0, 1.0, 60.0),
         ],
     )
-    assert reassign_cells(store).isEmpty() and not clean_cells(store).partitions
+    assert reassign_cells(store).isEmpty() and clean_cells(store).is_empty
 
 
 def test_logged_runs_close_the_hours_within_their_lag(new_store):

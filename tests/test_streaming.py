@@ -11,10 +11,13 @@ import pytest
 from gaugefold.plain_sql import plain_sql
 from gaugefold.plans.ingest.lines import REFUSED_LINES
 from gaugefold.plans.ingest.writes import REFUSED_WRITES
+from gaugefold.plans.metadata.catalog import publish_snapshot
 from gaugefold.schemas import PROJECT_CHANGE, SAMPLE
+from gaugefold.sources import landing
 from gaugefold.sources.landing import CHANGE_FEED, LINE_FEED, SAMPLE_FEED, WRITE_FEED
-from gaugefold.sources.tables import CELLS, SAMPLES, working_store
+from gaugefold.sources.tables import CELLS, SAMPLES, Store, working_store
 from gaugefold.streaming import hours, ingest, lateness, monitors, ownership
+from gaugefold.streaming.replay import replay
 from tests.builders import at, cell, frame, sample, write_file
 from tests.compare import assert_same_rows, run_sql, select
 from tests.odd_tables import odd_tables
@@ -31,6 +34,8 @@ JOBS = {
     for job, table, query in [
         (hours.HOUR_ROLLUP, hours.LIVE_HOURS, hours.stream_hour_rollup),
         (hours.CASCADE, CELLS, hours.stream_cascade),
+        (ingest.MINUTE_INGEST, SAMPLES, ingest.stream_minute_ingest),
+        (ingest.WRITE_REPAIR, CELLS, ingest.stream_write_repair),
         (ingest.CORRECTIONS, ingest.CORRECTED_HOURS, ingest.stream_corrected_hours),
         (ingest.LINES_INGEST, SAMPLES, ingest.stream_lines_ingest),
         (lateness.LATE_ROUTING, lateness.ROUTED_HOURS, lateness.stream_late_routing),
@@ -44,7 +49,7 @@ JOBS = {
 
 def run_shuffled_with_replays(spark, data_dir, job, folder):
     """Deal the rows at random into two batches, and handle each of the two a second time."""
-    store = working_store(spark, data_dir, *([CELLS] if job is hours.CASCADE else []))
+    store = working_store(spark, data_dir, *(job.continues if CELLS in job.continues else ()))
     tables = [next(name for feed, name in TABLE_OF_FEED if feed is own) for own in job.feeds]
     dealt = {name: Random(name).sample(rows, len(rows)) for name, rows in odd_tables().items()}
     for number in range(2):
@@ -184,3 +189,34 @@ def test_the_watermark_bounds_the_state_and_ignores_wrong_clocks(new_store, tmp_
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
     totals = store.read(lateness.TIMELY_HOURS).select("sum_value")
     assert_same_rows(totals, [(6.0,)] * 5 + [(9.0,)])
+
+
+@pytest.mark.parametrize(("kept_as", "batches"), [("files", 4), ("maintained", 3)])
+def test_a_replay_takes_several_batches_however_the_table_is_kept(
+    spark, tmp_path, monkeypatch, kept_as, batches
+):
+    for number in range(4):
+        rows = minutes(*range(number, 12, 4))
+        write_file(tmp_path / "raw_data.parquet" / f"{number}.parquet", SAMPLE, rows)
+    if kept_as == "maintained":
+        Store(spark, tmp_path).adopt(SAMPLES)
+    else:
+        monkeypatch.setattr(landing, "BATCH_BYTES_PER_CORE", 1)
+    store, job = working_store(spark, tmp_path), monitors.UPTIME_SESSIONS
+    replay(job, store)
+    assert len(list(Path(store.path, "_streams", job.name, "commits").glob("[0-9]"))) == batches
+    session = (1, at("2024-12-31 23:55"), at("2025-01-01 00:06"), 12)
+    assert_same_rows(store.read(monitors.SESSIONS), [session])
+
+
+def test_the_ingest_stream_sees_a_new_instance_from_the_next_batch_on(new_store, deliver):
+    store = new_store(
+        instances=[(1, "web", [1])],
+        metric_parameters=[(1, "cpu", "percent", 0.0, 100.0)],
+        project_changes=[(1, 7, 1, "add", at("2025-01-01"))],
+    )
+    deliver(ingest.MINUTE_INGEST, store, [(1, *sample("2025-01-02 10:00:30", 1.0))])
+    publish_snapshot(store)
+    deliver(ingest.MINUTE_INGEST, store, [(2, *sample("2025-01-02 10:01:30", 2.0))])
+    assert_same_rows(store.read(SAMPLES).select("time", "value"), [(at("2025-01-02 10:01"), 2.0)])
+    assert_same_rows(store.read(REFUSED_WRITES).select("write_id"), [(1,)])
