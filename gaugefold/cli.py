@@ -9,13 +9,15 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import SparkSession
 
 from gaugefold.defaults import LOOKBACK_DAYS
-from gaugefold.functions.clock import in_utc
+from gaugefold.functions.clock import TimeRange, Zone, in_utc
 from gaugefold.functions.grains import GRAINS, Grain
 from gaugefold.plans.ingest import imports, lines, writes
 from gaugefold.plans.maintenance import backfill, housekeeping, refresh, repair, retention, run_log
 from gaugefold.plans.metadata import catalog
+from gaugefold.plans.serving.series import read_series
 from gaugefold.queries import all_queries
 from gaugefold.session import build_session
+from gaugefold.sources.foreign import with_zoned_times
 from gaugefold.sources.landing import WRITE_FEED
 from gaugefold.sources.tables import CELLS, RUNS, SAMPLES, Store
 from gaugefold.streaming import hours, ingest, lateness, monitors, ownership
@@ -49,7 +51,7 @@ def _cycle(store: Store, args: Namespace) -> None:
     """Refresh the recent hours, days, weeks, months and years, in that order. Run it hourly."""
     base = refresh.STRICT if args.strict else refresh.INCLUSIVE
     lags = {**base.lags, **dict(args.lag)}
-    policy = refresh.RefreshPolicy(lags, args.strict, args.fail_on_orphans)
+    policy = refresh.RefreshPolicy(lags, args.strict, args.fail_on_orphans, args.zone)
     grains = [grain for grain in GRAINS if not args.only or grain.unit in args.only]
     started = _now()
     store.adopt(CELLS, RUNS)
@@ -103,6 +105,20 @@ def _import(store: Store, args: Namespace) -> None:
     imports.import_rows(store, spec, rows)
 
 
+def _export(store: Store, args: Namespace) -> None:
+    """Append the cells of the buckets from a given time on to any Spark sink."""
+    for grain in GRAINS:
+        window = TimeRange(args.since and grain.floor(args.since))
+        cells = with_zoned_times(store.read(CELLS, grain, [window.days]).where(window.holds()))
+        cells.write.save(args.target, args.format, "append", **dict(args.option))
+
+
+def _series(store: Store, args: Namespace) -> None:
+    """Show the newest samples or cells of one series."""
+    grain, window = _GRAINS.get(args.grain), TimeRange(args.since, args.until)
+    read_series(store, args.instance, args.parameter, grain, window).show(args.rows, truncate=False)
+
+
 def _metadata(store: Store, _: Namespace) -> None:
     """Apply the membership edits and publish the project table that the other jobs read."""
     catalog.publish_snapshot(store)
@@ -128,12 +144,11 @@ def _expire(store: Store, args: Namespace) -> None:
 
 
 def _compact(store: Store, _: Namespace) -> None:
-    """Merge the layers of the sample and cell tables, and print the paths no longer in use."""
+    """Merge the upserts of samples and cells, and print the paths that no table uses any more."""
     for spec in _MAIN_TABLES.values():
-        table = store.table(spec)
-        table.compact()
-        for path in table.unused_paths():
-            print(path)
+        store.table(spec).compact()
+    for path in store.unused_paths():
+        print(path)
 
 
 def _stream(store: Store, args: Namespace) -> None:
@@ -195,6 +210,7 @@ def build_parser() -> ArgumentParser:
     add("--only", choices=_GRAINS, action="append", help="refresh just these grains")
     add("--strict", action="store_true", help="skip rows exactly on a cutoff, and last week")
     add("--fail-on-orphans", action="store_true", help="stop if an instance has no project")
+    add("--zone", type=Zone, help="begin days at its midnight, as in Europe/Oslo or +03:00")
 
     add = command(_rebuild)
     add("--from-days", action="store_true", help="keep hours and days; needs no samples")
@@ -219,6 +235,20 @@ def build_parser() -> ArgumentParser:
     add("--format", default="parquet", help="any Spark data source")
     add("--option", type=_pair, action="append", default=[], help="such as header=true")
 
+    add = command(_export)
+    add("--since", type=_moment, help="an ISO time; by default the whole history goes")
+    add("--target", help="a path, for the formats that write files")
+    add("--format", default="parquet", help="any Spark data source")
+    add("--option", type=_pair, action="append", default=[], help="such as header=true")
+
+    add = command(_series)
+    add("instance", type=int, metavar="INSTANCE")
+    add("parameter", type=int, metavar="PARAMETER")
+    add("--grain", choices=_GRAINS, help="show cells of this grain instead of samples")
+    add("--since", type=_moment, help="the first time to show")
+    add("--until", type=_moment, help="the first time not to show")
+    add("--rows", type=int, default=20, help="how many rows to show")
+
     add = command(_expire, timed=True)
     add("--sample-days", type=int, default=retention.SAMPLE_RETENTION_DAYS, help="days to keep")
     add("--hour-days", type=int, default=retention.HOUR_RETENTION_DAYS, help="days to keep")

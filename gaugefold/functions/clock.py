@@ -6,7 +6,8 @@ machine's time zone and go wrong around daylight-saving changes. These expressio
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta, tzinfo
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -81,6 +82,36 @@ def without_zone(timestamp: Column | str) -> Column:
     return shifted(instant(EPOCH), F.unix_micros(timestamp), ONE_MICROSECOND)
 
 
+@dataclass(frozen=True)
+class Zone:
+    """A time zone, by a name such as Europe/Oslo or by an offset such as +03:00."""
+
+    name: str
+
+    @property
+    def _rules(self) -> tzinfo:
+        is_offset = self.name.startswith(("+", "-"))
+        return datetime.strptime(self.name, "%z").tzinfo if is_offset else ZoneInfo(self.name)
+
+    def local_moment(self, moment: datetime) -> datetime:
+        """What the zone's clocks show at ``moment``."""
+        return in_utc(moment).replace(tzinfo=UTC).astimezone(self._rules).replace(tzinfo=None)
+
+    def utc_moment(self, local: datetime) -> datetime:
+        """When, in UTC, the zone's clocks first show ``local``."""
+        return in_utc(local.replace(tzinfo=self._rules))
+
+    def local(self, time: Column | str) -> Column:
+        """``local_moment`` of a column. A fixed offset is added, which spares a lookup per row."""
+        if (offset := self._rules.utcoffset(None)) is not None:
+            return as_column(time) + F.lit(offset)
+        return F.convert_timezone(F.lit("UTC"), F.lit(self.name), time)
+
+    def utc(self, time: Column | str) -> Column:
+        """``utc_moment`` of a column."""
+        return F.convert_timezone(F.lit(self.name), F.lit("UTC"), time)
+
+
 def tumble(time: Column | str, length: timedelta) -> Column:
     """The start of the fixed-length clock window, such as the hour, that holds ``time``.
 

@@ -45,7 +45,7 @@ def sample_measures(
 def merged_measures() -> list[Column]:
     """Aggregates that merge cells. Nominal averages add up, like the sums that they come from."""
     return [
-        F.max("max_value").alias("max_value"),
+        *highest("max_value"),
         lowest("min_value").alias("min_value"),
         *summed("avg_value", "sum_value"),
     ]
@@ -53,7 +53,12 @@ def merged_measures() -> list[Column]:
 
 def summed(*names: str) -> list[Column]:
     """The sum of each column, under its own name."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
+
+
+def highest(*names: str) -> list[Column]:
+    """The maximum of each column, under its own name."""
+    return [F.expr(f"max({name}) AS {name}") for name in names]
 
 
 def agree(left: Column | str, right: Column | str) -> Column:

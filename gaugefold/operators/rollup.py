@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from gaugefold.functions.clock import ONE_HOUR, tumble
 from gaugefold.functions.grains import ENCLOSING, GRAINS, HOUR, Grain, by_grain
-from gaugefold.functions.measures import merged_measures, sample_measures
-from gaugefold.operators.latest import latest_of_few
+from gaugefold.functions.measures import highest, merged_measures, sample_measures
 from gaugefold.operators.membership import with_owner
 from gaugefold.operators.selection import minute_samples
-from gaugefold.schemas import CELL, CELL_KEY, PROJECT_SERIES, SERIES
+from gaugefold.schemas import CELL, CELL_KEY, MEASURES, PROJECT_SERIES, SERIES
 
 
 def by_hour(samples: DataFrame, keys: Sequence[str] = SERIES) -> GroupedData:
@@ -97,22 +96,35 @@ def under_own_and_parent_keys(cells: DataFrame, parents: Iterable[Grain]) -> Dat
 
 
 def propagate(hours: DataFrame, stored: DataFrame) -> DataFrame:
-    """New ``hours`` and all cells above them, each computed from all its children, new or stored.
+    """The cells above new ``hours``, each computed from all its children, new or stored.
 
-    ``stored`` must hold the stored children of those cells, and may hold more. Rows are shuffled
-    once, by series, and climb all levels in place; the calendar bounds a series' cells.
+    ``stored`` must hold the stored children of those cells, and may hold more. It is read once,
+    and its rows are carried along until the level that needs them.
     """
-    cells = stack([hours.withColumn("new", F.lit(True)), stored.withColumn("new", F.lit(False))])
-    cells = cells.repartition(*PROJECT_SERIES)
+    kept = stored.join(hours, list(CELL_KEY), "anti")
+    cells = stack([hours.withColumn("new", F.lit(True)), kept.withColumn("new", F.lit(False))])
     for child in ENCLOSING:
-        parents = [grain for grain in GRAINS if grain.child == child]
-        divisor = F.when(F.col("as_child"), by_grain(lambda grain: grain.divisor("time"), parents))
-        cells = (
-            under_own_and_parent_keys(latest_of_few(cells, CELL_KEY, ["new"]), parents)
-            .groupBy(*CELL_KEY, "as_child")
-            .agg(*merged_measures(), F.max("new").alias("new"))
-            .where(F.col("new") | ~(F.col("as_child") | (F.col("time_period") == child.tag)))
-            .withColumn("avg_value", F.col("avg_value") / divisor.otherwise(1))
-            .drop("as_child")
-        )
+        cells = _renew_parents(cells, child)
     return cells.where("new").select(*CELL.names)
+
+
+def _renew_parents(cells: DataFrame, child: Grain) -> DataFrame:
+    """Recompute the parents that have a ``new`` child of that grain, and mark them ``new`` too."""
+    parents = [grain for grain in GRAINS if grain.child == child]
+    listed = under_own_and_parent_keys(cells, parents).where(F.col("time_period") != HOUR.tag)
+    apart = listed.selectExpr(
+        *CELL_KEY,
+        "new",
+        "new AND as_child AS renewed",
+        *[f"if(as_child, {name}, NULL) AS {name}" for name in MEASURES],
+        *[f"if(as_child, NULL, {name}) AS own_{name}" for name in MEASURES],
+    )
+    carried = ["new", "renewed", *[f"own_{name}" for name in MEASURES]]
+    divisor = by_grain(lambda grain: grain.divisor("time"), parents)
+    chosen = [f"if(renewed, {name}, own_{name}) AS {name}" for name in MEASURES]
+    return (
+        apart.groupBy(*CELL_KEY)
+        .agg(*merged_measures(), *highest(*carried))
+        .withColumn("avg_value", F.col("avg_value") / divisor)
+        .selectExpr(*CELL_KEY, "new", *chosen)
+    )

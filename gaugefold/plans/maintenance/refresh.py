@@ -11,10 +11,9 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugefold.defaults import AS_OF
-from gaugefold.functions.clock import TimeRange
+from gaugefold.functions.clock import TimeRange, Zone
 from gaugefold.functions.grains import DAY, GRAINS, HOUR, MONTH, WEEK, YEAR, Grain
 from gaugefold.operators.membership import with_owner
 from gaugefold.operators.rollup import as_cells, hour_totals, roll_up
@@ -50,11 +49,14 @@ class RefreshPolicy:
         strict: leave out rows exactly on the cutoff. That loses the first child of the earliest
             bucket, and serves to keep up stores that were always refreshed this way.
         fail_on_orphans: stop before writing hour cells if any instance has no project.
+        zone: the zone at whose midnight days, weeks, months and years begin, if it is not UTC.
+            Stored times still mean UTC, and an hour counts for the day in which it starts.
     """
 
     lags: Mapping[Grain, int] = field(default_factory=dict)
     strict: bool = False
     fail_on_orphans: bool = False
+    zone: Zone | None = None
 
     def lag(self, grain: Grain) -> int:
         """How many whole buckets the task of ``grain`` goes back."""
@@ -62,6 +64,9 @@ class RefreshPolicy:
 
     def window(self, grain: Grain, run_at: datetime) -> TimeRange:
         """The source times that the task of ``grain`` reads."""
+        if self.zone and grain.child:
+            local_cutoff = grain.floor(self.zone.local_moment(run_at), back=self.lag(grain))
+            return TimeRange(self.zone.utc_moment(local_cutoff), strict=self.strict)
         return TimeRange(grain.floor(run_at, back=self.lag(grain)), strict=self.strict)
 
 
@@ -88,16 +93,23 @@ def owned_hour_cells(store: Store, raw: DataFrame, *, fail_on_orphans: bool = Fa
     return as_cells(totals.where("project_id IS NOT NULL"), HOUR)
 
 
+def _roll_up_in(zone: Zone | None, children: DataFrame, grain: Grain) -> DataFrame:
+    if zone is None:
+        return roll_up(children, grain)
+    parents = roll_up(children.withColumn("time", zone.local("time")), grain)
+    return parents.withColumn("time", zone.utc("time"))
+
+
 def refresh_grain(
-    store: Store, grain: Grain, window: TimeRange, *, fail_on_orphans: bool = False
+    store: Store, grain: Grain, window: TimeRange, policy: RefreshPolicy = INCLUSIVE
 ) -> Written:
     """Recompute the cells of one grain from their source rows in ``window``, and upsert them."""
     cells = store.table(CELLS)
     if grain.child:
         children = cells.read(grain.child, [window.days]).where(window.holds())
-        return cells.upsert(roll_up(children, grain))
+        return cells.upsert(_roll_up_in(policy.zone, children, grain))
     raw = store.read(SAMPLES, days=[window.days]).where(window.holds())
-    return cells.upsert(owned_hour_cells(store, raw, fail_on_orphans=fail_on_orphans))
+    return cells.upsert(owned_hour_cells(store, raw, fail_on_orphans=policy.fail_on_orphans))
 
 
 def run_cycle(
@@ -114,7 +126,7 @@ def run_cycle(
     for grain in sorted(grains, key=GRAINS.index):
         window = policy.window(grain, run_at)
         logger.info("Refreshing %s cells from %s", grain.unit, window.since)
-        refresh_grain(store, grain, window, fail_on_orphans=policy.fail_on_orphans)
+        refresh_grain(store, grain, window, policy)
 
 
 def _after_task(

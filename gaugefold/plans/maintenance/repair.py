@@ -34,7 +34,7 @@ def upsert_with_parents(
 ) -> Written:
     """Upsert hour cells of these ``days`` together with the days, weeks, months and years above.
 
-    A parent is recomputed from all its children, new or stored. ``hours`` is read twice.
+    A parent is recomputed from all its children, new or stored. ``hours`` is read several times.
     """
     # Stored cells are fetched by the bucket around them: the hours of a touched day, the days of
     # the one or two months that its week lies in, and the months of its year.
@@ -60,7 +60,7 @@ def upsert_with_parents(
         },
         only=in_touched_buckets,
     )
-    return cells.upsert(propagate(hours, stored), batch=batch)
+    return cells.upsert(hours.unionByName(propagate(hours, stored)), batch=batch)
 
 
 def repair_hours(store: Store, hours: DataFrame) -> Written:

@@ -133,7 +133,7 @@ def count_missed(raw: DataFrame, runs: DataFrame) -> DataFrame:
 def scheduled_hour_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return what the background service left behind over its whole run log."""
     cells = replay_hour_runs(*read_tables(spark, data_dir, SAMPLES, PROJECTS, RUNS))
-    return working_store(spark, data_dir).table(REPLAYED_HOURS).replace(cells).rows
+    return working_store(spark, data_dir).table(REPLAYED_HOURS).upsert(cells).rows
 
 
 def missed_samples(spark: SparkSession, data_dir: str) -> DataFrame:

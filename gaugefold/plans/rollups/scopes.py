@@ -109,7 +109,7 @@ def build_cube(raw: DataFrame, projects: DataFrame) -> DataFrame:
 def project_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return project-level cells at every grain, for project dashboards."""
     store = working_store(spark, data_dir)
-    return store.table(PROJECT_CELLS).replace(roll_up_to_projects(store.read(CELLS))).rows
+    return store.table(PROJECT_CELLS).upsert(roll_up_to_projects(store.read(CELLS))).rows
 
 
 def subtotal_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def approx_percentile_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project percentiles from stored day sketches, which keep working after samples expire."""
     store = working_store(spark, data_dir)
     days = sketch_days(store.read(SAMPLES), store.read(PROJECTS))
-    return percentiles_from_days(store.table(DAY_SKETCHES).replace(days).rows)
+    return percentiles_from_days(store.table(DAY_SKETCHES).upsert(days).rows)
 
 
 def approx_active_series(spark: SparkSession, data_dir: str) -> DataFrame:

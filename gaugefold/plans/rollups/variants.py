@@ -1,12 +1,19 @@
 """Series rollups that drop one assumption of the standard ones: full hours, minutes, or UTC."""
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugefold.functions.clock import MINUTES_PER_HOUR, ONE_HOUR, ONE_MINUTE, day_of, ticks, tumble
+from gaugefold.functions.clock import (
+    MINUTES_PER_HOUR,
+    ONE_HOUR,
+    ONE_MINUTE,
+    Zone,
+    day_of,
+    ticks,
+    tumble,
+)
 from gaugefold.functions.grains import DAY, HOUR, MINUTE_TAG, by_grain
 from gaugefold.functions.measures import sample_measures, summed
 from gaugefold.operators.membership import with_owner
@@ -55,13 +62,6 @@ def hours_per_sampling_period(
     )
 
 
-def _local_time(zone: str) -> Column:
-    """``time`` on the clocks of ``zone``. Adding an offset is far cheaper than a lookup per row."""
-    if re.fullmatch(r"[+-]\d\d:\d\d", zone):
-        return F.col("time") + F.lit(zone).cast("interval hour to minute")
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), "time")
-
-
 def local_cells(raw: DataFrame, projects: DataFrame, zone: str) -> DataFrame:
     """Day to year cells on the calendar of ``zone``, an offset or a name such as Europe/Oslo.
 
@@ -70,13 +70,12 @@ def local_cells(raw: DataFrame, projects: DataFrame, zone: str) -> DataFrame:
     """
     days = (
         minute_samples(raw)
-        .groupBy(*SERIES, day_of(_local_time(zone)).alias("time"))
+        .groupBy(*SERIES, day_of(Zone(zone).local("time")).alias("time"))
         .agg(*sample_measures(nominal=HOUR.children * DAY.children))
         .withColumn("time", DAY.start("time"))
     )
     cells = cascade(as_cells(with_owner(days, projects), DAY), DAY)
-    start = F.convert_timezone(F.lit(zone), F.lit("UTC"), "time")
-    return cells.withColumns({"time": start, "local_date": day_of("time")})
+    return cells.withColumns({"time": Zone(zone).utc("time"), "local_date": day_of("time")})
 
 
 def fill_short_gaps(raw: DataFrame, max_gap: int = 10) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Binding rows from any other Spark source, such as a database or a dump, to a declared table."""
+"""Exchanging rows with any other Spark source or sink, such as a database or a dump."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from gaugefold.functions.clock import without_zone
+from gaugefold.functions.clock import with_zone, without_zone
 from gaugefold.schemas import TIME
 from gaugefold.sources.layout import TableSpec
 
@@ -34,3 +34,9 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
         return rows[source.name].cast(declared.dataType)
 
     return rows.select([bound(declared).alias(declared.name) for declared in spec.schema])
+
+
+def with_zoned_times(rows: DataFrame) -> DataFrame:
+    """The rows with their UTC times as instants, since many sinks know no zone-less type."""
+    times = [field.name for field in rows.schema if field.dataType == TIME]
+    return rows.withColumns({name: with_zone(name) for name in times})

@@ -1,8 +1,7 @@
 """Upserts on plain Parquet, which has no ``MERGE``.
 
-Every write goes to a new folder, a *layer*, and then becomes visible at once, through a small
-numbered file that lists the folders of each partition. A run that stops earlier leaves the table
-as it was.
+Every write goes to a new folder, a *layer*, and then becomes visible at once, by a commit. A run
+that stops earlier leaves the table as it was.
 
 An upsert writes only its own rows, unshuffled and into one folder, so late rows cause no old day
 to be rewritten and wrong clocks make no swarm of tiny files. Reading keeps the latest row of each
@@ -14,9 +13,8 @@ A table takes one writer at a time. Nothing here deletes or overwrites a file.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 from typing import NamedTuple
@@ -29,6 +27,7 @@ from gaugefold.functions.clock import DayRange
 from gaugefold.functions.grains import Grain
 from gaugefold.operators.latest import latest_of_few
 from gaugefold.schemas import FLAG, LONG, MEASURES, schema
+from gaugefold.sources.commits import Commit, WriteConflict, has_commit, last_commit, publish_commit
 from gaugefold.sources.files import Folder
 from gaugefold.sources.layout import TableSpec, in_partitions, partitions_of
 
@@ -38,17 +37,12 @@ _WRITE_OPTIONS = {
     **{f"parquet.enable.dictionary#{measure}": False for measure in MEASURES},
 }
 
-_COMMITS = "_commits/*.json"
 _BOOKKEEPING = schema(_commit=LONG, _removed=FLAG)
 
 # Keeps some of a table's rows, judging by their key columns alone.
 KeyFilter = Callable[[DataFrame], DataFrame]
 
 
-class WriteConflict(RuntimeError):
-    """A write was refused because the table has moved on without this writer."""
-
-
 class BatchId(NamedTuple):
     """Names one micro-batch of one stream."""
 
@@ -56,28 +50,6 @@ class BatchId(NamedTuple):
     number: int
 
 
-@dataclass
-class _Commit:
-    """A state of the table: the folders of each partition, and each stream's last write."""
-
-    number: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    batches: dict[str, dict] = field(default_factory=dict)
-
-    def folders_of(self, partitions: Iterable[str]) -> set[str]:
-        """The folders that hold rows of these partitions."""
-        return {folder for partition in partitions for folder in self.folders[partition]}
-
-    def add(self, written: Written) -> None:
-        """Put a write on top of the earlier ones."""
-        for partition, folder in written.folders.items():
-            self.folders.setdefault(partition, []).append(folder)
-
-    def remove(self, partitions: Iterable[str]) -> set[str]:
-        """Forget these partitions, and return the folders that they had."""
-        return {folder for partition in list(partitions) for folder in self.folders.pop(partition)}
-
-
 @dataclass
 class Written:
     """What one write stored. It is read back from the files, so later steps recompute nothing."""
@@ -120,7 +92,7 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self.folder.last(_COMMITS) is not None
+        return has_commit(self.folder)
 
     def read(
         self,
@@ -142,7 +114,7 @@ class KeyedTable:
         only: KeyFilter | None = None,
     ) -> DataFrame:
         """Like ``read``, for several grains in one scan, each with days of its own."""
-        state = self._last_commit()
+        state = last_commit(self.folder)
         wanted = [
             partition
             for partition in state.folders
@@ -156,12 +128,12 @@ class KeyedTable:
         Without ``clustered``, the rows are stored as they come, with no shuffle and no sort. That
         suits a copy that is read only a few times.
         """
-        state = self._last_commit()
+        state = last_commit(self.folder)
         write = self._write_partitions if clustered else self._write_folder
         written = write(self._stamped(state, rows))
         state.folders.clear()
-        state.add(written)
-        self._publish(state)
+        state.add(written.folders)
+        publish_commit(self.folder, state)
         return written
 
     def upsert(
@@ -172,17 +144,17 @@ class KeyedTable:
         A key may occur only once in the two together. With ``batch``, the write happens once: a
         replay changes nothing and returns what the first attempt wrote.
         """
-        state = self._last_commit()
+        state = last_commit(self.folder)
         if batch and (earlier := self._written_by(state, batch)):
             return earlier
         changes = self._stamped(state, rows, remove)
         written = self._write_folder(changes.sortWithinPartitions(*self.spec.row_order()))
-        state.add(written)
+        state.add(written.folders)
         if batch:
             state.batches[batch.stream] = {"number": batch.number, "folders": written.folders}
         if any(len(folders) > self.spec.max_layers for folders in state.folders.values()):
             self._compact(state)
-        self._publish(state)
+        publish_commit(self.folder, state)
         return written
 
     def remove(self, keys: DataFrame) -> Written:
@@ -191,16 +163,16 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Merge the upserts into their partitions, so that reading is a plain scan again."""
-        state = self._last_commit()
+        state = last_commit(self.folder)
         if self._compact(state):
-            self._publish(state)
+            publish_commit(self.folder, state)
 
     def drop_before(self, day: date, grain: Grain | None = None) -> None:
         """Take out the slices, of one grain or of all, that end before ``day``.
 
         No row is read, unless they share a folder with slices that stay; that takes a compaction.
         """
-        state = self._last_commit()
+        state = last_commit(self.folder)
         freed = state.remove(
             partition
             for partition in state.folders
@@ -208,18 +180,7 @@ class KeyedTable:
         )
         if freed & state.folders_of(state.folders):
             self._compact(state)
-        self._publish(state)
-
-    def unused_paths(self) -> list[str]:
-        """Old commits and data that may be deleted once no running job uses the table."""
-        state = self._last_commit()
-        used = state.folders_of(state.folders)
-        used.update(name for last in state.batches.values() for name in last["folders"].values())
-        layers = {name.partition("/")[0] for name in used}
-        unused = [name for name in self.folder.glob("layer-*") if name not in layers]
-        for layer in sorted(layers - used):
-            unused += [name for name in self._partition_folders(layer) if name not in used]
-        return [self.folder / name for name in unused + self.folder.glob(_COMMITS)[:-1]]
+        publish_commit(self.folder, state)
 
     def scan(self, folders: Collection[str]) -> DataFrame:
         """Everything in these data folders, superseded rows and removal marks included."""
@@ -231,7 +192,7 @@ class KeyedTable:
         return self.spark.read.schema(stored).parquet(*paths)
 
     def _current(
-        self, state: _Commit, partitions: Sequence[str], only: KeyFilter | None = None
+        self, state: Commit, partitions: Sequence[str], only: KeyFilter | None = None
     ) -> DataFrame:
         def scan(wanted: Sequence[str]) -> DataFrame:
             rows = self.scan(state.folders_of(wanted)).where(in_partitions(wanted))
@@ -252,7 +213,7 @@ class KeyedTable:
         return rows.where("NOT _removed").selectExpr(*self.spec.schema.names)
 
     def _stamped(
-        self, state: _Commit, rows: DataFrame, remove: DataFrame | None = None
+        self, state: Commit, rows: DataFrame, remove: DataFrame | None = None
     ) -> DataFrame:
         """The rows and removal marks as they are stored, with their commit and their partition."""
         rows = rows.withColumn("_removed", F.lit(False))
@@ -287,7 +248,7 @@ class KeyedTable:
         levels = [f"{name}=*" for name in self.spec.partition_schema.names]
         return self.folder.glob("/".join([layer, *levels]))
 
-    def _compact(self, state: _Commit) -> bool:
+    def _compact(self, state: Commit) -> bool:
         """Rewrite every partition that has rows outside a folder of its own.
 
         They are rewritten together, so that no shared folder is left with outdated rows in it.
@@ -300,10 +261,10 @@ class KeyedTable:
         if scattered:
             merged = self._write_partitions(self._stamped(state, self._current(state, scattered)))
             state.remove(scattered)
-            state.add(merged)
+            state.add(merged.folders)
         return bool(scattered)
 
-    def _written_by(self, state: _Commit, batch: BatchId) -> Written | None:
+    def _written_by(self, state: Commit, batch: BatchId) -> Written | None:
         last = state.batches.get(batch.stream)
         if last is None or last["number"] < batch.number:
             return None
@@ -313,16 +274,3 @@ class KeyedTable:
                 f"was sent batch {batch.number}: the stream has lost its checkpoint."
             )
         return Written(self, last["folders"])
-
-    def _last_commit(self) -> _Commit:
-        name = self.folder.last(_COMMITS)
-        return _Commit(**json.loads(self.folder.read_text(name))) if name else _Commit()
-
-    def _publish(self, state: _Commit) -> None:
-        state.number += 1
-        draft = f"_draft-{uuid4().hex}.json"
-        self.folder.write_text(draft, json.dumps(asdict(state)))
-        try:
-            self.folder.publish(draft, f"_commits/{state.number:012d}.json")
-        except FileExistsError as error:
-            raise WriteConflict(f"Another job wrote to {self.folder.path}; run again.") from error

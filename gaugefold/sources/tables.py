@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gaugefold import schemas
 from gaugefold.functions.clock import DayRange
 from gaugefold.functions.grains import Grain
+from gaugefold.sources.commits import unused_paths
 from gaugefold.sources.files import Folder
 from gaugefold.sources.keyed_table import KeyedTable, KeyFilter
 from gaugefold.sources.layout import TableSpec
@@ -120,6 +121,12 @@ class Store:
             return f"{self.path}/{spec.name}.parquet"
         return None if self.inputs.table(spec).exists() else self.inputs.delivered_path(spec)
 
+    def unused_paths(self) -> list[str]:
+        """What the maintained tables no longer need, and may be deleted while no job is running."""
+        root = Folder(self.spark, self.path)
+        names = [found.partition("/")[0] for found in root.glob("*/_commits")]
+        return [path for name in names for path in unused_paths(Folder(self.spark, root / name))]
+
 
 def read_table(
     spark: SparkSession, data_dir: str, spec: TableSpec, grain: Grain | None = None

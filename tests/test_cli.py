@@ -1,5 +1,6 @@
 """A store's life from the command line."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -9,10 +10,11 @@ from gaugefold.plans.maintenance.backfill import build_hierarchy
 from gaugefold.schemas import SAMPLE, WRITE
 from gaugefold.sources.tables import CELLS, PROJECTS, RUNS, SAMPLES
 from gaugefold.streaming.monitors import SESSIONS
-from tests.builders import cell, sample, write_file
+from tests.builders import NAN, cell, sample, write_file
 from tests.compare import assert_same_rows
 
 LAB = [(1, "lab", [1])]
+ONES = (1.0,) * 4
 
 
 @pytest.fixture
@@ -71,6 +73,40 @@ def test_stream_and_query(spark, run, new_store, tmp_path):
     assert_same_rows(spark.read.parquet(str(out)).select("value", "age_seconds"), [(1.0, 60)])
 
 
+def test_a_cycle_on_a_local_calendar_begins_days_at_local_midnight(run, new_store):
+    # In Oslo these are the last hour of 30 March, and the first and last of the short 31 March.
+    starts = ("2024-03-30 22:00", "2024-03-30 23:00", "2024-03-31 21:00")
+    store = new_store(aggregated_data=[cell(start, "1h", 9.0, 1.0, 372.0, 5.0) for start in starts])
+    grains = ("--only", "day", "--only", "month")
+    run("cycle", store.path, "--run-at", "2024-03-31T22:10", "--zone", "Europe/Oslo", *grains)
+    assert_same_rows(
+        store.read(CELLS).where("time_period <> '1h'"),
+        [
+            cell("2024-03-30 23:00", "1d", 9.0, 1.0, 31.0, 10.0),
+            cell("2024-02-29 23:00", "1M", 9.0, 1.0, 1.0, 10.0),
+        ],
+    )
+
+
+def test_exported_cells_import_unchanged_in_any_session_zone(run, spark_abroad, new_store):
+    recent = [cell("2025-01-02 09:00", "1h", NAN, None, 0.1, 6.0), cell("2025-01-01", "1Y", *ONES)]
+    source = new_store(aggregated_data=[*recent, cell("2025-01-02 08:00", "1h", *ONES)])
+    copy, dump = new_store(), f"{source.path}/dump"
+    main(["export", source.path, "--since", "2025-01-02T09:30", "--target", dump], spark_abroad)
+    run("import", copy.path, "aggregated_data", "--source", dump)
+    assert_same_rows(copy.read(CELLS), recent)
+
+
+def test_a_series_is_shown_newest_first(run, new_store, capsys):
+    samples = [sample(f"2025-01-02 0{hour}:30", 1.0, n) for hour in (5, 8, 6, 7) for n in (1, 2)]
+    store = new_store(raw_data=samples, projects=LAB)
+    run("repair", store.path, "--run-at", "2025-01-02T10:00")
+    run("series", store.path, 1, 1, "--until", "2025-01-02T08:30", "--rows", 2)
+    run("series", store.path, 1, 1, "--grain", "hour", "--since", "2025-01-02T07:00")
+    shown = re.findall(r"^\|1 .*?(\d\d:\d\d)", capsys.readouterr().out, re.MULTILINE)
+    assert shown == ["07:30", "06:30", "08:00", "07:00"]
+
+
 @pytest.mark.parametrize("lag", ["day", "fortnight=1", "day=-1"])
 def test_a_malformed_lag_is_refused(lag, capsys):
     with pytest.raises(SystemExit):

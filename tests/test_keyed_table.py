@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from gaugefold.functions.grains import DAY, HOUR, MONTH
 from gaugefold.schemas import CELL
-from gaugefold.sources.keyed_table import BatchId, KeyedTable, WriteConflict
+from gaugefold.sources.commits import WriteConflict, unused_paths
+from gaugefold.sources.keyed_table import BatchId, KeyedTable
 from gaugefold.sources.scratch import materialize, shared_folder
 from gaugefold.sources.tables import CELLS, SAMPLES
 from tests.builders import at, cell, frame, sample
@@ -128,12 +129,13 @@ def test_a_stopped_write_leaves_the_table_as_it_was(cells, rows, stop_at_commit,
     with stop_at_commit(1):
         getattr(cells, write)(rows(new))
     assert_same_rows(cells.read(), [old])
-    assert len(cells.unused_paths()) == 1
+    left_over = [Path(path).name.partition("-")[0] for path in unused_paths(cells.folder)]
+    assert left_over == ["layer", "_draft"]
     getattr(cells, write)(rows(new))
     assert_same_rows(cells.read(), [new])
     assert_same_rows(before, [old])
     needed = cells.read().inputFiles()
-    assert not any(path in file for path in cells.unused_paths() for file in needed)
+    assert not any(path in file for path in unused_paths(cells.folder) for file in needed)
 
 
 def test_a_batch_is_written_once(cells, rows):
