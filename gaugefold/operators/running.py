@@ -45,6 +45,24 @@ def with_running_sum(
     return carrying.withColumn(name, total).drop("_block", "_carry")
 
 
+def as_of_join(rows: DataFrame, states: DataFrame, keys: Sequence[str], since: str) -> DataFrame:
+    """Add the columns of the key's last state whose ``since`` is not after the row's ``time``.
+
+    Rows before the first state drop out. No row is paired with any other state, so a key may have
+    very many of both.
+    """
+    described = [since, *[name for name in states.columns if name not in (*keys, since)]]
+    marks = states.select(*keys, F.col(since).alias("time"), F.struct(*described).alias("_state"))
+    events = rows.unionByName(marks, allowMissingColumns=True)
+    within = Window.partitionBy(*keys, "_block").orderBy("time")
+    return (
+        _with_carry(events, keys, "time", F.max, F.col("_state"))
+        .withColumn("_last", F.coalesce(F.max("_state").over(within), "_carry"))
+        .where("_state IS NULL AND _last IS NOT NULL")
+        .select(*rows.columns, "_last.*")
+    )
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], time: str, value: str, name: str
 ) -> DataFrame:

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from gaugefold.functions.clock import ONE_HOUR, or_earliest, or_latest, tumble
 from gaugefold.functions.grains import HOUR
+from gaugefold.functions.measures import merged_measures, sample_measures, summed
 from gaugefold.operators.membership import membership_edits, membership_events
-from gaugefold.operators.ranges import in_range, range_join, smallest_cover
-from gaugefold.operators.rollup import hour_totals
-from gaugefold.operators.running import with_previous, with_running_sum
+from gaugefold.operators.ranges import in_range, smallest_cover
+from gaugefold.operators.rollup import by_hour
+from gaugefold.operators.running import as_of_join, with_previous, with_running_sum
 from gaugefold.operators.selection import minute_samples
-from gaugefold.schemas import INT, LONG, MEASURES, MEMBERSHIP, PROJECT_SERIES, TIME, schema
+from gaugefold.schemas import INT, LONG, MEMBERSHIP, PROJECT_SERIES, SERIES, TIME, schema
 from gaugefold.sources.layout import TableSpec
 from gaugefold.sources.scratch import materialize
 from gaugefold.sources.tables import CHANGES, PROJECTS, SAMPLES, read_tables, working_store
@@ -60,26 +61,26 @@ def ownership_timeline(spells: DataFrame) -> DataFrame:
 def hours_by_owner_at_time(raw: DataFrame, projects: DataFrame, changes: DataFrame) -> DataFrame:
     """Hour totals that credit each sample to the project that owned its instance at that time.
 
-    Most hours lie within one ownership range and are assigned whole, after aggregation. Only the
-    samples of the hours in which a range begins or ends are assigned one by one.
+    Most hours have one owner, and are summed up before that owner is looked up. Only in the hours
+    that a change of owner cuts do the samples stay apart until then.
     """
     timeline = materialize(ownership_timeline(membership_spells(projects, changes)))
-    samples = minute_samples(raw)
-
-    inside = in_range() & (HOUR.end("time") <= F.col("to_time"))
-    whole = range_join(materialize(hour_totals(samples)), timeline, ["instance_id"], inside)
-
-    cut = [F.when(~HOUR.is_start(end), HOUR.start(end)) for end in ("from_time", "to_time")]
-    cut_hours = timeline.withColumn(
-        "hour", F.explode(F.array_distinct(F.array_compact(F.array(cut))))
+    cut_hours = (
+        timeline.withColumn("edge", F.explode(F.array("from_time", "to_time")))
+        .where(~HOUR.is_start("edge"))
+        .select("instance_id", HOUR.start("edge").alias("hour"), F.lit(True).alias("cut"))
+        .distinct()
     )
-    assigned = (
-        samples.withColumn("hour", tumble("time", ONE_HOUR))
-        .join(cut_hours, ["instance_id", "hour"])
-        .where(in_range())
+    pieces = (
+        minute_samples(raw)
+        .withColumn("hour", tumble("time", ONE_HOUR))
+        .join(cut_hours, ["instance_id", "hour"], "left")
+        .groupBy(*SERIES, F.nvl2("cut", "time", "hour").alias("time"))
+        .agg(F.count("*").alias("sample_count"), *sample_measures())
     )
-    columns = [*PROJECT_SERIES, "time", "sample_count", *MEASURES]
-    return whole.select(columns).unionByName(hour_totals(assigned, PROJECT_SERIES))
+    owned = as_of_join(materialize(pieces), timeline, ["instance_id"], "from_time")
+    hours = by_hour(owned.where(in_range()), PROJECT_SERIES)
+    return hours.agg(*summed("sample_count"), *merged_measures())
 
 
 def membership_history(spark: SparkSession, data_dir: str) -> DataFrame:

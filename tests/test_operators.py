@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gaugefold.operators.components import component_roots
 from gaugefold.operators.percentiles import exact_percentiles
 from gaugefold.operators.ranges import in_range, newest_in_range, range_join, smallest_cover
-from gaugefold.operators.running import with_previous, with_running_sum
+from gaugefold.operators.running import as_of_join, with_previous, with_running_sum
 from gaugefold.operators.spans import merge_spans
 from gaugefold.schemas import DOUBLE, INT, LONG, TIME, schema
 from tests.builders import at, frame
@@ -90,6 +90,18 @@ def test_running_sum_and_previous_value_carry_across_blocks(spark, points):
     assert_same_rows(both, [*expected, (*single, 4, None)])
 
 
+def test_as_of_join(spark, points):
+    starts = sorted({points[40][1], points[41][1], minute(1500), minute(1501), minute(9999)})
+    states = [(1, start, -number) for number, start in enumerate(starts)] + [(3, minute(0), None)]
+    expected = [
+        (*row, *earlier[-1][1:])
+        for row in points
+        if (earlier := [state for state in states if state[0] == row[0] and state[1] <= row[1]])
+    ]
+    labels = frame(spark, schema(key=LONG, since=TIME, label=LONG), states)
+    assert_same_rows(as_of_join(frame(spark, POINT, points), labels, ["key"], "since"), expected)
+
+
 def test_merge_spans(spark):
     random, pause = Random(8), timedelta(minutes=5)
     starts = sorted(random.choices(range(3200), k=250))
