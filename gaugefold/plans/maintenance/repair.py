@@ -19,7 +19,7 @@ from gaugefold.operators.rollup import as_cells, hour_cells, hour_totals, propag
 from gaugefold.operators.selection import distinct_days, minute_rows, minute_samples
 from gaugefold.plans.ingest.writes import accept_writes
 from gaugefold.plans.maintenance.refresh import ORPHAN_HOURS, report_orphans
-from gaugefold.plans.maintenance.retention import SAMPLE_RETENTION_DAYS
+from gaugefold.plans.maintenance.retention import SAMPLE_ARCHIVE, SAMPLE_RETENTION_DAYS
 from gaugefold.plans.maintenance.run_log import find_outages
 from gaugefold.plans.metadata.catalog import publish_snapshot
 from gaugefold.plans.quality.audits import unconfirmed_cells
@@ -70,7 +70,10 @@ def repair_hours(store: Store, hours: DataFrame) -> Written:
 
 
 def touched_samples(store: Store, moments: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The stored minute rows of each series-hour that holds one of ``moments``, on ``days``."""
+    """The stored minute rows of each series-hour that holds one of ``moments``, on ``days``.
+
+    Archived rows count too, so that one very late sample does not become all of its hour.
+    """
     hour = tumble("time", ONE_HOUR).alias("hour")
     touched = moments.select(*SERIES, hour).distinct()
 
@@ -78,7 +81,11 @@ def touched_samples(store: Store, moments: DataFrame, days: Sequence[date]) -> D
         matching = minute_rows(rows).select("*", hour).join(touched, touched.columns, "semi")
         return matching.drop("hour")
 
-    return store.read(SAMPLES, days=DAY.covering(days), only=in_touched_hours)
+    rows = store.read(SAMPLES, days=DAY.covering(days), only=in_touched_hours)
+    if not store.has(SAMPLE_ARCHIVE):
+        return rows
+    archived = store.read(SAMPLE_ARCHIVE, days=DAY.covering(days), only=in_touched_hours)
+    return latest_of_few(rows.unionByName(archived), SAMPLES.key, SAMPLES.version)
 
 
 def rewritten_hours(store: Store, applied: Written) -> DataFrame:

@@ -16,7 +16,7 @@ from gaugefold.sources.layout import TableSpec
 from gaugefold.sources.scratch import new_folder
 from gaugefold.sources.tables import CHANGES, LINES, SAMPLES, WRITES
 
-# Unless told otherwise, a micro-batch takes this many bytes of files per core of the cluster.
+# A stored table is streamed in batches of this many bytes of files per core of the cluster.
 BATCH_BYTES_PER_CORE = 128 * 1024**2
 
 
@@ -52,7 +52,8 @@ class Feed:
         parent, _, name = path.rpartition("/")
         # Spark streams a folder or a pattern, so a single file is named by a pattern.
         source = f"{parent}/{{{name}}}" if Folder(spark, parent).is_file(name) else path
-        return _batchwise(spark).schema(self.schema).parquet(source)
+        max_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        return _batchwise(spark, max_bytes).schema(self.schema).parquet(source)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer of files in this feed's format."""
@@ -64,9 +65,9 @@ class Feed:
         )
 
 
-def _batchwise(spark: SparkSession, max_bytes: int | None = None) -> DataStreamReader:
-    default = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", max_bytes or default)
+def _batchwise(spark: SparkSession, max_bytes: int | None) -> DataStreamReader:
+    reader = spark.readStream
+    return reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader
 
 
 SAMPLE_FEED = Feed(SAMPLES, SAMPLE, "written_at")

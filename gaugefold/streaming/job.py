@@ -62,7 +62,7 @@ class StreamJob:
             self.handle(store, batch, BatchId(self.name, number))
 
         writer = rows.writeStream.outputMode("update").foreachBatch(handle)
-        if every:
+        if every is not None:
             writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
         else:
             writer = writer.trigger(availableNow=True)

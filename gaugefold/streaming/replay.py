@@ -15,8 +15,6 @@ from gaugefold.streaming.job import StreamJob
 
 DROPS = 3
 
-_POLL = timedelta(milliseconds=20)
-
 
 def replay(
     job: StreamJob, store: Store, in_order: Collection[Feed] = (), drops: int = DROPS
@@ -37,7 +35,7 @@ def replay(
             streams.append(feed.stream(store.spark, copies[-1].make("landing")))
 
     _land(copies, 0)
-    query = job.start_on(store, streams, every=_POLL)
+    query = job.start_on(store, streams, every=timedelta(0))
     try:
         query.processAllAvailable()
         for number in range(1, drops):

@@ -100,6 +100,15 @@ def test_a_repair_ends_where_a_rebuild_would(new_store):
     assert_same_rows(store.read(CELLS), hierarchy(store))
 
 
+def test_a_late_write_joins_the_archived_samples_of_its_hour(new_store):
+    archived = [sample("2024-12-20 08:00", 5.0), sample("2024-12-20 08:01", 99.0)]
+    corrected = (1, *sample("2024-12-20 08:01", 1.0, written=NOW))
+    store = new_store(raw_data=archived, projects=LAB, raw_writes=[corrected])
+    expire_samples(store, NOW)
+    repair_after_writes(store, store.read(WRITES))
+    assert_same_rows(store.read(CELLS, HOUR), [cell("2024-12-20 08:00", "1h", 5.0, 1.0, 0.1, 6.0)])
+
+
 def test_only_hours_that_differ_from_their_samples_are_rewritten(new_store):
     store = new_store(raw_data=RECENT, projects=LAB)
     rebuild_all(store)
