@@ -24,9 +24,9 @@ def build_hierarchy(raw: DataFrame, projects: DataFrame) -> DataFrame:
 def rebuild_all(store: Store) -> Written:
     """Replace the cell table by the hierarchy of all samples, once the new table is complete.
 
-    Cells whose samples have expired are gone afterwards; a backfill keeps them.
+    Cells whose samples are neither stored nor archived are gone afterwards; a backfill keeps them.
     """
-    return store.table(CELLS).replace(cascade(owned_hour_cells(store, store.read(SAMPLES)), HOUR))
+    return store.table(CELLS).replace(cascade(owned_hour_cells(store, store.all_samples()), HOUR))
 
 
 def rebuild_calendar(store: Store) -> Written:

@@ -22,7 +22,7 @@ from gaugefold.schemas import LONG, SERIES, SERIES_TIME, schema
 from gaugefold.sources.keyed_table import Written
 from gaugefold.sources.layout import TableSpec
 from gaugefold.sources.scratch import materialize
-from gaugefold.sources.tables import CELLS, PROJECTS, SAMPLES, Store, working_store
+from gaugefold.sources.tables import CELLS, PROJECTS, Store, working_store
 
 logger = logging.getLogger(__name__)
 
@@ -108,7 +108,7 @@ def refresh_grain(
     if grain.child:
         children = cells.read(grain.child, [window.days]).where(window.holds())
         return cells.upsert(_roll_up_in(policy.zone, children, grain))
-    raw = store.read(SAMPLES, days=[window.days]).where(window.holds())
+    raw = store.all_samples([window.days]).where(window.holds())
     return cells.upsert(owned_hour_cells(store, raw, fail_on_orphans=policy.fail_on_orphans))
 
 

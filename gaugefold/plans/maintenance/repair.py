@@ -19,13 +19,13 @@ from gaugefold.operators.rollup import as_cells, hour_cells, hour_totals, propag
 from gaugefold.operators.selection import distinct_days, minute_rows, minute_samples
 from gaugefold.plans.ingest.writes import accept_writes
 from gaugefold.plans.maintenance.refresh import ORPHAN_HOURS, report_orphans
-from gaugefold.plans.maintenance.retention import SAMPLE_ARCHIVE, SAMPLE_RETENTION_DAYS
+from gaugefold.plans.maintenance.retention import SAMPLE_RETENTION_DAYS
 from gaugefold.plans.maintenance.run_log import find_outages
 from gaugefold.plans.metadata.catalog import publish_snapshot
 from gaugefold.plans.quality.audits import unconfirmed_cells
 from gaugefold.schemas import PROJECT_SERIES, SERIES
 from gaugefold.sources.keyed_table import BatchId, KeyedTable, Written
-from gaugefold.sources.scratch import cached
+from gaugefold.sources.scratch import cached, materialize
 from gaugefold.sources.tables import CELLS, PROJECTS, RUNS, SAMPLES, WRITES, Store, working_store
 
 
@@ -65,15 +65,12 @@ def upsert_with_parents(
 
 def repair_hours(store: Store, hours: DataFrame) -> Written:
     """Upsert these hour cells and refresh what lies above them."""
-    with cached(hours):
-        return upsert_with_parents(store.table(CELLS), hours, distinct_days(hours))
+    hours = materialize(hours)
+    return upsert_with_parents(store.table(CELLS), hours, distinct_days(hours))
 
 
 def touched_samples(store: Store, moments: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The stored minute rows of each series-hour that holds one of ``moments``, on ``days``.
-
-    Archived rows count too, so that one very late sample does not become all of its hour.
-    """
+    """The stored minute rows of each series-hour that holds one of ``moments``, on ``days``."""
     hour = tumble("time", ONE_HOUR).alias("hour")
     touched = moments.select(*SERIES, hour).distinct()
 
@@ -81,11 +78,7 @@ def touched_samples(store: Store, moments: DataFrame, days: Sequence[date]) -> D
         matching = minute_rows(rows).select("*", hour).join(touched, touched.columns, "semi")
         return matching.drop("hour")
 
-    rows = store.read(SAMPLES, days=DAY.covering(days), only=in_touched_hours)
-    if not store.has(SAMPLE_ARCHIVE):
-        return rows
-    archived = store.read(SAMPLE_ARCHIVE, days=DAY.covering(days), only=in_touched_hours)
-    return latest_of_few(rows.unionByName(archived), SAMPLES.key, SAMPLES.version)
+    return store.all_samples(DAY.covering(days), only=in_touched_hours)
 
 
 def rewritten_hours(store: Store, applied: Written) -> DataFrame:
@@ -117,7 +110,7 @@ def catch_up(store: Store, run_at: datetime, lookback_days: int = LOOKBACK_DAYS)
     """Compute the past hours that no finished run closed, and the cells above them."""
     window = TimeRange(DAY.floor(run_at, back=lookback_days), HOUR.floor(run_at))
     outages = find_outages(store.read(RUNS), window)
-    raw = store.read(SAMPLES, days=[outage.days for outage in outages]).where(in_any(outages))
+    raw = store.all_samples([outage.days for outage in outages]).where(in_any(outages))
     return repair_hours(store, hour_cells(raw, store.read(PROJECTS)))
 
 
@@ -127,10 +120,10 @@ def repair_stale_hours(
     """Rewrite the finished hours of the last ``days`` that the samples contradict or add.
 
     This mends the store whatever went wrong, and writes nothing where all is well. Go back only as
-    far as the samples are complete, or a few late ones replace a whole hour.
+    far as the samples, stored or archived, are complete.
     """
     window = TimeRange(DAY.floor(run_at, back=days), HOUR.floor(run_at))
-    raw = store.read(SAMPLES, days=[window.days]).where(window.holds())
+    raw = store.all_samples([window.days]).where(window.holds())
     stored = store.read(CELLS, HOUR, [window.days]).where(window.holds())
     return repair_hours(store, unconfirmed_cells(hour_cells(raw, store.read(PROJECTS)), stored))
 

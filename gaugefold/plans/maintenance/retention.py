@@ -1,6 +1,5 @@
 """Letting old detail go, but never before the next coarser grain has recorded it."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +11,11 @@ from gaugefold.functions.grains import DAY, HOUR, Grain
 from gaugefold.operators.rollup import hour_cells, roll_up, stack
 from gaugefold.schemas import CELL_KEY, SERIES
 from gaugefold.sources.keyed_table import KeyedTable, Written
-from gaugefold.sources.tables import CELLS, PROJECTS, SAMPLES, Store, working_store
+from gaugefold.sources.tables import CELLS, PROJECTS, SAMPLE_ARCHIVE, SAMPLES, Store, working_store
 
 SAMPLE_RETENTION_DAYS = 7
 HOUR_RETENTION_DAYS = 21
 
-SAMPLE_ARCHIVE = replace(SAMPLES, name="raw_archive")
-
 
 def _add_lacking(cells: KeyedTable, wanted: DataFrame, grain: Grain, span: TimeRange) -> Written:
     return cells.upsert(wanted.join(cells.read(grain, [span.days]), list(CELL_KEY), "anti"))

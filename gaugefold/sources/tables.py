@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from gaugefold import schemas
 from gaugefold.functions.clock import DayRange
 from gaugefold.functions.grains import Grain
+from gaugefold.operators.latest import latest_of_few
 from gaugefold.sources.commits import unused_paths
 from gaugefold.sources.files import Folder
 from gaugefold.sources.keyed_table import KeyedTable, KeyFilter
@@ -29,6 +31,7 @@ SAMPLES = TableSpec(
     time="time",
     max_layers=240,
 )
+SAMPLE_ARCHIVE = replace(SAMPLES, name="raw_archive")
 CELLS = TableSpec("aggregated_data", schemas.CELL, schemas.CELL_KEY, time="time", graded=True)
 PROJECTS = TableSpec("projects", schemas.PROJECT, ("project_id",))
 INSTANCES = TableSpec("instances", schemas.INSTANCE, ("instance_id",))
@@ -106,6 +109,19 @@ class Store:
         rows = self.delivered(spec, grain, days)
         return only(rows).select(rows.columns) if only else rows
 
+    def all_samples(
+        self, days: Sequence[DayRange] | None = None, only: KeyFilter | None = None
+    ) -> DataFrame:
+        """Like ``read`` for the samples, together with those that the archive has of ``days``.
+
+        Whatever overwrites hour cells reads these, or one very late sample would replace its hour.
+        """
+        rows = self.read(SAMPLES, days=days, only=only)
+        if not self.has(SAMPLE_ARCHIVE) or not self.read(SAMPLE_ARCHIVE, days=days).inputFiles():
+            return rows
+        archived = self.read(SAMPLE_ARCHIVE, days=days, only=only)
+        return latest_of_few(rows.unionByName(archived), SAMPLES.key, SAMPLES.version)
+
     def delivered(
         self, spec: TableSpec, grain: Grain | None = None, days: Sequence[DayRange] | None = None
     ) -> DataFrame:

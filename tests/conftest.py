@@ -14,8 +14,9 @@ from tests.odd_tables import odd_tables
 
 @pytest.fixture(scope="session")
 def spark():
+    """A local session that, like a cluster, gives a failed task a second attempt."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gaugefold.functions.grains import DAY, HOUR, MONTH
@@ -138,6 +139,18 @@ def test_a_stopped_write_leaves_the_table_as_it_was(cells, rows, stop_at_commit,
     assert not any(path in file for path in unused_paths(cells.folder) for file in needed)
 
 
+def test_tasks_that_die_while_writing_leave_each_row_once(cells, rows):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost, for the test")
+
+    template = rows(flat("2025-01-02", "1d", 1.0), flat("2025-01-02", "1h", 1.0))
+    fleet = template.withColumn("instance_id", F.expr("explode(sequence(1L, 20000L))"))
+    cells.replace(fleet.mapInArrow(die_on_first_attempt, fleet.schema), clustered=False)
+    assert cells.read().count() == cells.read().distinct().count() == 40_000
+
+
 def test_a_batch_is_written_once(cells, rows):
     first, again = flat("2025-01-02", "1d", 1.0), flat("2025-01-02", "1d", 2.0)
     cells.upsert(rows(first), batch=BatchId("live", 4))

@@ -21,17 +21,18 @@ from gaugefold.plans.maintenance.refresh import (
 )
 from gaugefold.plans.maintenance.repair import (
     backfill_orphans,
+    catch_up,
     repair_after_writes,
     repair_stale_hours,
 )
-from gaugefold.plans.maintenance.retention import SAMPLE_ARCHIVE, expire_samples
+from gaugefold.plans.maintenance.retention import expire_samples
 from gaugefold.plans.maintenance.run_log import find_outages, log_runs
 from gaugefold.plans.metadata.catalog import publish_snapshot
 from gaugefold.plans.quality.sensors import UNSOUND_SAMPLES, roll_up_sound
 from gaugefold.schemas import SAMPLE
-from gaugefold.sources.tables import CELLS, PROJECTS, RUNS, SAMPLES, WRITES
+from gaugefold.sources.tables import CELLS, PROJECTS, RUNS, SAMPLE_ARCHIVE, SAMPLES, WRITES
 from tests.builders import NAN, at, cell, sample
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 
 NOW = at("2025-01-02 10:20")
 LAB = [(1, "lab", [1, 2])]
@@ -103,10 +104,17 @@ def test_a_repair_ends_where_a_rebuild_would(new_store):
 def test_a_late_write_joins_the_archived_samples_of_its_hour(new_store):
     archived = [sample("2024-12-20 08:00", 5.0), sample("2024-12-20 08:01", 99.0)]
     corrected = (1, *sample("2024-12-20 08:01", 1.0, written=NOW))
-    store = new_store(raw_data=archived, projects=LAB, raw_writes=[corrected])
+    store = new_store(raw_data=[*archived, sample(NOW, None)], projects=LAB, raw_writes=[corrected])
     expire_samples(store, NOW)
-    repair_after_writes(store, store.read(WRITES))
-    assert_same_rows(store.read(CELLS, HOUR), [cell("2024-12-20 08:00", "1h", 5.0, 1.0, 0.1, 6.0)])
+    applied = apply_writes(store, store.read(WRITES))
+    whole = [cell("2024-12-20 08:00", "1h", 5.0, 1.0, 0.1, 6.0)]
+    for written in (
+        repair_after_writes(store, applied.rows),
+        catch_up(store, NOW),
+        refresh_grain(store, HOUR, TimeRange()),
+    ):
+        assert_same_rows(written.rows.where("time_period = '1h'"), whole)
+    assert "Window" not in plan_of(store.all_samples([TimeRange(NOW).days]))
 
 
 def test_only_hours_that_differ_from_their_samples_are_rewritten(new_store):
