@@ -21,6 +21,8 @@ WITHOUT_SQL = {
     "level_shifts",
     "load_shape_clusters",
 }
+# In the typical fleet, no two machines of a project ever fall silent together.
+NOTHING_TO_FIND = {("typical", "shared_silences")}
 CASES = [
     (data, name)
     for data in ("odd", "typical", "empty")
@@ -50,7 +52,7 @@ def test_all_other_queries_have_sql():
 @pytest.mark.parametrize(("data", "name"), CASES)
 def test_query_matches_its_plain_sql(results, folders, data, name):
     actual = results[data, name].result()
-    assert (actual.num_rows == 0) == (data == "empty")
+    assert (actual.num_rows == 0) == (data == "empty" or (data, name) in NOTHING_TO_FIND)
     if sql := plain_sql(QUERIES[name]):
         expected = run_sql(sql, folders[data])
         assert columns_of(actual) == columns_of(expected)

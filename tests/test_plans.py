@@ -9,9 +9,10 @@ from gaugefold.functions.grains import HOUR
 from gaugefold.operators.rollup import hour_cells
 from gaugefold.plans.maintenance.backfill import rollup_cascade
 from gaugefold.plans.maintenance.refresh import STRICT
-from gaugefold.plans.quality import audits, coverage, sensors
-from gaugefold.plans.reports import peaks
-from gaugefold.plans.rollups import sketches, variants
+from gaugefold.plans.metadata import history
+from gaugefold.plans.quality import audits, coverage, outages, sensors
+from gaugefold.plans.reports import peaks, usage
+from gaugefold.plans.rollups import sketches, spread, variants
 from gaugefold.plans.serving import reads, status
 from gaugefold.sources.tables import CELLS, PROJECTS, SAMPLES, read_tables, working_store
 from tests.compare import plan_of
@@ -71,13 +72,17 @@ def test_a_lookup_in_a_layered_table_narrows_before_it_shuffles(spark, folders):
         audits.hour_reconcile,
         coverage.coverage_hour,
         coverage.sample_gaps,
+        history.owner_at_time_rollup,
+        outages.shared_silences,
         peaks.peak_drilldown,
         peaks.project_concurrent_peak,
         reads.chart_downsample,
         reads.range_summary,
         reads.series_range_read,
         sensors.stuck_sensor_runs,
+        spread.spread_cascade,
         status.latest_readings,
+        usage.sustained_monthly_load,
         variants.gap_filled_hours,
     ],
 )

@@ -5,6 +5,7 @@ import pytest
 from gaugefold.functions.grains import DAY
 from gaugefold.operators.rollup import hour_cells, levels_above, roll_up
 from gaugefold.plans.maintenance.backfill import build_hierarchy
+from gaugefold.plans.rollups.spread import spread_by_grain
 from gaugefold.plans.rollups.variants import fill_short_gaps, local_cells
 from gaugefold.schemas import CELL, PROJECT, SAMPLE
 from tests.builders import INF, NAN, at, cell, frame, sample
@@ -119,3 +120,13 @@ def test_gaps_of_ten_minutes_are_filled_across_midnight_and_longer_ones_are_not(
             (1, 1, at("2025-01-01 00:00"), 2, 6, 20.0, 20 / 60),
         ],
     )
+
+
+def test_a_small_spread_of_large_readings_survives_every_grain(spark, projects):
+    readings = {"2024-05-01 10:00": 1, "2024-05-01 10:01": 1, "2024-05-02 03:00": 4}
+    samples = [sample(time, 1e14 + value) for time, value in readings.items()]
+    cells = spread_by_grain(frame(spark, SAMPLE, samples), projects)
+    assert_same_rows(
+        cells.select("time_period", "stddev_value").distinct(),
+        [("1h", 0.0), ("1d", 0.0), *[(tag, 2**0.5) for tag in ("1w", "1M", "1Y")]],
+    )
