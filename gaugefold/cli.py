@@ -273,4 +273,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    args.run(Store(spark or build_session(args.master), args.store), args)
+    store = Store(spark or build_session(args.master), args.store)
+    store.check_columns()
+    args.run(store, args)

@@ -137,6 +137,17 @@ class Store:
             return f"{self.path}/{spec.name}.parquet"
         return None if self.inputs.table(spec).exists() else self.inputs.delivered_path(spec)
 
+    def check_columns(self) -> None:
+        """Refuse delivered tables that lack a declared column, which Spark would read as nulls."""
+        root = Folder(self.spark, self.path)
+        for spec in INPUT_TABLES:
+            name = f"{spec.name}.parquet"
+            declared = schemas.SAMPLE if spec is SAMPLES else spec.schema
+            if root.exists(name) and not self.table(spec).exists():
+                found = {column.lower() for column in self.spark.read.parquet(root / name).columns}
+                if missing := [column for column in declared.names if column not in found]:
+                    raise ValueError(f"{root / name} lacks the columns {missing}.")
+
     def unused_paths(self) -> list[str]:
         """What the maintained tables no longer need, and may be deleted while no job is running."""
         root = Folder(self.spark, self.path)

@@ -7,7 +7,7 @@ import pytest
 
 from gaugefold.cli import build_parser, main
 from gaugefold.plans.maintenance.backfill import build_hierarchy
-from gaugefold.schemas import SAMPLE, WRITE
+from gaugefold.schemas import ID_LIST, LONG, SAMPLE, TEXT, WRITE, schema
 from gaugefold.sources.tables import CELLS, PROJECTS, RUNS, SAMPLES
 from gaugefold.streaming.monitors import SESSIONS
 from tests.builders import NAN, cell, sample, write_file
@@ -107,6 +107,14 @@ def test_a_series_is_shown_newest_first(run, new_store, capsys):
     assert shown == ["07:30", "06:30", "08:00", "07:00"]
 
 
+def test_a_table_with_a_misnamed_column_is_refused_before_anything_is_written(run, tmp_path):
+    misnamed = schema(project_id=LONG, name=TEXT, machines=ID_LIST)
+    write_file(tmp_path / "projects.parquet", misnamed, LAB)
+    with pytest.raises(ValueError, match="projects.parquet lacks the columns .'instances'"):
+        run("cycle", tmp_path)
+    assert [path.name for path in tmp_path.iterdir()] == ["projects.parquet"]
+
+
 @pytest.mark.parametrize("lag", ["day", "fortnight=1", "day=-1"])
 def test_a_malformed_lag_is_refused(lag, capsys):
     with pytest.raises(SystemExit):
