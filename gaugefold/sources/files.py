@@ -16,6 +16,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The full address, with the file system that Spark takes the path to be on."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toString()
+
     def exists(self, name: str) -> bool:
         """Whether a file or folder of that name is there."""
         return self._fs.exists(self._hadoop_path(self / name))
