@@ -80,7 +80,7 @@ def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.nd
     previous = np.empty_like(order)
     previous[order] = np.roll(order, 1)
     positions = np.arange(len(text))
-    ends = np.zeros(len(text), np.int64)
+    ends = positions.copy()
     ours = np.flatnonzero(np.roll(text, 1) != text[previous - 1])
     theirs, matched = previous[ours], 0
     while len(ours):
