@@ -7,6 +7,7 @@ are connected through it, so only the few that do not are compared with the rest
 """
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,13 +39,26 @@ class LineSimilarity:
     percent: int = 80
     longs: int = 2
 
+    def may_link(self, line: Column) -> Column:
+        """Whether a normalised line has enough words for any other to be similar to it."""
+        too_few = ceil(100 / max(100 - self.percent, 1)) - 2
+        return F.substring_index(line, " ", too_few) != line
+
     def links(self, one: Column, other: Column) -> Column:
-        """Whether two structs of ``simhash`` and ``spelling`` are similar."""
+        """Whether two structs of ``simhash``, normalised ``text`` and ``spelling`` are similar."""
         close = differing_bits(one.simhash, other.simhash, self.longs) <= 16 * self.longs
         words = F.greatest(F.length(one.spelling), F.length(other.spelling)).cast("long")
         max_edits = F.floor(words * (100 - self.percent) / 100).cast("int")
-        edits = F.call_function("levenshtein", one.spelling, other.spelling, max_edits)
-        return close & (edits >= 0)
+
+        def edits(*spellings: Column) -> Column:
+            return F.call_function("levenshtein", *spellings, max_edits)
+
+        # Two words that are spelled alike by chance hide an edit, which matters only at the limit.
+        confirmed = edits(_spelling(one.text, seed=1), _spelling(other.text, seed=1)) >= 0
+        within = let(
+            edits(one.spelling, other.spelling), lambda n: (n >= 0) & ((n < max_edits) | confirmed)
+        )
+        return close & within
 
 
 def _has_words(line: Column) -> Column:
@@ -55,14 +69,13 @@ def _normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), f"[^{_WORD_CHARACTERS}]+", " "))
 
 
-def _spelling(line: Column) -> Column:
-    """A line with one character for each word. One pair of words in 49,152 is spelled alike."""
+def _spelling(text: Column, seed: int = 0) -> Column:
+    """A normalised line with one character for each word, chosen by its hash."""
 
     def code(word: Column) -> Column:
-        return F.hex(F.pmod(F.xxhash64(word), F.lit(_CHARACTERS)) + _FIRST_CHARACTER)
+        return F.hex(F.pmod(F.hash(word, F.lit(seed)), F.lit(_CHARACTERS)) + _FIRST_CHARACTER)
 
-    codes = F.transform(F.split(_normalised(line), " "), code)
-    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+    return F.decode(F.unhex(F.array_join(F.transform(F.split(text, " "), code), "")), "UTF-16BE")
 
 
 def distinct_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -78,17 +91,18 @@ def distinct_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     firsts = occurrences.groupBy(*digest).agg(
         F.min("place").alias("first"), F.first("line").alias("line")
     )
+    may_link = similarity.may_link(F.col("line")).alias("may_link")
     # Grouping by plain columns is several times faster than grouping by a struct.
-    flat = firsts.select("high", "low", "first.doc.*", "first.number", "line")
+    flat = firsts.select("high", "low", "first.doc.*", "first.number", may_link, "line")
     hashed = with_simhash(flat, flat.columns[:-1], F.split("line", " "), similarity.longs)
     doc = F.struct(*firsts.select("first.doc.*").columns)
     line_id = F.monotonically_increasing_id().alias("line_id")
-    return staged(hashed.withColumn("doc", doc).select(line_id, "simhash", place))
+    return staged(hashed.withColumn("doc", doc).select(line_id, "simhash", place, "may_link"))
 
 
 def _suspects(docs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each ``line`` that shares a block with another, spelled out, and those ``buckets``."""
-    postings = lines.select(
+    postings = lines.where("may_link").select(
         "line_id", F.explode(blocks(F.col("simhash"), similarity.longs)).alias("block")
     )
     shared = staged(postings.groupBy("block").agg(F.count("*").alias("size")).where("size > 1"))
@@ -101,16 +115,19 @@ def _suspects(docs: DataFrame, lines: DataFrame, similarity: LineSimilarity) ->
         .agg(F.collect_list(F.struct("line_id", "place", "simhash", "buckets")).alias("wanted"))
     )
 
-    def spelled(text_lines: Column) -> Column:
-        def spell(one: Column) -> Column:
-            spelling = _spelling(text_lines[one.place.number]).alias("spelling")
-            line = F.struct(*[one[name].alias(name) for name in lines.columns], spelling)
-            return F.struct(line.alias("line"), one.buckets.alias("buckets"))
-
-        return F.transform("wanted", spell)
+    def picked(text_lines: Column) -> Column:
+        return F.transform(
+            "wanted", lambda one: one.withField("text", _normalised(text_lines[one.place.number]))
+        )
 
-    texts = docs.select(identity(), "text").join(staged(wanted), "doc").dropDuplicates(["doc"])
-    return staged(texts.select(F.inline(let(F.split("text", "\n"), spelled))))
+    spelling = _spelling(F.col("text")).alias("spelling")
+    return staged(
+        docs.select(identity(), "text")
+        .join(staged(wanted), "doc")
+        .dropDuplicates(["doc"])
+        .select(F.inline(let(F.split("text", "\n"), picked)))
+        .select(F.struct("line_id", "place", "simhash", "text", spelling).alias("line"), "buckets")
+    )
 
 
 def _links(suspects: DataFrame, similarity: LineSimilarity) -> DataFrame:
