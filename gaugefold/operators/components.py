@@ -10,23 +10,28 @@ from pyspark.sql import functions as F
 from gaugefold.sources.scratch import materialize
 
 
-def _smallest_roots(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("smallest"))
+def _with_smallest(links: DataFrame, end: str, how: str) -> DataFrame:
+    """Add the ``smallest`` root of the node at one end of each link.
+
+    The join is on a wrapped id. It then shares its partitioning with no aggregate, so Spark is
+    free to split a node that has very many links.
+    """
+    smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
+    keyed = smallest.select(F.array("node").alias("key"), "smallest")
+    return links.withColumn("key", F.array(end)).join(keyed, "key", how)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
-    onward = _smallest_roots(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").select(
-        "node", F.coalesce("smallest", "root").alias("root")
-    )
+    onward = F.coalesce("smallest", "root").alias("root")
+    return _with_smallest(links, "root", "left").select("node", onward)
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node's smaller neighbours over to the smallest of them."""
     handed_over = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return (
-        links.join(_smallest_roots(links), "node")
+        _with_smallest(links, "node", "inner")
         .select(handed_over.alias("node"), F.col("smallest").alias("root"))
         .distinct()
     )
