@@ -4,13 +4,14 @@ A list is a set: a null list is empty, null entries are ignored and repeats coun
 
 These tables grow with the fleet, so no join here forces a broadcast. Spark broadcasts them while
 their size allows and shuffles beyond that, which is why jobs aggregate samples *before* they
-look up the owner.
+look up the owner. In that shuffle, a dominant instance is split over several tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugefold.functions.clock import or_earliest
+from gaugefold.operators.joins import look_up
 from gaugefold.schemas import MEMBERSHIP, PROJECT_SERIES, SERIES, TIME
 
 
@@ -49,7 +50,7 @@ def owners(members: DataFrame) -> DataFrame:
 
 def with_owner(rows: DataFrame, projects: DataFrame, how: str = "inner") -> DataFrame:
     """Add the owner's ``project_id``. Unlisted instances drop out, or get null with ``left``."""
-    return rows.join(owners(memberships(projects)).drop("project_count"), "instance_id", how)
+    return look_up(rows, owners(memberships(projects)).drop("project_count"), ["instance_id"], how)
 
 
 def membership_edits(changes: DataFrame) -> DataFrame:

@@ -38,10 +38,13 @@ def _merge_sketches(sketches: DataFrame, grain: Grain) -> DataFrame:
 
 
 def sketch_days(raw: DataFrame, projects: DataFrame) -> DataFrame:
-    """A quantile sketch of the values of each project, parameter and day."""
+    """A quantile sketch of the values of each project, parameter and day.
+
+    The owner is looked up first: a day of one series is too short for its sketch to save anything.
+    """
+    owned = with_owner(finite_samples(raw).select(*SERIES, "time", "value"), projects)
     summary = [F.count("*").alias("sample_count"), sketch_of("value")]
-    series_days = regroup(finite_samples(raw), DAY, SERIES, summary)
-    return _merge_sketches(with_owner(series_days, projects), DAY)
+    return regroup(owned, DAY, PROJECT_PARAMETER, summary)
 
 
 def percentiles_from_days(day_sketches: DataFrame) -> DataFrame:
