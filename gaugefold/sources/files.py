@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark is set up for."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -43,10 +45,14 @@ class Folder:
         """The relative names that match ``pattern``, sorted."""
         return [self._relative(match, pattern) for match in self._matches(pattern)]
 
-    def last(self, pattern: str) -> str | None:
-        """The matching relative name that sorts last, if there is any."""
+    def glob_backwards(self, pattern: str) -> Iterator[str]:
+        """Like ``glob`` from the last name on, for callers that stop early."""
         matches = self._matches(pattern)
-        return self._relative(matches[-1], pattern) if matches else None
+        return (self._relative(matches[n], pattern) for n in reversed(range(len(matches))))
+
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

@@ -5,18 +5,21 @@ that stops earlier leaves the table as it was.
 
 An upsert writes only its own rows, unshuffled and into one folder, so late rows cause no old day
 to be rewritten and wrong clocks make no swarm of tiny files. Reading keeps the latest row of each
-key; a partition that was written once is a plain scan. Compaction gives each partition its own
-folder again.
+key. While the pending upserts are small, only their keys are merged and all other rows are a plain
+scan. Compaction gives each partition its own folder again.
 
 A table takes one writer at a time. Nothing here deletes or overwrites a file.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -25,11 +28,12 @@ from pyspark.sql import functions as F
 
 from gaugefold.functions.clock import DayRange
 from gaugefold.functions.grains import Grain
+from gaugefold.operators.joins import few
 from gaugefold.operators.latest import latest_of_few
 from gaugefold.schemas import FLAG, LONG, MEASURES, schema
 from gaugefold.sources.commits import Commit, WriteConflict, has_commit, last_commit, publish_commit
 from gaugefold.sources.files import Folder
-from gaugefold.sources.layout import TableSpec, in_partitions, partitions_of
+from gaugefold.sources.layout import TableSpec, in_partitions, partition_sizes
 
 # Measures seldom repeat, so a dictionary of their values would only slow the writer down.
 _WRITE_OPTIONS = {
@@ -94,6 +98,10 @@ class KeyedTable:
         """Whether any write has been completed."""
         return has_commit(self.folder)
 
+    def version(self) -> int:
+        """The number of completed writes, which names the table's state."""
+        return last_commit(self.folder).number
+
     def read(
         self,
         grain: Grain | None = None,
@@ -129,9 +137,10 @@ class KeyedTable:
         suits a copy that is read only a few times.
         """
         state = last_commit(self.folder)
-        write = self._write_partitions if clustered else self._write_folder
-        written = write(self._stamped(state, rows))
+        rows = self._stamped(state, rows)
+        written = self._write_partitions(rows) if clustered else self._write_folder(state, rows)
         state.folders.clear()
+        state.compacted.clear()
         state.add(written.folders)
         publish_commit(self.folder, state)
         return written
@@ -148,12 +157,12 @@ class KeyedTable:
         if batch and (earlier := self._written_by(state, batch)):
             return earlier
         changes = self._stamped(state, rows, remove)
-        written = self._write_folder(changes.sortWithinPartitions(*self.spec.row_order()))
+        written = self._write_folder(state, changes.sortWithinPartitions(*self.spec.row_order()))
         state.add(written.folders)
         if batch:
             state.batches[batch.stream] = {"number": batch.number, "folders": written.folders}
-        if any(len(folders) > self.spec.max_layers for folders in state.folders.values()):
-            self._compact(state)
+        piled_up = [name for name, own in state.folders.items() if len(own) > self.spec.max_layers]
+        self._rewrite(state, piled_up)
         publish_commit(self.folder, state)
         return written
 
@@ -194,24 +203,38 @@ class KeyedTable:
     def _current(
         self, state: Commit, partitions: Sequence[str], only: KeyFilter | None = None
     ) -> DataFrame:
-        def scan(wanted: Sequence[str]) -> DataFrame:
-            rows = self.scan(state.folders_of(wanted)).where(in_partitions(wanted))
-            rows = rows.drop(*self.spec.partition_schema.names)
-            return only(rows) if only else rows
-
-        def merged(wanted: Sequence[str]) -> DataFrame:
-            return latest_of_few(scan(wanted), self.spec.key, (*self.spec.version, "_commit"))
-
-        plain = [partition for partition in partitions if len(state.folders[partition]) == 1]
-        layered = [partition for partition in partitions if len(state.folders[partition]) > 1]
-        if not layered:
-            rows = scan(plain)
-        elif only or not plain:
-            rows = merged(partitions)
+        by_age = defaultdict(list, {0: []})
+        for partition in partitions:
+            by_age[state.compacted.get(partition, 0)].append(partition)
+        counting = (in_partitions(own) & (F.col("_commit") >= age) for age, own in by_age.items())
+        wanted = reduce(or_, counting)
+
+        def scan(folders: Collection[str]) -> DataFrame:
+            return self.scan(folders).where(wanted).drop(*self.spec.partition_schema.names)
+
+        folders = state.folders_of(partitions)
+        upserts = {folder for partition in partitions for folder in state.folders[partition][1:]}
+        if upserts and not only and few(sum(state.sizes.get(name, math.inf) for name in upserts)):
+            rows = self._patched(scan(folders - upserts), scan(upserts), len(upserts))
         else:
-            rows = scan(plain).unionByName(merged(layered))
+            rows = only(scan(folders)) if only else scan(folders)
+            rows = self._latest(rows) if upserts else rows
         return rows.where("NOT _removed").selectExpr(*self.spec.schema.names)
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_of_few(rows, self.spec.key, (*self.spec.version, "_commit"))
+
+    def _patched(self, base: DataFrame, patches: DataFrame, layers: int) -> DataFrame:
+        """``base`` under a few later rows. Rows whose key those do not touch are not shuffled."""
+        key = list(self.spec.key)
+        touched = F.broadcast(patches.select(F.struct(key).alias("_key")))
+        is_touched = F.struct(key) == F.col("_key")
+        if self.spec.version:
+            patches = self._latest(patches.unionByName(base.join(touched, is_touched, "semi")))
+        elif layers > 1:
+            patches = self._latest(patches)
+        return base.join(touched, is_touched, "anti").unionByName(patches)
+
     def _stamped(
         self, state: Commit, rows: DataFrame, remove: DataFrame | None = None
     ) -> DataFrame:
@@ -224,11 +247,13 @@ class KeyedTable:
         typed = rows.to(schema(self.spec.schema, _BOOKKEEPING))
         return typed.withColumns(self.spec.partition_columns())
 
-    def _write_folder(self, rows: DataFrame) -> Written:
+    def _write_folder(self, state: Commit, rows: DataFrame) -> Written:
         """Write a layer whose partitions all share one folder."""
         layer = self._new_layer(rows.write)
         places = self.spark.read.schema(self.spec.partition_schema).parquet(self.folder / layer)
-        return Written(self, dict.fromkeys(partitions_of(places), layer))
+        sizes = partition_sizes(places)
+        state.sizes[layer] = sum(sizes.values())
+        return Written(self, dict.fromkeys(sizes, layer))
 
     def _write_partitions(self, rows: DataFrame) -> Written:
         """Write a layer with a folder per partition. Many tasks share a large one, by key range."""
@@ -248,20 +273,19 @@ class KeyedTable:
         levels = [f"{name}=*" for name in self.spec.partition_schema.names]
         return self.folder.glob("/".join([layer, *levels]))
 
-    def _compact(self, state: Commit) -> bool:
-        """Rewrite every partition that has rows outside a folder of its own.
-
-        They are rewritten together, so that no shared folder is left with outdated rows in it.
-        """
-        scattered = [
-            partition
-            for partition, folders in state.folders.items()
-            if not folders[-1].endswith(partition)
-        ]
-        if scattered:
-            merged = self._write_partitions(self._stamped(state, self._current(state, scattered)))
-            state.remove(scattered)
+    def _rewrite(self, state: Commit, partitions: Sequence[str]) -> None:
+        """Give each of these partitions one folder of its own."""
+        if partitions:
+            merged = self._write_partitions(self._stamped(state, self._current(state, partitions)))
+            state.remove(partitions)
             state.add(merged.folders)
+            state.compacted |= dict.fromkeys(partitions, state.number + 1)
+
+    def _compact(self, state: Commit) -> bool:
+        """Rewrite every partition that has rows in a shared folder, so that none stays in use."""
+        scattered = [name for name, own in state.folders.items() if not own[-1].endswith(name)]
+        self._rewrite(state, scattered)
+        state.compacted.clear()
         return bool(scattered)
 
     def _written_by(self, state: Commit, batch: BatchId) -> Written | None:

@@ -93,11 +93,11 @@ class TableSpec:
         return day if length == DAY else f"trunc({day}, '{length.unit}')"
 
 
-def partitions_of(places: DataFrame) -> list[str]:
-    """The partitions that rows of partition columns name. The calendar bounds their number."""
+def partition_sizes(places: DataFrame) -> dict[str, int]:
+    """How many rows of partition columns name each partition. The calendar bounds their number."""
     levels = ", ".join(f"'{name}=' || {name}" for name in places.columns)
-    names = places.distinct().selectExpr(f"concat_ws('/', {levels})")
-    return sorted(name for (name,) in names.collect())
+    sizes = places.groupBy(places.columns).count().selectExpr(f"concat_ws('/', {levels})", "count")
+    return dict(sorted(sizes.collect()))
 
 
 def in_partitions(partitions: Iterable[str]) -> Column:

@@ -12,8 +12,9 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gaugefold.functions.grains import DAY, HOUR, MONTH
+from gaugefold.operators import joins
 from gaugefold.schemas import CELL
-from gaugefold.sources.commits import WriteConflict, unused_paths
+from gaugefold.sources.commits import Commit, WriteConflict, publish_commit, unused_paths
 from gaugefold.sources.keyed_table import BatchId, KeyedTable
 from gaugefold.sources.scratch import materialize, shared_folder
 from gaugefold.sources.tables import CELLS, SAMPLES
@@ -39,7 +40,11 @@ def rows(spark):
     return lambda *listed: frame(spark, CELL, listed)
 
 
-def test_random_upserts_and_removals_end_like_a_dictionary(cells, rows):
+@pytest.mark.parametrize("max_broadcast_rows", [0, joins.MAX_BROADCAST_ROWS])
+def test_random_upserts_and_removals_end_like_a_dictionary(
+    cells, rows, monkeypatch, max_broadcast_rows
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     random, expected = Random(3), {}
     keys = [
         (at("2024-12-30") + timedelta(days=day), period, instance)
@@ -69,6 +74,42 @@ def test_the_greatest_version_wins_whenever_it_is_written(spark, tmp_path):
     assert_same_rows(samples.read().select("value"), [(2.0,)])
 
 
+def test_a_small_upsert_sends_no_untouched_row_through_a_shuffle(spark, cells, rows, tmp_path):
+    cells.replace(rows(*[flat("2025-01-02", "1h", 1.0, n) for n in range(50)]))
+    cells.upsert(rows(flat("2025-01-02", "1h", 2.0)))
+    assert "hashpartitioning" not in plan_of(cells.read())
+
+    samples = KeyedTable(spark, tmp_path / "samples", SAMPLES)
+    stored = frame(spark, SAMPLES.schema, [(*sample("2025-01-02", 1.0, n), 1) for n in range(50)])
+    samples.replace(stored)
+    samples.upsert(stored.limit(1))
+    untouched, merged = plan_of(samples.read()).split("Exchange hashpartitioning")
+    assert "LeftAnti" in untouched and "LeftSemi" in merged
+
+
+def test_only_the_partition_on_which_writes_pile_up_is_compacted(cells, rows):
+    quiet, removed = flat("2024-12-01", "1h", 1.0), flat("2025-01-02", "1h", 1.0, instance=2)
+    first_files = cells.upsert(rows(quiet, removed)).rows.inputFiles()
+    cells.remove(rows(removed))
+    for value in (2.0, 3.0):
+        cells.upsert(rows(busy := flat("2025-01-02", "1h", value)))
+    assert "grain=hour/slice=2025-01-02" in folders_read(cells.read())
+    assert set(first_files) < set(cells.read().inputFiles())
+    assert_same_rows(cells.read(), [quiet, busy])
+
+
+def test_the_last_commit_is_found_without_listing_the_others(cells, monkeypatch):
+    cells.folder.write_text("_commits/000000000007.json", '{"number": 7}')
+    assert cells.version() == 7
+    for number in (7, 997, 998, 999, 999_998, 999_999):
+        publish_commit(cells.folder, Commit(number))
+    cells.folder.make("_commits/000001/001")
+    listed, matches = [], cells.folder._matches
+    monkeypatch.setattr(cells.folder, "_matches", lambda glob: listed.append(glob) or matches(glob))
+    assert cells.version() == 1_000_000
+    assert len(listed) == 4 and not any("000000" in glob for glob in listed)
+
+
 def test_one_grain_and_day_can_be_read_alone(cells, rows):
     days = ("2024-12-31", "2025-01-01")
     cells.replace(rows(*[flat(day, period, 1.0) for day in days for period in ("1h", "1M", "1m")]))
