@@ -26,12 +26,12 @@ def rebuild_all(store: Store) -> Written:
 
     Cells whose samples are neither stored nor archived are gone afterwards; a backfill keeps them.
     """
-    return store.table(CELLS).replace(cascade(owned_hour_cells(store, store.all_samples()), HOUR))
+    return store.cells().replace(cascade(owned_hour_cells(store, store.all_samples()), HOUR))
 
 
 def rebuild_calendar(store: Store) -> Written:
     """Recompute all weeks, months and years from the stored days, and upsert them together."""
-    cells = store.table(CELLS)
+    cells = store.cells()
     return cells.upsert(levels_above(cells.read(DAY), DAY))
 
 

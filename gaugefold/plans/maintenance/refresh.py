@@ -104,7 +104,7 @@ def refresh_grain(
     store: Store, grain: Grain, window: TimeRange, policy: RefreshPolicy = INCLUSIVE
 ) -> Written:
     """Recompute the cells of one grain from their source rows in ``window``, and upsert them."""
-    cells = store.table(CELLS)
+    cells = store.cells(policy.zone)
     if grain.child:
         children = cells.read(grain.child, [window.days]).where(window.holds())
         return cells.upsert(_roll_up_in(policy.zone, children, grain))

@@ -31,7 +31,7 @@ def expire_samples(
     the samples are only delivered so far, the store starts to maintain just the kept ones.
     """
     expired = TimeRange(until=DAY.floor(run_at, back=keep_days))
-    samples, cells = store.table(SAMPLES), store.table(CELLS)
+    samples, cells = store.table(SAMPLES), store.cells()
     expiring = store.read(SAMPLES, days=[expired.days]).where(expired.holds())
 
     added = _add_lacking(cells, hour_cells(expiring, store.read(PROJECTS)), HOUR, expired)
@@ -60,11 +60,11 @@ def _account(archived: DataFrame, kept: DataFrame, added: DataFrame) -> DataFram
 def expire_hours(store: Store, run_at: datetime, keep_days: int = HOUR_RETENTION_DAYS) -> Written:
     """Drop hour cells older than ``keep_days`` whole days, after adding the days that they lack.
 
-    Hours are most of the cell table. Keep them for as long as samples may be corrected, because a
-    repair recomputes a day from the hours that are left.
+    Hours are most of the cell table. If a late write touches one of those days, the repair brings
+    its hours back from the stored and archived samples.
     """
     expired = TimeRange(until=DAY.floor(run_at, back=keep_days))
-    cells = store.table(CELLS)
+    cells = store.cells()
     added = _add_lacking(cells, roll_up(cells.read(HOUR, [expired.days]), DAY), DAY, expired)
     cells.drop_before(expired.until.date(), HOUR)
     return added

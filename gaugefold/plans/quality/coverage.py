@@ -109,7 +109,8 @@ def coverage_hour(
     """How full each finished hour of the last ``days`` is: how far gaps pull its average down."""
     window = TimeRange(DAY.floor(run_at, back=days), HOUR.floor(run_at))
     expected = expected_series(*read_tables(spark, data_dir, PROJECTS, INSTANCES, PARAMETERS))
-    return measure_coverage(read_table(spark, data_dir, SAMPLES), expected, window)
+    raw = read_table(spark, data_dir, SAMPLES, days=[window.days])
+    return measure_coverage(raw, expected, window)
 
 
 def sample_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugefold import schemas
-from gaugefold.functions.clock import DayRange
+from gaugefold.functions.clock import DayRange, Zone
 from gaugefold.functions.grains import Grain
 from gaugefold.operators.latest import latest_of_few
 from gaugefold.sources.commits import unused_paths
@@ -55,6 +57,19 @@ INPUT_TABLES = (
     RUNS,
 )
 
+# The files that each job has taken in. One that is rewritten in place counts as new.
+TAKEN_FILES = TableSpec(
+    "taken_files",
+    schemas.schema(path=schemas.TEXT, length=schemas.LONG, modified=schemas.LONG),
+    ("path",),
+)
+
+_CALENDAR, _UTC = "_calendar", Zone("UTC")
+
+
+class WrongCalendar(RuntimeError):
+    """A job would have written cells whose days begin at another hour than the stored ones."""
+
 
 class Store:
     """A folder of tables.
@@ -73,15 +88,67 @@ class Store:
         """The maintained table of that declaration; it is empty until it is first written."""
         return KeyedTable(self.spark, f"{self.path}/{spec.name}", spec)
 
+    def zone(self) -> Zone | None:
+        """The zone at whose midnight the stored cells' days begin, if it is not UTC."""
+        root = Folder(self.spark, self.path)
+        if not root.exists(_CALENDAR):
+            return self.inputs.zone() if self.inputs else None
+        zone = Zone(root.read_text(_CALENDAR))
+        return None if zone == _UTC else zone
+
+    def cells(self, zone: Zone | None = None) -> KeyedTable:
+        """The cell table, for a job that writes it on the calendar of ``zone``, or else of UTC.
+
+        The first such job fixes the store's calendar, and one that follows another is refused.
+        """
+        root, asked, kept = Folder(self.spark, self.path), zone or _UTC, self.zone()
+        if not kept and not root.exists(_CALENDAR):
+            draft = f"_draft-{uuid4().hex}"
+            root.write_text(draft, asked.name)
+            root.publish(draft, _CALENDAR)
+        elif asked != (kept := kept or _UTC):
+            raise WrongCalendar(f"{self.path} follows {kept.name}, but this job {asked.name}.")
+        return self.table(CELLS)
+
     def adopt(self, *specs: TableSpec) -> None:
         """Start to maintain these tables, each from a copy of the delivered one if there is any.
 
-        Tables that are maintained already stay as they are, so every run may begin with this.
+        Every run should begin with this. Tables that are maintained already stay as they are,
+        except that maintained samples take up the files delivered since the last run.
         """
         for spec in specs:
-            table = self.table(spec)
-            if not table.exists() and self.has(spec):
-                table.replace(self.delivered(spec))
+            if spec != SAMPLES and not self.table(spec).exists() and self.has(spec):
+                self.table(spec).replace(self.delivered(spec))
+        if SAMPLES in specs or self.table(SAMPLES).exists():
+            self._adopt_samples()
+
+    def _adopt_samples(self) -> None:
+        table = self.table(SAMPLES)
+        if self.inputs:
+            if not table.exists() and self.has(SAMPLES):
+                table.replace(self.delivered(SAMPLES))
+        elif Folder(self.spark, self.path).exists(f"{SAMPLES.name}.parquet"):
+            with self.new_files(self.delivered_path(SAMPLES), "adopt") as files:
+                rows = self.spark.read.schema(SAMPLES.schema).parquet(*files)
+                if not table.exists():
+                    table.replace(rows)
+                elif files:
+                    table.upsert(latest_of_few(rows, SAMPLES.key, SAMPLES.version))
+
+    @contextmanager
+    def new_files(self, path: str, job: str) -> Iterator[list[str]]:
+        """The files at or below ``path`` that ``job`` has not taken in yet.
+
+        They count as taken once the block has ended well, so its work must bear repeating. Only
+        their names are collected, as they are for any scan of files.
+        """
+        taken = self.table(replace(TAKEN_FILES, name=f"{TAKEN_FILES.name}_{job}"))
+        listed = self.spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
+        listed = listed.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
+        new = listed.join(taken.read(), listed.columns, "anti").toArrow()
+        yield new["path"].to_pylist()
+        if new.num_rows:
+            taken.upsert(self.spark.createDataFrame(new))
 
     def has(self, spec: TableSpec) -> bool:
         """Whether the table is there to be read, maintained or delivered."""
@@ -156,10 +223,14 @@ class Store:
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, spec: TableSpec, grain: Grain | None = None
+    spark: SparkSession,
+    data_dir: str,
+    spec: TableSpec,
+    grain: Grain | None = None,
+    days: Sequence[DayRange] | None = None,
 ) -> DataFrame:
-    """One table of a folder, or one grain of it."""
-    return Store(spark, data_dir).read(spec, grain)
+    """One table of a folder, or a part of it as for ``Store.read``."""
+    return Store(spark, data_dir).read(spec, grain, days)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
