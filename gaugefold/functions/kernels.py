@@ -1,4 +1,4 @@
-"""The two per-series computations that loop, and so run as numpy inside Spark tasks."""
+"""Segmenting a series' days, which loops, and so runs as numpy inside Spark tasks."""
 
 import sys
 
@@ -12,18 +12,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _TIE = 1e-12
 
 
-def clip(values: np.ndarray, deviations: float, max_passes: int) -> tuple[int, float, float, int]:
-    """Cast out far values repeatedly: the count, mean and deviation left, and the passes made."""
-    passes = 0
-    while values.min() < values.max():
-        mean, spread = values.mean(), values.std(ddof=1)
-        near = np.abs(values - mean) <= deviations * spread
-        if passes == max_passes or near.all() or not near.any():
-            return len(values), mean, spread, passes
-        values, passes = values[near], passes + 1
-    return len(values), values[0], 0.0, passes
-
-
 def steady_segments(values: np.ndarray, min_size: int, max_ratio: float) -> list[tuple[int, int]]:
     """Binary segmentation: the index ranges left once no cut lowers the squared error enough."""
     final, pending = [], [(0, len(values))]

@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugefold.functions.measures import quotient
-from gaugefold.operators.heavy import MAX_GROUP_ROWS, split_heavy
-from gaugefold.sources.scratch import materialize
 
 PERCENTS = (50, 95, 99)
 
@@ -15,10 +13,6 @@ PERCENTS = (50, 95, 99)
 # its rank error stays below 0.14% in 99 cases of 100, however often sketches are merged.
 SKETCH_SIZE = 2048
 
-# percentile_approx is never off by more than 1/accuracy in rank; brackets leave twice that.
-_BRACKET_ACCURACY = 10_000
-_BRACKET_MARGIN = 2 / _BRACKET_ACCURACY
-
 
 def sketch_of(value: Column | str) -> Column:
     """The aggregate that sums up a group's values in a ``sketch``."""
@@ -39,61 +33,23 @@ def with_estimates(sketches: DataFrame, percents: Sequence[int] = PERCENTS) -> D
 
 
 def exact_percentiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    percents: Sequence[int] = PERCENTS,
-    max_group_rows: int = MAX_GROUP_ROWS,
+    rows: DataFrame, keys: Sequence[str], percents: Sequence[int] = PERCENTS
 ) -> DataFrame:
-    """``sample_count`` and, for each P, the ``value`` at position P * n / 100, rounded up."""
-    usual, heavy = split_heavy(rows.select(*keys, "value"), keys, max_group_rows)
-    result = sorted_percentiles(usual, keys, percents)
-    return result if heavy is None else result.unionByName(_by_bracketing(heavy, keys, percents))
-
-
-def _position(percent: int) -> Column:
-    return F.greatest(quotient(F.col("sample_count") * percent + 99, 100), F.lit(1))
-
-
-def sorted_percentiles(rows: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """``exact_percentiles`` for groups that are known to be small enough to sort in memory."""
-    groups = rows.groupBy(*keys).agg(
-        F.count("*").alias("sample_count"), F.sort_array(F.collect_list("value")).alias("values")
-    )
-    picks = [F.element_at("values", _position(p).cast("int")).alias(f"p{p}") for p in percents]
-    return groups.select(*keys, "sample_count", *picks)
+    """``sample_count`` and, for each P, the ``value`` at position P * n / 100, rounded up.
 
-
-def _by_bracketing(rows: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """Estimate a narrow bracket around each percentile, then count exactly within the brackets.
-
-    A value outside all brackets is moved to the nearest bracket end below it, or else to the
-    lowest one. That keeps the order and the wanted values, and leaves few distinct ones to tally.
+    One scan and one sort, which spills, so no group has to fit in memory. A group is sorted by one
+    task: ``keys`` should hold a day or a month, which spreads a hot series over its calendar.
     """
-    shares = [
-        min(max(percent / 100 + side * _BRACKET_MARGIN, 0.0), 1.0)
-        for percent in percents
-        for side in (-1, 1)
-    ]
-    brackets = materialize(
-        rows.groupBy(*keys).agg(
-            F.percentile_approx("value", shares, _BRACKET_ACCURACY).alias("ends")
-        )
-    )
-    value, ends = F.col("value"), F.col("ends")
-    held = [
-        F.when(value >= ends[low], F.least(value, ends[low + 1]))
-        for low in range(0, len(shares), 2)
-    ]
     group = Window.partitionBy(*keys)
-    picks = [
-        F.min(F.when(F.col("reached") >= _position(p), value)).alias(f"p{p}") for p in percents
-    ]
-    return (
-        rows.join(brackets, list(keys))
-        .groupBy(*keys, F.greatest(F.array_min(ends), *held).alias("value"))
-        .count()
-        .withColumn("reached", F.sum("count").over(group.orderBy("value")))
-        .withColumn("sample_count", F.sum("count").over(group))
-        .groupBy(*keys, "sample_count")
-        .agg(*picks)
+    ranked = rows.select(
+        *keys,
+        "value",
+        F.row_number().over(group.orderBy("value")).alias("position"),
+        F.count("*").over(group).alias("sample_count"),
     )
+
+    def pick(percent: int) -> Column:
+        wanted = F.greatest(quotient(F.col("sample_count") * percent + 99, 100), F.lit(1))
+        return F.max(F.when(F.col("position") == wanted, F.col("value"))).alias(f"p{percent}")
+
+    return ranked.groupBy(*keys, "sample_count").agg(*map(pick, percents))

@@ -2,12 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugefold.functions.clock import ONE_HOUR, ticks
 from gaugefold.functions.grains import HOUR
 from gaugefold.functions.measures import varies
+from gaugefold.operators.rollup import stack
 from gaugefold.operators.running import with_trailing_moments
 from gaugefold.operators.selection import aligned_cells
 from gaugefold.schemas import DOUBLE, LONG, MEMBERSHIP, PROJECT_SERIES, schema
@@ -37,6 +38,9 @@ JOINT_MODEL = TableSpec(
 # Noise counts as at least this share of a series' spread, or rounding would look like an anomaly.
 _MIN_NOISE = 0.01
 
+# An instance has settled once a pass explains less than this further share of its variance.
+_MIN_GAIN = 0.005
+
 _INSTANCE_HOUR = [*MEMBERSHIP, "time"]
 
 
@@ -104,11 +108,38 @@ def _with_others(levels: DataFrame) -> DataFrame:
     )
 
 
-def fit_joint_model(cells: DataFrame, min_hours: int = MIN_HOURS, passes: int = 2) -> DataFrame:
+def _principal_weights(levels: DataFrame) -> DataFrame:
+    """Each series' ``weight`` in its instance's first principal component, by power iteration.
+
+    Each instance goes on until it has settled. The share that it explains is bounded, so it must.
+    """
+    level, common = F.col("level"), F.col("common")
+    loading = F.zeroifnull(F.try_divide(F.avg(level * common), F.sqrt(F.avg(common * common))))
+    explained = F.avg(F.col("weight") ** 2).over(Window.partitionBy(*MEMBERSHIP))
+    gaining = F.nanvl(F.col("explained") - F.col("before"), F.lit(0.0)) >= _MIN_GAIN
+    # Starting from equal weights, two opposed metrics would cancel; so start from the lead alone.
+    movement = F.min_by(level, "parameter_id")
+    unsettled = levels.withColumn("explained", F.lit(-1.0))
+    finished = []
+    while True:
+        movements = unsettled.groupBy(_INSTANCE_HOUR).agg(movement.alias("common"))
+        weights = materialize(
+            unsettled.join(movements, _INSTANCE_HOUR)
+            .groupBy(*PROJECT_SERIES)
+            .agg(loading.alias("weight"), F.max("explained").alias("before"))
+            .withColumn("explained", explained)
+        )
+        finished.append(weights.where(~gaining).select(*PROJECT_SERIES, "weight"))
+        if weights.where(gaining).isEmpty():
+            return stack(finished)
+        movement = F.avg(level * F.col("weight"))
+        unsettled = levels.join(weights.where(gaining), list(PROJECT_SERIES))
+
+
+def fit_joint_model(cells: DataFrame, min_hours: int = MIN_HOURS) -> DataFrame:
     """Learn, for each series, how it follows the common movement of its instance's metrics.
 
-    The weights approach the first principal component by ``passes`` steps of power iteration, so
-    a metric that falls when the others rise gets a negative one.
+    A metric that falls when the others rise gets a negative weight.
     """
     hours = _hour_averages(cells)
     scales = (
@@ -124,21 +155,8 @@ def fit_joint_model(cells: DataFrame, min_hours: int = MIN_HOURS, passes: int =
     scaled = hours.join(scales, list(PROJECT_SERIES))
     levels = materialize(scaled.select(*series, "time", _standardised()))
 
-    level, others, common = F.col("level"), F.col("others"), F.col("common")
-    # Starting from equal weights, two opposed metrics would cancel; so start from the lead alone.
-    movement = levels.groupBy(_INSTANCE_HOUR).agg(F.min_by(level, "parameter_id").alias("common"))
-    for _ in range(passes):
-        loading = F.try_divide(F.avg(level * common), F.sqrt(F.avg(common * common)))
-        weights = materialize(
-            levels.join(movement, _INSTANCE_HOUR)
-            .groupBy(*PROJECT_SERIES)
-            .agg(F.zeroifnull(loading).alias("weight"))
-        )
-        weighted = levels.join(weights, list(PROJECT_SERIES))
-        movement = weighted.groupBy(_INSTANCE_HOUR).agg(
-            F.avg(level * F.col("weight")).alias("common")
-        )
-
+    weighted = levels.join(_principal_weights(levels), list(PROJECT_SERIES))
+    level, others = F.col("level"), F.col("others")
     slope = F.zeroifnull(F.try_divide(F.avg(level * others), F.avg(others * others)))
     unexplained = F.avg(level * level) - slope * F.avg(level * others)
     return (

@@ -1,83 +1,62 @@
-"""The normal level of each series, with spikes cast out by repeated sigma clipping."""
+"""The normal level of each series, with spikes cast out by repeated sigma clipping.
+
+The kept values always form an interval, so a series' whole state is one row, and a pass is one
+partial aggregate over the series that have not settled yet. No task ever holds a whole series.
+"""
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugefold.functions.kernels import clip
 from gaugefold.functions.measures import varies
-from gaugefold.operators.heavy import MAX_GROUP_ROWS, split_heavy
+from gaugefold.operators.joins import look_up
 from gaugefold.operators.rollup import stack
 from gaugefold.operators.selection import finite_samples
-from gaugefold.schemas import DOUBLE, INT, LONG, SERIES, schema
+from gaugefold.schemas import SERIES
 from gaugefold.sources.scratch import materialize
 from gaugefold.sources.tables import SAMPLES, read_table
 
-_KEPT = schema(kept_count=LONG, mean_value=DOUBLE, stddev_value=DOUBLE, rounds=INT)
+# A value that passes the limit by less than this share lies on it; only rounding says otherwise.
+_TIE = 1e-12
 
 
-def clip_baselines(
-    raw: DataFrame,
-    deviations: float = 3.0,
-    max_passes: int = 10,
-    max_group_rows: int = MAX_GROUP_ROWS,
-) -> DataFrame:
+def clip_baselines(raw: DataFrame, deviations: float = 3.0, max_passes: int = 10) -> DataFrame:
     """Mean and deviation of each series after values beyond ``deviations`` are dropped repeatedly.
 
-    Clipping ends with the first pass that drops nothing, or after ``max_passes``. Series of the
-    usual length are shuffled once and clipped in memory; longer ones take one aggregate per pass.
+    Clipping ends with the first pass that drops nothing, or after ``max_passes``. Values are
+    measured from an ``origin`` in the middle of their series, so large readings lose no precision.
     """
     if deviations < 1:
         raise ValueError("Fewer than one deviation could drop every value of a series.")
-    usual, heavy = split_heavy(finite_samples(raw).select(*SERIES, "value"), SERIES, max_group_rows)
-    baselines = _clip_in_memory(usual, deviations, max_passes)
-    if heavy is None:
-        return baselines
-    return baselines.unionByName(_clip_by_passes(materialize(heavy), deviations, max_passes))
-
-
-def _clip_in_memory(samples: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    """Each series travels as one array, so that Python takes many of them in a call."""
-
-    @F.pandas_udf(_KEPT)
-    def kept(series: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([clip(values, deviations, max_passes) for values in series])
-
-    return (
-        samples.groupBy(*SERIES)
-        .agg(F.count("*").alias("sample_count"), kept(F.collect_list("value")).alias("kept"))
-        .select(*SERIES, "sample_count", "kept.*")
-    )
-
-
-def _clip_by_passes(samples: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    """The kept values always form an interval, so a series' whole state is one row."""
-    value = F.col("value")
+    value, origin = F.col("value"), F.col("origin")
     describe = [
         F.count("*").alias("kept_count"),
-        F.when(varies(value), F.avg(value)).otherwise(F.min(value)).alias("mean_value"),
-        F.when(varies(value), F.stddev_samp(value)).otherwise(0.0).alias("stddev_value"),
+        F.avg(value - origin).alias("offset"),
+        F.when(varies(value), F.stddev_samp(value - origin)).otherwise(0.0).alias("stddev_value"),
         F.min(value).alias("lowest"),
         F.max(value).alias("highest"),
     ]
 
     def near(column: str) -> Column:
-        return F.abs(F.col(column) - F.col("mean_value")) <= deviations * F.col("stddev_value")
-
-    state = samples.groupBy(*SERIES).agg(F.count("*").alias("sample_count"), *describe)
-    finished = []
+        distance = F.abs(F.col(column) - origin - F.col("offset"))
+        return distance <= deviations * (1 + _TIE) * F.col("stddev_value")
+
+    level = F.col("lowest") == F.col("highest")
+    mean = F.when(level, F.col("lowest")).otherwise(origin + F.col("offset")).alias("mean_value")
+    middle = F.percentile_approx(value, 0.5, 100).alias("origin")
+    samples = finite_samples(raw).select(*SERIES, "value")
+    sample_count = F.count("*").alias("sample_count")
+    unsettled = materialize(samples.groupBy(*SERIES).agg(sample_count, middle))
+    is_kept, finished = F.lit(True), []
     for passes in range(max_passes + 1):
-        state = materialize(state.withColumn("rounds", F.lit(passes)))
-        settled = (near("lowest") & near("highest")) | F.lit(passes == max_passes)
-        finished.append(state.where(settled).select(*SERIES, "sample_count", *_KEPT.names))
-        if state.where(~settled).isEmpty():
+        kept = look_up(samples, unsettled, SERIES).where(is_kept)
+        state = materialize(kept.groupBy(*SERIES, "sample_count", "origin").agg(*describe))
+        settled = level | (near("lowest") & near("highest")) | F.lit(passes == max_passes)
+        counts, rounds = ("sample_count", "kept_count"), F.lit(passes).alias("rounds")
+        finished.append(state.where(settled).select(*SERIES, *counts, mean, "stddev_value", rounds))
+        unsettled = state.where(~settled)
+        is_kept = value.between(F.col("lowest"), F.col("highest")) & near("value")
+        if unsettled.isEmpty():
             break
-        state = (
-            samples.join(state.where(~settled), list(SERIES))
-            .where(value.between(F.col("lowest"), F.col("highest")) & near("value"))
-            .groupBy(*SERIES, "sample_count")
-            .agg(*describe)
-        )
     return stack(finished)
 
 

@@ -86,12 +86,15 @@ def mean_shapes(clustered: DataFrame) -> DataFrame:
     )
 
 
-def assign_clusters(shapes: DataFrame, max_passes: int = 20) -> DataFrame:
-    """Add a ``cluster_id`` to each shape. ``shapes`` is read once per pass."""
+def assign_clusters(shapes: DataFrame) -> DataFrame:
+    """Add a ``cluster_id`` to each shape, reading ``shapes`` once per pass until they settle.
+
+    They must settle, because every pass that moves a centre lowers the total distance.
+    """
     peak_hour = F.array_position("shape", F.array_max("shape")) - 1
     cluster = quotient(peak_hour * CLUSTERS, HOURS_PER_DAY).cast("int")
     centres: Centres = {}
-    for _ in range(max_passes):
+    while True:
         previous, centres = centres, {
             row.cluster_id: [round(mean, _CENTRE_DIGITS) for mean in row.centre]
             for row in mean_shapes(shapes.withColumn("cluster_id", cluster)).collect()

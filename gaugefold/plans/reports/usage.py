@@ -9,7 +9,7 @@ from gaugefold.defaults import AS_OF
 from gaugefold.functions.clock import TimeRange, tumble
 from gaugefold.functions.grains import DAY, MONTH
 from gaugefold.operators.membership import with_owner
-from gaugefold.operators.percentiles import sorted_percentiles
+from gaugefold.operators.percentiles import exact_percentiles
 from gaugefold.operators.selection import aligned_cells, finite_samples, usable_bounds
 from gaugefold.schemas import PROJECT_PARAMETER, PROJECT_SERIES, SERIES
 from gaugefold.sources.tables import CELLS, PARAMETERS, PROJECTS, SAMPLES, read_table, read_tables
@@ -34,7 +34,7 @@ def sustained_load(raw: DataFrame, projects: DataFrame, percent: int = 95) -> Da
         .agg(F.sum("mean").alias("value"))
         .withColumn("month", MONTH.first_day("slot"))
     )
-    return sorted_percentiles(loads, [*PROJECT_PARAMETER, "month"], sorted({percent, 100})).select(
+    return exact_percentiles(loads, [*PROJECT_PARAMETER, "month"], sorted({percent, 100})).select(
         *PROJECT_PARAMETER,
         "month",
         F.col("sample_count").alias("slot_count"),
@@ -79,5 +79,5 @@ def underused_series(
 ) -> DataFrame:
     """The series that would have fitted into half their capacity on each of the last ``days``."""
     window = TimeRange(DAY.floor(run_at, back=days), DAY.floor(run_at))
-    cells = read_table(spark, data_dir, CELLS, DAY)
+    cells = read_table(spark, data_dir, CELLS, DAY, [window.days])
     return find_underused(cells, read_table(spark, data_dir, PARAMETERS), window)

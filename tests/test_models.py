@@ -5,7 +5,7 @@ from collections import defaultdict
 from datetime import timedelta
 from fractions import Fraction
 from random import Random
-from statistics import fmean, mean, median, stdev
+from statistics import fmean, median
 
 import numpy as np
 import pytest
@@ -52,12 +52,17 @@ def means_by_hour(history):
 
 
 def clipped(values):
-    kept, passes = values, 0
+    """Sigma clipping in exact arithmetic: all values are whole multiples of their finest step."""
+    unit = max(value.as_integer_ratio()[1] for value in values)
+    kept, passes = [int(Fraction(value) * unit) for value in values], 0
     while True:
-        centre, spread = mean(kept), stdev(kept) if len(kept) > 1 else 0.0
-        near = [value for value in kept if abs(value - centre) <= 3 * spread]
-        if passes == 10 or len(near) == len(kept):
-            return len(values), len(kept), centre, spread, passes
+        size, total = len(kept), sum(kept)
+        squares = [(size * value - total) ** 2 for value in kept]
+        variance = Fraction(sum(squares), max(size - 1, 1))
+        near = [value for value, square in zip(kept, squares) if square <= 9 * variance]
+        if passes == 10 or len(near) == size:
+            spread = math.sqrt(variance / (size * unit) ** 2)
+            return len(values), size, total / (size * unit), spread, passes
         kept, passes = near, passes + 1
 
 
@@ -87,8 +92,7 @@ def test_clipped_baselines_of_a_fleet(spark, data_dir):
     assert_same_rows(clip_baselines(read_table(spark, data_dir, SAMPLES)), expected)
 
 
-@pytest.mark.parametrize("max_group_rows", [1000, 2])
-def test_clipping_in_memory_and_by_passes(spark, max_group_rows):
+def test_clipping_matches_exact_arithmetic_at_limits_and_for_huge_readings(spark):
     random = Random(12)
     series = {
         1: [random.gauss(50, 1) for _ in range(200)] + [500.0, -40.0, 61.0],
@@ -96,6 +100,8 @@ def test_clipping_in_memory_and_by_passes(spark, max_group_rows):
         3: [7.0],
         4: [0.1] * 40 + [9.0],
         5: [1.0, 2.0] * 20 + [10.0**power for power in range(2, 30, 2)],
+        6: [-1.0, 1.0] + [0.0] * 17,
+        **{n: [1e14 + random.gauss(0, 9) for _ in range(5000)] + [0.0] for n in range(7, 13)},
     }
     samples = [
         sample(at("2025-01-01") + timedelta(minutes=n), value, parameter=parameter)
@@ -103,9 +109,8 @@ def test_clipping_in_memory_and_by_passes(spark, max_group_rows):
         for n, value in enumerate([*values, None, NAN, INF])
     ]
     expected = [(1, parameter, *clipped(values)) for parameter, values in series.items()]
-    assert [row[-1] for row in expected[1:]] == [0, 0, 1, 10]
-    found = clip_baselines(frame(spark, SAMPLE, samples), max_group_rows=max_group_rows)
-    assert_same_rows(found, expected)
+    assert [row[-1] for row in expected[1:6]] == [0, 0, 1, 10, 0]
+    assert_same_rows(clip_baselines(frame(spark, SAMPLE, samples).repartition(3)), expected)
 
 
 def test_level_shifts_of_a_fleet(spark, data_dir):

@@ -117,8 +117,7 @@ def test_merge_spans(spark):
     assert_same_rows(merge_spans(rows, ["key"], pause, [F.sum("pieces").alias("pieces")]), expected)
 
 
-@pytest.mark.parametrize("max_group_rows", [10**6, 50, 0])
-def test_percentiles_are_exact_on_the_path_for_heavy_groups_too(spark, max_group_rows):
+def test_percentiles_are_exact_for_groups_of_any_size(spark):
     random = Random(9)
     groups = {
         1: [random.gauss(0, 1e6) for _ in range(60_000)],
@@ -133,7 +132,7 @@ def test_percentiles_are_exact_on_the_path_for_heavy_groups_too(spark, max_group
         picks = [sorted(group)[math.ceil(p * len(group) / 100) - 1] for p in (50, 95, 99)]
         expected.append((key, len(group), *picks))
     values = frame(spark, schema(key=LONG, value=DOUBLE), rows).repartition(5)
-    assert_same_rows(exact_percentiles(values, ["key"], max_group_rows=max_group_rows), expected)
+    assert_same_rows(exact_percentiles(values, ["key"]), expected)
 
 
 def test_components_of_a_long_chain_a_star_and_random_links(spark):
