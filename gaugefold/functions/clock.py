@@ -57,6 +57,12 @@ def day_of(time: Column | str) -> Column:
     return as_column(time).cast("date")
 
 
+def nearest_day(time: Column | str) -> Column:
+    """The calendar date, or the nearest one within the years that Python knows."""
+    first, last = (day_of(instant(moment)) for moment in (datetime.min, datetime.max))
+    return F.least(F.greatest(day_of(time), first), last)
+
+
 def elapsed(start: Column | str, end: Column | str, unit: timedelta) -> Column:
     """Whole ``unit``s from ``start`` to ``end``, cut towards zero."""
     return F.call_function("div", as_column(end) - as_column(start), F.lit(unit))
@@ -150,9 +156,14 @@ class TimeRange:
         return inside
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether any of the conditions holds. Halving keeps a long list's expression shallow."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:])
+
+
 def in_any(ranges: Sequence[TimeRange], time: Column | str = "time") -> Column:
-    """Whether any of the ranges holds ``time``. Halving keeps a long list's expression shallow."""
-    if len(ranges) <= 1:
-        return ranges[0].holds(time) if ranges else F.lit(False)
-    middle = len(ranges) // 2
-    return in_any(ranges[:middle], time) | in_any(ranges[middle:], time)
+    """Whether any of the ranges holds ``time``."""
+    return any_of([one.holds(time) for one in ranges])

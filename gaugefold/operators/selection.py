@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugefold.functions.clock import nearest_day
 from gaugefold.functions.grains import MINUTE_TAG, Grain
 from gaugefold.functions.measures import is_finite
 
@@ -43,9 +44,5 @@ def usable_bounds(parameters: DataFrame) -> DataFrame:
 
 
 def distinct_days(rows: DataFrame, time: str = "time") -> list[date]:
-    """The days on which there are rows, for choosing which folders of another table to open.
-
-    A day beyond the years that Python knows counts as the nearest one within them.
-    """
-    day = f"least(greatest(CAST({time} AS DATE), DATE '{date.min}'), DATE '{date.max}')"
-    return sorted(found for (found,) in rows.selectExpr(day).distinct().collect())
+    """The days on which there are rows, for choosing which folders of another table to open."""
+    return sorted(found for (found,) in rows.select(nearest_day(time)).distinct().collect())

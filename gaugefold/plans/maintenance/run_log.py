@@ -8,7 +8,7 @@ run per clock hour and the samples are read once, however many runs there were.
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugefold.functions.clock import (
@@ -22,6 +22,7 @@ from gaugefold.functions.clock import (
     tumble,
 )
 from gaugefold.functions.grains import GRAINS, HOUR, Grain
+from gaugefold.operators.joins import broadcast_if_few
 from gaugefold.operators.latest import latest_per_key
 from gaugefold.operators.membership import with_owner
 from gaugefold.operators.rollup import as_cells, hour_totals
@@ -33,6 +34,9 @@ from gaugefold.sources.tables import PROJECTS, RUNS, SAMPLES, Store, read_tables
 
 REPLAYED_HOURS = TableSpec("replayed_hours", schema(CELL, run_id=LONG), CELL_KEY, time="time")
 
+# The number of an hour before all time.
+_NO_HOUR = -(2**62)
+
 
 def log_runs(
     store: Store, lags: Mapping[Grain, int], started_at: datetime, finished_at: datetime
@@ -71,38 +75,57 @@ def find_outages(runs: DataFrame, window: TimeRange) -> list[TimeRange]:
     ]
 
 
-def with_last_run(samples: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add the last run whose cutoff lies before the sample's time, and the start of the last run.
+def _steps(runs: DataFrame) -> DataFrame:
+    """The last run whose cutoff is at most n, as steps of n from ``since`` until before ``until``.
 
-    These are ``run_id`` with ``started_at``, and ``last_started_at``; null without such a run.
+    The steps leave no gap. Each is listed under every ``hour`` of the log that it covers; the
+    log's first and last hour stand for all before and after them.
     """
-    # A sample exactly on the hour needs a cutoff an hour earlier than the rest of its hour does.
-    placed = samples.withColumn("clock_hour", tumble("time", ONE_HOUR)).withColumn(
-        "on_the_hour", F.col("time") == F.col("clock_hour")
-    )
-    place = ["clock_hour", "on_the_hour"]
-    needed = ticks("clock_hour", ONE_HOUR) - F.col("on_the_hour").cast("int")
-    questions = placed.select(*place).distinct()
-    questions = questions.withColumns({"time_period": F.lit(HOUR.tag), "cutoff": needed})
-    answers = (
+    no_run = runs.sparkSession.range(1).select(F.lit(_NO_HOUR).alias("cutoff"))
+    # One schedule serves the whole fleet, and these windows hold one row per clock hour of it.
+    so_far = Window.orderBy("cutoff")
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    steps = (
         _finished_hour_runs(runs)
-        .groupBy("time_period", "cutoff")
-        .agg(F.max(F.struct("started_at", "run_id")).alias("run"))
-    )
-    # One schedule serves the whole fleet, and this window holds at most three rows per clock hour.
-    schedule = Window.partitionBy("time_period").orderBy("cutoff")
-    whole = schedule.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    lookup = (
-        questions.unionByName(answers, allowMissingColumns=True)
+        .unionByName(no_run, allowMissingColumns=True)
+        .groupBy("cutoff")
+        .agg(F.max(F.struct("started_at", "run_id")).alias("run"), F.max("hour").alias("hour"))
         .select(
-            *place,
-            F.max("run").over(schedule).alias("run"),
+            F.col("cutoff").alias("since"),
+            F.lead("cutoff", default=-_NO_HOUR).over(so_far).alias("until"),
+            F.max("run").over(so_far).alias("run"),
             F.max("run.started_at").over(whole).alias("last_started_at"),
+            F.zeroifnull(F.min("hour").over(whole)).alias("first"),
+            F.zeroifnull(F.max("hour").over(whole)).alias("last"),
         )
-        .where(F.col("clock_hour").isNotNull())
-        .select(*place, "run.*", "last_started_at")
     )
-    return placed.join(materialize(lookup), place).drop(*place)
+    ends = (_within(end, "first", "last") for end in (F.col("since"), F.col("until") - 1))
+    hours = F.explode(F.sequence(*ends)).alias("hour")
+    return steps.select(hours, "since", "until", "run.*", "last_started_at")
+
+
+def _within(hour: Column, first: Column | str, last: Column | str) -> Column:
+    return F.least(F.greatest(hour, first), last)
+
+
+def with_last_run(samples: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add the last run whose cutoff lies before the sample's time, and the start of the last run.
+
+    These are ``run_id`` with ``started_at``, and ``last_started_at``; null without such a run. The
+    lookup is made from the log alone, so the samples are read once and not shuffled.
+    """
+    steps = materialize(_steps(runs))
+    count, first, last = steps.agg(F.count("*"), F.min("hour"), F.max("hour")).first()
+    # A sample exactly on the hour needs a cutoff an hour earlier than the rest of its hour does.
+    just_before = tumble(F.col("time") - F.lit(ONE_MICROSECOND), ONE_HOUR)
+    needed = F.col("needed")
+    return (
+        samples.withColumn("needed", ticks(just_before, ONE_HOUR))
+        .withColumn("hour", _within(needed, F.lit(first), F.lit(last)))
+        .join(broadcast_if_few(steps, count), "hour")
+        .where((needed >= F.col("since")) & (needed < F.col("until")))
+        .drop("needed", "hour", "since", "until")
+    )
 
 
 def replay_hour_runs(raw: DataFrame, projects: DataFrame, runs: DataFrame) -> DataFrame:

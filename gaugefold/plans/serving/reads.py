@@ -1,9 +1,11 @@
 """Answering a table of dashboard requests in one job.
 
 Popular series are asked for often and also have the most rows, so no request is ever paired with
-all the rows of its series.
+all the rows of its series. The tables are narrowed to what is asked for before any shuffle.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,23 +13,67 @@ from gaugefold.functions.clock import (
     EPOCH,
     ONE_HOUR,
     ONE_MICROSECOND,
+    DayRange,
     elapsed,
     instant,
+    nearest_day,
     or_earliest,
     or_latest,
     tumble,
 )
-from gaugefold.functions.grains import ENCLOSING, MINUTE_TAG, YEAR, Grain, by_grain
+from gaugefold.functions.grains import ENCLOSING, GRAINS, MINUTE_TAG, YEAR, Grain, by_grain
 from gaugefold.functions.measures import lowest, quotient, summed
+from gaugefold.operators.joins import broadcast_if_few
 from gaugefold.operators.ranges import in_range, newest_in_range, range_join
 from gaugefold.operators.selection import finite_samples, minute_rows
 from gaugefold.schemas import CELL, MEASURES, PROJECT_SERIES, SERIES
 from gaugefold.sources.scratch import materialize
-from gaugefold.sources.tables import CELLS, REQUESTS, SAMPLES, read_tables
+from gaugefold.sources.tables import CELLS, REQUESTS, SAMPLES, Store
 
 _NESTED = (*ENCLOSING, YEAR)
 
 
+class Demand:
+    """The series, periods and days that a table of requests asks for.
+
+    One row is collected for each grain and first day, however many requests there are.
+    """
+
+    def __init__(self, store: Store, requests: DataFrame):
+        period, tags = F.col("time_period"), [MINUTE_TAG, *[grain.tag for grain in GRAINS]]
+        first = nearest_day(or_earliest("from_time"))
+        last = nearest_day(or_latest("to_time") - F.lit(ONE_MICROSECOND))
+        starts = requests.groupBy(F.when(period.isin(tags), period), first)
+        self._ranges = starts.agg(F.max(last), F.count("*")).collect()
+        self._series = broadcast_if_few(requests.select(*SERIES), sum(n for *_, n in self._ranges))
+        self._store = store
+
+    def samples(self) -> DataFrame:
+        """At least the samples that the minute requests need."""
+        return self._store.read(SAMPLES, days=self._days(MINUTE_TAG), only=self._narrow)
+
+    def cells(self) -> DataFrame:
+        """At least the cells that the requests need. An unknown tag may lie under any grain."""
+        return self._read({None: self._days(None), **{g: self._days(g.tag) for g in GRAINS}})
+
+    def cells_of(self, grains: Iterable[Grain]) -> DataFrame:
+        """At least the cells of these grains in the requested ranges, whatever their period."""
+        days = [(first, last) for _, first, last, _ in self._ranges]
+        return self._read(dict.fromkeys(grains, days))
+
+    def _read(self, days_by_grain: dict[Grain | None, list[DayRange]]) -> DataFrame:
+        table = self._store.table(CELLS)
+        if table.exists():
+            return table.read_grains(days_by_grain, self._narrow)
+        return self._store.read(CELLS, only=self._narrow)
+
+    def _days(self, tag: str | None) -> list[DayRange]:
+        return [(first, last) for period, first, last, _ in self._ranges if period == tag]
+
+    def _narrow(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._series, list(SERIES), "semi")
+
+
 def _closed(requests: DataFrame) -> DataFrame:
     return requests.withColumns(
         {"from_time": or_earliest("from_time"), "to_time": or_latest("to_time")}
@@ -106,14 +152,17 @@ def summarise_ranges(requests: DataFrame, cells: DataFrame) -> DataFrame:
     return answered.withColumn("cells_used", F.zeroifnull("cells_used"))
 
 
+def _charted(requests: DataFrame) -> DataFrame:
+    return minute_rows(requests).where(F.col("from_time") < F.col("to_time"))
+
+
 def downsample(requests: DataFrame, raw: DataFrame, slots: int = 24) -> DataFrame:
     """The count and the first, last, lowest and highest reading in each slot of each range.
 
     Hours are summed up once for all requests, and an hour within one slot is used whole. A request
     goes back to the samples only for the hours that its slot edges cut, at most ``slots`` + 1.
     """
-    asked = minute_rows(requests).where(F.col("from_time") < F.col("to_time"))
-    asked = asked.select("request_id", *SERIES, "from_time", "to_time")
+    asked = _charted(requests).select("request_id", *SERIES, "from_time", "to_time")
 
     def slot_of(time: str) -> Column:
         offset = elapsed("from_time", time, ONE_MICROSECOND).cast("decimal(19)")
@@ -160,14 +209,20 @@ def downsample(requests: DataFrame, raw: DataFrame, slots: int = 24) -> DataFram
 
 def series_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all pending dashboard reads."""
-    return answer_reads(*read_tables(spark, data_dir, REQUESTS, CELLS, SAMPLES))
+    store = Store(spark, data_dir)
+    demand = Demand(store, requests := store.read(REQUESTS))
+    return answer_reads(requests, demand.cells(), demand.samples())
 
 
 def range_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary per requested range without touching a sample: the point of the hierarchy."""
-    return summarise_ranges(*read_tables(spark, data_dir, REQUESTS, CELLS))
+    store = Store(spark, data_dir)
+    requests = store.read(REQUESTS)
+    return summarise_ranges(requests, Demand(store, requests).cells_of(_NESTED))
 
 
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested minute ranges shrunk to 24 chart slots each, with no spike lost."""
-    return downsample(*read_tables(spark, data_dir, REQUESTS, SAMPLES))
+    store = Store(spark, data_dir)
+    requests = _charted(store.read(REQUESTS))
+    return downsample(requests, Demand(store, requests).samples())

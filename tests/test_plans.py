@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gaugefold.defaults import AS_OF
 from gaugefold.functions.grains import HOUR
+from gaugefold.operators import joins
 from gaugefold.operators.rollup import hour_cells
+from gaugefold.plans.maintenance import run_log
 from gaugefold.plans.maintenance.backfill import rollup_cascade
 from gaugefold.plans.maintenance.refresh import STRICT
 from gaugefold.plans.metadata import history
@@ -14,7 +17,8 @@ from gaugefold.plans.quality import audits, coverage, outages, sensors
 from gaugefold.plans.reports import peaks, usage
 from gaugefold.plans.rollups import sketches, spread, variants
 from gaugefold.plans.serving import reads, status
-from gaugefold.sources.tables import CELLS, PROJECTS, SAMPLES, read_tables, working_store
+from gaugefold.sources.tables import CELLS, PROJECTS, SAMPLES, Store, read_tables, working_store
+from tests.builders import at, cell, sample, write_tables
 from tests.compare import plan_of
 
 
@@ -31,9 +35,23 @@ def large_fleet(spark):
     """A session that finds no table small enough to broadcast."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.maxMetadataStringLength", 10_000)
     return session
 
 
+@pytest.fixture
+def stages(monkeypatch):
+    """Gives the plan of a result together with those of all tables that were written for it."""
+    plans, writer = [], DataFrameWriter.__init__
+
+    def recording(self, rows):
+        plans.append(plan_of(rows))
+        writer(self, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return lambda result: "".join(plans) + plan_of(result)
+
+
 def test_the_hour_task_filters_in_the_scan_and_aggregates_before_it_joins(verbose, folders):
     raw, projects = read_tables(verbose, folders["typical"], SAMPLES, PROJECTS)
     plan = plan_of(hour_cells(raw.where(STRICT.window(HOUR, AS_OF).holds()), projects))
@@ -86,6 +104,59 @@ def test_a_lookup_in_a_layered_table_narrows_before_it_shuffles(spark, folders):
         variants.gap_filled_hours,
     ],
 )
-def test_no_plan_relies_on_small_input(large_fleet, folders, query):
-    plan = plan_of(query(large_fleet, folders["odd"]))
-    assert not re.search("Broadcast|CartesianProduct|SinglePartition|EvalPython", plan)
+def test_no_stage_relies_on_small_input(large_fleet, folders, stages, monkeypatch, query):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    plans = stages(query(large_fleet, folders["odd"]))
+    assert not re.search("Broadcast|CartesianProduct|SinglePartition|EvalPython", plans)
+
+
+@pytest.mark.parametrize("query", [rollup_cascade, peaks.project_concurrent_peak])
+def test_a_dominant_instance_is_spread_over_several_tasks(spark, tmp_path, query):
+    session = spark.newSession()
+    for name, value in {
+        "autoBroadcastJoinThreshold": -1,
+        "shuffle.partitions": 8,
+        "adaptive.forceOptimizeSkewedJoin": False,
+        "adaptive.coalescePartitions.enabled": False,
+        "adaptive.advisoryPartitionSizeInBytes": "4k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    }.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    samples = [sample("2025-01-02", 1.0, 0, parameter) for parameter in range(9000)]
+    samples += [sample("2025-01-02", 1.0, instance) for instance in range(1, 100)]
+    data_dir = write_tables(tmp_path, raw_data=samples, projects=[(1, "", list(range(100)))])
+    result = query(session, data_dir)
+    result.toArrow()
+    assert re.search(r"Join\(skew=true\) \[_not_instance_id", plan_of(result))
+    hours = hour_cells(*read_tables(session, data_dir, SAMPLES, PROJECTS))
+    tasks = hours.selectExpr("instance_id", "parameter_id", "spark_partition_id()").collect()
+    assert len({task for instance, _, task in tasks if instance == 0}) > 2
+
+
+@pytest.mark.parametrize("query", [run_log.scheduled_hour_runs, run_log.missed_samples])
+def test_the_run_log_meets_the_samples_in_one_scan_unshuffled(large_fleet, folders, stages, query):
+    plans = stages(query(large_fleet, folders["odd"]))
+    assert len(re.findall("FileScan.*raw_data", plans)) == 1
+    assert re.search(r"BroadcastHashJoin \[hour", plans)
+
+
+@pytest.mark.parametrize(
+    "query", [reads.series_range_read, reads.range_summary, reads.chart_downsample]
+)
+def test_a_request_for_one_day_opens_that_day_and_shuffles_its_series(
+    large_fleet, tmp_path, stages, query
+):
+    times = [f"2025-01-0{day} 08:00" for day in (1, 2, 3)]
+    asked = (at("2025-01-02 06:00"), at("2025-01-03"), None)
+    data_dir = write_tables(
+        tmp_path,
+        raw_data=[sample(time, 1.0) for time in times],
+        aggregated_data=[cell(time, "1h", 1.0, 1.0, 1.0, 1.0) for time in times],
+        read_requests=[(n, 1, 1, 1, period, *asked) for n, period in enumerate(["1m", "1h"])],
+    )
+    Store(large_fleet, data_dir).adopt(SAMPLES, CELLS)
+    answers = query(large_fleet, data_dir)
+    plans = stages(answers)
+    assert not answers.isEmpty() and set(re.findall(r"/slice=([\d-]+)", plans)) == {"2025-01-02"}
+    narrowed = re.findall(r"BroadcastHash.*LeftSemi.*\n(?:(?!.*Exchange).*\n)*?.*/slice=", plans)
+    assert len(narrowed) == plans.count("/slice=")
