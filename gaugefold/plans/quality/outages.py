@@ -16,10 +16,12 @@ def find_shared_silences(
     projects: DataFrame,
     now: datetime,
     slot: timedelta = timedelta(minutes=5),
-    min_instances: int = 2,
+    min_instances: int = 3,
+    min_share: float = 0.5,
 ) -> DataFrame:
-    """The slots in which ``min_instances`` or more of a project's instances stopped reporting.
+    """The slots in which more than ``min_share`` of a project's reporting instances stopped.
 
+    Machines come and go all the time, so it takes that share, and ``min_instances`` or more.
     ``reporting_before`` counts the instances that sent any row in the slot before, and
     ``fell_silent`` those of them that sent none in this one. Slots that are not over do not count.
     """
@@ -36,9 +38,10 @@ def find_shared_silences(
         .groupBy("project_id", "slot_start")
         .agg(F.sum("before").alias("reporting_before"), F.sum("silent").alias("fell_silent"))
         .where(F.col("fell_silent") >= min_instances)
+        .where(F.col("fell_silent") > min_share * F.col("reporting_before"))
     )
 
 
 def shared_silences(spark: SparkSession, data_dir: str, run_at: datetime = AS_OF) -> DataFrame:
-    """When several machines of a project went quiet within the same five minutes."""
+    """When most running machines of a project went quiet within the same five minutes."""
     return find_shared_silences(*read_tables(spark, data_dir, SAMPLES, PROJECTS), run_at)

@@ -21,8 +21,8 @@ WITHOUT_SQL = {
     "level_shifts",
     "load_shape_clusters",
 }
-# In the typical fleet, no two machines of a project ever fall silent together.
-NOTHING_TO_FIND = {("typical", "shared_silences")}
+# In these fleets, most machines of a project never fall silent together.
+NOTHING_TO_FIND = {("typical", "shared_silences"), ("odd", "shared_silences")}
 CASES = [
     (data, name)
     for data in ("odd", "typical", "empty")
