@@ -6,7 +6,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugefold.defaults import LOOKBACK_DAYS
 from gaugefold.functions.clock import TimeRange, Zone, in_utc
@@ -14,10 +14,10 @@ from gaugefold.functions.grains import GRAINS, Grain
 from gaugefold.plans.ingest import imports, lines, writes
 from gaugefold.plans.maintenance import backfill, housekeeping, refresh, repair, retention, run_log
 from gaugefold.plans.metadata import catalog
+from gaugefold.plans.serving import snapshots
 from gaugefold.plans.serving.series import read_series
 from gaugefold.queries import all_queries
 from gaugefold.session import build_session
-from gaugefold.sources.foreign import with_zoned_times
 from gaugefold.sources.landing import WRITE_FEED
 from gaugefold.sources.tables import CELLS, RUNS, SAMPLES, Store
 from gaugefold.streaming import hours, ingest, lateness, monitors, ownership
@@ -51,7 +51,8 @@ def _cycle(store: Store, args: Namespace) -> None:
     """Refresh the recent hours, days, weeks, months and years, in that order. Run it hourly."""
     base = refresh.STRICT if args.strict else refresh.INCLUSIVE
     lags = {**base.lags, **dict(args.lag)}
-    policy = refresh.RefreshPolicy(lags, args.strict, args.fail_on_orphans, args.zone)
+    zone = args.zone or store.zone()
+    policy = refresh.RefreshPolicy(lags, args.strict, args.fail_on_orphans, zone)
     grains = [grain for grain in GRAINS if not args.only or grain.unit in args.only]
     started = _now()
     store.adopt(CELLS, RUNS)
@@ -66,6 +67,7 @@ def _rebuild(store: Store, args: Namespace) -> None:
         store.adopt(CELLS)
         backfill.rebuild_calendar(store)
     else:
+        store.adopt()
         backfill.rebuild_all(store)
 
 
@@ -76,25 +78,35 @@ def _catch_up(store: Store, args: Namespace) -> None:
 
 
 def _repair(store: Store, args: Namespace) -> None:
-    """Recompute hours that differ from their samples or have just got an owner, and all above."""
+    """Recompute hours that are stale, have late samples or have got an owner, and all above."""
     store.adopt(CELLS)
+    lateness.backfill_late_samples(store)
     repair.backfill_orphans(store)
     repair.repair_stale_hours(store, args.run_at, args.days)
 
 
-def _ingest(store: Store, args: Namespace) -> None:
-    """Upsert the writes in a landing folder of Parquet files into the samples."""
-    store.adopt(SAMPLES)
-    apply = writes.ingest_minutes if args.catalogued_minutes else writes.apply_writes
-    applied = apply(store, WRITE_FEED.read(store.spark, args.landing))
+def _write_samples(store: Store, accepted: DataFrame, args: Namespace) -> None:
     if args.repair:
-        store.adopt(CELLS)
-        repair.repair_after_upsert(store, applied)
+        store.adopt(SAMPLES, CELLS)
+        repair.write_and_repair(store, accepted)
+    else:
+        store.adopt(SAMPLES)
+        writes.upsert_samples(store, accepted)
+
+
+def _ingest(store: Store, args: Namespace) -> None:
+    """Upsert the writes in the new Parquet files of a landing folder into the samples."""
+    accept = writes.accept_minutes if args.catalogued_minutes else writes.accept_writes
+    with store.new_files(args.landing, "ingest") as files:
+        if files:
+            _write_samples(store, accept(store, WRITE_FEED.read(store.spark, *files)), args)
 
 
 def _load_lines(store: Store, args: Namespace) -> None:
-    """Load a landing folder of agents' JSON lines into a typed table, and quarantine the rest."""
-    lines.load_lines(store, args.landing)
+    """Upsert the JSON lines in the new files of a landing folder, and quarantine invalid ones."""
+    with store.new_files(args.landing, "lines") as files:
+        if files:
+            _write_samples(store, lines.as_writes(lines.load_lines(store, *files)), args)
 
 
 def _import(store: Store, args: Namespace) -> None:
@@ -106,11 +118,14 @@ def _import(store: Store, args: Namespace) -> None:
 
 
 def _export(store: Store, args: Namespace) -> None:
-    """Append the cells of the buckets from a given time on to any Spark sink."""
-    for grain in GRAINS:
-        window = TimeRange(args.since and grain.floor(args.since))
-        cells = with_zoned_times(store.read(CELLS, grain, [window.days]).where(window.holds()))
-        cells.write.save(args.target, args.format, "append", **dict(args.option))
+    """Publish the cells from a given time on as a snapshot, or send them to a keyed database."""
+    store.adopt(CELLS)
+    options = dict(args.option)
+    if args.target:
+        print(snapshots.publish_cells(store, args.target, args.since, args.format, options))
+    else:
+        cells = snapshots.cells_since(store, args.since)
+        cells.write.save(format=args.format, mode="append", **options)
 
 
 def _series(store: Store, args: Namespace) -> None:
@@ -210,7 +225,7 @@ def build_parser() -> ArgumentParser:
     add("--only", choices=_GRAINS, action="append", help="refresh just these grains")
     add("--strict", action="store_true", help="skip rows exactly on a cutoff, and last week")
     add("--fail-on-orphans", action="store_true", help="stop if an instance has no project")
-    add("--zone", type=Zone, help="begin days at its midnight, as in Europe/Oslo or +03:00")
+    add("--zone", type=Zone, help="the calendar of a new store, as in Europe/Oslo or +03:00")
 
     add = command(_rebuild)
     add("--from-days", action="store_true", help="keep hours and days; needs no samples")
@@ -228,6 +243,7 @@ def build_parser() -> ArgumentParser:
 
     add = command(_load_lines)
     add("landing", metavar="LANDING")
+    add("--repair", action="store_true", help="also recompute the cells that the lines touch")
 
     add = command(_import)
     add("table", choices=_MAIN_TABLES)
@@ -237,7 +253,7 @@ def build_parser() -> ArgumentParser:
 
     add = command(_export)
     add("--since", type=_moment, help="an ISO time; by default the whole history goes")
-    add("--target", help="a path, for the formats that write files")
+    add("--target", help="the folder of snapshots, for the formats that write files")
     add("--format", default="parquet", help="any Spark data source")
     add("--option", type=_pair, action="append", default=[], help="such as header=true")
 

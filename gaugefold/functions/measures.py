@@ -5,11 +5,13 @@ divides by the number of children that a complete bucket has, so gaps pull it to
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gaugefold.functions.clock import MINUTES_PER_HOUR, as_column
+from gaugefold.schemas import MEASURES
 
 # Two measures agree if they differ by at most this share of the larger one, or of 1.
 TOLERANCE = 1e-6
@@ -51,6 +53,15 @@ def merged_measures() -> list[Column]:
     ]
 
 
+def merged_where(condition: str) -> Column:
+    """``merged_measures`` as one struct, over the cells for which an SQL condition holds."""
+    high, low, average, total = (f"if({condition}, {name}, NULL)" for name in MEASURES)
+    return F.expr(
+        f"struct(max({high}) AS max_value, -max(-{low}) AS min_value, "
+        f"sum({average}) AS avg_value, sum({total}) AS sum_value)"
+    )
+
+
 def summed(*names: str) -> list[Column]:
     """The sum of each column, under its own name."""
     return [F.expr(f"sum({name}) AS {name}") for name in names]
@@ -69,6 +80,26 @@ def agree(left: Column | str, right: Column | str) -> Column:
     return left.eqNullSafe(right) | F.coalesce(close, F.lit(False))
 
 
+def holds_more(stored: Column, before: Column, after: Column) -> Column:
+    """Whether a stored cell holds something that its sources lack, before and after a change.
+
+    Each is a struct of measures. The sign is a greater maximum, a smaller minimum or a sum of
+    greater magnitude, which a cell that merely lags behind its sources does not show. Measures that
+    are not finite prove nothing and account for nothing.
+    """
+
+    def beyond(extent: Callable[[Column], Column]) -> Column:
+        own, *sources = map(extent, (stored, before, after))
+        theirs = F.greatest(F.lit(-math.inf), *[F.when(is_finite(one), one) for one in sources])
+        return (is_finite(own) & (own > theirs) & ~agree(own, theirs)).eqNullSafe(True)
+
+    return (
+        beyond(lambda cell: cell["max_value"])
+        | beyond(lambda cell: -cell["min_value"])
+        | beyond(lambda cell: F.abs(cell["sum_value"]))
+    )
+
+
 def quotient(dividend: Column | str, divisor: Column | int) -> Column:
     """Exact integer division, cut towards zero."""
     return F.call_function("div", dividend, F.lit(divisor))

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from gaugefold.functions.clock import ONE_HOUR, tumble
 from gaugefold.functions.grains import ENCLOSING, GRAINS, HOUR, Grain, by_grain
-from gaugefold.functions.measures import highest, merged_measures, sample_measures
+from gaugefold.functions.measures import holds_more, merged_measures, merged_where, sample_measures
 from gaugefold.operators.membership import with_owner
 from gaugefold.operators.selection import minute_samples
-from gaugefold.schemas import CELL, CELL_KEY, MEASURES, PROJECT_SERIES, SERIES
+from gaugefold.schemas import CELL, CELL_KEY, PROJECT_SERIES, SERIES
+
+# A cell on its way up: as stored, recomputed, replaced by a recomputed one, or recomputed in vain.
+_KEPT, _NEW, _OLD, _HELD = range(4)
 
 
 def by_hour(samples: DataFrame, keys: Sequence[str] = SERIES) -> GroupedData:
@@ -95,36 +98,52 @@ def under_own_and_parent_keys(cells: DataFrame, parents: Iterable[Grain]) -> Dat
     return listed.where(F.isnotnull("key")).select(*others, "key.*")
 
 
-def propagate(hours: DataFrame, stored: DataFrame) -> DataFrame:
-    """The cells above new ``hours``, each computed from all its children, new or stored.
+def propagate(changed: DataFrame, stored: DataFrame, *, keep_history: bool) -> DataFrame:
+    """The cells above ``changed`` ones, each computed from all its children, new or stored.
 
     ``stored`` must hold the stored children of those cells, and may hold more. It is read once,
-    and its rows are carried along until the level that needs them.
+    and its rows are carried along until the level that needs them. Changed cells that are not
+    hours come back as well.
+
+    With ``keep_history``, it must hold the stored parents too. One that lacks children and holds
+    more than the others account for is marked ``held``, and the cells above it take it as stored.
     """
-    kept = stored.join(hours, list(CELL_KEY), "anti")
-    cells = stack([hours.withColumn("new", F.lit(True)), kept.withColumn("new", F.lit(False))])
+    replaced = changed.select(*CELL_KEY, F.lit(_OLD).alias("state"))
+    cells = stored.join(replaced, list(CELL_KEY), "left").fillna({"state": _KEPT})
+    cells = cells.unionByName(changed.withColumn("state", F.lit(_NEW)))
     for child in ENCLOSING:
-        cells = _renew_parents(cells, child)
-    return cells.where("new").select(*CELL.names)
+        cells = _renew_parents(cells, child, keep_history)
+    state = F.col("state")
+    return cells.where(state.isin(_NEW, _HELD)).select(*CELL.names, (state == _HELD).alias("held"))
 
 
-def _renew_parents(cells: DataFrame, child: Grain) -> DataFrame:
-    """Recompute the parents that have a ``new`` child of that grain, and mark them ``new`` too."""
+def _renew_parents(cells: DataFrame, child: Grain, keep_history: bool) -> DataFrame:
+    """Recompute the parents that have a new child of that grain; all other cells pass through."""
     parents = [grain for grain in GRAINS if grain.child == child]
     listed = under_own_and_parent_keys(cells, parents).where(F.col("time_period") != HOUR.tag)
-    apart = listed.selectExpr(
-        *CELL_KEY,
-        "new",
-        "new AND as_child AS renewed",
-        *[f"if(as_child, {name}, NULL) AS {name}" for name in MEASURES],
-        *[f"if(as_child, NULL, {name}) AS own_{name}" for name in MEASURES],
-    )
-    carried = ["new", "renewed", *[f"own_{name}" for name in MEASURES]]
     divisor = by_grain(lambda grain: grain.divisor("time"), parents)
-    chosen = [f"if(renewed, {name}, own_{name}) AS {name}" for name in MEASURES]
-    return (
-        apart.groupBy(*CELL_KEY)
-        .agg(*merged_measures(), *highest(*carried))
-        .withColumn("avg_value", F.col("avg_value") / divisor)
-        .selectExpr(*CELL_KEY, "new", *chosen)
+    counted = f"as_child AND state IN ({_KEPT}, {_NEW})"
+    current = f"NOT as_child AND state IN ({_KEPT}, {_NEW})"
+    met = listed.groupBy(*CELL_KEY).agg(
+        merged_where(counted).alias("after"),
+        merged_where(f"as_child AND state IN ({_KEPT}, {_OLD})").alias("before"),
+        merged_where(current).alias("own"),
+        merged_where(f"NOT as_child AND state = {_HELD}").alias("refused"),
+        F.expr(f"max(if({current}, state, NULL)) AS own_state"),
+        F.expr(f"max(if(NOT as_child AND state = {_HELD}, state, NULL)) AS refused_state"),
+        F.expr(f"bool_or(as_child AND state = {_NEW}) AS touched"),
+        F.expr(f"count_if({counted}) AS children"),
+    )
+    outlived = (F.col("children") < divisor) & holds_more(met["own"], met["before"], met["after"])
+    judged = met.withColumns(
+        {
+            "held": outlived if keep_history else F.lit(False),
+            "after": met["after"].withField("avg_value", F.col("after.avg_value") / divisor),
+        }
     )
+    versions = f"""stack(2,
+        if(touched, if(held, {_HELD}, {_NEW}), refused_state), if(touched, after, refused),
+        if(touched AND NOT held AND own_state IS NOT NULL, {_OLD}, own_state), own
+    ) AS (state, measures)"""
+    unstacked = judged.selectExpr(*CELL_KEY, versions).where("state IS NOT NULL")
+    return unstacked.select(*CELL_KEY, "state", "measures.*")

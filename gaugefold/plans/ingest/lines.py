@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gaugefold.functions.clock import instant
 from gaugefold.schemas import LONG, READING, SAMPLE_LINE, TEXT, TIME, schema
-from gaugefold.sources.landing import land_lines, read_lines
+from gaugefold.sources.landing import LINE_FEED, land_lines
 from gaugefold.sources.layout import TableSpec
 from gaugefold.sources.scratch import cached
 from gaugefold.sources.tables import LINES, Store, working_store
@@ -90,10 +90,15 @@ def quarantine_lines(store: Store, parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(*LOADED_LINES.schema.names)
 
 
-def load_lines(store: Store, landing_dir: str) -> None:
-    """Load a landing folder: valid lines go to ``loaded_lines``, others to ``refused_lines``."""
-    with cached(parse_lines(read_lines(store.spark, landing_dir))) as parsed:
-        store.table(LOADED_LINES).upsert(quarantine_lines(store, parsed).distinct())
+def as_writes(valid: DataFrame) -> DataFrame:
+    """Valid lines as writes to the sample table, where the line received last wins."""
+    return valid.withColumnsRenamed({"line_id": "write_id", "received_at": "written_at"})
+
+
+def load_lines(store: Store, *paths: str) -> DataFrame:
+    """Load landed files or folders into ``loaded_lines`` and ``refused_lines``; the valid lines."""
+    with cached(parse_lines(LINE_FEED.read(store.spark, *paths))) as parsed:
+        return store.table(LOADED_LINES).upsert(quarantine_lines(store, parsed).distinct()).rows
 
 
 def sample_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,8 +60,8 @@ def apply_writes(store: Store, writes: DataFrame) -> Written:
     return upsert_samples(store, accept_writes(store, writes))
 
 
-def ingest_minutes(store: Store, writes: DataFrame) -> Written:
-    """Upsert the minute readings of catalogued series, floored to the minute; refuse the rest.
+def accept_minutes(store: Store, writes: DataFrame) -> DataFrame:
+    """The minute readings of catalogued series, floored to the minute; the rest is quarantined.
 
     The catalogue is read afresh on every call, so a new instance needs no restart.
     """
@@ -76,8 +76,12 @@ def ingest_minutes(store: Store, writes: DataFrame) -> Written:
         F.when(F.isnull("catalogued"), "series_not_catalogued"),
     )
     judged = writes.join(catalogued, list(SERIES), "left").withColumn("reason", reason)
-    accepted = _quarantine(store, judged)
-    return upsert_samples(store, accepted.withColumn("time", tumble("time", ONE_MINUTE)))
+    return _quarantine(store, judged).withColumn("time", tumble("time", ONE_MINUTE))
+
+
+def ingest_minutes(store: Store, writes: DataFrame) -> Written:
+    """Upsert what ``accept_minutes`` lets through."""
+    return upsert_samples(store, accept_minutes(store, writes))
 
 
 def minute_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,12 @@ Only the cells that change are written, and their old keys go in the same commit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugefold.functions.grains import by_grain
+from gaugefold.functions.grains import GRAINS, by_grain
 from gaugefold.operators.latest import top_per_key
 from gaugefold.operators.membership import with_owner
+from gaugefold.operators.rollup import propagate, under_own_and_parent_keys
 from gaugefold.plans.quality.audits import average_not_nominal, nominal_samples
-from gaugefold.schemas import CELL, CELL_KEY
+from gaugefold.schemas import CELL, CELL_KEY, PROJECT_SERIES
 from gaugefold.sources.keyed_table import Written
 from gaugefold.sources.scratch import materialize
 from gaugefold.sources.tables import CELLS, PROJECTS, Store, working_store
@@ -22,20 +23,44 @@ def _arrivals(moving: DataFrame, stored: DataFrame, origin: str) -> DataFrame:
     return first_claims.join(stored, list(CELL_KEY), "anti").select(*CELL.names, origin)
 
 
-def reassign_cells(store: Store) -> DataFrame:
+def _united_parents(stored: DataFrame, misplaced: DataFrame) -> DataFrame:
+    """The cells above the hours that are due where cells of several projects land on one key.
+
+    Each such cell covers only its own project's children, so it is recomputed from those of all.
+    Where children have expired, the colliding cell with the largest sum stands for them.
+    """
+    key = list(CELL_KEY)
+    at_home = stored.join(misplaced, list(PROJECT_SERIES), "semi")
+    rivals = materialize(at_home.unionByName(misplaced, allowMissingColumns=True))
+    is_parent = F.col("time_period").isin([grain.tag for grain in GRAINS if grain.child])
+    collided = rivals.where(is_parent).groupBy(key).count().where("count > 1")
+    order = [F.when(is_parent, F.abs("sum_value")).desc(), F.asc_nulls_first("stored_project_id")]
+    merged = materialize(top_per_key(rivals, key, order, 1).select(*CELL.names))
+
+    listed = under_own_and_parent_keys(merged.withColumn("child", F.struct("*")), GRAINS[1:])
+    children = listed.where("as_child").join(collided, key, "semi").select("child.*").distinct()
+    recomputed = materialize(propagate(children, merged, keep_history=True).where("NOT held"))
+    fullest = merged.join(collided, key, "semi").join(recomputed, key, "anti")
+    return recomputed.drop("held").unionByName(fullest)
+
+
+def reassign_cells(store: Store, *, unite: bool = True) -> DataFrame:
     """Move every cell of an owned instance to its owner, and return the cells that arrived.
 
     Where several cells land on one key, the one already there stays, or else the one from the
-    smallest project; measures are never combined. ``stored_project_id`` says where an arrival came
-    from.
+    smallest project. With ``unite``, that holds for hours only, and the cells above them are
+    recomputed in the same commit. ``stored_project_id`` says where an arrival came from.
     """
-    cells = store.table(CELLS)
+    cells = store.cells()
     stored = cells.read()
     renamed = stored.withColumnRenamed("project_id", "stored_project_id")
     moved = F.col("project_id") != F.col("stored_project_id")
     misplaced = materialize(with_owner(renamed, store.read(PROJECTS)).where(moved))
-    arrivals = materialize(_arrivals(misplaced, stored, "stored_project_id"))
-    cells.upsert(arrivals, remove=misplaced.withColumn("project_id", F.col("stored_project_id")))
+    written = arrivals = materialize(_arrivals(misplaced, stored, "stored_project_id"))
+    if unite:
+        united = _united_parents(stored, misplaced)
+        written = arrivals.join(united, list(CELL_KEY), "anti").select(*CELL.names).union(united)
+    cells.upsert(written, remove=misplaced.withColumn("project_id", F.col("stored_project_id")))
     return arrivals
 
 
@@ -46,7 +71,7 @@ def clean_cells(store: Store) -> Written:
     that is free, the earliest first, and goes otherwise. An average that is not nominal is
     recomputed from the sum.
     """
-    cells = store.table(CELLS)
+    cells = store.cells()
     stored = cells.read()
     start = by_grain(lambda grain: grain.start("time"))
     is_off = F.col("time") != start
@@ -64,7 +89,7 @@ def clean_cells(store: Store) -> Written:
 def cells_reassign_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cells after the move to the current owners, each with the project it stood under."""
     store = working_store(spark, data_dir, CELLS)
-    origins = reassign_cells(store).select(*CELL_KEY, "stored_project_id")
+    origins = reassign_cells(store, unite=False).select(*CELL_KEY, "stored_project_id")
     origin = F.coalesce("stored_project_id", "project_id").alias("stored_project_id")
     return store.read(CELLS).join(origins, list(CELL_KEY), "left").select(*CELL.names, origin)
 

@@ -3,5 +3,6 @@ WITH new_owners AS (
     FROM edited_members ANTI JOIN members USING (instance_id)
     GROUP BY instance_id
 ),
-hours AS (SELECT project_id, h.* FROM sample_hours h JOIN new_owners USING (instance_id))
-FROM {{plans/maintenance/hours_with_parents.sql}}
+hours AS (SELECT project_id, h.* FROM sample_hours h JOIN new_owners USING (instance_id)),
+current_hours AS (FROM hours)
+FROM {{plans/maintenance/hours_with_history_kept.sql}}

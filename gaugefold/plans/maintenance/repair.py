@@ -2,83 +2,116 @@
 
 The hours and everything above them are committed together, so a reader never sees a repaired hour
 under a stale day, and a run that stopped is simply run again.
+
+Repairs keep history: the expired hours of a touched day are rebuilt from its samples, and a cell
+whose sources are gone for good is held back (see ``history``). With ``keep_history`` off, every
+touched cell is recomputed from whatever is left below it.
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugefold.defaults import AS_OF, LOOKBACK_DAYS
-from gaugefold.functions.clock import ONE_HOUR, TimeRange, in_any, tumble
-from gaugefold.functions.grains import DAY, ENCLOSING, HOUR, MONTH, WEEK, YEAR, by_grain
+from gaugefold.functions.clock import ONE_DAY, ONE_HOUR, TimeRange, in_any, tumble
+from gaugefold.functions.grains import DAY, ENCLOSING, HOUR, MONTH, WEEK, YEAR, Grain, by_grain
+from gaugefold.functions.measures import holds_more
 from gaugefold.operators.latest import latest_of_few, latest_per_key
 from gaugefold.operators.membership import with_owner
 from gaugefold.operators.rollup import as_cells, hour_cells, hour_totals, propagate
 from gaugefold.operators.selection import distinct_days, minute_rows, minute_samples
 from gaugefold.plans.ingest.writes import accept_writes
+from gaugefold.plans.maintenance.history import HELD_CELLS, report_held
 from gaugefold.plans.maintenance.refresh import ORPHAN_HOURS, report_orphans
 from gaugefold.plans.maintenance.retention import SAMPLE_RETENTION_DAYS
 from gaugefold.plans.maintenance.run_log import find_outages
 from gaugefold.plans.metadata.catalog import publish_snapshot
 from gaugefold.plans.quality.audits import unconfirmed_cells
-from gaugefold.schemas import PROJECT_SERIES, SERIES
+from gaugefold.schemas import CELL, CELL_KEY, MEASURES, PROJECT_SERIES, SERIES
 from gaugefold.sources.keyed_table import BatchId, KeyedTable, Written
-from gaugefold.sources.scratch import cached, materialize
+from gaugefold.sources.scratch import materialize
 from gaugefold.sources.tables import CELLS, PROJECTS, RUNS, SAMPLES, WRITES, Store, working_store
 
 
-def upsert_with_parents(
-    cells: KeyedTable, hours: DataFrame, days: Sequence[date], batch: BatchId | None = None
-) -> Written:
-    """Upsert hour cells of these ``days`` together with the days, weeks, months and years above.
-
-    A parent is recomputed from all its children, new or stored. ``hours`` is read several times.
-    """
+def _stored_around(cells: KeyedTable, hours: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The stored cells above ``hours``, which lie on these ``days``, and all their children."""
     # Stored cells are fetched by the bucket around them: the hours of a touched day, the days of
     # the one or two months that its week lies in, and the months of its year.
-    monday = WEEK.first_day("time")
-    needed = [(HOUR, "time"), (DAY, monday), (DAY, monday + 6), (MONTH, "time")]
+    monday, enclosing = WEEK.first_day("time"), {WEEK: WEEK, YEAR: YEAR, **ENCLOSING}
+    needed = [(DAY, monday), (DAY, monday + 6), *[(g, "time") for g in (HOUR, WEEK, MONTH, YEAR)]]
     buckets = [
-        F.struct(F.lit(grain.tag).alias("time_period"), ENCLOSING[grain].start(day).alias("around"))
+        F.struct(F.lit(grain.tag).alias("time_period"), enclosing[grain].start(day).alias("around"))
         for grain, day in needed
     ]
     touched_days = hours.select(*PROJECT_SERIES, DAY.start("time").alias("time")).distinct()
     touched = touched_days.select(*PROJECT_SERIES, F.inline(F.array(buckets)))
-    around = by_grain(lambda grain: ENCLOSING[grain].start("time"), ENCLOSING)
+    around = by_grain(lambda grain: enclosing[grain].start("time"))
 
     def in_touched_buckets(rows: DataFrame) -> DataFrame:
         matching = rows.withColumn("around", around).join(touched, touched.columns, "semi")
         return matching.drop("around")
 
-    stored = cells.read_grains(
-        {
-            HOUR: DAY.covering(days),
-            DAY: WEEK.covering(days) + MONTH.covering(days),
-            MONTH: YEAR.covering(days),
-        },
-        only=in_touched_buckets,
-    )
-    return cells.upsert(hours.unionByName(propagate(hours, stored)), batch=batch)
+    days_by_grain = {grain: enclosing[grain].covering(days) for grain in enclosing}
+    days_by_grain[DAY] += days_by_grain[WEEK]
+    return cells.read_grains(days_by_grain, only=in_touched_buckets)
+
+
+def upsert_with_parents(
+    cells: KeyedTable, hours: DataFrame, days: Sequence[date], batch: BatchId | None = None
+) -> Written:
+    """Upsert hour cells of these ``days`` together with the days, weeks, months and years above.
+
+    A parent is recomputed from the children that exist, so this suits only a store in which none
+    has expired. ``hours`` is read several times.
+    """
+    parents = propagate(hours, _stored_around(cells, hours, days), keep_history=False)
+    return cells.upsert(hours.unionByName(parents.drop("held")), batch=batch)
+
+
+def _expired_hours(store: Store, hours: DataFrame, stored: DataFrame) -> DataFrame:
+    """For the touched days that are stored without any of their hours, those of their samples."""
 
+    def days_of(cells: DataFrame, grain: Grain) -> DataFrame:
+        of_grain = cells.where(F.col("time_period") == grain.tag)
+        return of_grain.select(*PROJECT_SERIES, DAY.start("time").alias("time"))
 
-def repair_hours(store: Store, hours: DataFrame) -> Written:
-    """Upsert these hour cells and refresh what lies above them."""
+    bare = days_of(hours, HOUR).intersect(days_of(stored, DAY)).subtract(days_of(stored, HOUR))
+    if not (days := distinct_days(bare)):
+        return stored.limit(0)
+    samples = touched_samples(store, bare, days, ONE_DAY)
+    return materialize(hour_cells(samples, store.read(PROJECTS)))
+
+
+def repair_hours(store: Store, hours: DataFrame, *, keep_history: bool = True) -> Written:
+    """Upsert these hour cells, except those marked ``held``, and refresh what lies above them."""
+    cells = store.cells()
+    if "held" not in hours.columns:
+        hours = hours.withColumn("held", F.lit(False))
     hours = materialize(hours)
-    return upsert_with_parents(store.table(CELLS), hours, distinct_days(hours))
+    new, days = hours.where("NOT held").select(*CELL.names), distinct_days(hours)
+    if not keep_history:
+        return upsert_with_parents(cells, new, days)
+    stored = materialize(_stored_around(cells, new, days))
+    restored = _expired_hours(store, new, stored)
+    parents = materialize(propagate(new, stored.unionByName(restored), keep_history=True))
+    renewed = report_held(store, hours.unionByName(parents))
+    return cells.upsert(renewed.unionByName(restored.join(hours, list(CELL_KEY), "anti")))
 
 
-def touched_samples(store: Store, moments: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The stored minute rows of each series-hour that holds one of ``moments``, on ``days``."""
-    hour = tumble("time", ONE_HOUR).alias("hour")
-    touched = moments.select(*SERIES, hour).distinct()
+def touched_samples(
+    store: Store, moments: DataFrame, days: Sequence[date], span: timedelta = ONE_HOUR
+) -> DataFrame:
+    """The stored minute rows, on ``days``, of each series' ``span`` around one of ``moments``."""
+    start = tumble("time", span).alias("start")
+    touched = moments.select(*SERIES, start).distinct()
 
-    def in_touched_hours(rows: DataFrame) -> DataFrame:
-        matching = minute_rows(rows).select("*", hour).join(touched, touched.columns, "semi")
-        return matching.drop("hour")
+    def in_touched_spans(rows: DataFrame) -> DataFrame:
+        matching = minute_rows(rows).select("*", start).join(touched, touched.columns, "semi")
+        return matching.drop("start")
 
-    return store.all_samples(DAY.covering(days), only=in_touched_hours)
+    return store.all_samples(DAY.covering(days), only=in_touched_spans)
 
 
 def rewritten_hours(store: Store, applied: Written) -> DataFrame:
@@ -87,31 +120,55 @@ def rewritten_hours(store: Store, applied: Written) -> DataFrame:
     return as_cells(with_owner(totals, store.read(PROJECTS)), HOUR, "sample_count")
 
 
-def repair_after_upsert(store: Store, applied: Written) -> Written:
-    """Bring the cells up to date with what was just written to the sample table."""
-    with cached(rewritten_hours(store, applied).drop("sample_count")) as hours:
-        return upsert_with_parents(store.table(CELLS), hours, applied.days)
+def _mark_outlived(hours: DataFrame, earlier: DataFrame, stored: DataFrame) -> DataFrame:
+    """Mark the hours as ``held`` whose stored cell was made from samples that are gone."""
+    measures = F.struct(*MEASURES)
+    incomplete = F.col("sample_count") < HOUR.children
+    held = incomplete & holds_more(F.col("own"), F.col("before"), measures)
+    return (
+        hours.join(stored.select(*CELL_KEY, measures.alias("own")), list(CELL_KEY), "left")
+        .join(earlier.select(*SERIES, "time", measures.alias("before")), [*SERIES, "time"], "left")
+        .select(*CELL.names, held.alias("held"))
+    )
 
 
-def repair_after_writes(store: Store, writes: DataFrame) -> Written:
+def repair_after_writes(store: Store, writes: DataFrame, *, keep_history: bool = True) -> Written:
     """Bring the cells up to date with accepted writes, which may be late or corrections.
 
-    Whether the sample table already holds the writes makes no difference. An hour whose readings
-    were all wiped gets null measures.
+    An hour whose readings were all wiped gets null measures. The sample table may hold the writes
+    already. But then they hide the readings that they took back, so an hour that has outlived its
+    samples is kept only if it is known as such.
     """
-    stored = touched_samples(store, minute_rows(writes), distinct_days(writes))
-    newest = latest_per_key(minute_rows(writes), SAMPLES.key, SAMPLES.version)
-    versions = stored.unionByName(newest.select(stored.columns))
-    totals = hour_totals(latest_of_few(versions, SAMPLES.key, SAMPLES.version))
-    return repair_hours(store, as_cells(with_owner(totals, store.read(PROJECTS)), HOUR))
-
-
-def catch_up(store: Store, run_at: datetime, lookback_days: int = LOOKBACK_DAYS) -> Written:
+    days = distinct_days(writes)
+    samples = materialize(touched_samples(store, minute_rows(writes), days))
+    newest = latest_per_key(minute_rows(writes), SAMPLES.key, SAMPLES.version)[samples.columns]
+    totals = hour_totals(latest_of_few(samples.union(newest), SAMPLES.key, SAMPLES.version))
+    hours = as_cells(with_owner(totals, store.read(PROJECTS)), HOUR, "sample_count")
+    if not keep_history:
+        return repair_hours(store, hours.drop("sample_count"), keep_history=False)
+    hours, key, hour = materialize(hours), list(CELL_KEY), [*SERIES, "time"]
+    stored = store.cells().read(HOUR, DAY.covering(days), lambda own: own.join(hours, key, "semi"))
+    known = store.table(HELD_CELLS).read().where(F.col("time_period") == HOUR.tag)
+    applied = samples.intersect(newest).select(*SERIES, HOUR.start("time").alias("time"))
+    guarded = stored.join(applied.join(known, hour, "anti"), hour, "anti")
+    return repair_hours(store, _mark_outlived(hours, hour_totals(samples), guarded))
+
+
+def write_and_repair(store: Store, writes: DataFrame) -> None:
+    """Apply accepted writes to the cells of all five grains, and then to the samples."""
+    writes = materialize(latest_per_key(writes, SAMPLES.key, SAMPLES.version))
+    repair_after_writes(store, writes)
+    store.table(SAMPLES).upsert(writes)
+
+
+def catch_up(
+    store: Store, run_at: datetime, lookback_days: int = LOOKBACK_DAYS, *, keep_history: bool = True
+) -> Written:
     """Compute the past hours that no finished run closed, and the cells above them."""
     window = TimeRange(DAY.floor(run_at, back=lookback_days), HOUR.floor(run_at))
     outages = find_outages(store.read(RUNS), window)
     raw = store.all_samples([outage.days for outage in outages]).where(in_any(outages))
-    return repair_hours(store, hour_cells(raw, store.read(PROJECTS)))
+    return repair_hours(store, hour_cells(raw, store.read(PROJECTS)), keep_history=keep_history)
 
 
 def repair_stale_hours(
@@ -119,8 +176,8 @@ def repair_stale_hours(
 ) -> Written:
     """Rewrite the finished hours of the last ``days`` that the samples contradict or add.
 
-    This mends the store whatever went wrong, and writes nothing where all is well. Go back only as
-    far as the samples, stored or archived, are complete.
+    This writes nothing where all is well. Go back only as far as the samples, stored or archived,
+    are complete: they are trusted over the hours, though not over the cells above those.
     """
     window = TimeRange(DAY.floor(run_at, back=days), HOUR.floor(run_at))
     raw = store.all_samples([window.days]).where(window.holds())
@@ -142,14 +199,15 @@ def backfill_orphans(store: Store) -> Written:
 
 
 def late_write_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells, at all grains, that the pending writes cause to be rewritten."""
+    """The cells, at all grains, that the pending writes touch, from the children that exist."""
     store = working_store(spark, data_dir, CELLS)
-    return repair_after_writes(store, accept_writes(store, store.read(WRITES))).rows
+    accepted = accept_writes(store, store.read(WRITES))
+    return repair_after_writes(store, accepted, keep_history=False).rows
 
 
 def catch_up_after_stop(spark: SparkSession, data_dir: str, run_at: datetime = AS_OF) -> DataFrame:
-    """The cells, at all grains, that make up for the outages in the run log."""
-    return catch_up(working_store(spark, data_dir, CELLS), run_at).rows
+    """The cells, at all grains, of the outages in the run log, from the children that exist."""
+    return catch_up(working_store(spark, data_dir, CELLS), run_at, keep_history=False).rows
 
 
 def stale_hour_repair(spark: SparkSession, data_dir: str, run_at: datetime = AS_OF) -> DataFrame:

@@ -37,32 +37,31 @@ class Feed:
     format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession, landing_dir: str) -> DataFrame:
-        """All rows that lie in the folder or below it now."""
-        return self._load(spark.read, landing_dir)
+    def read(self, spark: SparkSession, *paths: str) -> DataFrame:
+        """All rows that lie in these files, or in and below these folders, now."""
+        return self._load(spark.read, list(map(str, paths)))
 
     def stream(
         self, spark: SparkSession, landing_dir: str, max_bytes_per_batch: int | None = None
     ) -> DataFrame:
         """The rows of the folder as a stream, in which every file appears once."""
-        return self._load(_batchwise(spark, max_bytes_per_batch), landing_dir)
+        return self._load(_batchwise(spark, max_bytes_per_batch), str(landing_dir))
 
-    def stream_stored(self, spark: SparkSession, path: str) -> DataFrame:
+    def stream_stored(self, spark: SparkSession, path: str, min_batches: int = 1) -> DataFrame:
         """The rows of the feed's table as a stream, from its Parquet file or folder."""
         parent, _, name = path.rpartition("/")
         # Spark streams a folder or a pattern, so a single file is named by a pattern.
         source = f"{parent}/{{{name}}}" if Folder(spark, parent).is_file(name) else path
-        max_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        share = max(Folder(spark, path).size() // min_batches, 1)
+        max_bytes = min(share, BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
         return _batchwise(spark, max_bytes).schema(self.schema).parquet(source)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer of files in this feed's format."""
         return rows.write.format(self.format).options(**self.options)
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, landing_dir: str) -> DataFrame:
-        return reader.load(
-            str(landing_dir), self.format, self.schema, recursiveFileLookup=True, **self.options
-        )
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
+        return reader.load(path, self.format, self.schema, recursiveFileLookup=True, **self.options)
 
 
 def _batchwise(spark: SparkSession, max_bytes: int | None) -> DataStreamReader:
@@ -83,11 +82,6 @@ LINE_FEED = Feed(
 )
 
 
-def read_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The wrapped lines of a landing folder."""
-    return LINE_FEED.read(spark, landing_dir)
-
-
 def land_lines(lines: DataFrame) -> str:
     """Put stored lines into a new landing folder, to load them again, and return its path."""
     landing_dir = f"{new_folder(lines.sparkSession, 'landing', temporary=True)}/lines"

@@ -1,21 +1,22 @@
 """Hour cells, and the grains above them, from a stream of samples that each arrive once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugefold.functions.measures import merged_measures
 from gaugefold.operators.rollup import hour_cells
-from gaugefold.plans.maintenance.repair import upsert_with_parents
-from gaugefold.schemas import CELL, CELL_KEY
+from gaugefold.plans.maintenance.repair import upsert_with_parents, write_and_repair
+from gaugefold.schemas import CELL, CELL_KEY, LONG
 from gaugefold.sources.keyed_table import BatchId, Written
 from gaugefold.sources.landing import SAMPLE_FEED
 from gaugefold.sources.layout import TableSpec
-from gaugefold.sources.tables import CELLS, PROJECTS, Store, working_store
+from gaugefold.sources.tables import CELLS, PROJECTS, SAMPLES, Store, working_store
 from gaugefold.streaming.job import StreamJob
 from gaugefold.streaming.replay import replay
 from gaugefold.streaming.state import accumulate
 
 LIVE_HOURS = TableSpec("live_hours", CELL, CELL_KEY, time="time")
-# A streamed hour replaces the stored cell instead of adding to it, so the cascade tallies apart.
+# A replayed hour replaces the stored cell instead of adding to it, so the replay tallies apart.
 CASCADE_HOURS = TableSpec("cascade_hours", CELL, CELL_KEY, time="time")
 
 
@@ -33,25 +34,34 @@ def update_hours(store: Store, samples: DataFrame, batch: BatchId) -> None:
     _add_to_hours(store, LIVE_HOURS, samples, batch)
 
 
-def update_hierarchy(store: Store, samples: DataFrame, batch: BatchId) -> None:
-    """Upsert the hours that a batch touches into the cell table, and refresh all above them."""
+def update_hierarchy(store: Store, samples: DataFrame, _: BatchId) -> None:
+    """Store a batch's samples, and recompute the hours that they join and all above those."""
+    write_and_repair(store, samples.withColumn("write_id", F.lit(None).cast(LONG)))
+
+
+def rebuild_hierarchy(store: Store, samples: DataFrame, batch: BatchId) -> None:
+    """Replace the touched hours by their streamed samples alone, and recompute all above them.
+
+    This needs no sample table, but is right only for a feed that replays all samples.
+    """
     hours = _add_to_hours(store, CASCADE_HOURS, samples, batch)
     upsert_with_parents(store.table(CELLS), hours.rows, hours.days, batch)
 
 
 HOUR_ROLLUP = StreamJob("hour_rollup", (SAMPLE_FEED,), update_hours)
-CASCADE = StreamJob("cascade", (SAMPLE_FEED,), update_hierarchy, continues=(CELLS,))
+CASCADE = StreamJob("cascade", (SAMPLE_FEED,), update_hierarchy, continues=(SAMPLES, CELLS))
+CASCADE_REPLAY = StreamJob("cascade_replay", (SAMPLE_FEED,), rebuild_hierarchy, continues=(CELLS,))
 
 
 def stream_hour_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour cells after all samples were streamed into an empty store."""
     store = working_store(spark, data_dir)
-    replay(HOUR_ROLLUP, store, in_order=[SAMPLE_FEED])
+    replay(HOUR_ROLLUP, store, min_batches=3)
     return store.table(LIVE_HOURS).read()
 
 
 def stream_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cells of the five grains after all samples were streamed into the existing store."""
     store = working_store(spark, data_dir, CELLS)
-    replay(CASCADE, store)
+    replay(CASCADE_REPLAY, store)
     return store.read(CELLS)

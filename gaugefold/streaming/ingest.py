@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugefold.plans.ingest.lines import parse_lines, quarantine_lines
-from gaugefold.plans.ingest.writes import apply_writes, ingest_minutes, upsert_samples
-from gaugefold.plans.maintenance.repair import repair_after_upsert, rewritten_hours
+from gaugefold.plans.ingest.lines import as_writes, parse_lines, quarantine_lines
+from gaugefold.plans.ingest.writes import (
+    accept_writes,
+    apply_writes,
+    ingest_minutes,
+    upsert_samples,
+)
+from gaugefold.plans.maintenance.repair import rewritten_hours, write_and_repair
 from gaugefold.schemas import CELL, CELL_KEY, SAMPLE
 from gaugefold.sources.keyed_table import BatchId
 from gaugefold.sources.landing import LINE_FEED, WRITE_FEED
@@ -25,7 +30,7 @@ def ingest_catalogued(store: Store, writes: DataFrame, _: BatchId) -> None:
 
 def apply_and_repair(store: Store, writes: DataFrame, _: BatchId) -> None:
     """Apply a batch of writes, and recompute the cells of all five grains that they touch."""
-    repair_after_upsert(store, apply_writes(store, writes))
+    write_and_repair(store, accept_writes(store, writes))
 
 
 def correct_hours(store: Store, writes: DataFrame, batch: BatchId) -> None:
@@ -44,9 +49,7 @@ def correct_hours(store: Store, writes: DataFrame, batch: BatchId) -> None:
 def ingest_lines(store: Store, lines: DataFrame, _: BatchId) -> None:
     """Quarantine a batch's invalid lines and upsert the others; the line received last wins."""
     with cached(parse_lines(lines)) as parsed:
-        valid = quarantine_lines(store, parsed)
-        as_writes = {"line_id": "write_id", "received_at": "written_at"}
-        upsert_samples(store, valid.withColumnsRenamed(as_writes))
+        upsert_samples(store, as_writes(quarantine_lines(store, parsed)))
 
 
 MINUTE_INGEST = StreamJob("minute_ingest", (WRITE_FEED,), ingest_catalogued, continues=(SAMPLES,))
@@ -81,5 +84,5 @@ def stream_corrected_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample table after all of the agents' lines were streamed into an empty one."""
     store = working_store(spark, data_dir)
-    replay(LINES_INGEST, store, in_order=[LINE_FEED])
+    replay(LINES_INGEST, store, min_batches=3)
     return store.table(SAMPLES).read().select(*SAMPLE.names)

@@ -15,6 +15,7 @@ from gaugefold.functions.measures import merged_measures, sample_measures, summe
 from gaugefold.operators.membership import with_owner
 from gaugefold.operators.rollup import as_cells, by_hour
 from gaugefold.operators.selection import minute_samples
+from gaugefold.plans.maintenance.repair import write_and_repair
 from gaugefold.schemas import (
     CELL,
     CELL_KEY,
@@ -30,7 +31,7 @@ from gaugefold.sources.keyed_table import BatchId
 from gaugefold.sources.landing import SAMPLE_FEED
 from gaugefold.sources.layout import TableSpec
 from gaugefold.sources.scratch import cached
-from gaugefold.sources.tables import PROJECTS, Store, working_store
+from gaugefold.sources.tables import PROJECTS, SAMPLES, Store, working_store
 from gaugefold.streaming.job import StreamJob
 from gaugefold.streaming.replay import replay
 from gaugefold.streaming.state import accumulate
@@ -72,15 +73,26 @@ def route_samples(store: Store, rows: DataFrame, batch: BatchId) -> None:
     )
 
 
+def backfill_late_samples(store: Store) -> None:
+    """Move the samples that were set aside into the sample table, and repair their cells."""
+    aside = store.table(LATE_SAMPLES)
+    if not (late := aside.read()).isEmpty():
+        store.adopt(SAMPLES)
+        write_and_repair(store, late.withColumn("write_id", F.lit(None).cast(LONG)))
+        aside.remove(late)
+
+
 def open_hour_totals(rows: DataFrame) -> DataFrame:
     """A streaming aggregate of the timely samples whose state holds the open hours only.
 
     Samples dated too far ahead are left out, or one wrong clock would close every hour. Provided
-    that files land in order of ``written_at``, the watermark then drops nothing else.
+    that files land in order of ``written_at``, the watermark then drops nothing else. Each batch's
+    progress counts both kinds under the observed metrics ``left_out``.
     """
     ahead = F.col("time") > F.col("written_at") + F.lit(CLOCK_TOLERANCE)
     return (
         minute_samples(rows)
+        .observe("left_out", F.count_if(_is_late()).alias("late"), F.count_if(ahead).alias("ahead"))
         .where(~_is_late() & ~ahead)
         .withColumn("event_time", with_zone("time"))
         .withWatermark("event_time", f"{(LAG + CLOCK_TOLERANCE) // ONE_SECOND} seconds")

@@ -5,9 +5,9 @@ project are kept with a null ``project_id`` until an owner appears.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugefold.functions.measures import merged_measures
+from gaugefold.operators.joins import look_up
 from gaugefold.operators.latest import latest_per_key
 from gaugefold.operators.membership import current_memberships, membership_edits, owners
 from gaugefold.operators.rollup import hour_totals
@@ -25,7 +25,7 @@ from gaugefold.schemas import (
 from gaugefold.sources.keyed_table import BatchId, KeyedTable
 from gaugefold.sources.landing import CHANGE_FEED, SAMPLE_FEED
 from gaugefold.sources.layout import TableSpec
-from gaugefold.sources.scratch import cached
+from gaugefold.sources.scratch import materialize
 from gaugefold.sources.tables import PROJECTS, Store, working_store
 from gaugefold.streaming.job import StreamJob
 from gaugefold.streaming.replay import replay
@@ -44,33 +44,40 @@ OWNED_HOURS = TableSpec(
     time="time",
 )
 
+_INSTANCE = ["instance_id"]
 
-def _restate(hours: KeyedTable, edited: DataFrame, owner_of: DataFrame) -> None:
-    """Move the stored hours of edited instances whose owner is no longer the stored one."""
-    stored = hours.read(only=lambda rows: rows.join(edited, "instance_id", "semi"))
-    hours.upsert(
-        stored.withColumnRenamed("project_id", "stored_project_id")
-        .join(owner_of, "instance_id", "left")
-        .where(~F.col("project_id").eqNullSafe(F.col("stored_project_id")))
-    )
+
+def _restate(hours: KeyedTable, moved: DataFrame, owner_of: DataFrame) -> None:
+    """Put the stored hours of the ``moved`` instances under their new owner, or under none."""
+    stored = hours.read(only=lambda rows: look_up(rows, moved, _INSTANCE, "semi"))
+    hours.upsert(look_up(stored.drop("project_id"), owner_of, _INSTANCE, "left"))
 
 
 def follow_membership(store: Store, rows: DataFrame, batch: BatchId) -> None:
-    """Take up a batch's edits, restate the hours that they affect, and add the batch's samples."""
+    """Take up a batch's edits, restate the hours whose owner they change, and add its samples.
+
+    The edits are stored after the restated hours, so a batch that is run again still sees which
+    owners change. Stored hours are left unread unless one does.
+    """
     edits, hours = store.table(LAST_EDITS), store.table(OWNED_HOURS)
-    edited = edits.upsert(
-        latest_per_key(membership_edits(rows), LAST_EDITS.key, LAST_EDITS.version), batch=batch
-    )
-    members = current_memberships(store.delivered(PROJECTS), edits.read())
-    with cached(owners(members).drop("project_count")) as owner_of:
-        if not edited.is_empty and hours.exists():
-            _restate(hours, edited.rows, owner_of)
-
-        def merge(parts: DataFrame) -> DataFrame:
-            totals = parts.groupBy(*OWNED_HOURS.key).agg(*merged_measures())
-            return totals.join(owner_of, "instance_id", "left")
-
-        accumulate(hours, hour_totals(minute_samples(rows)).drop("sample_count"), merge, batch)
+
+    def owners_after(applied: DataFrame) -> DataFrame:
+        return owners(current_memberships(store.delivered(PROJECTS), applied)).drop("project_count")
+
+    known, fresh = edits.read(), membership_edits(rows)
+    owner_of = materialize(owners_after(known.unionByName(fresh)))
+    if hours.exists():
+        both = owners_after(known).toDF("instance_id", "former").join(owner_of, _INSTANCE, "full")
+        moved = materialize(both.where("NOT former <=> project_id").select(_INSTANCE))
+        if not moved.isEmpty():
+            _restate(hours, moved, owner_of)
+    edits.upsert(latest_per_key(fresh, LAST_EDITS.key, LAST_EDITS.version), batch=batch)
+
+    def merge(parts: DataFrame) -> DataFrame:
+        totals = parts.groupBy(*OWNED_HOURS.key).agg(*merged_measures())
+        return look_up(totals, owner_of, _INSTANCE, "left")
+
+    accumulate(hours, hour_totals(minute_samples(rows)).drop("sample_count"), merge, batch)
 
 
 METADATA_REFRESH = StreamJob("metadata_refresh", (SAMPLE_FEED, CHANGE_FEED), follow_membership)

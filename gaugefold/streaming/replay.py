@@ -2,36 +2,44 @@
 
 from collections.abc import Collection
 from datetime import timedelta
+from math import ceil
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugefold.functions.clock import ONE_MINUTE, ticks
+from gaugefold.functions.measures import quotient
+from gaugefold.operators.joins import broadcast_if_few
 from gaugefold.sources.files import Folder
 from gaugefold.sources.landing import Feed
 from gaugefold.sources.scratch import new_folder
 from gaugefold.sources.tables import Store
 from gaugefold.streaming.job import StreamJob
 
-DROPS = 3
+# A table that is copied lands in at least so many drops, of at most so many rows per core.
+MIN_DROPS = 3
+DROP_ROWS_PER_CORE = 5_000_000
 
 
 def replay(
-    job: StreamJob, store: Store, in_order: Collection[Feed] = (), drops: int = DROPS
+    job: StreamJob, store: Store, in_order: Collection[Feed] = (), min_batches: int = 1
 ) -> None:
     """Stream the delivered table of each of the job's feeds into ``store``, which is new to it.
 
-    A table's files are read where they lie, as many per batch as the cluster takes at once. For
-    the feeds named ``in_order``, and for tables that are not plain files, the rows are copied into
-    ``drops`` parts by their time of arrival instead, which land one by one while the job runs.
+    A table's files are read where they lie, as many per batch as the cluster takes at once. Its
+    rows are copied into drops by their time of arrival instead if its feed is named ``in_order``,
+    if it is not plain files, or if it has fewer files than ``min_batches``. The drops land one by
+    one while the job runs. Either way, a larger table means more batches and not larger ones.
     """
-    streams, copies = [], []
+    streams, copies, drops = [], [], 0
     for feed in job.feeds:
-        path = None if feed in in_order else store.delivered_path(feed.table)
-        if path:
-            streams.append(feed.stream_stored(store.spark, path))
+        rows, path = store.delivered(feed.table), store.delivered_path(feed.table)
+        if path and feed not in in_order and len(rows.inputFiles()) >= min_batches:
+            streams.append(feed.stream_stored(store.spark, path, min_batches))
         else:
-            copies.append(_cut_into_drops(feed, store.delivered(feed.table), drops))
+            copies.append(Folder(store.spark, new_folder(store.spark, "replay", temporary=True)))
+            drops = max(drops, _cut_into_drops(feed, rows, copies[-1]))
             streams.append(feed.stream(store.spark, copies[-1].make("landing")))
 
     _land(copies, 0)
@@ -45,17 +53,23 @@ def replay(
         query.stop()
 
 
-def _cut_into_drops(feed: Feed, rows: DataFrame, drops: int) -> Folder:
-    """Write ``rows`` to a new folder as drops of about equal size, each later than the last."""
-    spark, minute = rows.sparkSession, ticks(feed.arrival, ONE_MINUTE)
-    shares = [number / drops for number in range(drops)]
-    minutes = rows.groupBy(minute.alias("minute")).count()
-    starts = minutes.agg(F.percentile("minute", shares, F.col("count"))).first()[0] or []
-    drop = sum(((minute > start).cast("int") for start in starts[1:]), F.lit(0))
-    folder = Folder(spark, new_folder(spark, "replay", temporary=True))
-    dealt = rows.select(*feed.schema.names, drop.alias("drop"))
+def _cut_into_drops(feed: Feed, rows: DataFrame, folder: Folder) -> int:
+    """Write ``rows`` as drops of about equal size, each no earlier than the last; their number.
+
+    One count is collected for each minute of arrival. The rows of a minute are taken in the order
+    of their hashes, so that even a bulk load of one instant is cut.
+    """
+    spark = rows.sparkSession
+    timed = rows.withColumn("minute", F.zeroifnull(ticks(feed.arrival, ONE_MINUTE)))
+    counts = timed.groupBy("minute").count().toArrow().sort_by("minute")
+    total = pc.sum(counts["count"]).as_py() or 1
+    drops = max(MIN_DROPS, ceil(total / DROP_ROWS_PER_CORE / spark.sparkContext.defaultParallelism))
+    ends = spark.createDataFrame(counts.append_column("end", pc.cumulative_sum(counts["count"])))
+    position = F.col("end") - 1 - F.pmod(F.xxhash64(*feed.table.key), "count")
+    placed = timed.join(broadcast_if_few(ends, counts.num_rows), "minute")
+    dealt = placed.select(*feed.schema.names, quotient(position * drops, total).alias("drop"))
     feed.writer(dealt).partitionBy("drop").save(folder / "waiting")
-    return folder
+    return drops
 
 
 def _land(copies: Collection[Folder], number: int) -> None:

@@ -1,13 +1,13 @@
 """Merging a micro-batch into the stored rows that it touches, exactly once."""
 
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugefold.functions.clock import day_of
-from gaugefold.functions.grains import DAY
+from gaugefold.functions.clock import any_of, instant
+from gaugefold.functions.grains import DAY, MONTH
 from gaugefold.operators.selection import distinct_days
 from gaugefold.operators.spans import merge_spans
 from gaugefold.sources.keyed_table import BatchId, KeyedTable, Written
@@ -32,6 +32,30 @@ def accumulate(
         return table.upsert(merge(parts), batch=batch)
 
 
+def spans_near(table: KeyedTable, pieces: DataFrame, max_pause: timedelta) -> DataFrame:
+    """The stored spans that the pieces of their key may touch, picked before layers are merged.
+
+    The scan is narrowed month by month, so a piece with a wrong clock adds its own month and not
+    all the time since. The versions of a span only grow, so its latest never drops out alone.
+    """
+    keys, pause = list(table.spec.key[:-1]), F.lit(max_pause)
+    since = F.greatest(F.min("first_time") - pause, instant(datetime.min)).alias("since")
+    until = F.least(F.max("last_time") + pause, instant(datetime.max)).alias("until")
+    months = pieces.groupBy(MONTH.first_day("first_time")).agg(since, until).toArrow().to_pylist()
+    by_key = pieces.groupBy(keys).agg(since, until)
+
+    def touches(first: Column, last: Column) -> Column:
+        return (F.col("last_time") >= first) & (F.col("first_time") <= last)
+
+    def near(rows: DataFrame) -> DataFrame:
+        in_months = any_of([touches(instant(m["since"]), instant(m["until"])) for m in months])
+        bounded = rows.where(in_months).join(by_key, keys)
+        return bounded.where(touches(F.col("since"), F.col("until"))).select(rows.columns)
+
+    first_day = min((month["since"].date() for month in months), default=date.max)
+    return table.read(days=[(first_day, date.max)], only=near)
+
+
 def absorb_spans(
     table: KeyedTable,
     pieces: DataFrame,
@@ -41,21 +65,14 @@ def absorb_spans(
 ) -> Written:
     """Unite a batch's spans with the stored ones near them; a late piece may bridge two.
 
-    The table's key ends in ``last_time`` and is sliced by it, so spans that ended before the batch
-    are not read. A span that grows or is swallowed loses its old row in the same commit.
+    The table's key ends in ``last_time``. A span that grows or is swallowed loses its old row in
+    the same commit.
     """
-    keys, pause = list(table.spec.key[:-1]), F.lit(max_pause)
+    keys = list(table.spec.key[:-1])
     if not table.exists():
         return table.upsert(merge_spans(pieces, keys, max_pause, aggregates), batch=batch)
     with cached(pieces):
-        since, until = F.min("first_time") - pause, F.max("last_time") + pause
-        first_day = pieces.agg(day_of(since)).first()[0] or date.max
-        near = (
-            table.read(days=[(first_day, date.max)])
-            .join(pieces.groupBy(keys).agg(since.alias("since"), until.alias("until")), keys)
-            .where((F.col("last_time") >= F.col("since")) & (F.col("first_time") <= F.col("until")))
-            .select(pieces.columns)
-        )
+        near = spans_near(table, pieces, max_pause).select(pieces.columns)
         with cached(merge_spans(near.unionByName(pieces), keys, max_pause, aggregates)) as spans:
             outgrown = near.join(spans, list(table.spec.key), "anti")
             return table.upsert(spans, remove=outgrown, batch=batch)

@@ -1,16 +1,20 @@
 """A store's life from the command line."""
 
+import json
 import re
 from pathlib import Path
 
 import pytest
 
 from gaugefold.cli import build_parser, main
+from gaugefold.plans.ingest.lines import LOADED_LINES
 from gaugefold.plans.maintenance.backfill import build_hierarchy
-from gaugefold.schemas import ID_LIST, LONG, SAMPLE, TEXT, WRITE, schema
-from gaugefold.sources.tables import CELLS, PROJECTS, RUNS, SAMPLES
+from gaugefold.schemas import ID_LIST, LONG, SAMPLE, SAMPLE_LINE, TEXT, WRITE, schema
+from gaugefold.sources.foreign import conform
+from gaugefold.sources.landing import land_lines
+from gaugefold.sources.tables import CELLS, PROJECTS, RUNS, SAMPLES, Store, WrongCalendar
 from gaugefold.streaming.monitors import SESSIONS
-from tests.builders import NAN, cell, sample, write_file
+from tests.builders import NAN, at, cell, frame, sample, write_file
 from tests.compare import assert_same_rows
 
 LAB = [(1, "lab", [1])]
@@ -51,6 +55,47 @@ def test_import_cycle_outage_late_write_and_expiry(run, new_store, tmp_path, cap
     assert_same_rows(store.read(CELLS), complete.where("time_period <> '1h' OR day(time) = 2"))
 
 
+def test_the_whole_schedule_ends_with_the_cells_of_a_rebuild(spark, run, tmp_path, capsys):
+    store, target = Store(spark, tmp_path / "store with blank"), tmp_path / "exported"
+    folder, now = Path(store.path), ("--run-at", "2025-01-02T10:20")
+    samples = [sample(f"2025-01-02 09:{n}0", 10.0**n) for n in range(3)]
+    write_file(folder / "projects.parquet", PROJECTS.schema, LAB)
+    write_file(folder / "raw_data.parquet" / "0.parquet", SAMPLE, samples[:1])
+    run("cycle", folder, *now)
+    run("expire", folder, *now)
+    write_file(folder / "raw_data.parquet" / "1.parquet", SAMPLE, samples[1:2])
+    reading = {"instanceId": 1, "parameterId": 1, "timePeriod": "1m", "value": 100}
+    line = json.dumps({**reading, "time": "2025-01-02T09:20:00.000Z"})
+    landing = land_lines(frame(spark, SAMPLE_LINE, [(1, at("2025-01-02 09:20"), line)]))
+    for _ in range(2):
+        run("load-lines", folder, landing)
+        run("cycle", folder, *now)
+    assert store.table(LOADED_LINES).version() == 1
+    for _ in range(2):
+        run("export", folder, "--target", target)
+    assert len(set(capsys.readouterr().out.splitlines())) == 1
+    exported = conform(spark.read.parquet(str(target)), CELLS)
+    assert_same_rows(exported, build_hierarchy(frame(spark, SAMPLE, samples), store.read(PROJECTS)))
+
+
+def test_no_job_on_another_calendar_can_touch_a_local_store(run, new_store, tmp_path):
+    store = new_store(raw_data=[sample("2025-01-02 09:30", 10.0)], projects=LAB)
+    cycle = ("cycle", store.path, "--run-at", "2025-01-02T10:20")
+    run(*cycle, "--zone", "+03:00")
+    version = store.table(CELLS).version()
+    write_file(tmp_path / "0.parquet", WRITE, [(1, *sample("2025-01-02 09:31", 1.0))])
+    others = [(name, store.path) for name in ("rebuild", "repair", "expire", "clean", "reassign")]
+    others += [("ingest", store.path, tmp_path, "--repair"), (*cycle, "--zone", "UTC")]
+    for command in others:
+        with pytest.raises(WrongCalendar):
+            run(*command)
+    assert store.table(CELLS).version() == version
+    run("ingest", store.path, tmp_path)
+    run(*cycle)
+    assert_same_rows(store.read(CELLS).select("sum_value"), [(11.0,)] * 5)
+    assert store.read(CELLS).where("hour(time) = 21").count() == 4
+
+
 def test_one_task_with_a_lag_continues_the_delivered_cells(run, new_store):
     hour = cell("2024-12-26 00:00", "1h", 9.0, 1.0, 24.0, 1440.0)
     store = new_store(aggregated_data=[hour])

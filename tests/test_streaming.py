@@ -1,5 +1,6 @@
 """Streams end in the same tables whatever the order of arrival, the batch cuts and the restarts."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import count
@@ -18,8 +19,9 @@ from gaugefold.sources.landing import CHANGE_FEED, LINE_FEED, SAMPLE_FEED, WRITE
 from gaugefold.sources.tables import CELLS, SAMPLES, Store, working_store
 from gaugefold.streaming import hours, ingest, lateness, monitors, ownership
 from gaugefold.streaming.replay import replay
+from gaugefold.streaming.state import spans_near
 from tests.builders import at, cell, frame, sample, write_file
-from tests.compare import assert_same_rows, run_sql, select
+from tests.compare import assert_same_rows, plan_of, run_sql, select
 from tests.odd_tables import odd_tables
 
 TABLE_OF_FEED = [
@@ -33,7 +35,7 @@ JOBS = {
     job.name: (job, table, query)
     for job, table, query in [
         (hours.HOUR_ROLLUP, hours.LIVE_HOURS, hours.stream_hour_rollup),
-        (hours.CASCADE, CELLS, hours.stream_cascade),
+        (hours.CASCADE_REPLAY, CELLS, hours.stream_cascade),
         (ingest.MINUTE_INGEST, SAMPLES, ingest.stream_minute_ingest),
         (ingest.WRITE_REPAIR, CELLS, ingest.stream_write_repair),
         (ingest.CORRECTIONS, ingest.CORRECTED_HOURS, ingest.stream_corrected_hours),
@@ -116,18 +118,55 @@ def minutes(*numbers, value=95.0):
     return [sample(at("2024-12-31 23:55") + timedelta(minutes=n), value) for n in numbers]
 
 
-def test_a_stop_between_the_two_commits_of_a_batch_doubles_nothing(
-    new_store, deliver, stop_at_commit
+@pytest.mark.parametrize(
+    ("job", "commit", "meanwhile"),
+    [(hours.CASCADE_REPLAY, 2, 6.0), (hours.CASCADE, 2, 6.0), (hours.CASCADE, 3, 9.0)],
+)
+def test_a_stop_between_the_commits_of_a_batch_doubles_nothing(
+    new_store, deliver, stop_at_commit, job, commit, meanwhile
 ):
     store = new_store(projects=[(1, "lab", [1])])
-    deliver(hours.CASCADE, store, minutes(5, value=6.0))
-    with stop_at_commit(2):
-        deliver(hours.CASCADE, store, minutes(6, value=3.0))
-    assert_same_rows(store.read(CELLS).select("sum_value"), [(6.0,)] * 5)
-    deliver(hours.CASCADE, store, minutes(7, value=1.0))
+    deliver(job, store, minutes(5, value=6.0))
+    with stop_at_commit(commit):
+        deliver(job, store, minutes(6, value=3.0))
+    assert_same_rows(store.read(CELLS).select("sum_value"), [(meanwhile,)] * 5)
+    deliver(job, store, minutes(7, value=1.0))
     assert_same_rows(store.read(CELLS).select("sum_value"), [(10.0,)] * 5)
 
 
+def test_samples_that_were_set_aside_as_late_reach_their_cells(new_store, deliver):
+    store = new_store(raw_data=[sample("2025-01-02 01:00", 6.0)], projects=[(1, "lab", [1])])
+    deliver(lateness.LATE_ROUTING, store, [sample("2025-01-02 01:01", 3.0, written="2025-01-03")])
+    lateness.backfill_late_samples(store)
+    assert_same_rows(store.read(CELLS).select("sum_value"), [(9.0,)] * 5)
+    assert store.read(lateness.LATE_SAMPLES).isEmpty()
+
+
+def test_one_wrong_clock_does_not_fetch_the_sessions_since(spark, new_store):
+    def span(time):
+        return 1, at(time), at(time), 1
+
+    sessions, columns = new_store().table(monitors.SESSIONS), monitors.SESSIONS.schema
+    history = [span(f"2024-{month:02}-10") for month in range(1, 13)]
+    for _ in range(2):
+        sessions.upsert(frame(spark, columns, history))
+    pieces = frame(spark, columns, [span("2024-01-10 00:01"), span("2024-12-10 00:01")])
+    near = spans_near(sessions, pieces, monitors.HEARTBEAT_PAUSE)
+    assert_same_rows(near, [history[0], history[-1]])
+    assert re.search(r"(?s)Window.*Join.*FileScan[^\n]*PushedFilters: \[[^\n]*Or\(", plan_of(near))
+
+
+def test_stored_hours_are_restated_only_if_an_owner_changes(new_store, deliver, monkeypatch):
+    store, job, restated = new_store(projects=[(5, "lab", [1, 2])]), ownership.METADATA_REFRESH, []
+    monkeypatch.setattr(ownership, "_restate", lambda _, ids, __: restated.extend(ids.collect()))
+    deliver(job, store, minutes(0), [])
+    no_change = [(1, 7, 1, "add", at("2025-01-01")), (2, 5, 2, "add", at("2025-01-01"))]
+    deliver(job, store, [], no_change)
+    assert not restated
+    deliver(job, store, [], [(3, 5, 1, "remove", at("2025-01-02"))])
+    assert restated == [(1,)]
+
+
 def test_a_correction_lowers_a_maximum_and_a_wipe_removes_the_cell(new_store, deliver):
     store = new_store(projects=[(1, "lab", [1])])
     times = ("2025-01-02 09:10", "2025-01-02 10:10")
@@ -191,17 +230,20 @@ def test_the_watermark_bounds_the_state_and_ignores_wrong_clocks(new_store, tmp_
     assert_same_rows(totals, [(6.0,)] * 5 + [(9.0,)])
 
 
-@pytest.mark.parametrize(("kept_as", "batches"), [("files", 4), ("maintained", 3)])
+@pytest.mark.parametrize(("kept_as", "batches"), [("files", 4), ("maintained", 3), ("large", 6)])
 def test_a_replay_takes_several_batches_however_the_table_is_kept(
     spark, tmp_path, monkeypatch, kept_as, batches
 ):
     for number in range(4):
         rows = minutes(*range(number, 12, 4))
         write_file(tmp_path / "raw_data.parquet" / f"{number}.parquet", SAMPLE, rows)
-    if kept_as == "maintained":
-        Store(spark, tmp_path).adopt(SAMPLES)
-    else:
+    if kept_as == "files":
         monkeypatch.setattr(landing, "BATCH_BYTES_PER_CORE", 1)
+    else:
+        Store(spark, tmp_path).adopt(SAMPLES)
+    if kept_as == "large":
+        two_rows = 2.001 / spark.sparkContext.defaultParallelism
+        monkeypatch.setattr("gaugefold.streaming.replay.DROP_ROWS_PER_CORE", two_rows)
     store, job = working_store(spark, tmp_path), monitors.UPTIME_SESSIONS
     replay(job, store)
     assert len(list(Path(store.path, "_streams", job.name, "commits").glob("[0-9]"))) == batches
