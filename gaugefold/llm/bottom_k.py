@@ -64,7 +64,8 @@ class Resemblance:
         own_before = np.cumsum(~shared) - ~shared
         union_ranks = ranks + own_before - np.repeat(own_before[starts], sizes)
         union_sizes = len(one[:size]) + np.add.reduceat(~shared, starts)
-        return np.add.reduceat(shared & (union_ranks < size), starts) / np.minimum(union_sizes, size)
+        in_sketch = np.add.reduceat(shared & (union_ranks < size), starts)
+        return in_sketch / np.minimum(union_sizes, size)
 
     def links(self, one: np.ndarray, others: Sequence[np.ndarray]) -> np.ndarray:
         """Which other sets pass the estimate, and then the exact test on the full sets."""

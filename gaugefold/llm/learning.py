@@ -66,7 +66,8 @@ class Calibration:
 
         def loss(weights: np.ndarray) -> float:
             logits = design @ weights
-            return np.sum(np.logaddexp(0, logits) - targets * logits) + ridge / 2 * weights @ weights
+            penalty = ridge / 2 * weights @ weights
+            return np.sum(np.logaddexp(0, logits) - targets * logits) + penalty
 
         weights = np.zeros(design.shape[1])
         while True:

@@ -205,6 +205,6 @@ def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilari
 def drop_duplicate_lines(
     docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
 ) -> DataFrame:
-    """The rows with all columns and the text of ``deduplicate_lines``, unless all its lines went."""
+    """Each row with all columns and the text of ``deduplicate_lines``, unless no line is left."""
     emptied = (F.col("n_lines") > 0) & (F.size("removed_lines") == F.col("n_lines"))
     return _rewritten(docs, similarity).where(~emptied).select("row.*")

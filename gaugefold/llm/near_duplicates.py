@@ -68,7 +68,8 @@ def _suspects(docs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
             F.slice(F.col("shared")["value"], 1, n_posted).alias("posted"),
         )
     )
-    texts = docs.select(identity(), text_bytes()).join(staged(wanted), "doc").dropDuplicates(["doc"])
+    texts = docs.select(identity(), text_bytes()).join(staged(wanted), "doc")
+    texts = texts.dropDuplicates(["doc"])
     return staged(map_data(texts, lambda data: (rule.shingles(data),), "shingles array<long>"))
 
 

@@ -148,7 +148,7 @@ def sketch_ratios(measures: DataFrame, rules: QualityRules = QualityRules()) ->
 
 
 def fences(sketches: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """For each ``kind``, a language and a source, ``fences`` maps ratios to ``low`` and ``high``."""
+    """For each ``kind``, a language and a source, the ``low`` and ``high`` fence of each ratio."""
 
     def quartiles(name: str, keys: list[str], min_count: int) -> DataFrame:
         found = quantiles(_with_kinds(sketches), keys, (0.25, 0.75))

@@ -91,7 +91,7 @@ def _terms_of(data: bytes) -> set[str]:
 
 def _candidates(examples: DataFrame, toxic_share: float, max_terms: int) -> dict[str, float]:
     """The terms that are found mostly in toxic examples, surest first, with their precision."""
-    terms = map_data(examples.select("label", "data"), lambda d: (_terms_of(d),), "all array<string>")
+    terms = map_data(examples, lambda data: (_terms_of(data),), "all array<string>")
     counts = (
         terms.select("label", F.explode("all").alias("term"))
         .groupBy("term")

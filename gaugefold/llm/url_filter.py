@@ -75,7 +75,10 @@ def _longest_fit(site_rules: Sequence[SiteRule]) -> Column:
     """The ``rule`` and ``verdict`` of the longest rule that fits; of two as long, a block wins."""
     ranked = sorted(site_rules, key=lambda r: (-len(r.pattern), r.verdict != BLOCK, r.pattern))
     kind = "struct<rule: string, verdict: string>"
-    fits = [F.when(r.fits(), F.struct(F.lit(r.pattern), F.lit(r.verdict)).cast(kind)) for r in ranked]
+    fits = [
+        F.when(rule.fits(), F.struct(F.lit(rule.pattern), F.lit(rule.verdict)).cast(kind))
+        for rule in ranked
+    ]
     return F.coalesce(*fits, F.lit(None).cast(kind))
 
 
@@ -145,7 +148,7 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     rules = staged(counted.where(frequent & (F.col("confidence") >= mining.min_confidence)))
 
     within = _matches(rules.select(F.col("items").alias("tokens")), rules)
-    narrower = within.where(F.size("items") < F.size("tokens")).select(F.col("tokens").alias("items"))
+    narrower = within.where(F.size("items") < F.size("tokens")).selectExpr("tokens AS items")
     return staged(rules.join(narrower, "items", "anti"))
 
 

@@ -46,7 +46,7 @@ def test_bad_bytes_ids_and_rank_files(tokenizer, tiktoken_ids, tmp_path):
 
 
 @pytest.mark.parametrize("rows", [AWKWARD, []])
-def test_awkward_and_empty_tables_round_trip_without_a_shuffle(spark, tokenizer, tiktoken_ids, rows):
+def test_awkward_and_empty_tables_round_trip_unshuffled(spark, tokenizer, tiktoken_ids, rows):
     decoded = decode_documents(encode_documents(documents(spark, rows), tokenizer), tokenizer)
     same_rows(decoded, [(n, tiktoken_ids(text), (text or "").encode()) for n, text in rows])
     assert "Exchange" not in plan_of(decoded)

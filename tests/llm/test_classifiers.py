@@ -57,7 +57,9 @@ def test_quality_of_unseen_and_awkward_rows(spark):
     assert scored[-1].score == scored[-2].score
 
 
-@pytest.mark.parametrize(("known", "score"), [([], 0.5), ([(1004, 1)], 2 / 3), ([(1006, 0)], 1 / 3)])
+@pytest.mark.parametrize(
+    ("known", "score"), [([], 0.5), ([(1004, 1)], 2 / 3), ([(1006, 0)], 1 / 3)]
+)
 def test_without_both_labels_the_classifiers_fall_back(spark, known, score):
     docs, known = documents(spark, AWKWARD), labels(spark, known)
     scored = score_quality(docs.where("text <> ''"), fit_quality_classifier(docs, known))
@@ -88,7 +90,7 @@ def test_the_composed_grammar_weighs_like_its_parts_in_a_row(symbols):
     weights, g = abuse_grammar.GrammarWeights(), abuse_grammar
     parts = [build(weights) for build in (g.threats, g.targets, g.negations, g.reported_speech)]
     expected = sum(weight for _, weight in reduce(paths, [g.insults(), *parts], [(symbols, 1.0)]))
-    assert DEFAULT_MODEL.grammar.weigh((symbol, 1.0) for symbol in symbols) == pytest.approx(expected)
+    assert DEFAULT_MODEL.grammar.weigh((one, 1.0) for one in symbols) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(

@@ -65,7 +65,7 @@ def test_window_hashes_are_equal_just_for_equal_windows(values, width):
 def test_planted_passages_and_awkward_rows(spark):
     thirteen = part_of(QUESTION, 5, 18)
     benchmark = [(10, QUESTION), (10, QUESTION), (9, thirteen), (3, "ONE"), (4, None), (5, "?!")]
-    benchmark += [(None, part_of(prose("no id", 90), 0, 20)), (6, part_of(AWKWARD[5][1], -15, None))]
+    benchmark += [(None, prose("no id", 20)), (6, part_of(AWKWARD[5][1], -15, None))]
     rows = [
         (1, f"{prose(1, 247)} {thirteen}"),
         (2, f"{prose(2, 248)} {thirteen}"),
@@ -83,7 +83,7 @@ def test_planted_passages_and_awkward_rows(spark):
 
 
 @pytest.mark.parametrize("gram", [3, 8, 13])
-def test_repetitive_texts_with_any_gram_and_a_screen_that_lets_all_through(spark, monkeypatch, gram):
+def test_repetitive_texts_with_any_gram_and_a_full_screen(spark, monkeypatch, gram):
     monkeypatch.setattr(decontamination, "_screen", lambda *_: np.full(1, 255, np.uint8))
     random = Random(gram)
 
@@ -92,7 +92,8 @@ def test_repetitive_texts_with_any_gram_and_a_screen_that_lets_all_through(spark
 
     benchmark = [(n, two_words(random.randint(7, 30))) for n in range(25)]
     rows = [(n, two_words(random.randint(0, 70))) for n in range(80)]
-    found = benchmark_overlaps(documents(spark, rows), items(spark, benchmark), OverlapRule(gram=gram))
+    rule = OverlapRule(gram=gram)
+    found = benchmark_overlaps(documents(spark, rows), items(spark, benchmark), rule)
     same_rows(found.select(*COLUMNS), brute_force(rows, benchmark))
 
 

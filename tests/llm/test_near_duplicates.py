@@ -24,7 +24,7 @@ def brute_force(rows):
 
     sets = [shingles(text) for _, text in rows]
     firsts = first_of_group(sets, lambda a, b: a and 100 * len(a & b) >= 75 * len(a | b))
-    return [(rows[n][0], len(sets[n]), rows[first][0], n == first) for n, first in enumerate(firsts)]
+    return [(rows[n][0], len(sets[n]), rows[m][0], n == m) for n, m in enumerate(firsts)]
 
 
 @given(SMALL_SETS, st.lists(SMALL_SETS, min_size=1, max_size=4))

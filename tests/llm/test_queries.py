@@ -73,7 +73,8 @@ def test_no_stage_of_the_native_operators_runs_python(spark, corpus_dir, monkeyp
     monkeypatch.setattr(staging, "materialize", lambda r: plans.append(plan_of(r)) or write(r))
     result = query(spark, corpus_dir)
     assert result.count() == 1000 and plans
-    assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", plan_of(result) + str(plans))
+    plans.append(plan_of(result))
+    assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", "".join(plans))
 
 
 def test_the_quality_rules_take_out_junk_and_leave_good_text(spark, corpus_dir):

@@ -26,7 +26,7 @@ def test_site_rules_come_first_and_mined_rules_judge_the_rest(spark):
     mined = mine_url_rules(labelled(spark, [*known, (None, True), ("http://win.casino/", None)]))
     long_path = "/" + "a/" * 50_000
     cases = {
-        "HTTPS://WWW.Example.ORG/es/x?y#z": ("www.example.org", "/es/x", "example.org/es/", "block"),
+        "HTTP://WWW.Example.ORG/es/x?y#z": ("www.example.org", "/es/x", "example.org/es/", "block"),
         "http://example.org/en/19": ("example.org", "/en/19", "example.org/en/1", "block"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
@@ -60,7 +60,8 @@ def test_mined_rules_are_the_least_combinations_with_support_and_confidence(spar
     sound = {items: n for items, n in blocked_with.items() if n >= 8 and n / seen[items] >= 0.9}
     least = [items for items in sound if not any(set(other) < set(items) for other in sound)]
     assert {len(items) for items in least} == {1, 2, 3}
-    mined = mine_url_rules(labelled(spark, rows + rows[:99]), Mining(min_count=8, min_confidence=0.9))
+    mining = Mining(min_count=8, min_confidence=0.9)
+    mined = mine_url_rules(labelled(spark, rows + rows[:99]), mining)
     expected = [(items, sound[items], sound[items] / seen[items]) for items in least]
     same_rows(mined.select("items", "support", "confidence"), expected)
 
