@@ -1,42 +1,55 @@
 """SimHash fingerprints of word sets (Charikar, 2002), in built-in functions only."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One bit in each half of a long, so that one sum tallies two bits of the fingerprint.
+# Sums are the cost, so each tallies several bits side by side: first eight, in the bytes of a
+# long, over so few words that no byte overflows; then two, in the halves of a long.
+_EACH_BYTE = 0x0101010101010101
 _BOTH_HALVES = 1 << 32 | 1
+_MAX_WEIGHT = 4
+_WORDS_PER_RUN = 127 // _MAX_WEIGHT
 _CARRY_BIT = 30
 
 
 def with_simhash(rows: DataFrame, keys: Sequence[str], words: Column, longs: int) -> DataFrame:
     """``keys`` and ``simhash``, an array of so many longs, for rows that differ in their keys.
 
-    Each distinct word votes with its length, so short common words do not make all rows alike. If
-    the rows are partitioned by some of the keys, nothing is shuffled.
+    Each distinct word has one vote per two bytes, up to four, so that short common words do not
+    make all rows alike. If the rows are partitioned by some of the keys, nothing is shuffled.
     """
-    hashes = [F.xxhash64("word", F.lit(n)).alias(f"hash{n}") for n in range(longs)]
-    votes = rows.select(*keys, F.explode(F.array_distinct(words)).alias("word")).select(
-        *keys, F.octet_length("word").cast("long").alias("weight"), *hashes
+    listed = rows.select(*keys, F.posexplode(F.array_distinct(words)).alias("at", "word"))
+    votes = listed.selectExpr(
+        *keys,
+        f"at div {_WORDS_PER_RUN} AS run",
+        f"least(shiftright(octet_length(word) + 1, 1), {_MAX_WEIGHT}L) AS weight",
+        *[f"xxhash64(word, {n}) AS hash{n}" for n in range(longs)],
     )
-
-    def tally(n: int, bit: int) -> Column:
-        ones = F.shiftrightunsigned(f"hash{n}", bit).bitwiseAND(_BOTH_HALVES)
-        return F.sum(ones * F.col("weight")).alias(f"tally{n}_{bit}")
+    in_bytes = [
+        f"sum((shiftrightunsigned(hash{n}, {bit}) & {_EACH_BYTE}) * weight) AS bytes{n}_{bit}"
+        for n, bit in product(range(longs), range(8))
+    ]
+    in_halves = [
+        f"sum(shiftright(bytes{n}_{bit % 8}, {bit // 8 * 8}) & {0xFF * _BOTH_HALVES}) AS t{n}_{bit}"
+        for n, bit in product(range(longs), range(32))
+    ]
+    # Adding the bias sets a half's carry bit just if its tally is more than half of all votes.
+    bias = f"({(1 << _CARRY_BIT) - 1} - shiftright(sum(weight), 1)) * {_BOTH_HALVES} AS bias"
 
     def majorities(n: int) -> Column:
-        bits = F.lit(0)
-        for bit in range(32):
-            carries = F.shiftright(F.col(f"tally{n}_{bit}") + F.col("bias"), _CARRY_BIT)
-            bits = bits.bitwiseOR(F.shiftleft(carries.bitwiseAND(_BOTH_HALVES), bit))
-        return bits
-
-    # Adding the bias sets a half's carry bit just if its tally is more than half of all weight.
-    bias = ((1 << _CARRY_BIT) - 1 - F.shiftright(F.sum("weight"), 1)) * _BOTH_HALVES
-    tallies = [tally(n, bit) for n in range(longs) for bit in range(32)]
-    counted = votes.groupBy(*keys).agg(bias.alias("bias"), *tallies)
-    return counted.select(*keys, F.array(*map(majorities, range(longs))).alias("simhash"))
+        carries = (f"shiftright(t{n}_{b} + bias, {_CARRY_BIT}) & {_BOTH_HALVES}" for b in range(32))
+        return F.expr(" | ".join(f"shiftleft({carry}, {bit})" for bit, carry in enumerate(carries)))
+
+    return (
+        votes.groupBy(*keys, "run")
+        .agg(F.sum("weight").alias("weight"), *map(F.expr, in_bytes))
+        .groupBy(*keys)
+        .agg(F.expr(bias), *map(F.expr, in_halves))
+        .select(*keys, F.array(*map(majorities, range(longs))).alias("simhash"))
+    )
 
 
 def blocks(simhash: Column, longs: int) -> Column:
