@@ -36,6 +36,7 @@ _BYTE_OF_LETTER = {letter: byte for byte, letter in _LETTER_OF_BYTE.items()}
 
 # Text that is encoded at a time. Each distinct word of it is split and merged only once.
 ENCODE_BYTES = 24 << 20
+_WORDS_AT_A_TIME = 500
 _PRE_TOKENS_PER_CALL = 64
 
 # Field numbers and enum values of sentencepiece's ModelProto and of the messages within it.
@@ -47,7 +48,9 @@ _UNKNOWN_PIECE, _BPE_MODEL = 2, 2
 
 
 def _varint(number: int) -> bytes:
-    return bytes([number]) if number < 0x80 else bytes([number & 0x7F | 0x80]) + _varint(number >> 7)
+    if number < 0x80:
+        return bytes([number])
+    return bytes([number & 0x7F | 0x80]) + _varint(number >> 7)
 
 
 def _field(number: int, value: int | float | bytes) -> bytes:
@@ -103,9 +106,14 @@ def _words(texts: pa.Array) -> pa.ListArray:
 
 
 def _pre_tokens(words: pa.Array) -> pa.ListArray:
+    """The matches of the pattern in each word. Few words at a time become Python objects."""
     split = regex.compile(SPLIT_PATTERN).findall
-    found = (split(word.decode("utf-8", "replace")) for word in values_of(words))
-    return pa.array(found, pa.list_(pa.binary()), size=len(words))
+
+    def split_some(first: int) -> pa.ListArray:
+        some = values_of(words[first : first + _WORDS_AT_A_TIME])
+        return pa.array([split(w.decode("utf-8", "replace")) for w in some], pa.list_(pa.binary()))
+
+    return pa.concat_arrays(list(map(split_some, range(0, len(words) + 1, _WORDS_AT_A_TIME))))
 
 
 def _joined_ids(parts: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
@@ -130,7 +138,7 @@ class Tokenizer:
         by_rank = {int(rank): base64.b64decode(token) for token, rank in entries}
         tokens = [by_rank.get(rank) for rank in range(len(by_rank))]
         if not all(tokens) or sum(len(token) == 1 for token in set(tokens)) < 256:
-            raise ValueError(f"{file} must rank its tokens from 0 without gaps, all bytes included.")
+            raise ValueError(f"{file} must rank all bytes and other tokens from 0, without gaps.")
         return cls(serialize_model(tokens), len(tokens))
 
     def __getstate__(self) -> dict:
@@ -140,7 +148,9 @@ class Tokenizer:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of UTF-8 texts. Special tokens are ordinary text, and bad bytes are U+FFFD."""
         words = _words(texts.cast(pa.binary()))
-        return _joined_ids(words, lambda distinct: _joined_ids(_pre_tokens(distinct), self._merge))
+        ids = _joined_ids(words, lambda distinct: _joined_ids(_pre_tokens(distinct), self._merge))
+        pa.default_memory_pool().release_unused()
+        return ids
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids stands for. An unknown id raises IndexError."""
@@ -173,14 +183,20 @@ class Tokenizer:
         return pa.array([piece.translate(_BYTE_OF_LETTER).encode("latin-1") for piece in pieces])
 
 
-def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: Tokenizer, *, decode: bool = False) -> DataFrame:
     """``doc_id`` and ``token_ids`` of every row, without a shuffle.
 
-    Texts are encoded whole, and a null or empty one has no ids. Rows with null or repeated ids are
-    encoded like any other, further columns are ignored, and no rows give no rows.
+    With ``decode``, the same pass adds ``decoded``, the bytes that those ids stand for. Texts are
+    encoded whole, and a null or empty one has no ids. Rows with null or repeated ids are encoded
+    like any other, further columns are ignored, and no rows give no rows.
     """
-    rows, schema = docs.select("doc_id", text_bytes()), "token_ids array<int>"
-    return map_slices(rows, lambda texts: [tokenizer.encode(texts)], schema, ENCODE_BYTES)
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        ids = tokenizer.encode(texts)
+        return [ids, tokenizer.decode(ids)] if decode else [ids]
+
+    schema = "token_ids array<int>, decoded binary" if decode else "token_ids array<int>"
+    return map_slices(docs.select("doc_id", text_bytes()), compute, schema, ENCODE_BYTES)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:

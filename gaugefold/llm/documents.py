@@ -52,7 +52,9 @@ def merged_spans(spans: Column) -> Column:
         # With both ends sorted on their own, a run ends where a stop lies before the next start.
         opening = F.filter(starts, lambda at, i: (i == 0) | (F.get(stops, i - 1) < at))
         closing = F.filter(stops, lambda at, i: F.coalesce(at < F.get(starts, i + 1), F.lit(True)))
-        return F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("stop")))
+        return F.zip_with(
+            opening, closing, lambda start, stop: F.struct(start.alias("start"), stop.alias("stop"))
+        )
 
     return let(
         F.sort_array(spans["start"]),
@@ -96,8 +98,8 @@ def map_slices(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, max_bytes):
-                columns = [part[field.name] for field in carried] + compute(part["data"])
-                yield pa.record_batch(columns, names=result.names)
+                kept = [part[field.name] for field in carried]
+                yield from slices(pa.record_batch(kept + compute(part["data"]), names=result.names))
 
     return rows.mapInArrow(apply, result)
 

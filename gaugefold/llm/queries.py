@@ -1,13 +1,13 @@
 """Each operator with its usual parameters, over the tables of a folder.
 
 The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as ``<name>.parquet``. Where
-an operator returns ids or bytes, its query reports their digests, by which runs are easy to compare.
+an operator returns ids or bytes, its query reports their digests, which makes runs easy to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugefold.llm.byte_bpe import Tokenizer, decode_documents, encode_documents
+from gaugefold.llm.byte_bpe import Tokenizer, encode_documents
 from gaugefold.llm.decontamination import benchmark_overlaps
 from gaugefold.llm.learning import is_held_out
 from gaugefold.llm.line_dedup import deduplicate_lines
@@ -60,7 +60,7 @@ def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
 
 def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Each document's token ids, with their count, their digest and that of their decoded bytes."""
-    return decode_documents(encode_documents(docs, tokenizer), tokenizer).select(
+    return encode_documents(docs, tokenizer, decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),
