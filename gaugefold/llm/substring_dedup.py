@@ -62,6 +62,11 @@ def _segments(pieces: DataFrame, length: int, slack: int) -> DataFrame:
     return staged(cut.select("doc", "base", F.inline(F.arrays_zip(*_SEGMENT_FIELDS))))
 
 
+def _staged_lists(per_document: DataFrame) -> DataFrame:
+    """Lists of positions take far more memory than their files suggest, so are never broadcast."""
+    return staged(per_document).hint("merge")
+
+
 def _with_data(segments: DataFrame, pieces: DataFrame) -> DataFrame:
     """One of each set of identical segments as a piece of its own, with ``anchor`` and ``hot``."""
     described = F.collect_list(F.struct("offset", "size", "anchor", "hot")).alias("wanted")
@@ -78,14 +83,14 @@ def _with_data(segments: DataFrame, pieces: DataFrame) -> DataFrame:
             ),
         )
 
-    sources = pieces.join(staged(wanted), ["doc", "base"]).dropDuplicates(["doc", "base"])
+    sources = pieces.join(_staged_lists(wanted), ["doc", "base"]).dropDuplicates(["doc", "base"])
     return staged(sources.select("doc", F.inline(let(F.col("data"), cut_out))))
 
 
 def _sift(
     pieces: DataFrame, length: int, slack: int, max_anchor_bytes: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The spans of segments that repeat whole, and the segments that share an anchor with others."""
+    """The spans of segments that repeat whole, and the segments that share their anchor."""
     segments = _segments(pieces, length, slack)
     repeats = (F.count("*") > 1) | F.bool_or(F.col("extent") > F.col("size"))
     variants = staged(
@@ -172,7 +177,7 @@ def remove_repeated_strings(
     """
     texts = docs.select(identity(), text_bytes())
     runs = merged_spans(F.collect_set(F.struct("start", "stop"))).alias("spans")
-    removed = staged(_repeats(texts, min_bytes, max_anchor_bytes).groupBy("doc").agg(runs))
+    removed = _staged_lists(_repeats(texts, min_bytes, max_anchor_bytes).groupBy("doc").agg(runs))
     spans = F.coalesce("spans", F.array())
     return (
         texts.join(removed, "doc", "left")
