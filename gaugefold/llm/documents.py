@@ -28,11 +28,11 @@ def text_bytes() -> Column:
 
 def identity() -> Column:
     """The column ``doc``, which tells documents apart and orders them by id, null ids last."""
-    return F.struct(
-        F.col("doc_id").isNull().alias("unnumbered"),
-        F.col("doc_id").alias("doc_id"),
-        F.xxhash64(whole_text()).alias("text_hash"),
-    ).alias("doc")
+    doc_id = F.col("doc_id")
+    parts = {"unnumbered": doc_id.isNull(), "doc_id": doc_id, "text_hash": F.xxhash64(whole_text())}
+    # Stored fields are nullable. Unless these are too, a join casts its key and shuffles once more.
+    nullable = [F.nullif(part, F.lit(None)).alias(name) for name, part in parts.items()]
+    return F.struct(*nullable).alias("doc")
 
 
 def packed(docs: DataFrame) -> DataFrame:

@@ -165,10 +165,12 @@ def _rewritten(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each document's ``row`` with its new text, its ``n_lines`` and its ``removed_lines``."""
     lines = distinct_lines(docs, similarity)
     later = component_roots(_links(_suspects(docs, lines, similarity), similarity))
-    staying = (
-        lines.join(later, F.col("place") == F.col("node"), "anti")
-        .groupBy("place.doc")
-        .agg(F.collect_list("place.number").alias("staying"))
+    # A line stays if it is the first of its kind, unless it is a later member of a group.
+    marks = lines.selectExpr("place.doc", "place.number AS first").unionByName(
+        later.selectExpr("node.doc", "node.number AS later"), allowMissingColumns=True
+    )
+    staying = marks.groupBy("doc").agg(
+        F.array_except(F.collect_list("first"), F.collect_list("later")).alias("staying")
     )
     numbers = F.transform("lines", lambda line, number: F.when(_has_words(line), number))
     removed = F.array_except("numbers", F.coalesce("staying", F.array()))
@@ -177,7 +179,7 @@ def _rewritten(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return (
         packed(docs)
         .dropDuplicates(["doc"])
-        .join(staged(staying), "doc", "left")
+        .join(staying, "doc", "left")
         .withColumn("lines", F.split("row.text", "\n"))
         .withColumn("numbers", F.coalesce(F.array_compact(numbers), F.array()))
         .withColumn("removed_lines", removed)

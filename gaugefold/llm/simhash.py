@@ -39,16 +39,21 @@ def with_simhash(rows: DataFrame, keys: Sequence[str], words: Column, longs: int
     # Adding the bias sets a half's carry bit just if its tally is more than half of all votes.
     bias = f"({(1 << _CARRY_BIT) - 1} - shiftright(sum(weight), 1)) * {_BOTH_HALVES} AS bias"
 
+    def majority(n: int, bit: int) -> str:
+        return f"shiftleft(shiftright(t{n}_{bit} + bias, {_CARRY_BIT}) & {_BOTH_HALVES}, {bit})"
+
+    # Each aggregate gets a method of its own; one for all bits is too large for the JVM to compile.
     def majorities(n: int) -> Column:
-        carries = (f"shiftright(t{n}_{b} + bias, {_CARRY_BIT}) & {_BOTH_HALVES}" for b in range(32))
-        return F.expr(" | ".join(f"shiftleft({carry}, {bit})" for bit, carry in enumerate(carries)))
+        eights = (" | ".join(majority(n, bit) for bit in range(at, 32, 4)) for at in range(4))
+        return F.expr(" | ".join(f"bit_or({bits})" for bits in eights))
 
     return (
         votes.groupBy(*keys, "run")
         .agg(F.sum("weight").alias("weight"), *map(F.expr, in_bytes))
         .groupBy(*keys)
         .agg(F.expr(bias), *map(F.expr, in_halves))
-        .select(*keys, F.array(*map(majorities, range(longs))).alias("simhash"))
+        .groupBy(*keys)
+        .agg(F.array(*map(majorities, range(longs))).alias("simhash"))
     )
 
 
