@@ -6,8 +6,8 @@ further insults, in any language, as whole words or as stems.
 """
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from itertools import chain
@@ -26,8 +26,10 @@ _CLAUSE_END = re.compile(r"[.!?;\n]+")
 _TOKEN = re.compile(r"""[^\W_]+(?:'[^\W_]+)?|["“”„«»]""")
 _STEM_LENGTHS = range(3, 9)
 
-# A term is learned if so many toxic examples need it. One needs terms until it has so many.
-_MIN_SUPPORT, _TERMS_PER_EXAMPLE = 3, 2
+# A term is learned if it finds a further insult in so many toxic examples that have too few yet.
+_MIN_SUPPORT, _INSULTS_PER_EXAMPLE = 3, 2
+# It must also take the share of toxic examples this far of the way from the usual to certainty.
+_MIN_LIFT = 1 / 3
 
 
 def _clauses(data: bytes) -> list[list[str]]:
@@ -83,14 +85,18 @@ class ToxicityModel:
         return Memo(lambda word: self._look_up(word)[0] in (INSULT, HARM)).__getitem__
 
 
+def _words_of(data: bytes) -> set[str]:
+    return set(chain.from_iterable(_clauses(data)))
+
+
 def _terms_of(data: bytes) -> set[str]:
-    words = set(chain.from_iterable(_clauses(data)))
+    words = _words_of(data)
     stems = {word[:length] for length in _STEM_LENGTHS for word in words if length < len(word)}
     return words.union(f"{stem}*" for stem in stems)
 
 
-def _candidates(examples: DataFrame, toxic_share: float, max_terms: int) -> dict[str, float]:
-    """The terms that are found mostly in toxic examples, surest first, with their precision."""
+def _candidates(examples: DataFrame, min_precision: float, max_terms: int) -> dict[str, int]:
+    """The terms that mark toxic examples, surest and narrowest first, with their clean examples."""
     terms = map_data(examples, lambda data: (_terms_of(data),), "all array<string>")
     counts = (
         terms.select("label", F.explode("all").alias("term"))
@@ -98,29 +104,47 @@ def _candidates(examples: DataFrame, toxic_share: float, max_terms: int) -> dict
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("seen"))
     )
     toxic, seen = F.col("toxic"), F.col("seen")
-    precision = toxic / (seen + 1)
-    telling = counts.where((toxic >= _MIN_SUPPORT) & (precision >= (1 + toxic_share) / 2))
-    ranked = telling.orderBy((toxic * precision).desc(), "term").limit(max_terms)
-    return dict(ranked.select("term", precision).collect())
+    precision, letters = toxic / (seen + 1), F.length(F.replace("term", F.lit("*")))
+    telling = counts.where((toxic >= _MIN_SUPPORT) & (precision >= min_precision))
+    ranked = telling.orderBy((toxic * precision).desc(), letters.desc(), "term").limit(max_terms)
+    return dict(ranked.select("term", seen - toxic).collect())
+
+
+def _matches(toxic: DataFrame, terms: set[str]) -> dict[str, dict[int, set[str]]]:
+    """For each term, the words that it matches in each of the numbered toxic examples."""
+
+    def matched_words(data: bytes) -> tuple:
+        return ([word for word in _words_of(data) if not terms.isdisjoint(_terms(word))],)
+
+    matches = defaultdict(lambda: defaultdict(set))
+    for example, row in enumerate(map_data(toxic, matched_words, "words array<string>").collect()):
+        for word in row.words:
+            for term in terms.intersection(_terms(word)):
+                matches[term][example].add(word)
+    return matches
 
 
 def _learn_insults(examples: DataFrame, toxic_share: float, max_terms: int) -> dict[str, float]:
-    """The candidates that explain toxic examples which surer ones have not explained yet.
+    """The candidates that explain what surer ones have not explained yet, with their precision.
 
-    This keeps out the rare but harmless words of a toxic text that has many near copies.
+    Examples with the very same insults so far are probably copies, and count as one. That keeps
+    out the rare but harmless words of a toxic text that has many near copies.
     """
-    candidates = _candidates(examples, toxic_share, max_terms)
-    toxic = examples.where(F.col("label") == 1).select("data")
-    found = map_data(toxic, lambda d: (_terms_of(d) & candidates.keys(),), "terms array<string>")
-    holders = defaultdict(list)
-    for example, row in enumerate(found.collect()):
-        for term in row.terms:
-            holders[term].append(example)
-    explained, learned = Counter(), {}
-    for term, precision in candidates.items():
-        if sum(explained[one] < _TERMS_PER_EXAMPLE for one in holders[term]) >= _MIN_SUPPORT:
+    min_precision = toxic_share + _MIN_LIFT * (1 - toxic_share)
+    candidates = _candidates(examples, min_precision, max_terms)
+    matches = _matches(examples.where(F.col("label") == 1), set(candidates))
+    known, learned = defaultdict(frozenset), {}
+
+    def independent(numbers: Iterable[int]) -> int:
+        return len({known[number] or number for number in numbers})
+
+    for term, clean in candidates.items():
+        found, toxic = matches[term], independent(matches[term])
+        needy = [n for n in found if found[n] - known[n] and len(known[n]) < _INSULTS_PER_EXAMPLE]
+        precision = toxic / (toxic + clean + 1)
+        if precision >= min_precision and independent(needy) >= _MIN_SUPPORT:
             learned[term] = precision
-            explained.update(holders[term])
+            known |= {number: known[number] | words for number, words in found.items()}
     return learned
 
 
