@@ -34,25 +34,33 @@ MAX_ANCHOR_BYTES = 1 << 20
 # By this factor the bytes of a window outside its anchor shrink when an anchor is split.
 _NARROWING = 20
 
+_BLOCK_WINDOWS = 1 << 16
 _SEGMENT_FIELDS = ("offset", "size", "extent", "anchor", "digest")
 
 
-def _cut(data: bytes, length: int, slack: int) -> tuple[np.ndarray, ...]:
-    """The segments of a text, for anchors that are ``slack`` bytes shorter than a window.
+def _cut_block(data: bytes, length: int, slack: int) -> np.ndarray:
+    """A row for each field of the segments, whose anchors are ``slack`` bytes short of a window.
 
     Periodic text gives one segment many times in a row. It is listed once, and its ``extent``
     then reaches beyond its ``size`` to the end of the last.
     """
-    if len(data) < length:
-        return ((),) * len(_SEGMENT_FIELDS)
     hashes = window_hashes(np.frombuffer(data, np.uint8).astype(np.int64), length - slack)
     anchors, starts = winnow(hashes, slack + 1)
     stops = np.append(starts[1:] - 1 + length, len(data))
     digests = hash_each([data[a:b] for a, b in zip(starts.tolist(), stops.tolist())])
     firsts = np.flatnonzero(run_starts(digests))
     last_stops = np.append(stops[firsts[1:] - 1], len(data))
-    starts, stops = starts[firsts], stops[firsts]
-    return starts, stops - starts, last_stops - starts, hashes[anchors[firsts]], digests[firsts]
+    starts, stops, anchors = starts[firsts], stops[firsts], anchors[firsts]
+    return np.array([starts, stops - starts, last_stops - starts, hashes[anchors], digests[firsts]])
+
+
+def _cut(data: bytes, length: int, slack: int) -> np.ndarray:
+    """The segments of a text, found block by block so that its length does not add to memory."""
+    blocks = [np.empty((len(_SEGMENT_FIELDS), 0), np.int64)]
+    for first in range(0, len(data) - length + 1, _BLOCK_WINDOWS):
+        blocks.append(_cut_block(data[first : first + _BLOCK_WINDOWS + length - 1], length, slack))
+        blocks[-1][0] += first
+    return np.hstack(blocks)
 
 
 def _segments(pieces: DataFrame, length: int, slack: int) -> DataFrame:

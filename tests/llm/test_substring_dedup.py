@@ -52,6 +52,7 @@ def test_planted_repeats_and_awkward_rows(spark):
         *enumerate(["x" * 400, "y" * 401, "start " + "tick tock " * 500 + "end"], 30),
         *enumerate([f"é{prose('cut', 100)}!", f"ĩ{prose('cut', 100)}?"], 40),
         *[(50 + n, edited(prose("family", 1000), n, n)) for n in range(12)],
+        (70, AWKWARD[5][1][12_345:150_000]),
         *AWKWARD,
     ]
     expected = list(brute_force(rows, 400))
