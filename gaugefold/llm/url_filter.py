@@ -136,15 +136,19 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     urls = staged(_with_parts(distinct).select("url", "blocked", "tokens"))
     n_blocked = urls.where("blocked").count()
     min_count = max(mining.min_count, mining.min_support * n_blocked)
-    support = F.count_if("blocked").alias("support")
-    confidence = F.avg(F.col("blocked").cast("int")).alias("confidence")
+    # The URLs of a site mostly have the same tokens, so each set of tokens is matched only once.
+    tallies = F.count("*").alias("urls"), F.count_if("blocked").alias("blocked")
+    token_sets = staged(urls.groupBy("tokens").agg(*tallies))
+    support = F.sum("blocked").alias("support")
+    confidence = (F.sum("blocked") / F.sum("urls")).alias("confidence")
     frequent = F.col("support") >= min_count
 
-    postings = urls.select("url", "blocked", F.explode("tokens").alias("token"))
-    tokens = staged(postings.groupBy("token").agg(support, confidence).where(frequent))
-    combinations = _frequent_combinations(postings.where("blocked"), tokens, min_count, mining)
-    counted = _matches(urls.drop("url"), staged(_indexed(combinations, tokens)))
-    counted = counted.groupBy("items", "token").agg(support, confidence)
+    token = F.explode("tokens").alias("token")
+    tokens = staged(token_sets.select("*", token).groupBy("token").agg(support, confidence))
+    postings = urls.where("blocked").select("url", token)
+    combinations = _frequent_combinations(postings, tokens.where(frequent), min_count, mining)
+    matches = _matches(token_sets, staged(_indexed(combinations, tokens)))
+    counted = matches.groupBy("items").agg(F.min("token").alias("token"), support, confidence)
     rules = staged(counted.where(frequent & (F.col("confidence") >= mining.min_confidence)))
 
     within = _matches(rules.select(F.col("items").alias("tokens")), rules)
