@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from gaugefold.llm.documents import identity, let, packed
 from gaugefold.llm.simhash import blocks, differing_bits, with_simhash
-from gaugefold.llm.staging import staged
+from gaugefold.llm.staging import screened, staged
 from gaugefold.operators.components import component_roots
 
-_WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
+# Words consist of letters, digits and combining marks.
+_IN_WORD, _BETWEEN_WORDS = r"[\p{LD}\p{M}]", r"[\P{LD}&&\P{M}]+"
 
 # Lines of one bucket that a task compares with the lines that do not resemble its head.
 _LINES_PER_PART = 1000
@@ -44,9 +45,12 @@ class LineSimilarity:
         too_few = ceil(100 / max(100 - self.percent, 1)) - 2
         return F.substring_index(line, " ", too_few) != line
 
+    def close(self, one: Column, other: Column) -> Column:
+        """Whether two fingerprints differ in at most a quarter of their bits."""
+        return differing_bits(one, other, self.longs) <= 16 * self.longs
+
     def links(self, one: Column, other: Column) -> Column:
         """Whether two structs of ``simhash``, normalised ``text`` and ``spelling`` are similar."""
-        close = differing_bits(one.simhash, other.simhash, self.longs) <= 16 * self.longs
         words = F.greatest(F.length(one.spelling), F.length(other.spelling)).cast("long")
         max_edits = F.floor(words * (100 - self.percent) / 100).cast("int")
 
@@ -58,15 +62,15 @@ class LineSimilarity:
         within = let(
             edits(one.spelling, other.spelling), lambda n: (n >= 0) & ((n < max_edits) | confirmed)
         )
-        return close & within
+        return self.close(one.simhash, other.simhash) & within
 
 
 def _has_words(line: Column) -> Column:
-    return line.rlike(f"[{_WORD_CHARACTERS}]")
+    return line.rlike(_IN_WORD)
 
 
 def _normalised(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), f"[^{_WORD_CHARACTERS}]+", " "))
+    return F.trim(F.regexp_replace(F.lower(line), _BETWEEN_WORDS, " "))
 
 
 def _spelling(text: Column, seed: int = 0) -> Column:
@@ -100,21 +104,31 @@ def distinct_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     return staged(hashed.withColumn("doc", doc).select(line_id, "simhash", place, "may_link"))
 
 
-def _suspects(docs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each ``line`` that shares a block with another, spelled out, and those ``buckets``."""
-    postings = lines.where("may_link").select(
-        "line_id", F.explode(blocks(F.col("simhash"), similarity.longs)).alias("block")
-    )
+def _candidates(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The lines that share a block with a close fingerprint, with the ``buckets`` of those blocks.
+
+    In a very large corpus most lines share a block by chance. They drop out here, before any text
+    is fetched. The search for a line ends at its first close fingerprint.
+    """
+    block = F.explode(blocks(F.col("simhash"), similarity.longs))
+    postings = lines.where("may_link").withColumn("block", block)
     shared = staged(postings.groupBy("block").agg(F.count("*").alias("size")).where("size > 1"))
-    wanted = (
-        postings.join(shared, "block")
-        .groupBy("line_id")
+    members = staged(screened(postings, shared, "block").join(shared, "block"))
+    rivals = members.select("block", "line_id", "simhash").toDF("bucket", "rival", "fingerprint")
+    meet = (F.col("block") == F.col("bucket")) & (F.col("line_id") != F.col("rival"))
+    close = similarity.close(F.col("simhash"), F.col("fingerprint"))
+    return (
+        members.join(rivals, meet & close, "semi")
+        .groupBy("line_id", "place", "simhash")
         .agg(F.collect_list(F.struct("block", "size")).alias("buckets"))
-        .join(lines, "line_id")
-        .groupBy("place.doc")
-        .agg(F.collect_list(F.struct("line_id", "place", "simhash", "buckets")).alias("wanted"))
     )
 
+
+def _suspects(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each candidate as a ``line`` with its text and spelling, and its ``buckets``."""
+    listed = F.collect_list(F.struct(*candidates.columns)).alias("wanted")
+    wanted = staged(candidates.groupBy("place.doc").agg(listed))
+
     def picked(text_lines: Column) -> Column:
         return F.transform(
             "wanted", lambda one: one.withField("text", _normalised(text_lines[one.place.number]))
@@ -122,8 +136,8 @@ def _suspects(docs: DataFrame, lines: DataFrame, similarity: LineSimilarity) ->
 
     spelling = _spelling(F.col("text")).alias("spelling")
     return staged(
-        docs.select(identity(), "text")
-        .join(staged(wanted), "doc")
+        screened(docs.select(identity(), "text"), wanted, "doc.doc_id")
+        .join(wanted, "doc")
         .dropDuplicates(["doc"])
         .select(F.inline(let(F.split("text", "\n"), picked)))
         .select(F.struct("line_id", "place", "simhash", "text", spelling).alias("line"), "buckets")
@@ -161,17 +175,28 @@ def _links(suspects: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
 
 
+def _numbers_by_document(places: DataFrame) -> DataFrame:
+    """Each ``doc`` with the line numbers that are given just once, as ``staying``.
+
+    A number is a bit of a long until after the shuffle, so places combine early, and twice is none.
+    """
+    bits = places.select("place.doc.*", "place.number").withColumn("page", F.expr("number div 64"))
+    doc = bits.columns[:-2]
+    pages = bits.groupBy(*doc, "page").agg(F.expr("bit_xor(shiftleft(1L, number % 64)) AS bits"))
+    on_page = F.expr(
+        "transform(filter(sequence(0, length(bin(bits)) - 1), n -> getbit(bits, n) = 1), "
+        "n -> int(page * 64 + n))"
+    )
+    staying = F.flatten(F.collect_list(on_page)).alias("staying")
+    return pages.groupBy(F.struct(*doc).alias("doc")).agg(staying)
+
+
 def _rewritten(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each document's ``row`` with its new text, its ``n_lines`` and its ``removed_lines``."""
     lines = distinct_lines(docs, similarity)
-    later = component_roots(_links(_suspects(docs, lines, similarity), similarity))
-    # A line stays if it is the first of its kind, unless it is a later member of a group.
-    marks = lines.selectExpr("place.doc", "place.number AS first").unionByName(
-        later.selectExpr("node.doc", "node.number AS later"), allowMissingColumns=True
-    )
-    staying = marks.groupBy("doc").agg(
-        F.array_except(F.collect_list("first"), F.collect_list("later")).alias("staying")
-    )
+    later = component_roots(_links(_suspects(docs, _candidates(lines, similarity)), similarity))
+    # The first occurrence of a line stays, unless it is also a later member of a group.
+    staying = _numbers_by_document(lines.select("place").union(later.select("node")))
     numbers = F.transform("lines", lambda line, number: F.when(_has_words(line), number))
     removed = F.array_except("numbers", F.coalesce("staying", F.array()))
     left = F.array_except(F.transform("lines", lambda _, number: number), "removed_lines")

@@ -1,9 +1,10 @@
-"""Intermediate tables that do not leave their shuffle files behind."""
+"""Intermediate tables, and ways to keep the shuffles around them small and short-lived."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugefold.sources.scratch import materialize
 
@@ -13,6 +14,9 @@ _FRUGAL_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+# A screen has at most 2 to this power longs, however many keys it stands for.
+_SCREEN_POWER = 20
+
 
 @contextmanager
 def frugal_writes(spark: SparkSession) -> Iterator[None]:
@@ -35,3 +39,17 @@ def staged(rows: DataFrame) -> DataFrame:
     """
     with frugal_writes(rows.sparkSession):
         return materialize(rows)
+
+
+def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``wanted`` and a few others, found without a shuffle.
+
+    This goes before a join in which most rows have no partner. Only a bitmap of fixed size is
+    broadcast. Tens of millions of keys fill it up, and then it merely lets all rows through.
+    """
+    digest = F.xxhash64(key)
+    word = F.shiftrightunsigned(digest, 64 - _SCREEN_POWER)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "semi")
