@@ -65,10 +65,6 @@ class LineSimilarity:
         return self.close(one.simhash, other.simhash) & within
 
 
-def _has_words(line: Column) -> Column:
-    return line.rlike(_IN_WORD)
-
-
 def _normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), _BETWEEN_WORDS, " "))
 
@@ -88,12 +84,13 @@ def distinct_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     occurrences = (
         docs.select(identity(), "text")
         .select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .where(_has_words(F.col("line")))
         .select(place, _normalised(F.col("line")).alias("line"))
     )
     digest = [F.xxhash64(F.lit(half), "line").alias(half) for half in ("high", "low")]
-    firsts = occurrences.groupBy(*digest).agg(
-        F.min("place").alias("first"), F.first("line").alias("line")
+    firsts = (
+        occurrences.groupBy(*digest)
+        .agg(F.min("place").alias("first"), F.first("line").alias("line"))
+        .where(F.col("line") != "")
     )
     may_link = similarity.may_link(F.col("line")).alias("may_link")
     # Grouping by plain columns is several times faster than grouping by a struct.
@@ -197,21 +194,29 @@ def _rewritten(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     later = component_roots(_links(_suspects(docs, _candidates(lines, similarity)), similarity))
     # The first occurrence of a line stays, unless it is also a later member of a group.
     staying = _numbers_by_document(lines.select("place").union(later.select("node")))
-    numbers = F.transform("lines", lambda line, number: F.when(_has_words(line), number))
-    removed = F.array_except("numbers", F.coalesce("staying", F.array()))
-    left = F.array_except(F.transform("lines", lambda _, number: number), "removed_lines")
-    text = F.array_join(F.transform(left, lambda number: F.col("lines")[number]), "\n")
+    own_lines, removed = F.col("lines"), F.col("removed_lines")
+    numbers = F.coalesce(F.transform(own_lines, lambda _, number: number), F.array())
+    staying_numbers = F.coalesce("staying", F.array())
+
+    def going(text_lines: Column) -> Column:
+        others = F.array_except(numbers, staying_numbers)
+        return F.filter(others, lambda number: text_lines[number].rlike(_IN_WORD))
+
+    def remaining(text_lines: Column) -> Column:
+        return F.transform(F.array_except(numbers, removed), lambda number: text_lines[number])
+
+    left = F.array_join(let(own_lines, remaining), "\n")
+    text = F.when(F.size(removed) > 0, left).otherwise(F.col("row.text"))
     return (
         packed(docs)
         .dropDuplicates(["doc"])
         .join(staying, "doc", "left")
         .withColumn("lines", F.split("row.text", "\n"))
-        .withColumn("numbers", F.coalesce(F.array_compact(numbers), F.array()))
-        .withColumn("removed_lines", removed)
+        .withColumn("removed_lines", let(own_lines, going))
         .select(
             F.col("row").withField("text", text).alias("row"),
-            F.size("numbers").cast("long").alias("n_lines"),
-            "removed_lines",
+            (F.size(staying_numbers) + F.size(removed)).cast("long").alias("n_lines"),
+            removed,
         )
     )
 

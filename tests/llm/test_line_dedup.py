@@ -104,5 +104,10 @@ def test_awkward_rows_keep_all_their_columns(spark):
     same_rows(drop_duplicate_lines(docs), set(docs.collect()[:-2]))
 
 
+def test_one_line_that_fills_a_long_document_stays_once(spark):
+    docs = documents(spark, [(1, "again and again\n" * 50_000)])
+    assert drop_duplicate_lines(docs).where("length(text) > 0").first().text == "again and again\n"
+
+
 def test_an_empty_table(spark):
     assert deduplicate_lines(documents(spark, [])).isEmpty()
