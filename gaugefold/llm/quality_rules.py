@@ -68,10 +68,13 @@ class QualityRules:
 def _twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
     """The entries of a sorted array that have the same key as a neighbour."""
 
-    def has_twin(entry: Column, i: Column) -> Column:
-        return key(entry).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1)))
+    def among(entries: Column) -> Column:
+        def has_twin(entry: Column, i: Column) -> Column:
+            return key(entry).isin(key(F.get(entries, i - 1)), key(F.get(entries, i + 1)))
 
-    return F.filter(ordered, has_twin)
+        return F.filter(entries, has_twin)
+
+    return let(ordered, among)
 
 
 def _window(words: Column, at: Column) -> list[Column]:
@@ -100,11 +103,9 @@ def _repeated_words(words: Column, sorted_hashes: Column) -> Column:
         at = F.substring_index(entry, " ", -1).cast("int")
         return F.array(*[at + n for n in range(_WINDOW_WORDS)])
 
-    def repeats(ordered: Column) -> Column:
-        return _twins(ordered, lambda entry: F.substring_index(entry, " ", _WINDOW_WORDS))
-
     suspects = _twins(sorted_hashes, lambda entry: F.shiftright(entry, 32))
-    repeated = let(F.sort_array(F.transform(suspects, spelled)), repeats)
+    as_text = F.sort_array(F.transform(suspects, spelled))
+    repeated = _twins(as_text, lambda entry: F.substring_index(entry, " ", _WINDOW_WORDS))
     return F.size(F.array_distinct(F.flatten(F.transform(repeated, positions))))
 
 
@@ -121,7 +122,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)),
         }
     )
-    parts = parts.withColumn("hashes", F.sort_array(_hashed_windows(words)))
+    parts = parts.withColumn("hashes", F.sort_array(let(words, _hashed_windows)))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
@@ -129,7 +130,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
         "n_capitals": characters(_CAPITALS),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeated_words(words, F.col("hashes")),
+        "n_repeat_words": let(words, lambda bound: _repeated_words(bound, F.col("hashes"))),
     }
     longs = [count.cast("long").alias(name) for name, count in counts.items()]
     return parts.select("doc_id", "lang", "source", *longs)
