@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from gaugefold.llm.documents import covered, identity, let, map_data, merged_spans, text_bytes
 from gaugefold.llm.hashing import hash_each, run_starts, window_hashes, winnow
-from gaugefold.llm.staging import staged
+from gaugefold.llm.staging import screened, staged
 from gaugefold.llm.suffix_array import repeated_spans
 
 MIN_REPEAT_BYTES = 400
@@ -78,7 +78,9 @@ def _staged_lists(per_document: DataFrame) -> DataFrame:
 def _with_data(segments: DataFrame, pieces: DataFrame) -> DataFrame:
     """One of each set of identical segments as a piece of its own, with ``anchor`` and ``hot``."""
     described = F.collect_list(F.struct("offset", "size", "anchor", "hot")).alias("wanted")
-    wanted = segments.dropDuplicates(["anchor", "digest"]).groupBy("doc", "base").agg(described)
+    piece = ["doc", "base"]
+    distinct = segments.dropDuplicates(["anchor", "digest"])
+    wanted = _staged_lists(distinct.groupBy(piece).agg(described))
 
     def cut_out(data: Column) -> Column:
         return F.transform(
@@ -91,7 +93,7 @@ def _with_data(segments: DataFrame, pieces: DataFrame) -> DataFrame:
             ),
         )
 
-    sources = pieces.join(_staged_lists(wanted), ["doc", "base"]).dropDuplicates(["doc", "base"])
+    sources = screened(pieces, wanted, "doc.doc_id").join(wanted, piece).dropDuplicates(piece)
     return staged(sources.select("doc", F.inline(let(F.col("data"), cut_out))))
 
 
@@ -113,7 +115,8 @@ def _sift(
     # Without slack an anchor is its whole window, and cannot be split any further.
     hot = (F.sum("size") > max_anchor_bytes) & F.lit(slack > 0)
     anchors = variants.groupBy("anchor").agg(F.count("*").alias("variants"), hot.alias("hot"))
-    rivals = segments.join(staged(anchors.where("variants > 1")), "anchor")
+    shared = staged(anchors.where("variants > 1"))
+    rivals = screened(segments, shared, "anchor").join(shared, "anchor")
     return copies, _with_data(rivals, pieces)
 
 
