@@ -19,7 +19,7 @@ from xxhash import xxh3_128_digest
 
 from gaugefold.llm.bottom_k import Resemblance
 from gaugefold.llm.documents import identity, map_data, packed, text_bytes, values_of
-from gaugefold.llm.staging import staged
+from gaugefold.llm.staging import screened, staged
 from gaugefold.operators.components import component_roots
 
 # One side of a tile holds about so many shingles; a set counts as at least its sketch.
@@ -55,7 +55,7 @@ def _suspects(docs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
     n_posted = F.size("shared") - F.col("min_overlap") + 1
     unshared = (F.col("retained") - F.size("shared")).cast("double")
     oddness = F.aggregate("shared", unshared, lambda total, entry: total + 1 / entry.sets)
-    wanted = (
+    wanted = staged(
         postings.join(lists, "value")
         .groupBy("set_id")
         .agg(rarest_first)
@@ -68,8 +68,8 @@ def _suspects(docs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
             F.slice(F.col("shared")["value"], 1, n_posted).alias("posted"),
         )
     )
-    texts = docs.select(identity(), text_bytes()).join(staged(wanted), "doc")
-    texts = texts.dropDuplicates(["doc"])
+    texts = screened(docs.select(identity(), text_bytes()), wanted, "doc.doc_id")
+    texts = texts.join(wanted, "doc").dropDuplicates(["doc"])
     return staged(map_data(texts, lambda data: (rule.shingles(data),), "shingles array<long>"))
 
 
