@@ -25,8 +25,9 @@ KEEP_FROM_SCORE = 0.3
 
 _LEVEL = 3
 _MAX_DICTIONARY_BYTES = 110_000
-# Each example lends an excerpt to its dictionary, which the trainer takes in small samples.
-_EXCERPT_BYTES, _SAMPLE_BYTES, _MIN_SAMPLES = 2048, 512, 8
+# A dictionary is built from excerpts of its examples, which the trainer takes in small samples.
+_MAX_EXCERPTS, _EXCERPT_BYTES = 4000, 2048
+_MIN_SAMPLES, _SAMPLE_BYTES = 8, 512
 # Texts are compressed in passages, or a long one would soon be its own best dictionary.
 _PASSAGE_BYTES = 1024
 # Added to every length, so that a byte or two cannot decide about a very short text.
@@ -108,10 +109,11 @@ def _build_pairs(examples: DataFrame) -> tuple[DictionaryPair, ...]:
     starts = F.greatest(F.length("data") - _EXCERPT_BYTES + 1, F.lit(1))
     start = F.pmod(F.hash("text_hash"), starts) + 1
     excerpt = F.substring("data", start, _EXCERPT_BYTES).alias("excerpt")
-    rows = sorted(examples.select("text_hash", "half", "label", excerpt).collect())
 
     def excerpts(half: int, label: int) -> list[bytes]:
-        return [bytes(row.excerpt) for row in rows if (row.half, row.label) == (half, label)]
+        alike = examples.where((F.col("half") == half) & (F.col("label") == label))
+        drawn = alike.select("text_hash", excerpt).orderBy("text_hash").limit(_MAX_EXCERPTS)
+        return [bytes(row.excerpt) for row in drawn.collect()]
 
     return tuple(DictionaryPair.build(excerpts(half, 1), excerpts(half, 0)) for half in (0, 1))
 
@@ -137,8 +139,8 @@ def fit_quality_classifier(
 ) -> QualityClassifier:
     """Fit on at most ``max_examples`` of the documents that ``labels`` marks good (1) or bad (0).
 
-    See ``labelled_examples`` for null, repeated and conflicting labels. Two kilobytes of each
-    example are collected. Without any example every text scores 0.5.
+    See ``labelled_examples`` for null, repeated and conflicting labels. At most 8 MB of text are
+    collected for each dictionary. Without any example every text scores 0.5.
     """
     examples = labelled_examples(docs, labels, max_examples)
     examples = examples.withColumn("half", F.pmod("text_hash", F.lit(2)))
