@@ -10,7 +10,7 @@ import os
 import struct
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -28,6 +28,7 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # Pre-tokens: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRE_TOKEN, _LETTER_OR_DIGIT = regex.compile(SPLIT_PATTERN), regex.compile(r"[\p{L}\p{N}]")
 
 # Byte b is written as the letter U+0100 + b, to which sentencepiece gives no special meaning.
 _FIRST_LETTER = 0x100
@@ -105,13 +106,32 @@ def _words(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), _strings(data, cuts))
 
 
+@lru_cache(1 << 16)
+def _is_too_new(character: str) -> bool:
+    """Whether ``regex`` takes for a letter or digit what Arrow's Unicode has not assigned yet.
+
+    Arrow is on the same edition of Unicode as tiktoken, while ``regex`` runs ahead of both.
+    """
+    return bool(_LETTER_OR_DIGIT.match(character)) and not pc.utf8_is_printable(character).as_py()
+
+
+def _split(words: list[str]) -> list[list[str]]:
+    """The matches of the pattern in each word. Unassigned characters count as other signs."""
+    signs = {ord(character): "?" for character in filter(_is_too_new, set("".join(words)))}
+    if not signs:
+        return list(map(_PRE_TOKEN.findall, words))
+    return [
+        [word[match.start() : match.end()] for match in _PRE_TOKEN.finditer(word.translate(signs))]
+        for word in words
+    ]
+
+
 def _pre_tokens(words: pa.Array) -> pa.ListArray:
-    """The matches of the pattern in each word. Few words at a time become Python objects."""
-    split = regex.compile(SPLIT_PATTERN).findall
+    """The pre-tokens of each word. Few words at a time become Python objects."""
 
     def split_some(first: int) -> pa.ListArray:
         some = values_of(words[first : first + _WORDS_AT_A_TIME])
-        return pa.array([split(w.decode("utf-8", "replace")) for w in some], pa.list_(pa.binary()))
+        return pa.array(_split([w.decode("utf-8", "replace") for w in some]), pa.list_(pa.binary()))
 
     return pa.concat_arrays(list(map(split_some, range(0, len(words) + 1, _WORDS_AT_A_TIME))))
 

@@ -16,7 +16,7 @@ TRICKY = st.text(" \n\t\r\x0b\x1c\x00\x85\xa0\u2003\u3000'stlmdve.!|1²aZé\u030
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(TRICKY | st.text(st.characters(codec="utf-8", max_codepoint=0x52F)), min_size=1))
+@given(st.lists(TRICKY | st.text(st.characters(codec="utf-8")), min_size=1))
 def test_any_text_gets_the_ids_of_tiktoken_and_comes_back(tokenizer, tiktoken_ids, texts):
     data = pa.array([b"sliced off", *map(str.encode, texts)])[1:]
     ids = tokenizer.encode(data)
@@ -24,6 +24,14 @@ def test_any_text_gets_the_ids_of_tiktoken_and_comes_back(tokenizer, tiktoken_id
     assert tokenizer.decode(ids).equals(data) and tokenizer.decode(ids[1:]).equals(data[1:])
 
 
+def test_every_character_of_the_scripts_planes_is_split_as_tiktoken_does(tokenizer, tiktoken_ids):
+    # A contraction stands whole after a letter or digit, but another sign takes its apostrophe.
+    codes = [*range(0xD800), *range(0xE000, 0x40000)]
+    runs = (codes[first : first + 256] for first in range(0, len(codes), 256))
+    texts = ["".join(f"{chr(code)}'s" for code in run) for run in runs]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == list(map(tiktoken_ids, texts))
+
+
 def test_long_runs_merge_from_the_left(tokenizer, tiktoken_ids):
     texts = [unit * 1001 for unit in ("a", " ", "\n", "ab", "0", "=", "é", "😀")]
     assert tokenizer.encode(pa.array(texts)).to_pylist() == list(map(tiktoken_ids, texts))
