@@ -13,8 +13,10 @@ from gaugefold.functions.clock import TimeRange, Zone, in_utc
 from gaugefold.functions.grains import GRAINS, Grain
 from gaugefold.plans.ingest import imports, lines, writes
 from gaugefold.plans.maintenance import backfill, housekeeping, refresh, repair, retention, run_log
+from gaugefold.plans.maintenance.deliveries import take_up_deliveries
+from gaugefold.plans.maintenance.retirement import purge_retired
 from gaugefold.plans.metadata import catalog
-from gaugefold.plans.serving import snapshots
+from gaugefold.plans.serving import mirror, snapshots
 from gaugefold.plans.serving.series import read_series
 from gaugefold.queries import all_queries
 from gaugefold.session import build_session
@@ -109,6 +111,11 @@ def _load_lines(store: Store, args: Namespace) -> None:
             _write_samples(store, lines.as_writes(lines.load_lines(store, *files)), args)
 
 
+def _take_up(store: Store, args: Namespace) -> None:
+    """Apply the sample and line files delivered since the last run to the samples and all cells."""
+    take_up_deliveries(store, args.samples, args.lines)
+
+
 def _import(store: Store, args: Namespace) -> None:
     """Upsert samples or cells from any Spark source, binding its columns by name."""
     spec = _MAIN_TABLES[args.table]
@@ -128,6 +135,12 @@ def _export(store: Store, args: Namespace) -> None:
         cells.write.save(format=args.format, mode="append", **options)
 
 
+def _mirror(store: Store, args: Namespace) -> None:
+    """Bring a plain Parquet copy of the cells up to date, and print the folder to read."""
+    store.adopt(CELLS)
+    print(mirror.mirror_cells(store, args.target))
+
+
 def _series(store: Store, args: Namespace) -> None:
     """Show the newest samples or cells of one series."""
     grain, window = _GRAINS.get(args.grain), TimeRange(args.since, args.until)
@@ -158,6 +171,12 @@ def _expire(store: Store, args: Namespace) -> None:
     retention.expire_hours(store, args.run_at, args.hour_days)
 
 
+def _purge(store: Store, _: Namespace) -> None:
+    """Archive all samples and cells of the instances that have left their last project."""
+    store.adopt(SAMPLES, CELLS)
+    purge_retired(store)
+
+
 def _compact(store: Store, _: Namespace) -> None:
     """Merge the upserts of samples and cells, and print the paths that no table uses any more."""
     for spec in _MAIN_TABLES.values():
@@ -245,6 +264,10 @@ def build_parser() -> ArgumentParser:
     add("landing", metavar="LANDING")
     add("--repair", action="store_true", help="also recompute the cells that the lines touch")
 
+    add = command(_take_up)
+    add("samples", metavar="SAMPLES", help="the landing folder of Parquet samples")
+    add("lines", metavar="LINES", help="the landing folder of agents' lines")
+
     add = command(_import)
     add("table", choices=_MAIN_TABLES)
     add("--source", help="a path, for the formats that read files")
@@ -257,6 +280,9 @@ def build_parser() -> ArgumentParser:
     add("--format", default="parquet", help="any Spark data source")
     add("--option", type=_pair, action="append", default=[], help="such as header=true")
 
+    add = command(_mirror)
+    add("target", metavar="TARGET")
+
     add = command(_series)
     add("instance", type=int, metavar="INSTANCE")
     add("parameter", type=int, metavar="PARAMETER")
@@ -269,7 +295,7 @@ def build_parser() -> ArgumentParser:
     add("--sample-days", type=int, default=retention.SAMPLE_RETENTION_DAYS, help="days to keep")
     add("--hour-days", type=int, default=retention.HOUR_RETENTION_DAYS, help="days to keep")
 
-    for plain in (_metadata, _reassign, _clean, _compact):
+    for plain in (_metadata, _reassign, _clean, _purge, _compact):
         command(plain)
 
     add = command(_stream)

@@ -68,11 +68,22 @@ def membership_events(projects: DataFrame, edits: DataFrame) -> DataFrame:
     return listed.unionByName(edits, allowMissingColumns=True)
 
 
+def _final_states(projects: DataFrame, edits: DataFrame) -> DataFrame:
+    stays = F.max_by("is_member", F.struct("changed_at", "change_id")).alias("stays")
+    joined = F.bool_or("is_member").alias("joined")
+    return membership_events(projects, edits).groupBy(*MEMBERSHIP).agg(stays, joined)
+
+
 def current_memberships(projects: DataFrame, edits: DataFrame) -> DataFrame:
     """The memberships after all edits: the pairs whose last event is an add."""
-    last_state = F.max_by("is_member", F.struct("changed_at", "change_id"))
-    states = membership_events(projects, edits).groupBy(*MEMBERSHIP).agg(last_state.alias("stays"))
-    return states.where("stays").select(*MEMBERSHIP)
+    return _final_states(projects, edits).where("stays").select(*MEMBERSHIP)
+
+
+def retired_instances(projects: DataFrame, edits: DataFrame) -> DataFrame:
+    """The instances that once had a project, and have none after all edits."""
+    left_all = (F.bool_or("joined") & ~F.bool_or("stays")).alias("retired")
+    instances = _final_states(projects, edits).groupBy("instance_id").agg(left_all)
+    return instances.where("retired").select("instance_id")
 
 
 def with_names(

@@ -1,6 +1,6 @@
 """Letting old detail go, but never before the next coarser grain has recorded it."""
 
-from datetime import datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,25 +21,35 @@ def _add_lacking(cells: KeyedTable, wanted: DataFrame, grain: Grain, span: TimeR
     return cells.upsert(wanted.join(cells.read(grain, [span.days]), list(CELL_KEY), "anti"))
 
 
+def archive_samples(store: Store, before: date) -> Written:
+    """Move the samples of the days before this one to the archive, and return what it took in.
+
+    They leave the sample table only once the archive is written, so a stop loses nothing. Where
+    the samples are only delivered so far, the store starts to maintain just the kept ones.
+    """
+    old, samples = TimeRange(until=datetime.combine(before, time())), store.table(SAMPLES)
+    leaving = store.read(SAMPLES, days=[old.days]).where(old.holds())
+    archived = store.table(SAMPLE_ARCHIVE).upsert(leaving)
+    if samples.exists():
+        samples.drop_before(before)
+    else:
+        samples.replace(store.delivered(SAMPLES).where(~old.holds()), clustered=False)
+    return archived
+
+
 def expire_samples(
     store: Store, run_at: datetime, keep_days: int = SAMPLE_RETENTION_DAYS
 ) -> DataFrame:
     """Move samples older than ``keep_days`` whole days to the archive, and account for them.
 
-    Hour cells that the store still lacks are added first, then the archive is written, and only
-    then do the expired days leave the sample table, so a stop at any point loses nothing. Where
-    the samples are only delivered so far, the store starts to maintain just the kept ones.
+    Hour cells that the store still lacks are added first, so a stop at any point loses nothing.
     """
     expired = TimeRange(until=DAY.floor(run_at, back=keep_days))
     samples, cells = store.table(SAMPLES), store.cells()
     expiring = store.read(SAMPLES, days=[expired.days]).where(expired.holds())
 
     added = _add_lacking(cells, hour_cells(expiring, store.read(PROJECTS)), HOUR, expired)
-    archived = store.table(SAMPLE_ARCHIVE).upsert(expiring)
-    if samples.exists():
-        samples.drop_before(expired.until.date())
-    else:
-        samples.replace(store.delivered(SAMPLES).where(~expired.holds()), clustered=False)
+    archived = archive_samples(store, expired.until.date())
     return _account(archived.rows, samples.read(), added.rows)
 
 

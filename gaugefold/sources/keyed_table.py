@@ -19,6 +19,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, reduce
+from hashlib import sha256
 from operator import or_
 from typing import NamedTuple
 from uuid import uuid4
@@ -102,6 +103,13 @@ class KeyedTable:
         """The number of completed writes, which names the table's state."""
         return last_commit(self.folder).number
 
+    def editions(self) -> dict[str, str]:
+        """A name for the state of each partition, which changes with every write to it."""
+        return {
+            partition: "v" + sha256(" ".join(own).encode()).hexdigest()[:16]
+            for partition, own in last_commit(self.folder).folders.items()
+        }
+
     def read(
         self,
         grain: Grain | None = None,
@@ -130,6 +138,17 @@ class KeyedTable:
         ]
         return self._current(state, wanted, only)
 
+    def copy_partitions(self, partitions: Sequence[str], path: str) -> None:
+        """Write the current rows of these partitions to a new place, as plain Parquet folders."""
+        rows = self._current(last_commit(self.folder), partitions)
+        writer = self._partition_writer(rows.withColumns(self.spec.partition_columns()))
+        writer.options(**_WRITE_OPTIONS).parquet(path)
+
+    def create(self) -> None:
+        """Let the table exist without any row, unless it exists already."""
+        if not self.exists():
+            publish_commit(self.folder, Commit())
+
     def replace(self, rows: DataFrame, *, clustered: bool = True) -> Written:
         """Make ``rows``, one per key, the whole table. The old rows stand until that is done.
 
@@ -256,13 +275,16 @@ class KeyedTable:
         return Written(self, dict.fromkeys(sizes, layer))
 
     def _write_partitions(self, rows: DataFrame) -> Written:
-        """Write a layer with a folder per partition. Many tasks share a large one, by key range."""
+        """Write a layer with a folder per partition."""
+        folders = self._partition_folders(self._new_layer(self._partition_writer(rows)))
+        return Written(self, {name.partition("/")[2]: name for name in folders})
+
+    def _partition_writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer of a folder per partition. Many tasks share a large one, by key range."""
         order = self.spec.row_order()
         spread = rows.repartitionByRange(*order) if self.spec.time else rows
         writer = spread.sortWithinPartitions(*order).write
-        layer = self._new_layer(writer.partitionBy(*self.spec.partition_schema.names))
-        folders = self._partition_folders(layer)
-        return Written(self, {name.partition("/")[2]: name for name in folders})
+        return writer.partitionBy(*self.spec.partition_schema.names)
 
     def _new_layer(self, writer: DataFrameWriter) -> str:
         layer = f"layer-{uuid4().hex[:16]}"

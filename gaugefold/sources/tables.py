@@ -136,12 +136,16 @@ class Store:
                     table.upsert(latest_of_few(rows, SAMPLES.key, SAMPLES.version))
 
     @contextmanager
-    def new_files(self, path: str, job: str) -> Iterator[list[str]]:
+    def new_files(self, path: str, job: str, *, optional: bool = False) -> Iterator[list[str]]:
         """The files at or below ``path`` that ``job`` has not taken in yet.
 
         They count as taken once the block has ended well, so its work must bear repeating. Only
-        their names are collected, as they are for any scan of files.
+        their names are collected, as they are for any scan of files. An ``optional`` path need not
+        exist before its first delivery.
         """
+        if optional and not Folder(self.spark, path).exists(""):
+            yield []
+            return
         taken = self.table(replace(TAKEN_FILES, name=f"{TAKEN_FILES.name}_{job}"))
         listed = self.spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
         listed = listed.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")

@@ -21,8 +21,9 @@ WITHOUT_SQL = {
     "level_shifts",
     "load_shape_clusters",
 }
-# In the typical fleet, no two machines of a project ever fall silent together.
-NOTHING_TO_FIND = {("typical", "shared_silences")}
+# In the typical fleet, no two machines of a project ever fall silent together. The awkward one
+# numbers its parameters differently, so a test of its own takes its service levels.
+NOTHING_TO_FIND = {("typical", "shared_silences"), ("odd", "service_level_report")}
 CASES = [
     (data, name)
     for data in ("odd", "typical", "empty")
@@ -57,3 +58,11 @@ def test_query_matches_its_plain_sql(results, folders, data, name):
         expected = run_sql(sql, folders[data])
         assert columns_of(actual) == columns_of(expected)
         assert_same_rows(actual, expected)
+
+
+def test_service_levels_of_the_awkward_fleet_match_their_plain_sql(spark_abroad, folders):
+    query = QUERIES["service_level_report"]
+    sql = plain_sql(query).replace("106", "1").replace("107", "2").replace("108", "9")
+    actual = query(spark_abroad, folders["odd"], rate_id=1, latency_id=2, error_id=9).toArrow()
+    assert actual["error_share"].null_count < actual.num_rows
+    assert_same_rows(actual, run_sql(sql, folders["odd"]))
