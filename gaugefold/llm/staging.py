@@ -1,11 +1,13 @@
 """Intermediate tables, and ways to keep the shuffles around them small and short-lived."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugefold.sources.files import Folder
 from gaugefold.sources.scratch import materialize
 
 # Spark otherwise keeps a shuffle on disk until its plan happens to be garbage collected.
@@ -41,6 +43,22 @@ def staged(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stored(
+    spark: SparkSession, path: str, name: str, compute: Callable[[], DataFrame]
+) -> DataFrame:
+    """The lasting table ``name`` in ``path``, which is computed only if it is not there yet.
+
+    It gets its name once it is complete, so a stopped attempt is never taken for the result.
+    """
+    folder = Folder(spark, path)
+    if not folder.exists(name):
+        rows, draft = compute(), f"_draft-{uuid4().hex}"
+        with frugal_writes(spark):
+            rows.write.parquet(folder / draft)
+        folder.publish(draft, name)
+    return spark.read.parquet(folder / name)
+
+
 def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``wanted`` and a few others, found without a shuffle.
 
