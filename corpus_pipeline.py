@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 works on all that the stage before it kept. All but the last return the columns of ``docs``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from gaugefold.llm.line_dedup import drop_duplicate_lines
 from gaugefold.llm.near_duplicates import drop_near_duplicates
 from gaugefold.llm.quality_classifier import drop_low_quality, fit_quality_classifier
 from gaugefold.llm.queries import read, round_trip, training_labels
-from gaugefold.llm.staging import staged
+from gaugefold.llm.staging import staged, stored
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
+    """Like ``run``, but each stage's result stays in ``out_dir``, as in ``2-line_dedup``.
+
+    A run that was stopped, even with its whole application, goes on after its last finished stage.
+    So other inputs need another ``out_dir``.
+    """
+    docs = read(spark, sf_dir, "documents")
+    for number, (name, stage) in enumerate(STAGES, 1):
+        docs = stored(spark, out_dir, f"{number}-{name}", partial(stage, spark, docs, sf_dir))
+    return docs
