@@ -126,3 +126,25 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path, tiktoken_
 
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).isEmpty()
+
+
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder = write_corpus(spark, tmp_path, [(n, prose(n, 5)) for n in range(4)], [], [])
+    started = []
+
+    def keeping(condition):
+        def stage(spark, docs, sf_dir):
+            started.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    def run(*conditions):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("keep", keeping(c)) for c in conditions])
+        return corpus_pipeline.run_into(spark, folder, f"{folder}/out")
+
+    stopping = "raise_error('stopped for the test') IS NULL"
+    with pytest.raises(Exception, match="stopped for the test"):
+        run("doc_id > 0", stopping)
+    same_rows(run("doc_id > 0", "doc_id < 3").select("doc_id"), [(1,), (2,)])
+    assert started == ["doc_id > 0", stopping, "doc_id < 3"]
