@@ -1,25 +1,32 @@
 """Keep one occurrence of each group of similar lines in a corpus, in built-in functions only.
 
 Lines are normalised to their lower-case words, and equal ones collapse before anything else. The
-others are fingerprinted by SimHash and meet in a bucket for each block of the fingerprint. There
-every line is compared with the bucket's most typical one, its head. Lines that resemble the head
-are connected through it, so only the few that do not are compared with the rest of the bucket.
+others meet in a bucket for each of their rarer windows of words, of which they enter so many that
+similar lines are sure to share one (prefix filtering; Chaudhuri et al., 2006). There every line is
+compared with the bucket's most typical one, its head. Lines that resemble the head are connected
+through it, so only the few that do not are compared with the rest of the bucket.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugefold.llm.documents import identity, let, packed
-from gaugefold.llm.simhash import blocks, differing_bits, with_simhash
+from gaugefold.llm.simhash import differing_bits
 from gaugefold.llm.staging import screened, staged
 from gaugefold.operators.components import component_roots
 
 # Words consist of letters, digits and combining marks.
 _IN_WORD, _BETWEEN_WORDS = r"[\p{LD}\p{M}]", r"[\P{LD}&&\P{M}]+"
 
+# Longer windows are shared less often by chance. So many bits of a window's hash name its bucket.
+_WINDOW_WORDS, _BUCKET_BITS = 4, 48
+
+# Long lines fill a fingerprint up, so pairs that pass it meet one that is so many times as long.
+_FINER = 8
+
 # Lines of one bucket that a task compares with the lines that do not resemble its head.
 _LINES_PER_PART = 1000
 
@@ -29,12 +36,10 @@ _FIRST_CHARACTER, _CHARACTERS = 0x1000, 0xC000
 
 @dataclass(frozen=True)
 class LineSimilarity:
-    """Two lines are linked if their fingerprints share a block and their words are similar.
+    """Two lines are linked if 1 - word edits / words of the longer line reaches ``percent``.
 
-    Fingerprints have ``64 * longs`` bits in blocks of 32. By default, lines that differ in up to
-    three bits are sure to meet, and others may; more longs find more. Similar means that at most a
-    quarter of the bits differ, and that 1 - word edits / words of the longer line reaches
-    ``percent``.
+    Fingerprints of ``64 * longs`` bits rule out most other pairs before their words are compared.
+    They never rule out a similar pair, so ``longs`` affects only the speed.
     """
 
     percent: int = 80
@@ -45,24 +50,76 @@ class LineSimilarity:
         too_few = ceil(100 / max(100 - self.percent, 1)) - 2
         return F.substring_index(line, " ", too_few) != line
 
+    def buckets(self, line: Column) -> Column:
+        """A row for each bucket of a normalised line. Similar lines have one in common.
+
+        An edit spoils at most as many windows as a window has words. So if all lines rank their
+        windows alike, it is enough to enter one more than the edits can spoil. Long windows rank
+        first, because they are the rarer ones.
+        """
+        slack = 100 - self.percent
+        width = min(_WINDOW_WORDS, 100 // max(slack, 1))
+        margin = F.lit(" " * (width - 1))
+
+        def rank(window: Column) -> Column:
+            length = F.shiftleft(-F.octet_length(window).cast("long"), _BUCKET_BITS)
+            return length.bitwiseOR(F.shiftrightunsigned(F.xxhash64(window), 64 - _BUCKET_BITS))
+
+        def first_ranks(words: Column) -> Column:
+            windows = F.transform(
+                F.sequence(F.lit(0), F.size(words) - width),
+                lambda at: F.concat_ws(" ", *[F.get(words, at + n) for n in range(width)]),
+            )
+            own_words = F.size(words).cast("long") - 2 * (width - 1)
+            spoiled = F.floor(own_words * width * slack / 100).cast("int")
+            return F.slice(F.sort_array(F.transform(windows, rank)), 1, spoiled + 1)
+
+        ranks = let(F.split(F.concat(margin, line, margin), " "), first_ranks)
+        names = F.transform(ranks, lambda one: one.bitwiseAND(2**_BUCKET_BITS - 1))
+        return F.explode(F.array_distinct(names))
+
+    def outline(self, line: Column) -> Column:
+        """The number of ``words`` in a line, and a ``fingerprint`` in which each flips one bit."""
+
+        def fingerprint(bits: Column) -> Column:
+            def part(n: int) -> Column:
+                own = F.filter(bits, lambda bit: F.shiftright(bit, 6) == n)
+                return F.aggregate(own, F.lit(0).cast("long"), _flipped)
+
+            return F.array(*map(part, range(self.longs)))
+
+        words = F.split(line, " ")
+        bits = F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(64 * self.longs)))
+        return F.struct(F.size(words).alias("words"), let(bits, fingerprint).alias("fingerprint"))
+
     def close(self, one: Column, other: Column) -> Column:
-        """Whether two fingerprints differ in at most a quarter of their bits."""
-        return differing_bits(one, other, self.longs) <= 16 * self.longs
+        """Whether two outlines may be those of similar lines.
+
+        Replacing a word flips at most two bits, and adding or dropping one flips one.
+        """
+        max_edits, gap = self._max_edits(one.words, other.words), F.abs(one.words - other.words)
+        flipped = differing_bits(one.fingerprint, other.fingerprint, self.longs)
+        return (gap <= max_edits) & (flipped + gap <= 2 * max_edits)
 
     def links(self, one: Column, other: Column) -> Column:
-        """Whether two structs of ``simhash``, normalised ``text`` and ``spelling`` are similar."""
-        words = F.greatest(F.length(one.spelling), F.length(other.spelling)).cast("long")
-        max_edits = F.floor(words * (100 - self.percent) / 100).cast("int")
+        """Whether two structs of normalised ``text`` and ``spelling`` are similar."""
+        max_edits = self._max_edits(F.length(one.spelling), F.length(other.spelling))
 
         def edits(*spellings: Column) -> Column:
             return F.call_function("levenshtein", *spellings, max_edits)
 
         # Two words that are spelled alike by chance hide an edit, which matters only at the limit.
         confirmed = edits(_spelling(one.text, seed=1), _spelling(other.text, seed=1)) >= 0
-        within = let(
+        return let(
             edits(one.spelling, other.spelling), lambda n: (n >= 0) & ((n < max_edits) | confirmed)
         )
-        return self.close(one.simhash, other.simhash) & within
+
+    def _max_edits(self, *words: Column) -> Column:
+        return F.floor(F.greatest(*words).cast("long") * (100 - self.percent) / 100).cast("int")
+
+
+def _flipped(bits: Column, at: Column) -> Column:
+    return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), at % 64))
 
 
 def _normalised(line: Column) -> Column:
@@ -78,8 +135,8 @@ def _spelling(text: Column, seed: int = 0) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(F.split(text, " "), code), "")), "UTF-16BE")
 
 
-def distinct_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
-    """Each normalised line once: ``line_id``, ``simhash``, and the ``place`` where it is first."""
+def distinct_lines(docs: DataFrame) -> DataFrame:
+    """Each normalised line once: ``line_id``, ``text``, and the ``place`` where it is first."""
     place = F.struct("doc", "number").alias("place")
     occurrences = (
         docs.select(identity(), "text")
@@ -92,84 +149,100 @@ def distinct_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
         .agg(F.min("place").alias("first"), F.first("line").alias("line"))
         .where(F.col("line") != "")
     )
-    may_link = similarity.may_link(F.col("line")).alias("may_link")
-    # Grouping by plain columns is several times faster than grouping by a struct.
-    flat = firsts.select("high", "low", "first.doc.*", "first.number", may_link, "line")
-    hashed = with_simhash(flat, flat.columns[:-1], F.split("line", " "), similarity.longs)
-    doc = F.struct(*firsts.select("first.doc.*").columns)
-    line_id = F.monotonically_increasing_id().alias("line_id")
-    return staged(hashed.withColumn("doc", doc).select(line_id, "simhash", place, "may_link"))
+    line_id = F.monotonically_increasing_id()
+    return staged(firsts.select(line_id, "line", "first").toDF("line_id", "text", "place"))
 
 
-def _candidates(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The lines that share a block with a close fingerprint, with the ``buckets`` of those blocks.
+def _members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each ``bucket`` of two lines or more, with its ``size`` and each ``line_id`` in it.
 
-    In a very large corpus most lines share a block by chance. They drop out here, before any text
-    is fetched. The search for a line ends at its first close fingerprint.
+    Lines that share a passage share many buckets. Of buckets with the same lines, one is enough.
     """
-    block = F.explode(blocks(F.col("simhash"), similarity.longs))
-    postings = lines.where("may_link").withColumn("block", block)
-    shared = staged(postings.groupBy("block").agg(F.count("*").alias("size")).where("size > 1"))
-    members = staged(screened(postings, shared, "block").join(shared, "block"))
-    rivals = members.select("block", "line_id", "simhash").toDF("bucket", "rival", "fingerprint")
-    meet = (F.col("block") == F.col("bucket")) & (F.col("line_id") != F.col("rival"))
-    close = similarity.close(F.col("simhash"), F.col("fingerprint"))
-    return (
-        members.join(rivals, meet & close, "semi")
-        .groupBy("line_id", "place", "simhash")
-        .agg(F.collect_list(F.struct("block", "size")).alias("buckets"))
-    )
-
-
-def _suspects(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each candidate as a ``line`` with its text and spelling, and its ``buckets``."""
-    listed = F.collect_list(F.struct(*candidates.columns)).alias("wanted")
-    wanted = staged(candidates.groupBy("place.doc").agg(listed))
-
-    def picked(text_lines: Column) -> Column:
-        return F.transform(
-            "wanted", lambda one: one.withField("text", _normalised(text_lines[one.place.number]))
-        )
-
-    spelling = _spelling(F.col("text")).alias("spelling")
+    text, size = F.col("text"), F.count("*").over(Window.partitionBy("bucket"))
+    bucket = similarity.buckets(text).alias("bucket")
+    postings = lines.where(similarity.may_link(text)).select("line_id", bucket)
+    shared = staged(postings.withColumn("size", size).where("size > 1"))
+    content = F.min("line_id").alias("first"), F.bit_xor(F.xxhash64("line_id")).alias("digest")
+    buckets = shared.groupBy("bucket", "size").agg(*content)
+    distinct = buckets.groupBy("size", "first", "digest").agg(F.min("bucket").alias("bucket"))
+    return staged(shared.join(staged(distinct.select("bucket")), "bucket", "semi"))
+
+
+def _outlined(members: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Add to each member its ``line``, with its ``outline`` and its ``company`` per word."""
+    wanted = staged(members.groupBy("line_id").agg(F.sum("size").alias("company")))
+    outline = similarity.outline(F.col("text")).alias("outline")
+    outlines = staged(screened(lines, wanted, "line_id").select("line_id", outline))
+    company = (F.col("company") / F.col("outline.words")).alias("company")
+    line = F.struct(company, "line_id", "outline").alias("line")
+    return staged(members.join(outlines.join(wanted, "line_id").select("line_id", line), "line_id"))
+
+
+def _with_ends(pairs: DataFrame, lines: DataFrame, *fields: str) -> DataFrame:
+    """Add these fields of the lines ``line_id`` and ``other_id``, as ``line`` and ``other``."""
+    for end in ("line", "other"):
+        key = f"{end}_id"
+        pairs = pairs.join(lines.select("line_id", F.struct(*fields)).toDF(key, end), key)
+    return pairs
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The similar ones among pairs of ``line`` and ``other``, each compared only once.
+
+    Gives their ids, the other's ``company``, and their later and earlier place as ``node`` and
+    ``root``. Texts are fetched only for the pairs that no fingerprint rules out.
+    """
+    line, other, text = F.col("line"), F.col("other"), F.col("text")
+    names = "line_id", "other_id", "company"
+    close = pairs.where(similarity.close(line.outline, other.outline))
+    close = staged(close.select(line.line_id, other.line_id, other.company).toDF(*names).distinct())
+    wanted = close.select(F.explode(F.array("line_id", "other_id")).alias("line_id"))
+    finer = replace(similarity, longs=similarity.longs * _FINER)
+    details = {"spelling": _spelling(text), "outline": finer.outline(text)}
+    suspects = staged(screened(lines, wanted, "line_id").withColumns(details))
+    closer = _with_ends(close, suspects, "outline").where(finer.close(line.outline, other.outline))
+    places = line.place, other.place
     return staged(
-        screened(docs.select(identity(), "text"), wanted, "doc.doc_id")
-        .join(wanted, "doc")
-        .dropDuplicates(["doc"])
-        .select(F.inline(let(F.split("text", "\n"), picked)))
-        .select(F.struct("line_id", "place", "simhash", "text", spelling).alias("line"), "buckets")
+        _with_ends(staged(closer.select(*names)), suspects, "place", "text", "spelling")
+        .where(similarity.links(line, other))
+        .select(*names, F.greatest(*places).alias("node"), F.least(*places).alias("root"))
     )
 
 
-def _links(suspects: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Pairs of places that connect just the lines which all links would connect."""
+def _links(members: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Pairs of places that connect just the lines which all links would connect.
+
+    A line's ``group`` is the most typical head that it resembles, or else the line itself. Lines
+    of one group are connected already, so they are not compared, whatever bucket they meet in.
+    """
     line, other = F.col("line"), F.col("other")
-    company = F.aggregate("buckets", F.lit(0).cast("long"), lambda n, bucket: n + bucket["size"])
-    members = suspects.withColumn("company", company).select("line", "company", F.inline("buckets"))
-    head = F.max_by("line", F.struct("company", "line.line_id")).alias("other")
+    heads = staged(members.groupBy("bucket").agg(F.max("line").alias("other")))
+    followers = members.join(heads, "bucket").where(line.line_id != other.line_id)
+    to_heads = _verified(followers, lines, similarity)
+
+    ends = to_heads.withColumn("line_id", F.explode(F.array("line_id", "other_id")))
+    typical = F.max_by("other_id", F.struct("company", "other_id"))
+    groups = staged(ends.groupBy("line_id").agg(typical.alias("group")))
+    group = F.coalesce("group", "line_id")
+    leading = heads.select("bucket", "other.line_id").join(groups, "line_id", "left")
     compared = staged(
-        members.join(staged(members.groupBy("block").agg(head)), "block")
-        .where(line.line_id != other.line_id)
+        followers.join(leading.select("bucket", group.alias("leading")), "bucket")
+        .join(groups, "line_id", "left")
         .select(
-            "block",
+            "bucket",
             F.ceil(F.col("size") / _LINES_PER_PART).alias("parts"),
-            "line",
-            other.place.alias("head"),
-            similarity.links(line, other).alias("settled"),
+            line.withField("group", group).alias("line"),
+            (group == F.col("leading")).alias("settled"),
         )
     )
     loose = compared.where(~F.col("settled")).select(
-        "block", "line", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    )
-    rivals = compared.select(
-        "block", "settled", line.alias("other"), F.pmod(F.hash(line.line_id), "parts").alias("part")
+        "bucket", "line", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     )
-    once = F.col("settled") | (line.line_id < other.line_id)
-    others = loose.join(rivals, ["block", "part"]).where(once & similarity.links(line, other))
-    pairs = compared.where("settled").select(line.place.alias("place"), "head")
-    pairs = pairs.union(others.select(line.place, other.place))
-    ends = pairs.columns
-    return pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    part = F.pmod(F.hash(line.line_id), "parts").alias("part")
+    rivals = compared.select("bucket", "settled", line.alias("other"), part)
+    once = F.col("settled") | (line.group < other.group)
+    others = _verified(loose.join(rivals, ["bucket", "part"]).where(once), lines, similarity)
+    return to_heads.union(others).select("node", "root")
 
 
 def _numbers_by_document(places: DataFrame) -> DataFrame:
@@ -190,8 +263,9 @@ def _numbers_by_document(places: DataFrame) -> DataFrame:
 
 def _rewritten(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each document's ``row`` with its new text, its ``n_lines`` and its ``removed_lines``."""
-    lines = distinct_lines(docs, similarity)
-    later = component_roots(_links(_suspects(docs, _candidates(lines, similarity)), similarity))
+    lines = distinct_lines(docs)
+    members = _outlined(_members(lines, similarity), lines, similarity)
+    later = component_roots(_links(members, lines, similarity))
     # The first occurrence of a line stays, unless it is also a later member of a group.
     staying = _numbers_by_document(lines.select("place").union(later.select("node")))
     own_lines, removed = F.col("lines"), F.col("removed_lines")

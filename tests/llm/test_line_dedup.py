@@ -2,6 +2,7 @@
 
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from gaugefold.llm import line_dedup
@@ -40,6 +41,12 @@ def edit_distance(one, other):
     return row[-1]
 
 
+def similar(one, other, percent=80):
+    words = one.split(), other.split()
+    allowed = (100 - percent) * max(map(len, words)) // 100
+    return len(set(words[0]) - set(words[1])) <= allowed and edit_distance(*words) <= allowed
+
+
 def test_fingerprints_are_the_weighted_majorities_and_need_no_further_shuffle(spark):
     lines = ["a", "a b", "a a a b", prose(1, 50), prose(2, 20_000)]
     rows = spark.createDataFrame(enumerate(lines), "n int, line string").repartition("n")
@@ -57,15 +64,7 @@ def test_groups_are_those_of_all_pairs_even_where_a_bucket_is_mixed(spark, monke
     lines = [edited(orders[n % 4], n % 3, n) for n in range(90)]
     lines += [edited(prose(n // 3, 20 + 3 * (n // 3)), n % 3, n) for n in range(90)]
     random.shuffle(lines)
-    fingerprint = simhashes(spark, lines)
-
-    def linked(one, other):
-        differing, words = fingerprint[one] ^ fingerprint[other], (one.split(), other.split())
-        meet = any(differing >> 32 * block & 2**32 - 1 == 0 for block in range(2 * LONGS))
-        close = meet and differing.bit_count() <= 16 * LONGS
-        return close and 5 * edit_distance(*words) <= max(map(len, words))
-
-    stays = [n == first for n, first in enumerate(first_of_group(lines, linked))]
+    stays = [n == first for n, first in enumerate(first_of_group(lines, similar))]
     assert 34 <= sum(stays) < len(set(lines)) - 20
     docs = documents(spark, [(at, "\n".join(lines[at : at + 6])) for at in range(0, 180, 6)])
     expected = [
@@ -74,6 +73,27 @@ def test_groups_are_those_of_all_pairs_even_where_a_bucket_is_mixed(spark, monke
     same_rows(deduplicate_lines(docs).select("doc_id", "text"), expected)
 
 
+@pytest.mark.parametrize("percent", [80, 60])
+def test_every_line_within_the_edit_limit_goes_however_the_edits_are_spread(spark, percent):
+    random, lines = Random(8), []
+    for n, length in enumerate([*range(2, 42), 57, 160] * 4):
+        words = prose(("spread", n), length).split()
+        lines.append(" ".join(words))
+        # Edits at even distances spoil the most windows. Some lines get one edit too many.
+        edits = length * (100 - percent) // 100 + (n % 5 == 0)
+        for edit in reversed(range(edits)):
+            at, new = (2 * edit + 1) * length // (2 * edits), f"longerthananyword{n}x{edit}"
+            kinds = [[new], [], [new, words[at]]]
+            words[at : at + 1] = [*kinds, random.choice(kinds)][n // 42]
+        lines.append(" ".join(words))
+    firsts = first_of_group(lines, lambda one, other: similar(one, other, percent))
+    expected = [n for n, first in enumerate(firsts) if n != first]
+    assert 130 < len(expected) < len(lines) // 2
+    docs = documents(spark, [(1, "\n".join(lines))])
+    found = deduplicate_lines(docs, line_dedup.LineSimilarity(percent)).first()
+    assert found.removed_lines == expected
+
+
 def test_the_first_occurrence_stays_and_links_chain(spark):
     rows = [
         (2, "ALL rights -- reserved!\nown line\n\n---\nOwn line.\r"),
