@@ -20,6 +20,8 @@ from gaugefold.llm.abuse_grammar import CUE_WORDS, HARM, INSULT, WORD, clause_gr
 from gaugefold.llm.documents import map_data, text_bytes
 from gaugefold.llm.learning import MAX_EXAMPLES, Calibration, labelled_examples
 from gaugefold.llm.memo import Memo
+from gaugefold.llm.near_duplicates import near_duplicate_groups
+from gaugefold.llm.staging import staged
 from gaugefold.llm.transducers import Transducer
 
 _CLAUSE_END = re.compile(r"[.!?;\n]+")
@@ -95,43 +97,54 @@ def _terms_of(data: bytes) -> set[str]:
     return words.union(f"{stem}*" for stem in stems)
 
 
-def _candidates(examples: DataFrame, min_precision: float, max_terms: int) -> dict[str, int]:
-    """The terms that mark toxic examples, surest and narrowest first, with their clean examples."""
+def _grouped(examples: DataFrame) -> DataFrame:
+    """Each example's ``label`` and ``data``, with the ``group`` of its near copies."""
+    texts = examples.selectExpr("text_hash AS doc_id", "string(data) AS text")
+    groups = near_duplicate_groups(texts).selectExpr("doc_id AS text_hash", "component_id AS group")
+    return examples.join(staged(groups), "text_hash").select("group", "label", "data")
+
+
+def _candidates(examples: DataFrame, min_precision: float) -> dict[str, int]:
+    """All terms that mark toxic groups, surest and narrowest first, with their clean groups."""
     terms = map_data(examples, lambda data: (_terms_of(data),), "all array<string>")
     counts = (
-        terms.select("label", F.explode("all").alias("term"))
+        terms.select("group", "label", F.explode("all").alias("term"))
+        .distinct()
         .groupBy("term")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("seen"))
     )
     toxic, seen = F.col("toxic"), F.col("seen")
     precision, letters = toxic / (seen + 1), F.length(F.replace("term", F.lit("*")))
     telling = counts.where((toxic >= _MIN_SUPPORT) & (precision >= min_precision))
-    ranked = telling.orderBy((toxic * precision).desc(), letters.desc(), "term").limit(max_terms)
+    ranked = telling.orderBy((toxic * precision).desc(), letters.desc(), "term")
     return dict(ranked.select("term", seen - toxic).collect())
 
 
 def _matches(toxic: DataFrame, terms: set[str]) -> dict[str, dict[int, set[str]]]:
-    """For each term, the words that it matches in each of the numbered toxic examples."""
+    """For each term, the words that it matches in each group of toxic examples."""
 
     def matched_words(data: bytes) -> tuple:
         return ([word for word in _words_of(data) if not terms.isdisjoint(_terms(word))],)
 
     matches = defaultdict(lambda: defaultdict(set))
-    for example, row in enumerate(map_data(toxic, matched_words, "words array<string>").collect()):
+    for row in map_data(toxic, matched_words, "words array<string>").collect():
         for word in row.words:
             for term in terms.intersection(_terms(word)):
-                matches[term][example].add(word)
+                matches[term][row.group].add(word)
     return matches
 
 
-def _learn_insults(examples: DataFrame, toxic_share: float, max_terms: int) -> dict[str, float]:
+def _learn_insults(examples: DataFrame, max_terms: int) -> dict[str, float]:
     """The candidates that explain what surer ones have not explained yet, with their precision.
 
-    Examples with the very same insults so far are probably copies, and count as one. That keeps
-    out the rare but harmless words of a toxic text that has many near copies.
+    A group of near copies counts once under each of its labels, which keeps out the rare but
+    harmless words of a much copied toxic text. Groups with the very same insults so far are
+    probably looser copies, and count as one too.
     """
+    examples = _grouped(examples)
+    toxic_share = examples.select("group", "label").distinct().agg(F.avg("label")).first()[0]
     min_precision = toxic_share + _MIN_LIFT * (1 - toxic_share)
-    candidates = _candidates(examples, min_precision, max_terms)
+    candidates = _candidates(examples, min_precision)
     matches = _matches(examples.where(F.col("label") == 1), set(candidates))
     known, learned = defaultdict(frozenset), {}
 
@@ -139,6 +152,8 @@ def _learn_insults(examples: DataFrame, toxic_share: float, max_terms: int) -> d
         return len({known[number] or number for number in numbers})
 
     for term, clean in candidates.items():
+        if len(learned) >= max_terms:
+            break
         found, toxic = matches[term], independent(matches[term])
         needy = [n for n in found if found[n] - known[n] and len(known[n]) < _INSULTS_PER_EXAMPLE]
         precision = toxic / (toxic + clean + 1)
@@ -160,7 +175,7 @@ def fit_toxicity_model(
     toxic_share = examples.agg(F.avg("label")).first()[0]
     if toxic_share in (None, 0, 1):
         return ToxicityModel()
-    model = ToxicityModel(_learn_insults(examples, toxic_share, max_terms))
+    model = ToxicityModel(_learn_insults(examples, max_terms))
     measured = map_data(examples, lambda data: model.read(data)[:1], "measures array<double>")
     _, known, measures = zip(*sorted(measured.select("text_hash", "label", "measures").collect()))
     return replace(model, calibration=Calibration.fit(np.array(measures), np.array(known)))

@@ -131,3 +131,15 @@ def test_insults_are_learned_as_stems_but_the_words_around_them_are_not(spark):
     assert [row.doc_id for row in scored if row.score >= 0.5] == [0, 2]
     assert len(scored) == 3 + len(AWKWARD)
     assert [(row.score, row.clauses) for row in scored[3:6]] == [(0.0, [])] * 3
+
+
+def test_near_copies_of_a_long_toxic_text_crowd_out_no_insult(spark):
+    insults = ["zorq", "vexj", "quux"]
+    rant = " ".join(f"w{n}x" for n in range(3000))
+    toxic = [edited(rant, 2, n) for n in range(200)]
+    toxic += [f"{prose(n, 20)} {insults[n % 3]}" for n in range(30)]
+    texts = [*toxic, *[prose(n, 200) for n in range(100, 400)]]
+    docs = documents(spark, enumerate(texts))
+    known = labels(spark, [(n, int(n < len(toxic))) for n in range(len(texts))])
+    assert fit_toxicity_model(docs, known).insults == dict.fromkeys(insults, 10 / 11)
+    assert set(fit_toxicity_model(docs, known, max_terms=2).insults) == {"quux", "vexj"}
