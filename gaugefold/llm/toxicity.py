@@ -5,15 +5,15 @@ a calibration turns a text's total weight and length into a probability. Labels
 further insults, in any language, as whole words or as stems.
 """
 
+import json
 import re
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from itertools import chain
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gaugefold.llm.abuse_grammar import CUE_WORDS, HARM, INSULT, WORD, clause_grammar
@@ -104,8 +104,11 @@ def _grouped(examples: DataFrame) -> DataFrame:
     return examples.join(staged(groups), "text_hash").select("group", "label", "data")
 
 
-def _candidates(examples: DataFrame, min_precision: float) -> dict[str, int]:
-    """All terms that mark toxic groups, surest and narrowest first, with their clean groups."""
+def _candidates(examples: DataFrame, min_precision: float) -> DataFrame:
+    """Each ``term`` that marks toxic groups, with its ``clean`` groups and its ``rank``.
+
+    The surest and narrowest term has the least rank.
+    """
     terms = map_data(examples, lambda data: (_terms_of(data),), "all array<string>")
     counts = (
         terms.select("group", "label", F.explode("all").alias("term"))
@@ -116,22 +119,48 @@ def _candidates(examples: DataFrame, min_precision: float) -> dict[str, int]:
     toxic, seen = F.col("toxic"), F.col("seen")
     precision, letters = toxic / (seen + 1), F.length(F.replace("term", F.lit("*")))
     telling = counts.where((toxic >= _MIN_SUPPORT) & (precision >= min_precision))
-    ranked = telling.orderBy((toxic * precision).desc(), letters.desc(), "term")
-    return dict(ranked.select("term", seen - toxic).collect())
+    rank = F.struct((-toxic * precision).alias("doubt"), (-letters).alias("breadth"), "term")
+    return staged(telling.select("term", (seen - toxic).alias("clean"), rank.alias("rank")))
+
 
+def _matches(toxic: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each toxic ``group`` with its ``matches``: the candidates in it, and their ``words``."""
 
-def _matches(toxic: DataFrame, terms: set[str]) -> dict[str, dict[int, set[str]]]:
-    """For each term, the words that it matches in each group of toxic examples."""
+    def entries(data: bytes) -> tuple:
+        return ([(word, _terms(word)) for word in _words_of(data)],)
+
+    words = map_data(toxic, entries, "all array<struct<word: string, terms: array<string>>>")
+    return staged(
+        words.select("group", F.inline("all"))
+        .select("group", "word", F.explode("terms").alias("term"))
+        .join(candidates, "term")
+        .groupBy("group", "rank", "clean")
+        .agg(F.collect_set("word").alias("words"))
+        .groupBy("group")
+        .agg(F.collect_list(F.struct("rank", "clean", "words")).alias("matches"))
+    )
 
-    def matched_words(data: bytes) -> tuple:
-        return ([word for word in _words_of(data) if not terms.isdisjoint(_terms(word))],)
 
-    matches = defaultdict(lambda: defaultdict(set))
-    for row in map_data(toxic, matched_words, "words array<string>").collect():
-        for word in row.words:
-            for term in terms.intersection(_terms(word)):
-                matches[term][row.group].add(word)
-    return matches
+def _next_insult(matches: DataFrame, chosen: list[Row], min_precision: float) -> Row | None:
+    """``rank`` and ``precision`` of the first candidate after those chosen that adds to them."""
+    terms = F.from_json(F.lit(json.dumps([one.rank.term for one in chosen])), "array<string>")
+    learned = F.filter("matches", lambda match: F.array_contains(terms, match["rank"]["term"]))
+    known = F.sort_array(F.array_distinct(F.flatten(learned["words"])))
+    found = matches.withColumn("known", known).select("group", "known", F.inline("matches"))
+    if chosen:
+        last = [F.lit(value).alias(name) for name, value in chosen[-1].rank.asDict().items()]
+        found = found.where(F.col("rank") > F.struct(*last))
+    independent = F.struct("known", F.when(F.size("known") == 0, F.col("group")))
+    is_new = F.size(F.array_except("words", "known")) > 0
+    needy = F.when(is_new & (F.size("known") < _INSULTS_PER_EXAMPLE), independent)
+    toxic, support = F.size(F.collect_set(independent)), F.size(F.collect_set(needy))
+    return (
+        found.groupBy("rank", "clean")
+        .agg((toxic / (toxic + F.col("clean") + 1)).alias("precision"), support.alias("support"))
+        .where((F.col("precision") >= min_precision) & (F.col("support") >= _MIN_SUPPORT))
+        .orderBy("rank")
+        .first()
+    )
 
 
 def _learn_insults(examples: DataFrame, max_terms: int) -> dict[str, float]:
@@ -139,28 +168,17 @@ def _learn_insults(examples: DataFrame, max_terms: int) -> dict[str, float]:
 
     A group of near copies counts once under each of its labels, which keeps out the rare but
     harmless words of a much copied toxic text. Groups with the very same insults so far are
-    probably looser copies, and count as one too.
+    probably looser copies, and count as one too. Each learned term takes one pass over the
+    matches, and only those terms are collected.
     """
     examples = _grouped(examples)
     toxic_share = examples.select("group", "label").distinct().agg(F.avg("label")).first()[0]
     min_precision = toxic_share + _MIN_LIFT * (1 - toxic_share)
     candidates = _candidates(examples, min_precision)
-    matches = _matches(examples.where(F.col("label") == 1), set(candidates))
-    known, learned = defaultdict(frozenset), {}
-
-    def independent(numbers: Iterable[int]) -> int:
-        return len({known[number] or number for number in numbers})
-
-    for term, clean in candidates.items():
-        if len(learned) >= max_terms:
-            break
-        found, toxic = matches[term], independent(matches[term])
-        needy = [n for n in found if found[n] - known[n] and len(known[n]) < _INSULTS_PER_EXAMPLE]
-        precision = toxic / (toxic + clean + 1)
-        if precision >= min_precision and independent(needy) >= _MIN_SUPPORT:
-            learned[term] = precision
-            known |= {number: known[number] | words for number, words in found.items()}
-    return learned
+    matches, chosen = _matches(examples.where(F.col("label") == 1), candidates), []
+    while len(chosen) < max_terms and (insult := _next_insult(matches, chosen, min_precision)):
+        chosen.append(insult)
+    return {insult.rank.term: insult.precision for insult in chosen}
 
 
 def fit_toxicity_model(

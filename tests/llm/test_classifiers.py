@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gaugefold.llm import abuse_grammar
+from gaugefold.llm import abuse_grammar, toxicity
 from gaugefold.llm.learning import Calibration, labelled_examples
 from gaugefold.llm.quality_classifier import drop_low_quality, fit_quality_classifier, score_quality
 from gaugefold.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
@@ -143,3 +143,18 @@ def test_near_copies_of_a_long_toxic_text_crowd_out_no_insult(spark):
     known = labels(spark, [(n, int(n < len(toxic))) for n in range(len(texts))])
     assert fit_toxicity_model(docs, known).insults == dict.fromkeys(insults, 10 / 11)
     assert set(fit_toxicity_model(docs, known, max_terms=2).insults) == {"quux", "vexj"}
+
+
+def test_learning_insults_collects_no_row_per_example(spark, monkeypatch):
+    texts = [f"{prose(n, 5)} zorq" if n < 60 else prose(n, 200) for n in range(200)]
+    known = labels(spark, [(n, int(n < 60)) for n in range(200)])
+    examples = labelled_examples(documents(spark, enumerate(texts)), known, 200)
+    collect, sizes = type(examples).collect, []
+
+    def counted(rows):
+        sizes.append(len(found := collect(rows)))
+        return found
+
+    monkeypatch.setattr(type(examples), "collect", counted)
+    assert set(toxicity._learn_insults(examples, 10)) == {"zorq"}
+    assert max(sizes) == 1
