@@ -42,14 +42,12 @@ class SiteRule:
 class Mining:
     """What a rule needs: ``min_count`` blocked URLs, their share ``min_support``, and confidence.
 
-    FP-growth lists every subset of a frequent combination. So a URL proposes combinations of its
-    ``max_tokens`` most suspect tokens only; support and confidence are counted on all tokens.
+    Every token of every URL takes part.
     """
 
     min_support: float = 0.005
     min_count: int = 3
     min_confidence: float = 0.95
-    max_tokens: int = 8
 
 
 def _with_parts(rows: DataFrame) -> DataFrame:
@@ -103,12 +101,35 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return postings.join(rules, "token").where(F.size(F.array_except("items", "tokens")) == 0)
 
 
-def _frequent_combinations(
-    postings: DataFrame, tokens: DataFrame, min_count: float, mining: Mining
-) -> DataFrame:
-    """The sorted ``items`` that at least ``min_count`` of the URLs in ``postings`` propose."""
-    by_suspicion = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)
-    items = F.slice(by_suspicion["token"], 1, mining.max_tokens).alias("items")
+def _merged(token_sets: DataFrame, tokens: DataFrame) -> DataFrame:
+    """One ``token`` for all those ``alike``, which occur in just the same URLs."""
+    postings = token_sets.select(
+        *[F.xxhash64(F.lit(half), "tokens").alias(half) for half in ("high", "low")], "tokens"
+    ).select("high", "low", F.explode("tokens").alias("token"))
+    digest = [F.bit_xor(half).alias(half) for half in ("high", "low")]
+    places = postings.join(tokens, "token", "semi").groupBy("token").agg(*digest)
+    merged = F.min("token").alias("token"), F.collect_list("token").alias("alike")
+    return staged(places.groupBy("high", "low").agg(*merged))
+
+
+def _spelled_out(rules: DataFrame, merged: DataFrame) -> DataFrame:
+    """Each rule once for every choice among the tokens that its items stand for."""
+    spelled = rules.withColumn("chosen", F.array().cast("array<string>"))
+    item, choice = F.col("item"), F.col("choice")
+    for at in range(rules.agg(F.max(F.size("items"))).first()[0] or 0):
+        spelled = (
+            spelled.withColumn("item", F.get("items", at))
+            .join(merged.select("token", F.explode("alike")).toDF("item", "choice"), "item", "left")
+            .withColumn("chosen", F.array_append("chosen", choice))
+            .withColumn("token", F.when(item == F.col("token"), choice).otherwise(F.col("token")))
+            .drop("item", "choice")
+        )
+    return spelled.withColumn("items", F.sort_array(F.array_compact("chosen"))).drop("chosen")
+
+
+def _frequent_combinations(postings: DataFrame, tokens: DataFrame, min_count: float) -> DataFrame:
+    """The sorted ``items`` among ``tokens`` that ``min_count`` URLs of ``postings`` share."""
+    items = F.collect_list("token").alias("items")
     baskets = staged(postings.join(tokens, "token").groupBy("url").agg(items).select("items"))
     if (count := baskets.count()) < min_count:
         return baskets.limit(0)
@@ -130,6 +151,9 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     Returns each rule's ``items``, the ``token`` that indexes it, its ``support`` (a count) and its
     ``confidence``. A rule that merely narrows another is left out. Rows with a null are ignored. A
     repeated URL counts once, as blocked if any of its rows says so. No blocked URL gives no rule.
+
+    FP-growth lists every subset of a frequent combination. So tokens that are rules on their own
+    bypass it, and tokens that always occur together enter it as one. Neither loses a rule.
     """
     known = labelled.select("url", "blocked").dropna()
     distinct = known.groupBy("url").agg(F.bool_or("blocked").alias("blocked"))
@@ -146,14 +170,18 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     token = F.explode("tokens").alias("token")
     tokens = staged(token_sets.select("*", token).groupBy("token").agg(support, confidence))
     postings = urls.where("blocked").select("url", token)
-    combinations = _frequent_combinations(postings, tokens.where(frequent), min_count, mining)
+    sure = F.col("confidence") >= mining.min_confidence
+    single = tokens.where(frequent & sure).select(F.array("token").alias("items"), "*")
+    merged = _merged(token_sets, tokens.where(frequent & ~sure))
+    combinations = _frequent_combinations(postings, merged, min_count)
     matches = _matches(token_sets, staged(_indexed(combinations, tokens)))
     counted = matches.groupBy("items").agg(F.min("token").alias("token"), support, confidence)
-    rules = staged(counted.where(frequent & (F.col("confidence") >= mining.min_confidence)))
+    rules = staged(counted.where(frequent & sure))
 
     within = _matches(rules.select(F.col("items").alias("tokens")), rules)
     narrower = within.where(F.size("items") < F.size("tokens")).selectExpr("tokens AS items")
-    return staged(rules.join(narrower, "items", "anti"))
+    least = staged(rules.join(narrower, "items", "anti"))
+    return staged(single.unionByName(_spelled_out(least, merged)))
 
 
 def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined: DataFrame) -> DataFrame:

@@ -68,7 +68,18 @@ def test_mined_rules_are_the_least_combinations_with_support_and_confidence(spar
 
 def test_a_site_with_many_fixed_tokens_does_not_explode_the_mining(spark):
     rows = [(f"http://spam.test/{prose(1, 60).replace(' ', '/')}/{n}", True) for n in range(5)]
-    assert mine_url_rules(labelled(spark, rows)).count() == Mining().max_tokens
+    tokens = {"host:spam", "host:test", *[f"path:{word}" for word in prose(1, 60).split()]}
+    same_rows(mine_url_rules(labelled(spark, rows)), [([one], one, 5, 1.0) for one in tokens])
+
+
+def test_tokens_that_are_harmless_alone_combine_however_long_the_url_is(spark):
+    words = sorted(set(prose(1, 60).split()))
+    path = "/".join(words)
+    rows = [(f"http://spam.test/{path}/{n}", True) for n in range(5)]
+    rows += [(f"http://fine.test/{path}/{n}", False) for n in range(5)]
+    rows += [(f"http://spam.test/{n}", False) for n in range(9)]
+    expected = [(["host:spam", f"path:{word}"], f"path:{word}", 5, 1.0) for word in words]
+    same_rows(mine_url_rules(labelled(spark, rows)), expected)
 
 
 def test_labels_come_from_site_rules_and_unwanted_host_words(spark):
