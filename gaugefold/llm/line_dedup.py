@@ -1,13 +1,14 @@
 """Keep one occurrence of each group of similar lines in a corpus, in built-in functions only.
 
 Lines are normalised to their lower-case words, and equal ones collapse before anything else. The
-others meet in a bucket for each of their rarer windows of words, of which they enter so many that
-similar lines are sure to share one (prefix filtering; Chaudhuri et al., 2006). There every line is
-compared with the bucket's most typical one, its head. Lines that resemble the head are connected
-through it, so only the few that do not are compared with the rest of the bucket.
+others meet in a bucket for each of their rarest windows of words, of which they enter so many that
+similar lines are sure to share one (prefix filtering; Chaudhuri et al., 2006). Windows are counted,
+so a common phrase brings no lines together. In a bucket, every line is compared with the most
+typical one, its head. Only lines that all those links leave unconnected are compared further.
 """
 
 from dataclasses import dataclass, replace
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,12 +25,18 @@ _IN_WORD, _BETWEEN_WORDS = r"[\p{LD}\p{M}]", r"[\P{LD}&&\P{M}]+"
 # Longer windows are shared less often by chance. So many bits of a window's hash name its bucket.
 _WINDOW_WORDS, _BUCKET_BITS = 4, 48
 
-# Long lines fill a fingerprint up, so pairs that pass it meet one that is so many times as long.
+# All windows take more room than the text, so they are counted in turns, a share at a time.
+_TURNS = 3
+
+# Long lines fill a short fingerprint up, so lines that meet get one that is so many times as long.
 _FINER = 8
 
-# Lines of one bucket that a task compares with the lines that do not resemble its head.
+# Lines of one bucket that a task compares with its loose lines. More loose ones make it crowded.
 _LINES_PER_PART = 1000
 
+# A smaller bucket is cut into a few parts too, if each then has so many pairs.
+_FEW_PARTS, _PAIRS_PER_PART = 16, 10_000
+
 # Spark's edit distance counts characters, so each word is spelled as one from this range.
 _FIRST_CHARACTER, _CHARACTERS = 0x1000, 0xC000
 
@@ -38,8 +45,8 @@ _FIRST_CHARACTER, _CHARACTERS = 0x1000, 0xC000
 class LineSimilarity:
     """Two lines are linked if 1 - word edits / words of the longer line reaches ``percent``.
 
-    Fingerprints of ``64 * longs`` bits rule out most other pairs before their words are compared.
-    They never rule out a similar pair, so ``longs`` affects only the speed.
+    Fingerprints, whose length follows ``longs``, rule out most other pairs before their words are
+    compared. They never rule out a similar pair, so ``longs`` affects only the speed.
     """
 
     percent: int = 80
@@ -50,33 +57,14 @@ class LineSimilarity:
         too_few = ceil(100 / max(100 - self.percent, 1)) - 2
         return F.substring_index(line, " ", too_few) != line
 
-    def buckets(self, line: Column) -> Column:
-        """A row for each bucket of a normalised line. Similar lines have one in common.
+    @property
+    def window_words(self) -> int:
+        """The width of windows of which the allowed edits cannot spoil all."""
+        return min(_WINDOW_WORDS, 100 // max(100 - self.percent, 1))
 
-        An edit spoils at most as many windows as a window has words. So if all lines rank their
-        windows alike, it is enough to enter one more than the edits can spoil. Long windows rank
-        first, because they are the rarer ones.
-        """
-        slack = 100 - self.percent
-        width = min(_WINDOW_WORDS, 100 // max(slack, 1))
-        margin = F.lit(" " * (width - 1))
-
-        def rank(window: Column) -> Column:
-            length = F.shiftleft(-F.octet_length(window).cast("long"), _BUCKET_BITS)
-            return length.bitwiseOR(F.shiftrightunsigned(F.xxhash64(window), 64 - _BUCKET_BITS))
-
-        def first_ranks(words: Column) -> Column:
-            windows = F.transform(
-                F.sequence(F.lit(0), F.size(words) - width),
-                lambda at: F.concat_ws(" ", *[F.get(words, at + n) for n in range(width)]),
-            )
-            own_words = F.size(words).cast("long") - 2 * (width - 1)
-            spoiled = F.floor(own_words * width * slack / 100).cast("int")
-            return F.slice(F.sort_array(F.transform(windows, rank)), 1, spoiled + 1)
-
-        ranks = let(F.split(F.concat(margin, line, margin), " "), first_ranks)
-        names = F.transform(ranks, lambda one: one.bitwiseAND(2**_BUCKET_BITS - 1))
-        return F.explode(F.array_distinct(names))
+    def spoiled(self, words: Column, width: int) -> Column:
+        """How many windows of a line a similar one may lack: an edit spoils ``width`` at most."""
+        return F.floor(words.cast("long") * width * (100 - self.percent) / 100).cast("int")
 
     def outline(self, line: Column) -> Column:
         """The number of ``words`` in a line, and a ``fingerprint`` in which each flips one bit."""
@@ -105,12 +93,15 @@ class LineSimilarity:
         """Whether two structs of normalised ``text`` and ``spelling`` are similar."""
         max_edits = self._max_edits(F.length(one.spelling), F.length(other.spelling))
 
-        def edits(*spellings: Column) -> Column:
-            return F.call_function("levenshtein", *spellings, max_edits)
+        def edits(*spellings: Column, limit: Column = max_edits) -> Column:
+            return F.call_function("levenshtein", *spellings, limit)
 
+        # The time follows the limit, and most similar lines stay far below it.
+        low_limit = F.shiftright(max_edits, 2)
+        obvious = (max_edits > 0) & (edits(one.spelling, other.spelling, limit=low_limit) >= 0)
         # Two words that are spelled alike by chance hide an edit, which matters only at the limit.
         confirmed = edits(_spelling(one.text, seed=1), _spelling(other.text, seed=1)) >= 0
-        return let(
+        return obvious | let(
             edits(one.spelling, other.spelling), lambda n: (n >= 0) & ((n < max_edits) | confirmed)
         )
 
@@ -136,7 +127,7 @@ def _spelling(text: Column, seed: int = 0) -> Column:
 
 
 def distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each normalised line once: ``line_id``, ``text``, and the ``place`` where it is first."""
+    """Each normalised line once: ``line_id``, ``text``, its first ``place`` and its ``words``."""
     place = F.struct("doc", "number").alias("place")
     occurrences = (
         docs.select(identity(), "text")
@@ -149,100 +140,203 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
         .agg(F.min("place").alias("first"), F.first("line").alias("line"))
         .where(F.col("line") != "")
     )
-    line_id = F.monotonically_increasing_id()
-    return staged(firsts.select(line_id, "line", "first").toDF("line_id", "text", "place"))
+    words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1
+    numbered = firsts.select(F.monotonically_increasing_id(), "line", "first", words)
+    return staged(numbered.toDF("line_id", "text", "place", "words"))
 
 
-def _members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each ``bucket`` of two lines or more, with its ``size`` and each ``line_id`` in it.
+def _shared_windows(lines: DataFrame, width: int, turns: int) -> DataFrame:
+    """Each occurrence of a window that its ``scope`` has twice or more, as ``bucket`` and ``size``.
 
-    Lines that share a passage share many buckets. Of buckets with the same lines, one is enough.
+    Half a window of empty words stands at both ends of a line. Each turn frees its shuffle.
     """
-    text, size = F.col("text"), F.count("*").over(Window.partitionBy("bucket"))
-    bucket = similarity.buckets(text).alias("bucket")
-    postings = lines.where(similarity.may_link(text)).select("line_id", bucket)
-    shared = staged(postings.withColumn("size", size).where("size > 1"))
-    content = F.min("line_id").alias("first"), F.bit_xor(F.xxhash64("line_id")).alias("digest")
-    buckets = shared.groupBy("bucket", "size").agg(*content)
-    distinct = buckets.groupBy("size", "first", "digest").agg(F.min("bucket").alias("bucket"))
-    return staged(shared.join(staged(distinct.select("bucket")), "bucket", "semi"))
-
-
-def _outlined(members: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Add to each member its ``line``, with its ``outline`` and its ``company`` per word."""
-    wanted = staged(members.groupBy("line_id").agg(F.sum("size").alias("company")))
-    outline = similarity.outline(F.col("text")).alias("outline")
-    outlines = staged(screened(lines, wanted, "line_id").select("line_id", outline))
-    company = (F.col("company") / F.col("outline.words")).alias("company")
-    line = F.struct(company, "line_id", "outline").alias("line")
-    return staged(members.join(outlines.join(wanted, "line_id").select("line_id", line), "line_id"))
-
-
-def _with_ends(pairs: DataFrame, lines: DataFrame, *fields: str) -> DataFrame:
-    """Add these fields of the lines ``line_id`` and ``other_id``, as ``line`` and ``other``."""
-    for end in ("line", "other"):
-        key = f"{end}_id"
-        pairs = pairs.join(lines.select("line_id", F.struct(*fields)).toDF(key, end), key)
-    return pairs
-
-
-def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The similar ones among pairs of ``line`` and ``other``, each compared only once.
-
-    Gives their ids, the other's ``company``, and their later and earlier place as ``node`` and
-    ``root``. Texts are fetched only for the pairs that no fingerprint rules out.
+    margin, at = F.lit(" " * (width // 2)), F.col("at")
+    padded = lines.withColumn("padded", F.split(F.concat(margin, "text", margin), " "))
+    # An inner explode would have the text split once more, to see whether it has any word.
+    starts = padded.select("*", F.posexplode_outer("padded").alias("at", "word"))
+    starts = starts.where(at <= F.size("padded") - width)
+    digest = F.xxhash64("scope", *[F.get("padded", at + n) for n in range(width)])
+    bucket = F.shiftrightunsigned(digest, 64 - _BUCKET_BITS).alias("bucket")
+    size = F.count("*").over(Window.partitionBy("bucket"))
+
+    def shared(turn: int) -> DataFrame:
+        own = starts.where(F.pmod(F.hash("word"), F.lit(turns)) == turn).select("entry", bucket)
+        return staged(own.withColumn("size", size).where("size > 1"))
+
+    return reduce(DataFrame.union, map(shared, range(turns)))
+
+
+def _members(lines: DataFrame, similarity: LineSimilarity, width: int, turns: int) -> DataFrame:
+    """Each ``line_id`` of each ``bucket``, with that of the bucket's ``head``.
+
+    Similar lines of one ``scope`` have a bucket in common: all rank their windows alike, rarest
+    first, and enter one more than the edits can spoil. Most have that many windows to themselves,
+    and enter no bucket. ``entry`` tells the rows of ``lines`` apart.
     """
-    line, other, text = F.col("line"), F.col("other"), F.col("text")
-    names = "line_id", "other_id", "company"
-    close = pairs.where(similarity.close(line.outline, other.outline))
-    close = staged(close.select(line.line_id, other.line_id, other.company).toDF(*names).distinct())
-    wanted = close.select(F.explode(F.array("line_id", "other_id")).alias("line_id"))
-    finer = replace(similarity, longs=similarity.longs * _FINER)
-    details = {"spelling": _spelling(text), "outline": finer.outline(text)}
-    suspects = staged(screened(lines, wanted, "line_id").withColumns(details))
-    closer = _with_ends(close, suspects, "outline").where(finer.close(line.outline, other.outline))
-    places = line.place, other.place
-    return staged(
-        _with_ends(staged(closer.select(*names)), suspects, "place", "text", "spelling")
-        .where(similarity.links(line, other))
-        .select(*names, F.greatest(*places).alias("node"), F.least(*places).alias("root"))
+    # A line's windows lie scattered over all tasks, so combining them before the shuffle is wasted.
+    shared = _shared_windows(lines, width, turns).repartition("entry").groupBy("entry")
+    ranked = shared.agg(
+        F.sort_array(F.collect_list(F.struct("size", "bucket")))["bucket"].alias("ranked"),
+        F.sum("size").alias("company"),
+    )
+    words, at = F.col("words"), F.col("at")
+    unshared = words + 1 - width % 2 - F.size("ranked")
+    needed = similarity.spoiled(words, width) + 1 - unshared
+    entered = staged(
+        ranked.join(lines.select("entry", "line_id", "words"), "entry")
+        .where(needed > 0)
+        .withColumn("buckets", F.array_distinct(F.slice("ranked", 1, needed)))
+        .select("*", F.posexplode_outer("buckets").alias("at", "bucket"))
+        .select(
+            "bucket",
+            "line_id",
+            (F.col("company") / words).cast("float").alias("typicality"),
+            F.get("buckets", F.greatest(at - 1, F.lit(0))).alias("previous"),
+        )
+    )
+    # Lines that share a passage share many buckets. One that all its lines enter right after the
+    # same other one is a part of that, and adds no pair.
+    within = Window.partitionBy("bucket")
+    previous = F.min("previous").over(within)
+    nested = (previous == F.max("previous").over(within)) & (previous != F.col("bucket"))
+    useful = ((F.count("*").over(within) > 1) & ~nested).alias("useful")
+    head = F.max(F.struct("typicality", "line_id")).over(within).line_id.alias("head")
+    return staged(entered.select("bucket", "line_id", head, useful).where("useful").drop("useful"))
+
+
+def _mixed(members: DataFrame, known: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several groups, with what is ``known`` of them.
+
+    ``loose`` counts the lines of a bucket outside its ``largest`` group, and ``size`` all.
+    """
+    grouped = members.select("bucket", "line_id").join(known, "line_id")
+    shares = grouped.groupBy("bucket", "group").agg(F.count("*").alias("lines"))
+    buckets = shares.groupBy("bucket").agg(
+        F.max(F.struct("lines", "group")).group.alias("largest"),
+        F.sum("lines").alias("size"),
+        (F.sum("lines") - F.max("lines")).alias("loose"),
     )
+    return staged(grouped.join(buckets.where("loose > 0"), "bucket"))
 
 
-def _links(members: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Pairs of places that connect just the lines which all links would connect.
+def _merged(mixed: DataFrame) -> DataFrame:
+    """Make one of all buckets around a group, where that is less work.
 
-    A line's ``group`` is the most typical head that it resembles, or else the line itself. Lines
-    of one group are connected already, so they are not compared, whatever bucket they meet in.
+    Near copies meet in many buckets that differ a little. Sending a word to a bucket costs about
+    as much as comparing two outlines.
     """
+    by_line = mixed.groupBy("largest", "line_id", "group").agg(
+        F.sum(F.col("loose") + F.col("words")).alias("work")
+    )
+    merged_work = F.count("*") * F.count_if(F.col("group") != F.col("largest"))
+    verdicts = by_line.groupBy("largest").agg((merged_work <= F.sum("work")).alias("merge"))
+    bucket = F.when(F.col("merge"), F.bitwise_not("largest")).otherwise(F.col("bucket"))
+    return mixed.join(verdicts, "largest").select(bucket.alias("bucket"), "line_id").distinct()
+
+
+def _thinned(
+    mixed: DataFrame, known: DataFrame, lines: DataFrame, similarity: LineSimilarity
+) -> DataFrame:
+    """Split each crowded bucket by the single words that are rarest in it.
+
+    Lines that share a long passage, but too little else, part here.
+    """
+    is_crowded = F.col("loose") > _LINES_PER_PART
+    crowded = mixed.where(is_crowded).select(F.col("bucket").alias("scope"), "line_id")
+    if crowded.isEmpty():
+        return mixed
+    texts = crowded.join(lines.select("line_id", "text", "words"), "line_id")
+    entries = staged(texts.withColumn("entry", F.monotonically_increasing_id()))
+    members = _members(entries, similarity, width=1, turns=1)
+    return mixed.where(~is_crowded).unionByName(_mixed(members, known))
+
+
+def _as_links(pairs: DataFrame, *ends: str) -> DataFrame:
+    return pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+
+
+def _head_links(members: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The links of lines with their heads. Texts are fetched only where the outlines are close."""
     line, other = F.col("line"), F.col("other")
-    heads = staged(members.groupBy("bucket").agg(F.max("line").alias("other")))
-    followers = members.join(heads, "bucket").where(line.line_id != other.line_id)
-    to_heads = _verified(followers, lines, similarity)
-
-    ends = to_heads.withColumn("line_id", F.explode(F.array("line_id", "other_id")))
-    typical = F.max_by("other_id", F.struct("company", "other_id"))
-    groups = staged(ends.groupBy("line_id").agg(typical.alias("group")))
-    group = F.coalesce("group", "line_id")
-    leading = heads.select("bucket", "other.line_id").join(groups, "line_id", "left")
-    compared = staged(
-        followers.join(leading.select("bucket", group.alias("leading")), "bucket")
-        .join(groups, "line_id", "left")
-        .select(
+
+    def with_ends(pairs: DataFrame, described: Column) -> DataFrame:
+        for key, end in (("head", "other"), ("line_id", "line")):
+            pairs = pairs.join(lines.select("line_id", described).toDF(key, end), key)
+        return pairs
+
+    pairs = members.where("line_id != head").select("line_id", "head").distinct()
+    close = with_ends(pairs, F.col("outline")).where(similarity.close(line, other))
+    spelled = with_ends(staged(close.select("line_id", "head")), F.struct("text", "spelling"))
+    return staged(_as_links(spelled.where(similarity.links(line, other)), "line_id", "head"))
+
+
+def _group_links(mixed: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Enough links between groups to connect all that the lines of ``mixed`` connect.
+
+    Two lines are compared right where they meet, in the first bucket that they have in common, so
+    no pair is shuffled or stored unless it is a link. A loose line looks through the largest group
+    only until it finds one link. Lines that join that group are not compared with each other.
+    """
+    line, other, size = F.col("line"), F.col("other"), F.col("size")
+    entered = mixed.groupBy("line_id").agg(F.collect_list("bucket").alias("buckets"))
+    few_parts = F.least(size * F.col("loose") / _PAIRS_PER_PART, F.lit(_FEW_PARTS))
+    members = staged(
+        mixed.join(entered.join(lines, "line_id"), "line_id").select(
             "bucket",
-            F.ceil(F.col("size") / _LINES_PER_PART).alias("parts"),
-            line.withField("group", group).alias("line"),
-            (group == F.col("leading")).alias("settled"),
+            "group",
+            "largest",
+            F.ceil(F.greatest(size / _LINES_PER_PART, few_parts)).alias("parts"),
+            F.struct("line_id", "group", "outline", "buckets", "text", "spelling").alias("line"),
         )
     )
-    loose = compared.where(~F.col("settled")).select(
-        "bucket", "line", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    )
-    part = F.pmod(F.hash(line.line_id), "parts").alias("part")
-    rivals = compared.select("bucket", "settled", line.alias("other"), part)
-    once = F.col("settled") | (line.group < other.group)
-    others = _verified(loose.join(rivals, ["bucket", "part"]).where(once), lines, similarity)
-    return to_heads.union(others).select("node", "root")
+
+    def linked(seekers: DataFrame, rivals: DataFrame, wanted: Column, how: str) -> DataFrame:
+        all_parts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+        rivals = rivals.select("bucket", F.pmod(F.hash(line.line_id), "parts"), "line")
+        condition = (
+            F.expr("bucket = other_bucket AND part = other_part")
+            & wanted
+            & similarity.close(line.outline, other.outline)
+            & (F.array_min(F.array_intersect(line.buckets, other.buckets)) == F.col("bucket"))
+            & similarity.links(line, other)
+        )
+        rivals = rivals.toDF("other_bucket", "other_part", "other")
+        return seekers.withColumn("part", all_parts).join(rivals, condition, how)
+
+    loose, settled = members.where("group != largest"), members.where("group = largest")
+    joining = linked(loose, settled, F.lit(True), "semi").select("bucket", "group", "largest")
+    joining = staged(joining.distinct())
+    marks = joining.select("bucket", "group", F.lit(True).alias("joined"))
+    marked = loose.join(marks, ["bucket", "group"], "left")
+    marked = staged(marked.withColumn("line", line.withField("joined", F.isnotnull("joined"))))
+    once = other.joined | (line.group < other.group)
+    others = linked(marked.where(~line.joined), marked, once, "inner")
+    among_loose = staged(_as_links(others, "line.group", "other.group"))
+    return among_loose.union(_as_links(joining, "group", "largest"))
+
+
+def _later_places(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The ``place`` of each line that links connect with an earlier one."""
+    text = F.col("text")
+    whole_corpus = {"scope": F.lit(0), "entry": F.col("line_id")}
+    entries = lines.where(similarity.may_link(text)).withColumns(whole_corpus)
+    members = _members(entries, similarity, similarity.window_words, _TURNS)
+    finer = replace(similarity, longs=similarity.longs * _FINER)
+    details = {"spelling": _spelling(text), "outline": finer.outline(text)}
+    suspects = staged(screened(lines, members, "line_id").withColumns(details))
+
+    groups = component_roots(_head_links(members, suspects, finer))
+    rooted = suspects.join(groups.withColumnRenamed("node", "line_id"), "line_id", "left")
+    known = staged(rooted.select("line_id", "words", F.coalesce("root", "line_id").alias("group")))
+    mixed = _mixed(members, known)
+    if not mixed.isEmpty():
+        mixed = _thinned(_mixed(staged(_merged(mixed)), known), known, suspects, finer)
+        groups = component_roots(groups.union(_group_links(mixed, suspects, finer)))
+
+    linked = groups.union(groups.select("root", "root").distinct()).toDF("line_id", "group")
+    places = staged(linked.join(suspects, "line_id").select("group", "place"))
+    firsts = places.groupBy("group").agg(F.min("place").alias("place"))
+    return places.join(firsts, "place", "anti").select("place")
 
 
 def _numbers_by_document(places: DataFrame) -> DataFrame:
@@ -261,13 +355,15 @@ def _numbers_by_document(places: DataFrame) -> DataFrame:
     return pages.groupBy(F.struct(*doc).alias("doc")).agg(staying)
 
 
+def _staying(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The first occurrence of a line stays, unless it is also a later member of a group."""
+    lines = distinct_lines(docs)
+    return _numbers_by_document(lines.select("place").union(_later_places(lines, similarity)))
+
+
 def _rewritten(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each document's ``row`` with its new text, its ``n_lines`` and its ``removed_lines``."""
-    lines = distinct_lines(docs)
-    members = _outlined(_members(lines, similarity), lines, similarity)
-    later = component_roots(_links(members, lines, similarity))
-    # The first occurrence of a line stays, unless it is also a later member of a group.
-    staying = _numbers_by_document(lines.select("place").union(later.select("node")))
+    staying = _staying(docs, similarity)
     own_lines, removed = F.col("lines"), F.col("removed_lines")
     numbers = F.coalesce(F.transform(own_lines, lambda _, number: number), F.array())
     staying_numbers = F.coalesce("staying", F.array())

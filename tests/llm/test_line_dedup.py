@@ -131,3 +131,20 @@ def test_one_line_that_fills_a_long_document_stays_once(spark):
 
 def test_an_empty_table(spark):
     assert deduplicate_lines(documents(spark, [])).isEmpty()
+
+
+def test_a_passage_in_many_unlike_lines_makes_no_table_of_their_pairs(spark, monkeypatch):
+    sizes, staged = [], line_dedup.staged
+
+    def counted(rows):
+        sizes.append((table := staged(rows)).count())
+        return table
+
+    monkeypatch.setattr(line_dedup, "staged", counted)
+    own_words, random = prose("own", 16).split(), Random(2)
+    # The same words in other orders, so no fingerprint tells these lines apart.
+    lines = [f"{prose('passage', 8)} {' '.join(random.sample(own_words, 16))}" for _ in range(300)]
+    lines.append(edited(lines[7], 2, 0))
+    found = deduplicate_lines(documents(spark, [(1, "\n".join(lines))])).first()
+    assert found.removed_lines == [300]
+    assert max(sizes) <= 25 * len(lines)
