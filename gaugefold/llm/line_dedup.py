@@ -18,6 +18,7 @@ from gaugefold.llm.documents import identity, let, packed
 from gaugefold.llm.simhash import differing_bits
 from gaugefold.llm.staging import screened, staged
 from gaugefold.operators.components import component_roots
+from gaugefold.sources.scratch import without_steps
 
 # Words consist of letters, digits and combining marks.
 _IN_WORD, _BETWEEN_WORDS = r"[\p{LD}\p{M}]", r"[\P{LD}&&\P{M}]+"
@@ -363,7 +364,7 @@ def _staying(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 def _rewritten(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each document's ``row`` with its new text, its ``n_lines`` and its ``removed_lines``."""
-    staying = _staying(docs, similarity)
+    staying = without_steps(docs.sparkSession, lambda: _staying(docs, similarity), staged)
     own_lines, removed = F.col("lines"), F.col("removed_lines")
     numbers = F.coalesce(F.transform(own_lines, lambda _, number: number), F.array())
     staying_numbers = F.coalesce("staying", F.array())

@@ -133,6 +133,16 @@ def test_an_empty_table(spark):
     assert deduplicate_lines(documents(spark, [])).isEmpty()
 
 
+def test_only_the_numbers_of_the_staying_lines_are_left_on_disk(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    (tmp_path / "foreign").mkdir()
+    kept = drop_duplicate_lines(documents(session, [(1, prose(1, 30)), (2, prose(1, 29))]))
+    assert len(list(tmp_path.glob("stage-*"))) == 1 and (tmp_path / "foreign").exists()
+    same_rows(kept.select("doc_id"), [(1,)])
+
+
 def test_a_passage_in_many_unlike_lines_makes_no_table_of_their_pairs(spark, monkeypatch):
     sizes, staged = [], line_dedup.staged
 
