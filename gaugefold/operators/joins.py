@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # So many rows of a few key columns take less than 100 MB as a hash table.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A row of a key bitmap has so many longs. It is meant for the first number of keys, and beyond the
+# second it lets too many others pass to be of use.
+_LONGS_PER_ROW, _KEYS_PER_ROW, _MAX_KEYS_PER_ROW = 8, 16, 256
+
 
 def few(count: float) -> bool:
     """Whether so many narrow rows may be broadcast."""
@@ -19,6 +23,29 @@ def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if few(count) else keys
 
 
+def split_by_keys(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], count: float
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among the ``count`` others, and those whose key surely is not.
+
+    ``rows`` is read twice but not shuffled: only a bitmap of bounded size is broadcast. If there
+    are too many others for that, all rows are in the first part.
+    """
+    if count > MAX_BROADCAST_ROWS * _MAX_KEYS_PER_ROW:
+        return rows, rows.limit(0)
+    if not count:
+        return rows.limit(0), rows
+    digest, size = F.xxhash64(*key), min(int(count) // _KEYS_PER_ROW + 1, MAX_BROADCAST_ROWS)
+    slot = F.shiftrightunsigned(digest, 32) % size
+    lane = (F.shiftrightunsigned(digest, 6) % _LONGS_PER_ROW).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    longs = [F.bit_or(F.when(lane == n, bit).otherwise(0)) for n in range(_LONGS_PER_ROW)]
+    bitmap = F.broadcast(others.groupBy(slot.alias("_slot")).agg(F.array(longs).alias("_bits")))
+    marked = rows.join(bitmap, slot == F.col("_slot"), "left")
+    is_set = F.coalesce(F.get("_bits", lane), F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(is_set)[rows.columns], marked.where(~is_set)[rows.columns]
+
+
 def look_up(rows: DataFrame, table: DataFrame, ids: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on integer ``ids`` in such a way that Spark can split a hot one over many tasks.
 

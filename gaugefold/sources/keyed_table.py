@@ -5,7 +5,7 @@ that stops earlier leaves the table as it was.
 
 An upsert writes only its own rows, unshuffled and into one folder, so late rows cause no old day
 to be rewritten and wrong clocks make no swarm of tiny files. Reading keeps the latest row of each
-key. While the pending upserts are small, only their keys are merged and all other rows are a plain
+key. Only the rows that pending upserts may have touched are merged, and all others are a plain
 scan. Compaction gives each partition its own folder again.
 
 A table takes one writer at a time. Nothing here deletes or overwrites a file.
@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 
 from gaugefold.functions.clock import DayRange
 from gaugefold.functions.grains import Grain
-from gaugefold.operators.joins import few
+from gaugefold.operators.joins import few, split_by_keys
 from gaugefold.operators.latest import latest_of_few
+from gaugefold.operators.sizing import small_splits
 from gaugefold.schemas import FLAG, LONG, MEASURES, schema
 from gaugefold.sources.commits import Commit, WriteConflict, has_commit, last_commit, publish_commit
 from gaugefold.sources.files import Folder
@@ -175,8 +176,9 @@ class KeyedTable:
         state = last_commit(self.folder)
         if batch and (earlier := self._written_by(state, batch)):
             return earlier
-        changes = self._stamped(state, rows, remove)
-        written = self._write_folder(state, changes.sortWithinPartitions(*self.spec.row_order()))
+        changes = self._stamped(state, rows, remove).sortWithinPartitions(*self.spec.row_order())
+        with small_splits(self.spark):
+            written = self._write_folder(state, changes)
         state.add(written.folders)
         if batch:
             state.batches[batch.stream] = {"number": batch.number, "folders": written.folders}
@@ -233,8 +235,13 @@ class KeyedTable:
 
         folders = state.folders_of(partitions)
         upserts = {folder for partition in partitions for folder in state.folders[partition][1:]}
-        if upserts and not only and few(sum(state.sizes.get(name, math.inf) for name in upserts)):
+        pending = sum(state.sizes.get(name, math.inf) for name in upserts)
+        if upserts and not only and few(pending):
             rows = self._patched(scan(folders - upserts), scan(upserts), len(upserts))
+        elif upserts and not only:
+            base, patches = scan(folders - upserts), scan(upserts)
+            touched, untouched = split_by_keys(base, patches, self.spec.key, pending)
+            rows = untouched.unionByName(self._latest(patches.unionByName(touched)))
         else:
             rows = only(scan(folders)) if only else scan(folders)
             rows = self._latest(rows) if upserts else rows

@@ -232,3 +232,15 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_large_upsert_leaves_most_untouched_rows_unshuffled(cells, rows, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    old = [flat("2025-01-02", "1h", 1.0, n) for n in [None, *range(1999)]]
+    new = [flat("2025-01-02", "1h", 2.0, n) for n in [None, *range(99)]]
+    cells.replace(rows(*old))
+    cells.upsert(rows(*new), remove=rows(old[100]))
+    merged, latest = [], cells._latest
+    monkeypatch.setattr(cells, "_latest", lambda own: merged.append(own.count()) or latest(own))
+    assert_same_rows(cells.read(), new + old[101:])
+    assert sum(merged) < 400
