@@ -55,9 +55,11 @@ def newest_in_range(
         F.lit(0).alias("_weight"),
     )
     events = rows.withColumn("_weight", F.lit(1)).unionByName(bounds, allowMissingColumns=True)
+    events = materialize(events)
     # A bound sorts before a row of the same time, so its position counts the rows before it.
+    order = ["time", "_weight"]
     counted = materialize(
-        with_running_sum(events, keys, ["time", "_weight"], F.col("_weight"), "_position")
+        with_running_sum(events, keys, order, F.col("_weight"), "_position", events.count())
     )
 
     position, first, last = F.col("_position"), F.col("_first"), F.col("_last")
@@ -73,10 +75,11 @@ def newest_in_range(
             "_page", F.explode(F.sequence(quotient(first, _PAGE_ROWS), quotient(last, _PAGE_ROWS)))
         )
     )
+    # Pages are few beside their rows, so a task holds those and lets the rows pass unsorted.
     return (
         counted.where(F.col("_weight") == 1)
         .select(*rows.columns, position, quotient(position, _PAGE_ROWS).alias("_page"))
-        .join(pages, [*keys, "_page"])
+        .join(pages.hint("shuffle_hash"), [*keys, "_page"])
         .where(position.between(first, last))
         .select(range_id, (last - position + 1).cast("int").alias("row_rank"), *rows.columns)
     )

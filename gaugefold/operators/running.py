@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugefold.functions.clock import ONE_HOUR, tumble
 from gaugefold.functions.grains import Grain
+from gaugefold.operators.sizing import spread
 
 
 def _with_carry(
@@ -20,6 +21,7 @@ def _with_carry(
     time: str,
     aggregate: Callable[[Column | str], Column],
     value: Column,
+    count: int = 0,
 ) -> DataFrame:
     """Add ``_block``, the row's hour, and ``_carry``, the aggregate of the key's earlier hours."""
     blocked = rows.withColumn("_block", tumble(time, ONE_HOUR))
@@ -29,19 +31,25 @@ def _with_carry(
         .agg(aggregate(value).alias("_carry"))
         .withColumn("_carry", aggregate("_carry").over(earlier))
     )
-    return blocked.join(carried, [*keys, "_block"])
+    return spread(blocked, count, *keys, "_block").join(carried, [*keys, "_block"])
 
 
 def with_running_sum(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    name: str,
+    count: int = 0,
 ) -> DataFrame:
     """Add the sum of ``value`` over the key's rows up to and including each row and its ties.
 
-    ``order`` starts with a time column. Keys, time and value must not be null.
+    ``order`` starts with a time column. Keys, time and value must not be null. Given the ``count``
+    of the rows, each task sorts a fixed share of them.
     """
     within = Window.partitionBy(*keys, "_block").orderBy(*order)
     total = F.coalesce("_carry", F.lit(0)) + F.sum(value).over(within)
-    carrying = _with_carry(rows, keys, order[0], F.sum, value)
+    carrying = _with_carry(rows, keys, order[0], F.sum, value, count)
     return carrying.withColumn(name, total).drop("_block", "_carry")
 
 
