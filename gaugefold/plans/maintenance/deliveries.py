@@ -7,14 +7,17 @@ only the hours that they touch are recomputed, from the stored and the archived
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugefold.operators.latest import latest_per_key
+from gaugefold.functions.clock import ONE_HOUR, day_of, tumble
+from gaugefold.operators.joins import broadcast_if_few
+from gaugefold.operators.latest import latest_of_few, latest_per_key
 from gaugefold.operators.membership import with_owner
 from gaugefold.operators.rollup import hour_totals, stack
 from gaugefold.operators.selection import distinct_days, minute_rows
+from gaugefold.operators.sizing import spread
 from gaugefold.plans.ingest.lines import as_writes, load_lines
 from gaugefold.plans.maintenance.refresh import report_orphans
-from gaugefold.plans.maintenance.repair import repair_after_writes, touched_samples
-from gaugefold.schemas import LONG, MEASURES
+from gaugefold.plans.maintenance.repair import repair_after_newest, touched_samples
+from gaugefold.schemas import LONG, MEASURES, SERIES
 from gaugefold.sources.landing import SAMPLE_FEED
 from gaugefold.sources.scratch import materialize
 from gaugefold.sources.tables import CELLS, PROJECTS, SAMPLES, Store
@@ -27,15 +30,22 @@ def _delivered_writes(store: Store, sample_files: list[str], line_files: list[st
         samples = SAMPLE_FEED.read(store.spark, *sample_files)
         parts.append(samples.withColumn("write_id", F.lit(None).cast(LONG)))
     if line_files:
-        parts.append(as_writes(load_lines(store, *line_files)))
-    return materialize(latest_per_key(stack(parts), SAMPLES.key, SAMPLES.version))
+        lines = as_writes(load_lines(store, *line_files))
+        parts.append(materialize(latest_per_key(lines, SAMPLES.key, SAMPLES.version)))
+    # A series' day stays together and in order, so all later copies of it pack tightly.
+    writes, together = stack(parts).withColumn("day", day_of("time")), (*SERIES, "day")
+    key = (*together, "time_period", "time")
+    newest = latest_of_few(spread(writes, writes.count(), *together), key, SAMPLES.version)
+    return materialize(newest.drop("day"))
 
 
 def _report_unowned(store: Store, writes: DataFrame) -> None:
     """Enter the touched hours of instances without a project in ``orphan_hours``."""
-    judged = with_owner(minute_rows(writes), store.read(PROJECTS), "left")
-    unowned = judged.where(F.isnull("project_id"))
+    hours = minute_rows(writes).select(*SERIES, tumble("time", ONE_HOUR).alias("time")).distinct()
+    judged = with_owner(hours, store.read(PROJECTS), "left")
+    unowned = materialize(judged.where(F.isnull("project_id")))
     if days := distinct_days(unowned):
+        unowned = broadcast_if_few(unowned, unowned.count())
         totals = hour_totals(touched_samples(store, unowned, days))
         report_orphans(store, totals.withColumn("project_id", F.lit(None).cast(LONG)))
 
@@ -61,7 +71,7 @@ def take_up_deliveries(
             store.adopt(SAMPLES, CELLS)
             samples.create()
             writes = _delivered_writes(store, sample_files, line_files)
-            renewed = repair_after_writes(store, writes, keep_history=keep_history).rows
+            renewed = repair_after_newest(store, writes, keep_history=keep_history).rows
             wiped = renewed.where(F.coalesce(*MEASURES).isNull())
             if not wiped.isEmpty():
                 cells.remove(wiped)

@@ -18,6 +18,7 @@ from gaugefold.defaults import AS_OF, LOOKBACK_DAYS
 from gaugefold.functions.clock import ONE_DAY, ONE_HOUR, TimeRange, in_any, tumble
 from gaugefold.functions.grains import DAY, ENCLOSING, HOUR, MONTH, WEEK, YEAR, Grain, by_grain
 from gaugefold.functions.measures import holds_more
+from gaugefold.operators.joins import split_by_keys
 from gaugefold.operators.latest import latest_of_few, latest_per_key
 from gaugefold.operators.membership import with_owner
 from gaugefold.operators.rollup import as_cells, hour_cells, hour_totals, propagate
@@ -139,10 +140,21 @@ def repair_after_writes(store: Store, writes: DataFrame, *, keep_history: bool =
     already. But then they hide the readings that they took back, so an hour that has outlived its
     samples is kept only if it is known as such.
     """
+    newest = materialize(latest_per_key(minute_rows(writes), SAMPLES.key, SAMPLES.version))
+    return repair_after_newest(store, newest, keep_history=keep_history)
+
+
+def repair_after_newest(store: Store, writes: DataFrame, *, keep_history: bool = True) -> Written:
+    """``repair_after_writes`` for a stored table of writes that has each key once.
+
+    Only the writes that may meet a stored sample are shuffled; the rest go straight into the sums.
+    """
     days = distinct_days(writes)
     samples = materialize(touched_samples(store, minute_rows(writes), days))
-    newest = latest_per_key(minute_rows(writes), SAMPLES.key, SAMPLES.version)[samples.columns]
-    totals = hour_totals(latest_of_few(samples.union(newest), SAMPLES.key, SAMPLES.version))
+    newest = minute_rows(writes).to(SAMPLES.schema)[samples.columns]
+    contested, fresh = split_by_keys(newest, samples, SAMPLES.key, samples.count())
+    winners = latest_of_few(samples.union(contested), SAMPLES.key, SAMPLES.version)
+    totals = hour_totals(winners.union(fresh))
     hours = as_cells(with_owner(totals, store.read(PROJECTS)), HOUR, "sample_count")
     if not keep_history:
         return repair_hours(store, hours.drop("sample_count"), keep_history=False)
@@ -157,7 +169,7 @@ def repair_after_writes(store: Store, writes: DataFrame, *, keep_history: bool =
 def write_and_repair(store: Store, writes: DataFrame) -> None:
     """Apply accepted writes to the cells of all five grains, and then to the samples."""
     writes = materialize(latest_per_key(writes, SAMPLES.key, SAMPLES.version))
-    repair_after_writes(store, writes)
+    repair_after_newest(store, writes)
     store.table(SAMPLES).upsert(writes)
 
 

@@ -11,6 +11,7 @@ import pytest
 from gaugefold.cli import main
 from gaugefold.functions.grains import HOUR
 from gaugefold.plans.ingest.lines import REFUSED_LINES
+from gaugefold.plans.maintenance import repair
 from gaugefold.plans.maintenance.backfill import build_hierarchy
 from gaugefold.plans.maintenance.deliveries import take_up_deliveries
 from gaugefold.plans.maintenance.refresh import ORPHAN_HOURS
@@ -186,3 +187,17 @@ def test_service_levels_weigh_each_reading_by_the_requests_of_its_minute(spark,
             (1, date(2025, 1, 1), 0.0, None, None, None),
         ],
     )
+
+
+def test_new_samples_are_not_merged_again_for_their_cells(bare_store, tmp_path, monkeypatch):
+    merged, latest = [], repair.latest_of_few
+    monkeypatch.setattr(
+        repair, "latest_of_few", lambda own, *by: merged.append(own.count()) or latest(own, *by)
+    )
+    stored = (*sample("2025-01-02 09:00", 100.0, written="2025-01-02 08:00"), None)
+    bare_store.table(SAMPLES).upsert(frame(bare_store.spark, SAMPLES.schema, [stored]))
+    delivered = [sample(f"2025-01-02 09:{minute:02}", 1.0) for minute in range(60)]
+    write_file(tmp_path / "samples" / "0.parquet", SAMPLE, delivered * 2)
+    take_up_deliveries(bare_store, tmp_path / "samples", tmp_path / "lines", keep_history=False)
+    assert_same_rows(bare_store.read(CELLS).select("sum_value"), [(60.0,)] * 5)
+    assert sum(merged) < 5
