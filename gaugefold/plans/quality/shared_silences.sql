@@ -9,4 +9,4 @@ LEFT JOIN heard later
     ON later.instance_id = earlier.instance_id AND later.slot = earlier.slot + INTERVAL 5 MINUTE
 WHERE earlier.slot <= '2025-01-02 10:10'
 GROUP BY ALL
-HAVING fell_silent >= 2 AND 2 * fell_silent > reporting_before
+HAVING fell_silent >= 2 AND reporting_before > 2 AND 2 * fell_silent > reporting_before
