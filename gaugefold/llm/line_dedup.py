@@ -20,12 +20,17 @@ from gaugefold.llm.staging import screened, staged
 from gaugefold.operators.components import component_roots
 from gaugefold.sources.scratch import without_steps
 
-# Words consist of letters, digits and combining marks.
-_IN_WORD, _BETWEEN_WORDS = r"[\p{LD}\p{M}]", r"[\P{LD}&&\P{M}]+"
+# Words consist of letters, digits and combining marks. In a phrase, only blanks lie between them.
+# Its most common characters are named first, which spares them the Unicode tables.
+_IN_WORD = r"[\p{LD}\p{M}]"
+_PHRASE = _IN_WORD + r"[ a-z\p{LD}\p{M}]*"
 
 # Longer windows are shared less often by chance. So many bits of a window's hash name its bucket.
 _WINDOW_WORDS, _BUCKET_BITS = 4, 48
 
+# The logarithm of a bucket's size, in so many steps for a doubling, fills the other bits of a long.
+_STEPS_PER_DOUBLING = 2 ** (63 - _BUCKET_BITS) // 64
+
 # All windows take more room than the text, so they are counted in turns, a share at a time.
 _TURNS = 3
 
@@ -69,17 +74,24 @@ class LineSimilarity:
 
     def outline(self, line: Column) -> Column:
         """The number of ``words`` in a line, and a ``fingerprint`` in which each flips one bit."""
+        # Sorted in among the bits, a border marks where those of each long begin.
+        borders = F.lit([64 * n for n in range(self.longs + 1)])
 
-        def fingerprint(bits: Column) -> Column:
-            def part(n: int) -> Column:
-                own = F.filter(bits, lambda bit: F.shiftright(bit, 6) == n)
+        def outlined(bits: Column) -> Column:
+            def part(start: Column, stop: Column) -> Column:
+                own = F.slice(bits, start + 1, stop - start - 1)
                 return F.aggregate(own, F.lit(0).cast("long"), _flipped)
 
-            return F.array(*map(part, range(self.longs)))
+            fingerprint = let(
+                F.transform(borders, lambda border: F.array_position(bits, border).cast("int")),
+                lambda at: F.zip_with(F.slice(at, 1, self.longs), F.slice(at, 2, self.longs), part),
+            )
+            words = F.size(bits) - F.size(borders)
+            return F.struct(words.alias("words"), fingerprint.alias("fingerprint"))
 
         words = F.split(line, " ")
         bits = F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(64 * self.longs)))
-        return F.struct(F.size(words).alias("words"), let(bits, fingerprint).alias("fingerprint"))
+        return let(F.sort_array(F.concat(bits, borders)), outlined)
 
     def close(self, one: Column, other: Column) -> Column:
         """Whether two outlines may be those of similar lines.
@@ -90,9 +102,20 @@ class LineSimilarity:
         flipped = differing_bits(one.fingerprint, other.fingerprint, self.longs)
         return (gap <= max_edits) & (flipped + gap <= 2 * max_edits)
 
+    def share_words(self, one: Column, other: Column) -> Column:
+        """Whether two structs of ``spelling`` and ``outline`` have enough words in common.
+
+        A word that one line lacks costs an edit wherever it stands in the other. This tells apart,
+        in linear time, the long and the repetitive lines that fingerprints cannot.
+        """
+        words = one.outline.words, other.outline.words
+        lacking = F.length(F.call_function("translate", other.spelling, one.spelling, F.lit("")))
+        return F.greatest(*words) - other.outline.words + lacking <= self._max_edits(*words)
+
     def links(self, one: Column, other: Column) -> Column:
-        """Whether two structs of normalised ``text`` and ``spelling`` are similar."""
-        max_edits = self._max_edits(F.length(one.spelling), F.length(other.spelling))
+        """Whether two structs of normalised ``text``, ``spelling`` and ``outline`` are similar."""
+        # A join computes this for every pair that meets, so it must not measure the spellings.
+        max_edits = self._max_edits(one.outline.words, other.outline.words)
 
         def edits(*spellings: Column, limit: Column = max_edits) -> Column:
             return F.call_function("levenshtein", *spellings, limit)
@@ -102,9 +125,10 @@ class LineSimilarity:
         obvious = (max_edits > 0) & (edits(one.spelling, other.spelling, limit=low_limit) >= 0)
         # Two words that are spelled alike by chance hide an edit, which matters only at the limit.
         confirmed = edits(_spelling(one.text, seed=1), _spelling(other.text, seed=1)) >= 0
-        return obvious | let(
+        within_limit = let(
             edits(one.spelling, other.spelling), lambda n: (n >= 0) & ((n < max_edits) | confirmed)
         )
+        return self.share_words(one, other) & (obvious | within_limit)
 
     def _max_edits(self, *words: Column) -> Column:
         return F.floor(F.greatest(*words).cast("long") * (100 - self.percent) / 100).cast("int")
@@ -115,7 +139,13 @@ def _flipped(bits: Column, at: Column) -> Column:
 
 
 def _normalised(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), _BETWEEN_WORDS, " "))
+    """The lower-case words, a blank apart. Each match costs time, so whole phrases are matched."""
+
+    def single_spaced(text: Column) -> Column:
+        return F.when(text.contains("  "), F.regexp_replace(text, "  +", " ")).otherwise(text)
+
+    phrases = F.regexp_extract_all(F.lower(line), F.lit(_PHRASE), 0)
+    return F.rtrim(let(F.array_join(phrases, " "), single_spaced))
 
 
 def _spelling(text: Column, seed: int = 0) -> Column:
@@ -176,8 +206,10 @@ def _members(lines: DataFrame, similarity: LineSimilarity, width: int, turns: in
     """
     # A line's windows lie scattered over all tasks, so combining them before the shuffle is wasted.
     shared = _shared_windows(lines, width, turns).repartition("entry").groupBy("entry")
+    # Longs are gathered and sorted much faster than structs, so the size goes above the bucket.
+    rank = F.floor(F.log2("size") * _STEPS_PER_DOUBLING)
     ranked = shared.agg(
-        F.sort_array(F.collect_list(F.struct("size", "bucket")))["bucket"].alias("ranked"),
+        F.collect_list(F.shiftleft(rank, _BUCKET_BITS) + F.col("bucket")).alias("ranked"),
         F.sum("size").alias("company"),
     )
     words, at = F.col("words"), F.col("at")
@@ -186,7 +218,7 @@ def _members(lines: DataFrame, similarity: LineSimilarity, width: int, turns: in
     entered = staged(
         ranked.join(lines.select("entry", "line_id", "words"), "entry")
         .where(needed > 0)
-        .withColumn("buckets", F.array_distinct(F.slice("ranked", 1, needed)))
+        .withColumn("buckets", F.array_distinct(F.slice(F.sort_array("ranked"), 1, needed)))
         .select("*", F.posexplode_outer("buckets").alias("at", "bucket"))
         .select(
             "bucket",
@@ -267,7 +299,8 @@ def _head_links(members: DataFrame, lines: DataFrame, similarity: LineSimilarity
 
     pairs = members.where("line_id != head").select("line_id", "head").distinct()
     close = with_ends(pairs, F.col("outline")).where(similarity.close(line, other))
-    spelled = with_ends(staged(close.select("line_id", "head")), F.struct("text", "spelling"))
+    in_full = F.struct("text", "spelling", F.struct("outline.words").alias("outline"))
+    spelled = with_ends(staged(close.select("line_id", "head")), in_full)
     return staged(_as_links(spelled.where(similarity.links(line, other)), "line_id", "head"))
 
 
@@ -329,7 +362,8 @@ def _later_places(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     groups = component_roots(_head_links(members, suspects, finer))
     rooted = suspects.join(groups.withColumnRenamed("node", "line_id"), "line_id", "left")
     known = staged(rooted.select("line_id", "words", F.coalesce("root", "line_id").alias("group")))
-    mixed = _mixed(members, known)
+    # A head has met all lines of its bucket, which settles the many buckets of two.
+    mixed = _mixed(members.where("line_id != head"), known)
     if not mixed.isEmpty():
         mixed = _thinned(_mixed(staged(_merged(mixed)), known), known, suspects, finer)
         groups = component_roots(groups.union(_group_links(mixed, suspects, finer)))

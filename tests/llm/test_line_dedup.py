@@ -158,3 +158,40 @@ def test_a_passage_in_many_unlike_lines_makes_no_table_of_their_pairs(spark, mon
     found = deduplicate_lines(documents(spark, [(1, "\n".join(lines))])).first()
     assert found.removed_lines == [300]
     assert max(sizes) <= 25 * len(lines)
+
+
+def test_repetitive_lines_with_equal_fingerprints_are_told_apart_by_their_words(spark):
+    # A word that comes an even number of times leaves no trace in a fingerprint.
+    passage = prose("passage", 80)
+    endings = ["tick " * 20, "tock " * 20, "tock " * 22, "tick tock " * 40, "tick " * 46, ""]
+    lines = [f"{passage} {ending}".strip() for ending in endings]
+    similarity, text = line_dedup.LineSimilarity(), F.col("text")
+    details = {"spelling": line_dedup._spelling(text), "outline": similarity.outline(text)}
+    rows = documents(spark, enumerate(lines)).withColumns(details).select(F.struct(text, *details))
+    one, other = F.col("one"), F.col("other")
+    pairs = rows.toDF("one").crossJoin(rows.toDF("other"))
+    assert pairs.where(one.outline.fingerprint != other.outline.fingerprint).isEmpty()
+    same_rows(
+        pairs.where(one.text == lines[0]).select(other.text, similarity.share_words(one, other)),
+        zip(lines, [True, True, False, False, True, True]),
+    )
+    same_rows(
+        pairs.select(one.text, other.text, similarity.links(one, other)),
+        [(line, rival, similar(line, rival)) for line in lines for rival in lines],
+    )
+
+
+def test_two_unlike_lines_alone_in_a_bucket_are_compared_only_once(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_group_links", lambda *_: pytest.fail("compared again"))
+    lines = [f"{prose(('passage', n // 2), 20)} {prose(n, 20)}" for n in range(20)]
+    lines += [prose("copied", 40), edited(prose("copied", 40), 8, 0)]
+    found = deduplicate_lines(documents(spark, [(1, "\n".join(lines))])).first()
+    assert found.removed_lines == [21]
+
+
+def test_any_run_of_blanks_and_signs_parts_two_words_alike(spark):
+    # The garbled lines are made up for the test.
+    lines = ["Éa b\u0301 7", "  éa   b\u0301  7  ", "-éa - b\u0301,7 !"]
+    lines += ["ÉA\t😀 b\u0301\u00a0 7\r", "éab\u0301 7", "éa b 7", " - ", " - "]
+    found = deduplicate_lines(documents(spark, [(1, "\n".join(lines))])).first()
+    assert (found.n_lines, found.removed_lines) == (6, [1, 2, 3])
