@@ -21,16 +21,14 @@ from gaugefold.operators.components import component_roots
 from gaugefold.sources.scratch import without_steps
 
 # Words consist of letters, digits and combining marks. In a phrase, only blanks lie between them.
-# Its most common characters are named first, which spares them the Unicode tables.
+# Characters of Latin-1 that are listed one by one match much faster than ranges or Unicode classes.
 _IN_WORD = r"[\p{LD}\p{M}]"
-_PHRASE = _IN_WORD + r"[ a-z\p{LD}\p{M}]*"
+_LATIN = "".join(sign for sign in map(chr, range(256)) if sign.isalpha() or sign.isdecimal())
+_PHRASE = _IN_WORD + f"[ {_LATIN}]*" + r"[ \p{LD}\p{M}]*"
 
-# Longer windows are shared less often by chance. So many bits of a window's hash name its bucket.
+# Longer windows are shared less often by chance. So many bits of a hash name a window or a bucket.
 _WINDOW_WORDS, _BUCKET_BITS = 4, 48
 
-# The logarithm of a bucket's size, in so many steps for a doubling, fills the other bits of a long.
-_STEPS_PER_DOUBLING = 2 ** (63 - _BUCKET_BITS) // 64
-
 # All windows take more room than the text, so they are counted in turns, a share at a time.
 _TURNS = 3
 
@@ -58,10 +56,10 @@ class LineSimilarity:
     percent: int = 80
     longs: int = 2
 
-    def may_link(self, line: Column) -> Column:
-        """Whether a normalised line has enough words for any other to be similar to it."""
-        too_few = ceil(100 / max(100 - self.percent, 1)) - 2
-        return F.substring_index(line, " ", too_few) != line
+    @property
+    def fewest_words(self) -> int:
+        """How many words a line needs for any other to be similar to it."""
+        return ceil(100 / max(100 - self.percent, 1)) - 1
 
     @property
     def window_words(self) -> int:
@@ -176,9 +174,14 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     return staged(numbered.toDF("line_id", "text", "place", "words"))
 
 
+def _short_hash(*parts: Column | str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*parts), 64 - _BUCKET_BITS)
+
+
 def _shared_windows(lines: DataFrame, width: int, turns: int) -> DataFrame:
-    """Each occurrence of a window that its ``scope`` has twice or more, as ``bucket`` and ``size``.
+    """Each occurrence of a window that several lines of a ``scope`` have: ``bucket`` and ``size``.
 
+    Windows that occur in the same lines get the same bucket, so a copied passage makes only one.
     Half a window of empty words stands at both ends of a line. Each turn frees its shuffle.
     """
     margin, at = F.lit(" " * (width // 2)), F.col("at")
@@ -186,13 +189,17 @@ def _shared_windows(lines: DataFrame, width: int, turns: int) -> DataFrame:
     # An inner explode would have the text split once more, to see whether it has any word.
     starts = padded.select("*", F.posexplode_outer("padded").alias("at", "word"))
     starts = starts.where(at <= F.size("padded") - width)
-    digest = F.xxhash64("scope", *[F.get("padded", at + n) for n in range(width)])
-    bucket = F.shiftrightunsigned(digest, 64 - _BUCKET_BITS).alias("bucket")
-    size = F.count("*").over(Window.partitionBy("bucket"))
+    window = _short_hash("scope", *[F.get("padded", at + n) for n in range(width)]).alias("window")
+    within = Window.partitionBy("window")
+    summaries = {"first": F.min, "last": F.max, "parity": F.bit_xor}
+    holders = {name: summary("entry").over(within) for name, summary in summaries.items()}
+    bucket = _short_hash("size", *holders).alias("bucket")
 
     def shared(turn: int) -> DataFrame:
-        own = starts.where(F.pmod(F.hash("word"), F.lit(turns)) == turn).select("entry", bucket)
-        return staged(own.withColumn("size", size).where("size > 1"))
+        own = starts.where(F.pmod(F.hash("word"), F.lit(turns)) == turn).select("entry", window)
+        repeated = own.withColumn("size", F.count("*").over(within)).where("size > 1")
+        in_several = repeated.withColumns(holders).where("first != last")
+        return staged(in_several.select("entry", bucket, "size"))
 
     return reduce(DataFrame.union, map(shared, range(turns)))
 
@@ -205,30 +212,30 @@ def _members(lines: DataFrame, similarity: LineSimilarity, width: int, turns: in
     and enter no bucket. ``entry`` tells the rows of ``lines`` apart.
     """
     # A line's windows lie scattered over all tasks, so combining them before the shuffle is wasted.
-    shared = _shared_windows(lines, width, turns).repartition("entry").groupBy("entry")
-    # Longs are gathered and sorted much faster than structs, so the size goes above the bucket.
-    rank = F.floor(F.log2("size") * _STEPS_PER_DOUBLING)
-    ranked = shared.agg(
-        F.collect_list(F.shiftleft(rank, _BUCKET_BITS) + F.col("bucket")).alias("ranked"),
-        F.sum("size").alias("company"),
-    )
-    words, at = F.col("words"), F.col("at")
-    unshared = words + 1 - width % 2 - F.size("ranked")
-    needed = similarity.spoiled(words, width) + 1 - unshared
+    shared = _shared_windows(lines, width, turns).repartition("entry")
+    shares = shared.groupBy("entry", "size", "bucket").agg(F.count("*").alias("windows"))
+    words, windows, of_line = F.col("words"), F.col("windows"), Window.partitionBy("entry")
+    unshared = words + 1 - width % 2 - F.sum(windows).over(of_line)
+    totals = {
+        "needed": similarity.spoiled(words, width) + 1 - unshared,
+        "typicality": (F.sum(windows * F.col("size")).over(of_line) / words).cast("float"),
+    }
+    ranked = of_line.orderBy("size", "bucket")
+    so_far = ranked.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranks = {
+        "rarer": F.sum(windows).over(so_far) - windows,
+        "previous": F.coalesce(F.lag("bucket").over(ranked), "bucket"),
+    }
     entered = staged(
-        ranked.join(lines.select("entry", "line_id", "words"), "entry")
-        .where(needed > 0)
-        .withColumn("buckets", F.array_distinct(F.slice(F.sort_array("ranked"), 1, needed)))
-        .select("*", F.posexplode_outer("buckets").alias("at", "bucket"))
-        .select(
-            "bucket",
-            "line_id",
-            (F.col("company") / words).cast("float").alias("typicality"),
-            F.get("buckets", F.greatest(at - 1, F.lit(0))).alias("previous"),
-        )
+        shares.join(lines.select("entry", "line_id", "words"), "entry")
+        .withColumns(totals)
+        .where("needed > 0")
+        .withColumns(ranks)
+        .where("rarer < needed")
+        .select("bucket", "line_id", "typicality", "previous")
     )
-    # Lines that share a passage share many buckets. One that all its lines enter right after the
-    # same other one is a part of that, and adds no pair.
+    # A bucket that all its lines enter right after the same other one is a part of that, and adds
+    # no pair.
     within = Window.partitionBy("bucket")
     previous = F.min("previous").over(within)
     nested = (previous == F.max("previous").over(within)) & (previous != F.col("bucket"))
@@ -353,7 +360,7 @@ def _later_places(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The ``place`` of each line that links connect with an earlier one."""
     text = F.col("text")
     whole_corpus = {"scope": F.lit(0), "entry": F.col("line_id")}
-    entries = lines.where(similarity.may_link(text)).withColumns(whole_corpus)
+    entries = lines.where(F.col("words") >= similarity.fewest_words).withColumns(whole_corpus)
     members = _members(entries, similarity, similarity.window_words, _TURNS)
     finer = replace(similarity, longs=similarity.longs * _FINER)
     details = {"spelling": _spelling(text), "outline": finer.outline(text)}

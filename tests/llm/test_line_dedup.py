@@ -195,3 +195,31 @@ def test_any_run_of_blanks_and_signs_parts_two_words_alike(spark):
     lines += ["ÉA\t😀 b\u0301\u00a0 7\r", "éab\u0301 7", "éa b 7", " - ", " - "]
     found = deduplicate_lines(documents(spark, [(1, "\n".join(lines))])).first()
     assert (found.n_lines, found.removed_lines) == (6, [1, 2, 3])
+
+
+def shared_windows(spark, lines):
+    entries = spark.createDataFrame(enumerate(lines), "entry long, text string")
+    return line_dedup._shared_windows(entries.withColumn("scope", F.lit(0)), width=4, turns=3)
+
+
+def test_a_copied_passage_makes_one_bucket_however_long_it_is(spark):
+    passages = [prose("long", 300), prose("short", 30)]
+    lines = [" between ".join(passages), *passages, " amid ".join(passages)]
+    windows = shared_windows(spark, [f"start{n} {line} end{n}" for n, line in enumerate(lines)])
+    buckets = windows.groupBy("bucket").agg(F.sort_array(F.collect_set("entry")), F.count("*"))
+    same_rows(buckets.drop("bucket"), [([0, 1, 3], 3 * 297), ([0, 2, 3], 3 * 27)])
+
+
+def test_a_line_that_only_repeats_itself_shares_no_window(spark):
+    assert shared_windows(spark, [" ".join(["tick tock"] * 50), prose(1, 50)]).isEmpty()
+
+
+def test_only_letters_and_digits_make_words_in_and_beyond_latin_1(spark):
+    # The garbled lines are made up for the test.
+    lines = [f"a{sign}b ж{sign}é {sign}" for sign in map(chr, range(0x130))]
+    expected = [
+        (n, " ".join("".join(c if c.isalpha() or c.isdecimal() else " " for c in line).split()))
+        for n, line in enumerate(map(str.lower, lines))
+    ]
+    docs = documents(spark, enumerate(lines))
+    same_rows(docs.select("doc_id", line_dedup._normalised(F.col("text"))), expected)
