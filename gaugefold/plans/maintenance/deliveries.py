@@ -7,7 +7,7 @@ only the hours that they touch are recomputed, from the stored and the archived
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugefold.functions.clock import ONE_HOUR, day_of, tumble
+from gaugefold.functions.clock import day_of
 from gaugefold.operators.joins import broadcast_if_few
 from gaugefold.operators.latest import latest_of_few, latest_per_key
 from gaugefold.operators.membership import with_owner
@@ -16,7 +16,12 @@ from gaugefold.operators.selection import distinct_days, minute_rows
 from gaugefold.operators.sizing import spread
 from gaugefold.plans.ingest.lines import as_writes, load_lines
 from gaugefold.plans.maintenance.refresh import report_orphans
-from gaugefold.plans.maintenance.repair import repair_after_newest, touched_samples
+from gaugefold.plans.maintenance.repair import (
+    TouchedHours,
+    merged_totals,
+    repair_after_newest,
+    touched_samples,
+)
 from gaugefold.schemas import LONG, MEASURES, SERIES
 from gaugefold.sources.landing import SAMPLE_FEED
 from gaugefold.sources.scratch import materialize
@@ -39,15 +44,28 @@ def _delivered_writes(store: Store, sample_files: list[str], line_files: list[st
     return materialize(newest.drop("day"))
 
 
-def _report_unowned(store: Store, writes: DataFrame) -> None:
-    """Enter the touched hours of instances without a project in ``orphan_hours``."""
-    hours = minute_rows(writes).select(*SERIES, tumble("time", ONE_HOUR).alias("time")).distinct()
-    judged = with_owner(hours, store.read(PROJECTS), "left")
+def _delivered_hours(store: Store, writes: DataFrame) -> TouchedHours:
+    """The hours that the writes touch, with totals that are stored for all later steps.
+
+    The totals of the writes alone say where to look for stored samples, and stand if none is found.
+    """
+    newest = minute_rows(writes).to(SAMPLES.schema)
+    totals = materialize(hour_totals(newest))
+    days = distinct_days(totals)
+    samples = materialize(touched_samples(store, broadcast_if_few(totals, totals.count()), days))
+    if count := samples.count():
+        # Of two equal versions the delivered one wins, as it will in the sample table.
+        new, old = newest.withColumn("new", F.lit(True)), samples.withColumn("new", F.lit(False))
+        totals = materialize(merged_totals(new, old, count, (*SAMPLES.version, "new")))
+    return TouchedHours(days, samples, totals)
+
+
+def _report_unowned(store: Store, totals: DataFrame) -> None:
+    """Enter the hours of instances without a project in ``orphan_hours``, if they name a series."""
+    judged = with_owner(totals, store.read(PROJECTS), "left")
     unowned = materialize(judged.where(F.isnull("project_id")))
-    if days := distinct_days(unowned):
-        unowned = broadcast_if_few(unowned, unowned.count())
-        totals = hour_totals(touched_samples(store, unowned, days))
-        report_orphans(store, totals.withColumn("project_id", F.lit(None).cast(LONG)))
+    if not unowned.isEmpty():
+        report_orphans(store, unowned.dropna(subset=SERIES))
 
 
 def take_up_deliveries(
@@ -71,10 +89,11 @@ def take_up_deliveries(
             store.adopt(SAMPLES, CELLS)
             samples.create()
             writes = _delivered_writes(store, sample_files, line_files)
-            renewed = repair_after_newest(store, writes, keep_history=keep_history).rows
-            wiped = renewed.where(F.coalesce(*MEASURES).isNull())
+            touched = _delivered_hours(store, writes)
+            renewed = repair_after_newest(store, writes, keep_history=keep_history, touched=touched)
+            wiped = renewed.rows.where(F.coalesce(*MEASURES).isNull())
             if not wiped.isEmpty():
                 cells.remove(wiped)
             samples.upsert(writes)
-            _report_unowned(store, writes)
+            _report_unowned(store, touched.totals)
         return len(sample_files) + len(line_files)

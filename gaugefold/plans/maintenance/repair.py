@@ -10,6 +10,7 @@ touched cell is recomputed from whatever is left below it.
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,14 @@ from gaugefold.sources.scratch import materialize
 from gaugefold.sources.tables import CELLS, PROJECTS, RUNS, SAMPLES, WRITES, Store, working_store
 
 
+class TouchedHours(NamedTuple):
+    """The hours that writes fall in: their days, their samples before, and their totals after."""
+
+    days: list[date]
+    samples: DataFrame
+    totals: DataFrame
+
+
 def _stored_around(cells: KeyedTable, hours: DataFrame, days: Sequence[date]) -> DataFrame:
     """The stored cells above ``hours``, which lie on these ``days``, and all their children."""
     # Stored cells are fetched by the bucket around them: the hours of a touched day, the days of
@@ -144,23 +153,43 @@ def repair_after_writes(store: Store, writes: DataFrame, *, keep_history: bool =
     return repair_after_newest(store, newest, keep_history=keep_history)
 
 
-def repair_after_newest(store: Store, writes: DataFrame, *, keep_history: bool = True) -> Written:
+def merged_totals(
+    newest: DataFrame, samples: DataFrame, count: int, version: Sequence[str] = SAMPLES.version
+) -> DataFrame:
+    """The hour totals of new samples and ``count`` stored ones, from each key's latest version.
+
+    Only the new ones that may meet a stored one are shuffled; the rest go straight into the sums.
+    """
+    contested, fresh = split_by_keys(newest, samples, SAMPLES.key, count)
+    winners = latest_of_few(samples.unionByName(contested), SAMPLES.key, version)
+    return hour_totals(winners.unionByName(fresh))
+
+
+def _touched_hours(store: Store, writes: DataFrame) -> TouchedHours:
+    days, newest = distinct_days(writes), minute_rows(writes).to(SAMPLES.schema)
+    samples = materialize(touched_samples(store, newest, days))
+    return TouchedHours(days, samples, merged_totals(newest, samples, samples.count()))
+
+
+def repair_after_newest(
+    store: Store,
+    writes: DataFrame,
+    *,
+    keep_history: bool = True,
+    touched: TouchedHours | None = None,
+) -> Written:
     """``repair_after_writes`` for a stored table of writes that has each key once.
 
-    Only the writes that may meet a stored sample are shuffled; the rest go straight into the sums.
+    A caller that has summed up the ``touched`` hours already passes them in.
     """
-    days = distinct_days(writes)
-    samples = materialize(touched_samples(store, minute_rows(writes), days))
-    newest = minute_rows(writes).to(SAMPLES.schema)[samples.columns]
-    contested, fresh = split_by_keys(newest, samples, SAMPLES.key, samples.count())
-    winners = latest_of_few(samples.union(contested), SAMPLES.key, SAMPLES.version)
-    totals = hour_totals(winners.union(fresh))
+    days, samples, totals = touched or _touched_hours(store, writes)
     hours = as_cells(with_owner(totals, store.read(PROJECTS)), HOUR, "sample_count")
     if not keep_history:
         return repair_hours(store, hours.drop("sample_count"), keep_history=False)
     hours, key, hour = materialize(hours), list(CELL_KEY), [*SERIES, "time"]
     stored = store.cells().read(HOUR, DAY.covering(days), lambda own: own.join(hours, key, "semi"))
     known = store.table(HELD_CELLS).read().where(F.col("time_period") == HOUR.tag)
+    newest = minute_rows(writes).to(SAMPLES.schema)[samples.columns]
     applied = samples.intersect(newest).select(*SERIES, HOUR.start("time").alias("time"))
     guarded = stored.join(applied.join(known, hour, "anti"), hour, "anti")
     return repair_hours(store, _mark_outlived(hours, hour_totals(samples), guarded))

@@ -7,11 +7,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from gaugefold.cli import main
 from gaugefold.functions.grains import HOUR
+from gaugefold.operators import joins
 from gaugefold.plans.ingest.lines import REFUSED_LINES
-from gaugefold.plans.maintenance import repair
+from gaugefold.plans.maintenance import deliveries, repair
 from gaugefold.plans.maintenance.backfill import build_hierarchy
 from gaugefold.plans.maintenance.deliveries import take_up_deliveries
 from gaugefold.plans.maintenance.refresh import ORPHAN_HOURS
@@ -201,3 +203,39 @@ def test_new_samples_are_not_merged_again_for_their_cells(bare_store, tmp_path,
     take_up_deliveries(bare_store, tmp_path / "samples", tmp_path / "lines", keep_history=False)
     assert_same_rows(bare_store.read(CELLS).select("sum_value"), [(60.0,)] * 5)
     assert sum(merged) < 5
+
+
+def test_new_hours_are_summed_once_for_the_cells_and_the_report(bare_store, tmp_path, monkeypatch):
+    rows_read, lookups = bare_store.spark.sparkContext.accumulator(0), []
+    counted = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    writes, stored = deliveries._delivered_writes, Store.all_samples
+    monkeypatch.setattr(deliveries, "_delivered_writes", lambda *of: writes(*of).where(counted()))
+    monkeypatch.setattr(
+        Store, "all_samples", lambda *of, **by: lookups.append(of) or stored(*of, **by)
+    )
+    delivered = [sample(f"2025-01-02 09:0{m}", 1.0, instance=n) for m in range(5) for n in (1, 9)]
+    write_file(tmp_path / "samples" / "0.parquet", SAMPLE, delivered)
+    take_up_deliveries(bare_store, tmp_path / "samples", tmp_path / "lines", keep_history=False)
+    assert_same_rows(bare_store.read(CELLS).select("sum_value"), [(5.0,)] * 5)
+    assert_same_rows(bare_store.read(ORPHAN_HOURS), [(9, 1, at("2025-01-02 09:00"), 5)])
+    # One pass sums the writes up, and one stores them.
+    assert (rows_read.value, len(lookups)) == (2 * len(delivered), 1)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, joins.MAX_BROADCAST_ROWS])
+def test_unowned_hours_count_the_stored_samples_despite_odd_rows(
+    bare_store, tmp_path, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    nine, ten, eleven = (at(f"2025-01-02 {hour:02}:00") for hour in (9, 10, 11))
+    # Rows that lack a part of their key, made up for the test.
+    keyless = [sample(nine, 1.0, None), sample(nine, 1.0, 9, None), (9, 1, None, "1m", 1.0, nine)]
+    first = [sample(nine, 1.0, 9), sample(ten, 1.0, 9), sample(eleven, 1.0, 9, period=None)]
+    tied, outdated = sample(ten, None, 9), sample(nine, None, 9, written="2025-01-01")
+    second = [tied, outdated, sample("2025-01-02 09:01", NAN, 9)]
+    for n, (rows, counts) in enumerate([(first, (1, 1)), ([], (1, 1)), (second, (2, 0))]):
+        write_file(tmp_path / "samples" / f"{n}.parquet", SAMPLE, rows and (rows + keyless) * 2)
+        take_up_deliveries(bare_store, tmp_path / "samples", tmp_path / "lines", keep_history=False)
+        expected = [(9, 1, hour, found) for hour, found in zip((nine, ten), counts)]
+        assert_same_rows(bare_store.read(ORPHAN_HOURS), expected)
+    assert bare_store.read(CELLS).isEmpty()
