project_concurrent_peak: shuffle a row per hour, not per minute

Symptom: The report shuffled 291 MB for 0.06 GB of samples.
Evidence: A series has about one sample a minute, so the aggregates by series-minute and project-minute reduced almost nothing: they wrote 9.9 and 9.0 million keyed rows, 135 and 148 MB.
Fix: Group by hour, with a column for each minute's level, and add those columns up per project. Samples are still aggregated before the owner lookup, and no broadcast is added.
Effect: at 1 GB of input CPU 483 -> 365 s, shuffle 3.58 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 809 -> 289 MB; at 6 GB of input CPU 2483 -> 1121 s, shuffle 24.53 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 5.39 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 699 -> 481 MB; with hot keys, at 1 GB of input CPU 465 -> 425 s, shuffle 3.59 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 809 -> 289 MB.

@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugefold.functions.clock import MINUTES_PER_HOUR, ONE_HOUR, ONE_MINUTE, day_of, tumble
+from gaugefold.functions.clock import (
+    MINUTES_PER_HOUR,
+    ONE_HOUR,
+    ONE_MINUTE,
+    day_of,
+    elapsed,
+    tumble,
+)
 from gaugefold.functions.grains import DAY
-from gaugefold.functions.measures import summed
+from gaugefold.functions.measures import highest, summed
 from gaugefold.operators.latest import top_per_key
 from gaugefold.operators.membership import with_owner
 from gaugefold.operators.selection import aligned_cells, finite_samples
@@ -13,6 +20,7 @@ from gaugefold.schemas import PROJECT_PARAMETER, SERIES
 from gaugefold.sources.tables import CELLS, INSTANCES, PROJECTS, SAMPLES, read_table, read_tables
 
 _PROJECT_DAY = [*PROJECT_PARAMETER, "day"]
+_MINUTES = [f"minute_{n}" for n in range(MINUTES_PER_HOUR)]
 
 
 def rank_instances(cells: DataFrame, instances: DataFrame, places: int = 3) -> DataFrame:
@@ -62,21 +70,32 @@ def trace_peaks(raw: DataFrame, projects: DataFrame) -> DataFrame:
     )
 
 
+def _minute_levels(samples: DataFrame) -> DataFrame:
+    """One row per series and hour, with a column for each minute's greatest sample.
+
+    A series has about one sample a minute, so a row per minute would shuffle a key for each one.
+    """
+    hourly = samples.withColumn("hour", tumble("time", ONE_HOUR))
+    timed = hourly.withColumn("minute", elapsed("hour", "time", ONE_MINUTE))
+    levels = [f"max(if(minute = {n}, value, NULL)) AS {name}" for n, name in enumerate(_MINUTES)]
+    return timed.groupBy(*SERIES, "hour").agg(*map(F.expr, levels))
+
+
 def concurrent_peaks(raw: DataFrame, projects: DataFrame) -> DataFrame:
     """Per project, parameter and day, the highest minute total and the sum of separate peaks."""
     samples = finite_samples(raw)
     level = F.max("value").alias("level")
-    minute_levels = samples.groupBy(*SERIES, tumble("time", ONE_MINUTE).alias("minute")).agg(level)
+    totals, reporting = [F.sum(name) for name in _MINUTES], [F.count(name) for name in _MINUTES]
     together = (
-        with_owner(minute_levels, projects)
-        .groupBy(*PROJECT_PARAMETER, "minute")
-        .agg(F.sum("level").alias("total"), F.count("*").alias("reporting"))
-        .groupBy(*PROJECT_PARAMETER, day_of("minute").alias("day"))
+        with_owner(_minute_levels(samples), projects)
+        .groupBy(*PROJECT_PARAMETER, "hour")
         .agg(
-            F.max("total").alias("peak_total"),
-            F.max("reporting").alias("max_reporting"),
-            F.count("*").alias("minute_count"),
+            F.greatest(*totals).alias("peak_total"),
+            F.greatest(*reporting).alias("max_reporting"),
+            F.size(F.array_compact(F.array(totals))).alias("minute_count"),
         )
+        .groupBy(*PROJECT_PARAMETER, day_of("hour").alias("day"))
+        .agg(*highest("peak_total", "max_reporting"), *summed("minute_count"))
     )
     day_levels = samples.groupBy(*SERIES, day_of("time").alias("day")).agg(level)
     apart = (

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -70,6 +71,19 @@ def test_all_five_grains_come_from_one_scan(verbose, folders, query):
     assert len(re.findall("FileScan.*raw_data", plan_of(cells))) == 1
 
 
+def test_concurrent_peaks_carry_a_row_per_series_and_hour(spark, tmp_path, monkeypatch):
+    sizes, owned = [], peaks.with_owner
+    monkeypatch.setattr(
+        peaks, "with_owner", lambda rows, of: sizes.append(rows.count()) or owned(rows, of)
+    )
+    times = [at("2025-01-02") + timedelta(minutes=n) for n in range(120)]
+    samples = [sample(time, float(time.minute), instance) for time in times for instance in (1, 2)]
+    data_dir = write_tables(tmp_path, raw_data=samples, projects=[(1, "", [1, 2])])
+    [day] = peaks.project_concurrent_peak(spark, data_dir).collect()
+    assert day[3:] == (118.0, 118.0, 2, 120)
+    assert max(sizes) == 4
+
+
 def test_the_owner_lookup_is_broadcast_only_while_it_is_small(spark, large_fleet, folders):
     for session, broadcast in ((spark, True), (large_fleet, False)):
         hours = hour_cells(*read_tables(session, folders["typical"], SAMPLES, PROJECTS))
