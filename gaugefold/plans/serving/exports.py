@@ -36,11 +36,21 @@ MONTHLY_REPORT = schema(
     CELL_MEASURES,
 )
 
+# A period's samples are dealt into so many lanes, which Spark cuts into tasks by size. A few lanes
+# keep a task smaller than an input split; many would scatter a rare period over tiny files.
+_LANES = 8
+
 
 def export_samples(raw: DataFrame, path: str) -> None:
-    """Write samples to a new folder, with one subfolder per period and each series newest first."""
+    """Write samples to a new folder, with one subfolder per period and each series newest first.
+
+    That order holds within each file; a series' days may lie in several.
+    """
     order = ["time_period", *SERIES, F.desc("time")]
-    write_csv(raw.select(*SAMPLE.names), path, "period", folder_label(F.col("time_period")), order)
+    # An instance's samples compress well side by side, and the day spreads a dominant instance.
+    lane = F.pmod(F.hash("instance_id", day_of("time")), _LANES).alias("lane")
+    dealt = raw.select(*SAMPLE.names, lane).hint("rebalance", "time_period", "lane").drop("lane")
+    write_csv(dealt, path, "period", folder_label(F.col("time_period")), order, by_range=False)
 
 
 def read_exported_samples(spark: SparkSession, path: str, period: str | None = None) -> DataFrame:

@@ -32,17 +32,26 @@ def folder_label(text: Column) -> Column:
 
 
 def write_csv(
-    rows: DataFrame, path: str, folder: str, label: Column, order: Sequence[Column | str]
+    rows: DataFrame,
+    path: str,
+    folder: str,
+    label: Column,
+    order: Sequence[Column | str],
+    *,
+    by_range: bool = True,
 ) -> None:
     """Write ``rows`` in ``order`` to the new folder ``path``, under ``<folder>=<label>/``.
 
     ``order`` starts with the column that the label follows from. A large subfolder is written by
     many tasks. ``_SUCCESS`` appears once all files are there.
+
+    Tasks take ranges of ``order``, and Spark computes ``rows`` an extra time to find their bounds.
+    A caller that has dealt the rows out evenly itself spares that by turning ``by_range`` off.
     """
     times = [name for name, data_type in rows.dtypes if data_type == "timestamp_ntz"]
+    dealt = rows.repartitionByRange(*order) if by_range else rows
     (
-        rows.repartitionByRange(*order)
-        .withColumn(folder, label)
+        dealt.withColumn(folder, label)
         .sortWithinPartitions(folder, *order)
         # The writer's own format for timestamps stops at milliseconds.
         .withColumns({name: F.col(name).cast("string") for name in times})

@@ -1,5 +1,6 @@
 """JSON lines and foreign dumps coming in, and CSV going out."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -130,6 +131,37 @@ def test_exported_samples_come_back_exactly_and_by_period(spark_abroad, tmp_path
         assert times == sorted(times, reverse=True)
 
 
+def test_an_export_reads_each_sample_once(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    samples = [sample(NOW, 1.0, instance) for instance in range(50)]
+    export_samples(frame(spark, SAMPLE, samples).where(counted()), tmp_path / "export")
+    assert rows_read.value == len(samples)
+
+
+def test_an_export_spreads_a_dominant_series_but_not_a_rare_period(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    samples = [sample(NOW + timedelta(hours=n), 1.0) for n in range(1000)]
+    rare = [sample(NOW, 1.0, instance, period="5m") for instance in range(100)]
+    path = tmp_path / "export"
+    export_samples(frame(session, SAMPLE, samples + rare).coalesce(1), path)
+    assert 0 < len(list(path.glob("period=5m_*/*.csv"))) <= 8
+    files = [file.read_text().splitlines()[1:] for file in path.glob("period=1m_*/*.csv")]
+    assert sum(map(len, files)) == len(samples) > 2 * max(map(len, files))
+    assert all(rows == sorted(rows, reverse=True) for rows in files)
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_an_export_keeps_null_keys_and_repeated_rows(spark, tmp_path, copies):
+    # Rows that each lack one field, made up for the test.
+    whole = sample(NOW, 1.0)
+    samples = [(*whole[:n], None, *whole[n + 1 :]) for n in range(len(whole))] * copies
+    export_samples(frame(spark, SAMPLE, samples), tmp_path / "export")
+    assert_same_rows(read_exported_samples(spark, tmp_path / "export"), samples)
+
+
 def test_foreign_columns_are_bound_by_name_and_brought_to_utc(spark_abroad, new_store):
     dump = spark_abroad.sql(
         """
